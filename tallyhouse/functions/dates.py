@@ -13,9 +13,9 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def timestamp(moment: datetime) -> Column:
+def timestamp(moment: datetime | None) -> Column:
     """A timestamp literal without a zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def within(time: ColumnOrName, start: datetime | None, end: datetime | None) -> Column:

@@ -29,20 +29,16 @@ class CsvLines:
 def read_files(spark: SparkSession, paths: Sequence[str]) -> CsvLines:
     """All files at or under `paths`. Large files are split over many tasks."""
     text = spark.read.schema(TEXT_SCHEMA).text(list(paths), recursiveFileLookup=True)
-    return from_text(with_origin(text))
+    return from_text(_with_origin(text))
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Note on each line of a text scan, batch or streaming, where it was read."""
-    return text.select(
-        F.col("_metadata.file_path").alias("source"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        "line_text",
-    )
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that land under `folder`; `from_text` takes it a batch at a time."""
+    return _with_origin(spark.readStream.schema(TEXT_SCHEMA).text(folder, recursiveFileLookup=True))
 
 
 def from_text(text: DataFrame) -> CsvLines:
-    """Find the headers among lines from `with_origin`, which must still be in scan order."""
+    """Find the headers among the lines of whole files, which must still be in scan order."""
     # One task reads a split from front to back, so the header has the first split's lowest id.
     headers = (
         text.where("in_first_split")
@@ -93,6 +89,15 @@ def unpack_archive(
     )
 
 
+def _with_origin(text: DataFrame) -> DataFrame:
+    """Note on each line of a text scan, batch or streaming, where it was read."""
+    return text.select(
+        F.col("_metadata.file_path").alias("source"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        "line_text",
+    )
+
+
 def _archived_headers(archive: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct combination of `keys`, with the header of its file."""
     first_lines = archive.where(F.col("line_no") == 1)

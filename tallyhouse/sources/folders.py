@@ -55,12 +55,17 @@ class Folder:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not move {self.path_of(name)} to {self.path_of(new_name)}")
 
+    def make(self, name: str) -> str:
+        """Make a folder in this one, and give its path."""
+        self._files.mkdirs(self._at(name))
+        return self.path_of(name)
+
     def make_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named folder in this one that goes when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._at(name))
+        path = self.make(name)
         self._files.deleteOnExit(self._at(name))
-        return self.path_of(name)
+        return path
 
     def _at(self, name: str):
         return self._as_path(self.path_of(name))

@@ -212,12 +212,13 @@ class Draft:
         folders = self._write(table, rows, partition_by)
         self.written[table] = Version(columns, folders, partition_by)
 
-    def append(self, table: str, rows: DataFrame, *, partition_by: str | None = None) -> None:
-        """Add rows. A table that doesn't exist yet is made, partitioned by `partition_by`."""
-        if self.has(table):
-            self.replace_partitions(table, [], rows)
-        else:
-            self.overwrite(table, rows, partition_by=partition_by)
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to the table, making it if need be, and read just those rows back."""
+        columns = self._fit(table, rows)
+        current = self.version(table) if self.has(table) else Version(columns, {})
+        added = self._write(table, rows, current.partition_by)
+        self.written[table] = current.amended(added)
+        return self.warehouse.rows(Version(columns, added))
 
     def replace_partitions(self, table: str, partitions: Collection[str], rows: DataFrame) -> None:
         """Take `partitions` out of the table and add `rows`; all other files stay as they are."""
