@@ -49,8 +49,8 @@ def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
 def _move_nodes(nodes: DataFrame, edges: DataFrame, penalty: float) -> DataFrame:
     """Let all nodes choose a community at the same time.
 
-    A node may only move to a heavier community than its own. That keeps two neighbours from
-    swapping places for ever, and means that a level with any move ends with fewer nodes.
+    A node moves only if its best choice is heavier than its own community. That keeps neighbours
+    from swapping places for ever, and means that a level with any move ends with fewer nodes.
     """
     to_neighbours = _relabel(edges.where(F.col("node") != F.col("other")), "other", nodes)
     to_own = nodes.select("node", F.col("community").alias("other"), F.lit(0).alias("weight"))
@@ -68,11 +68,9 @@ def _move_nodes(nodes: DataFrame, edges: DataFrame, penalty: float) -> DataFrame
     is_move = F.col("option") != F.col("community")
     others_there = F.when(is_move, option_total).otherwise(option_total - strength)
     gain = F.col("weight") - penalty * strength * others_there
-    not_lighter = (option_total > own_total) | (
-        (option_total == own_total) & (F.col("option") <= F.col("community"))
-    )
-    return (
-        options.where(not_lighter)
-        .groupBy("node", "strength")
-        .agg(F.min(F.struct(-gain, is_move, "option"))["option"].alias("community"))
+    is_heavier = (option_total > own_total) | (
+        (option_total == own_total) & (F.col("option") < F.col("community"))
     )
+    outcome = F.when(is_heavier, F.col("option")).otherwise(F.col("community")).alias("outcome")
+    best = F.min(F.struct(-gain, is_move, "option", outcome))
+    return options.groupBy("node", "strength").agg(best["outcome"].alias("community"))

@@ -2,12 +2,12 @@
 
 import logging
 import threading
-import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import timedelta
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -124,7 +124,7 @@ def _run_stage(warehouse: Warehouse, stage: Stage, policy: RetryPolicy) -> Outco
             log.warning("attempt %d at stage %s failed: %s", attempt, stage.name, error)
             if attempt > policy.retries:
                 return Outcome(stage.name, FAILED, attempt, f"{type(error).__name__}: {error}")
-        time.sleep(policy.wait.total_seconds())
+        sleep(policy.wait.total_seconds())
         attempt += 1
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.communities import find_communities
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, not_matching
 from tallyhouse.operators.ranking import best_by
 from tallyhouse.products.baskets import basket_items, pair_counts
 from tallyhouse.sources.scratch import materialize
@@ -16,13 +16,16 @@ def copurchase_communities(
     """Each ordered product with its number of orders, its community and that community's size.
 
     Products are tied by the number of baskets that they share, if that is at least `min_orders`:
-    a single shared basket is as likely chance. A community is named after its most ordered
-    product, and a product without ties is a community of its own.
+    a single shared basket may be chance. A product too rare for any tie joins the community that
+    leads most of its baskets, or else stays alone. A community is named after its most ordered
+    product.
     """
     items = basket_items(lines)
     found = find_communities(pair_counts(items, min_orders), resolution)
+    tied = materialize(found.toDF("product_id", "community"))
     products = items.groupBy("product_id").agg(F.count("*").alias("n_orders"))
-    members = materialize(lookup(products, found.toDF("product_id", "community"), ["product_id"]))
+    placed = tied.unionByName(_place_untied(items, tied))
+    members = materialize(products.join(placed, "product_id", "left"))
     communities = (
         members.dropna(subset="community")
         .groupBy("community")
@@ -34,3 +37,20 @@ def copurchase_communities(
         F.coalesce("leader", "product_id").alias("community_id"),
         F.coalesce("size", F.lit(1)).alias("community_size"),
     )
+
+
+def _place_untied(items: DataFrame, tied: DataFrame) -> DataFrame:
+    leaders = (
+        lookup(items, tied, ["product_id"], "inner")
+        .groupBy("order_id", "community")
+        .count()
+        .groupBy("order_id")
+        .agg(best_by("community", "count").alias("community"))
+    )
+    return (
+        lookup(not_matching(items, tied.select("product_id")), leaders, ["order_id"], "inner")
+        .groupBy("product_id", "community")
+        .count()
+        .groupBy("product_id")
+        .agg(best_by("community", "count").alias("community"))
+    )

@@ -122,6 +122,11 @@ class Warehouse:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
+    def create_views(self) -> None:
+        """Let Spark SQL and `spark.table` find the current version of each table by its name."""
+        for table, version in self._latest().tables.items():
+            self.rows(version).createOrReplaceTempView(table)
+
     def overwrite(self, table: str, rows: DataFrame, **options) -> DataFrame:
         """Publish one table by itself, as `Draft.overwrite` does, and read it back."""
         with self.publishing() as draft:

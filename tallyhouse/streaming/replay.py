@@ -60,7 +60,9 @@ class Replay:
 
     def _new_feed(self) -> tuple[str, str]:
         feed = uuid.uuid4().hex
-        return self._folder.path_of(f"{feed}/waiting"), self._folder.make(f"{feed}/landed")
+        # With this empty file even a feed without rows has a batch, which makes its tables.
+        self._folder.create_text(f"{feed}/landed/opened", "")
+        return self._folder.path_of(f"{feed}/waiting"), self._folder.path_of(f"{feed}/landed")
 
     def _delivery(self, arrivals: DataFrame) -> Column:
         """The number of a row's delivery; the deliveries cover equally long spans of time."""
