@@ -4,12 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bronze.feeds import Feed
-from tallyhouse.functions.csv_fields import (
-    header_names,
-    split_fields,
-    unquote,
-    without_byte_order_mark,
-)
+from tallyhouse.functions.csv_fields import header_names, split_fields, without_byte_order_mark
 from tallyhouse.functions.text import is_blank, snake_case
 from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.sources.csv_lines import CsvLines
@@ -21,14 +16,14 @@ MALFORMED = "malformed"
 
 
 def classify_lines(files: CsvLines, feed: Feed) -> DataFrame:
-    """One row per line: source, file_name, header_ok, line_text, outcome and the feed's columns.
+    """One row per line: source, file_name, header_ok, outcome, line_text and the feed's columns.
 
     The outcome is the first that applies:
 
     - skipped: the line is blank, or is the header or a copy of it;
     - bad_header: the header doesn't name each of the feed's columns exactly once;
     - malformed: the quoting is broken, or the field count differs from the header's;
-    - loaded. Only then do the feed's columns mean anything; empty fields are null.
+    - loaded: the feed's columns take the place of line_text; empty fields are null.
 
     Lines are parsed where they are read. Only the headers, one per file, move between tasks.
     """
@@ -40,20 +35,20 @@ def classify_lines(files: CsvLines, feed: Feed) -> DataFrame:
         .when(F.array_size("fields") == F.col("field_count"), LOADED)
         .otherwise(MALFORMED)
     )
-    quoted = {
+    picked = {
         name: F.get("fields", F.get("positions", index)) for index, name in enumerate(feed.columns)
     }
     return (
         lookup(files.lines, layouts, ["source"], "inner")
         .withColumn("fields", split_fields(line))
-        .withColumns(quoted)
+        .withColumns({"outcome": outcome, **picked})
         .select(
             "source",
             "file_name",
             "header_ok",
-            line,
-            outcome.alias("outcome"),
-            *[_field_value(F.col(name)).alias(name) for name in feed.columns],
+            "outcome",
+            F.when(F.col("outcome") != LOADED, line).alias("line_text"),
+            *[F.when(F.col(name) != "", F.col(name)).alias(name) for name in feed.columns],
         )
     )
 
@@ -100,7 +95,3 @@ def _layouts(headers: DataFrame, feed: Feed) -> DataFrame:
 
 def _occurrences(names: Column, name: Column) -> Column:
     return F.array_size(F.filter(names, lambda other: other == name))
-
-
-def _field_value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), unquote(field))

@@ -10,23 +10,17 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# The quantifiers are possessive, so a line of any length is matched in one pass.
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_PLAIN_FIELD = r'(?!")[^,]*+'
-_NEXT_FIELD = rf"\G({_QUOTED_FIELD}|{_PLAIN_FIELD}),"
+_PLAIN_FIELD = r'[^",][^,]*'
+_QUOTED_OR_EMPTY_FIELD = r'(?:"[^"]*")*+(?=,)'
+_BROKEN_REST = r"(?s:.+)"
+_NEXT_PIECE = rf"({_PLAIN_FIELD}|{_QUOTED_OR_EMPTY_FIELD}|{_BROKEN_REST}),?"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    # Matching stops at the first broken field, and then the fields don't add up to the line.
-    return F.when(F.array_join(fields, ",") == line, fields)
-
-
-def unquote(field: Column) -> Column:
-    """The text that one of the fields from `split_fields` stands for."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text of each of the line's fields; null if its quoting is broken."""
+    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_PIECE), 1)
+    # Passing the pieces through a lambda makes Spark match once, though they are used twice.
+    return F.transform(F.array(pieces), _fields_of)[0]
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -36,4 +30,14 @@ def without_byte_order_mark(line: Column) -> Column:
 def header_names(line: Column) -> Column:
     """The names in a header line as they are written; null if it is empty or badly quoted."""
     bare = without_byte_order_mark(line)
-    return F.when(bare != "", F.transform(split_fields(bare), unquote))
+    return F.when(bare != "", split_fields(bare))
+
+
+def _fields_of(pieces: Column) -> Column:
+    # Only the rest of a broken line keeps the comma that was added at the end.
+    return F.when(~F.element_at(pieces, -1).endswith(","), F.transform(pieces, _unquote))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName
 
 # The date format of the order feed, and the one that some damaged loads use instead.
 FEED_DATE_FORMAT = "M/d/yyyy"
@@ -19,11 +19,11 @@ ISO_DATE_FORMAT = "yyyy-MM-dd"
 INTEGER_SHAPE = r"[+-]?[0-9]++"
 DECIMAL_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _DATE_FIELD_SHAPES = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "MM": "[0-9]{2}",
-    "M": "[0-9]{1,2}",
-    "dd": "[0-9]{2}",
-    "d": "[0-9]{1,2}",
+    "yyyy": "((?!0000)[0-9]{4})",
+    "MM": "([0-9]{2})",
+    "M": "([0-9]{1,2})",
+    "dd": "([0-9]{2})",
+    "d": "([0-9]{1,2})",
 }
 
 
@@ -34,29 +34,29 @@ def has_shape(text: Column, shape: str) -> Column:
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """An optional sign, then digits with at most one point, as a double."""
-    bare = F.trim(as_column(text))
+    bare = F.trim(text)
     return F.when(has_shape(bare, DECIMAL_SHAPE), bare.try_cast("double"))
 
 
 def parse_integer(text: ColumnOrName, data_type: str = "int") -> Column:
     """An optional sign and digits, if the number fits `data_type`."""
-    bare = F.trim(as_column(text))
+    bare = F.trim(text)
     return F.when(has_shape(bare, INTEGER_SHAPE), bare.try_cast(data_type))
 
 
 def parse_date(text: ColumnOrName, formats: Sequence[str] = (FEED_DATE_FORMAT,)) -> Column:
     """A real calendar day, read by the first of `formats` that fits."""
-    bare = F.trim(as_column(text))
-    readings = [
-        F.when(has_shape(bare, _date_shape(date_format)), F.try_to_date(bare, date_format))
-        for date_format in formats
-    ]
-    return F.coalesce(*readings)
+    return F.coalesce(*[_read_date(F.trim(text), date_format) for date_format in formats])
 
 
-def _date_shape(date_format: str) -> str:
+def _read_date(text: Column, date_format: str) -> Column:
+    """Reorder the fields and cast: quicker than `to_date`, and free of any session setting."""
     pieces = re.findall(r"y+|M+|d+|.", date_format)
-    if any(piece.isalpha() and piece not in _DATE_FIELD_SHAPES for piece in pieces):
-        fields = ", ".join(_DATE_FIELD_SHAPES)
-        raise ValueError(f"date format {date_format!r} may only use {fields} and separators")
-    return "".join(_DATE_FIELD_SHAPES.get(piece, re.escape(piece)) for piece in pieces)
+    fields = [piece for piece in pieces if piece.isalpha()]
+    if sorted(field[0] for field in fields) != list("Mdy") or set(fields) - set(_DATE_FIELD_SHAPES):
+        raise ValueError(f"date format {date_format!r} needs yyyy, M or MM, and d or dd, once each")
+    shape = "".join(_DATE_FIELD_SHAPES.get(piece, re.escape(piece)) for piece in pieces)
+    groups = {field[0]: f"${number}" for number, field in enumerate(fields, start=1)}
+    # Text of another shape matches the second branch and comes out with all three fields empty.
+    as_iso = F.regexp_replace(text, rf"(?s)^(?:{shape}\z|.*)", "{y}-{M}-{d}".format_map(groups))
+    return as_iso.try_cast("date")

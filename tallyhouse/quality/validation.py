@@ -39,13 +39,9 @@ def broken_rules() -> Column:
 def split_by_rules(draft: Draft, raw_orders: DataFrame) -> None:
     """Store the sound lines typed, and the others with their text (`raw`) and their reasons."""
     lines = _typed_beside_raw(raw_orders).withColumn("reasons", broken_rules())
-    columns = {
-        SOUND_LINES_TABLE: [*ORDER_COLUMNS, INGESTED_AT],
-        QUARANTINE_TABLE: ["row_id", "order_id", INGESTED_AT, "reasons", "raw"],
-    }
-    destination = F.when(F.col("reasons") == "", SOUND_LINES_TABLE).otherwise(QUARANTINE_TABLE)
-    draft.route(lines, destination, columns)
-    received, stored = raw_orders.count(), sum(draft.read(table).count() for table in columns)
+    tables = SOUND_LINES_TABLE, QUARANTINE_TABLE
+    _store_apart(draft, lines, F.col("reasons") == "", *tables, explained_by="reasons")
+    received, stored = raw_orders.count(), sum(draft.read(table).count() for table in tables)
     if stored != received:
         raise DataQualityError(f"{received} lines came in, but {stored} were stored")
 
@@ -72,16 +68,25 @@ def gate_loads(draft: Draft, raw_orders: DataFrame, max_damaged_percent: int = 5
     draft.overwrite(LOAD_AUDIT_TABLE, audit_loads(raw_orders, max_damaged_percent))
     verdicts = draft.read(LOAD_AUDIT_TABLE).select("load_month", "verdict")
     lines = _typed_beside_raw(raw_orders).withColumn("load_month", month_of(INGESTED_AT))
-    draft.route(
-        # There is one verdict per calendar month, however many lines there are.
-        lookup(lines, F.broadcast(verdicts), ["load_month"]),
-        F.when(F.col("verdict") == "published", PASSED_LOADS_TABLE).otherwise(HELD_LOADS_TABLE),
-        {
-            PASSED_LOADS_TABLE: [*ORDER_COLUMNS, INGESTED_AT],
-            HELD_LOADS_TABLE: ["row_id", INGESTED_AT, "raw"],
-        },
-    )
+    # There is one verdict per calendar month, however many lines there are.
+    judged = lookup(lines, F.broadcast(verdicts), ["load_month"])
+    passes = F.col("verdict") == "published"
+    _store_apart(draft, judged, passes, PASSED_LOADS_TABLE, HELD_LOADS_TABLE, "load_month")
 
 
 def _typed_beside_raw(raw_orders: DataFrame) -> DataFrame:
     return with_types(raw_orders.withColumn("raw", F.struct(*CONTENT_COLUMNS)))
+
+
+def _store_apart(
+    draft: Draft, lines: DataFrame, is_good: Column, good: str, bad: str, explained_by: str
+) -> None:
+    """Overwrite table `good` with typed lines and table `bad` with raw ones, in one pass."""
+    draft.route(
+        lines.withColumn("raw", F.when(~is_good, F.col("raw"))),
+        F.when(is_good, good).otherwise(bad),
+        {
+            good: [*ORDER_COLUMNS, INGESTED_AT],
+            bad: ["row_id", "order_id", INGESTED_AT, explained_by, "raw"],
+        },
+    )

@@ -242,19 +242,13 @@ class Draft:
     ) -> None:
         """Fill several unpartitioned tables in one pass, overwriting them unless `append` is set.
 
-        `destination` names each row's table, and `columns` gives each table's columns.
+        `destination` names each row's table, and `columns` gives each table's columns. The files
+        hold the columns of all the tables, so make a bulky one null where it isn't wanted.
         """
         fitted = {table: self._fit(table, rows.select(*names)) for table, names in columns.items()}
-        owners = {
-            name: [table for table in columns if name in columns[table]] for name in rows.columns
-        }
-        owned = [
-            F.when(F.col(_PARTITION).isin(tables), F.col(name)).alias(name)
-            for name, tables in owners.items()
-            if tables
-        ]
+        stored = dict.fromkeys(name for names in columns.values() for name in names)
         write_id = uuid.uuid4().hex
-        routed = rows.withColumn(_PARTITION, destination).select(_PARTITION, *owned)
+        routed = rows.select(destination.alias(_PARTITION), *stored)
         subfolders = self._write_partitions(routed, f"_routing/{write_id}")
         for table in columns:
             added = {}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
-from tallyhouse.functions.csv_fields import header_names, split_fields, unquote
+from tallyhouse.functions.csv_fields import header_names, split_fields
 from tallyhouse.functions.parsing import parse_date, parse_decimal, parse_integer
 from tallyhouse.functions.text import folded, says, snake_case
 from tests.support import table
@@ -105,7 +105,7 @@ def split_by_hand(text):
 
 def test_every_short_line_splits_as_by_hand(spark):
     lines = ["".join(chars) for size in range(8) for chars in product('a,"\\', repeat=size)]
-    split = evaluate(spark, lambda line: F.transform(split_fields(line), unquote), lines)
+    split = evaluate(spark, split_fields, lines)
     assert split == {line: split_by_hand(line) for line in lines}
 
 
