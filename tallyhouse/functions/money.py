@@ -1,36 +1,47 @@
 """Sums of money that come out the same however the rows are partitioned.
 
 Amounts are stored as doubles, and adding doubles depends on their order, which is enough to move
-a rounded total by a cent between two runs. So amounts are added as decimals and rounded once, at
-the end, halves away from zero. Every function takes raw amounts and partial sums alike.
+a rounded total by a cent between two runs. Adding decimals is exact but many times slower. Whole
+numbers are both: so each amount is split into whole cents and, rarely, a whole number of tiny
+units beyond them, and the two are added separately.
+
+A sum is the double nearest to the exact decimal sum, so it can be added up further like any other
+amount. That holds for the 15 digits that a double can show; larger sums lose digits but never fail.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
-EXACT_TYPE = "decimal(38, 12)"
+DECIMAL_PLACES = 12
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """The amount as the decimal number that it was written as."""
-    return as_column(amount).cast(EXACT_TYPE)
+def as_decimal(amount: ColumnOrName) -> Column:
+    """The amount as the decimal number that it was written as; null from 10^18 on."""
+    return as_column(amount).try_cast(f"decimal({18 + DECIMAL_PLACES}, {DECIMAL_PLACES})")
 
 
-def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: an unrounded partial sum, to be added up further."""
-    return F.sum(exact(amount))
+def exact_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function if `over` is given: the unrounded sum."""
+    amount, unit = as_column(amount), 10.0**DECIMAL_PLACES
+    cents = F.rint(amount * 100)
+    beyond = F.when(cents / 100 != amount, as_decimal(amount) - as_decimal(cents / 100))
+    whole, rest = F.sum(cents), F.sum(F.rint(beyond * unit))
+    if over is not None:
+        whole, rest = whole.over(over), rest.over(over)
+    joined = as_decimal(rest / unit) + as_decimal(whole / 100)
+    return F.coalesce(joined.cast("double"), whole / 100)
 
 
-def exact_cents(amount: ColumnOrName) -> Column:
-    """The amount rounded to cents and still a decimal, for comparing or adding up; null is 0."""
-    return F.round(F.coalesce(exact(amount), F.lit(0)), 2)
+def reported(amount: ColumnOrName) -> Column:
+    """The amount rounded to cents, halves away from zero; null stays null."""
+    return F.round(amount, 2)
 
 
-def reported(amount: ColumnOrName) -> Column:
-    """The amount rounded to cents, as the double that reports show; null stays null."""
-    return F.round(exact(amount), 2).cast("double")
+def in_cents(amount: ColumnOrName) -> Column:
+    """The reported amount as a whole number of cents, which plain sums keep exact; null is 0."""
+    return F.rint(F.coalesce(reported(amount), F.lit(0.0)) * 100)
 
 
 def total(amount: ColumnOrName) -> Column:
@@ -41,3 +52,8 @@ def total(amount: ColumnOrName) -> Column:
 def total_or_zero(amount: ColumnOrName) -> Column:
     """Aggregate: the reported sum; 0 if there is no amount."""
     return F.coalesce(total(amount), F.lit(0.0))
+
+
+def rounded_mean(summed: Column, count: Column, places: int) -> Column:
+    """An exact sum divided by a count and rounded, halves away from zero; null without values."""
+    return F.coalesce(F.round(as_decimal(summed) / count, places).cast("double"), summed / count)
