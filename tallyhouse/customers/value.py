@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_cents, exact_sum, total_or_zero
+from tallyhouse.functions.money import exact_sum, in_cents, total_or_zero
 from tallyhouse.operators.running import with_preceding
 from tallyhouse.sources.scratch import materialize
 
@@ -65,13 +65,13 @@ def order_sequence(lines: DataFrame) -> DataFrame:
     orders = (
         lines.dropna(subset=["customer_id", "order_id", "order_date"])
         .groupBy("customer_id", "order_id")
-        .agg(F.min("order_date").alias("order_date"), exact_cents(exact_sum("sales")).alias("sales"))
+        .agg(F.min("order_date").alias("order_date"), in_cents(exact_sum("sales")).alias("cents"))
     )
     sequenced = with_preceding(
         orders,
         ["order_date", "order_id"],
         ["customer_id"],
-        sums={"orders_before": F.lit(1), "sales_before": "sales"},
+        sums={"orders_before": F.lit(1), "cents_before": "cents"},
         maxima={"previous_date": "order_date"},
     )
     return sequenced.select(
@@ -79,7 +79,7 @@ def order_sequence(lines: DataFrame) -> DataFrame:
         "order_id",
         "order_date",
         (F.col("orders_before") + 1).alias("order_no"),
-        F.col("sales").cast("double").alias("order_sales"),
+        (F.col("cents") / 100).alias("order_sales"),
         F.date_diff("order_date", "previous_date").alias("days_since_previous"),
-        (F.col("sales_before") + F.col("sales")).cast("double").alias("lifetime_sales"),
+        ((F.col("cents_before") + F.col("cents")) / 100).alias("lifetime_sales"),
     )

@@ -54,6 +54,7 @@ def total_or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(total(amount), F.lit(0.0))
 
 
-def rounded_mean(summed: Column, count: Column, places: int) -> Column:
-    """An exact sum divided by a count and rounded, halves away from zero; null without values."""
+def rounded_mean(amount: ColumnOrName, places: int) -> Column:
+    """Aggregate: the exact mean, rounded with halves away from zero; null if there is no amount."""
+    summed, count = exact_sum(amount), F.nullif(F.count(amount), F.lit(0))
     return F.coalesce(F.round(as_decimal(summed) / count, places).cast("double"), summed / count)

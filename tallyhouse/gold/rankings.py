@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_cents, exact_sum, total_or_zero
+from tallyhouse.functions.money import exact_sum, in_cents, total_or_zero
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.running import with_preceding
 from tallyhouse.sources.scratch import materialize
@@ -37,20 +37,20 @@ def product_abc(lines: DataFrame) -> DataFrame:
     products = materialize(
         lines.dropna(subset="product_id")
         .groupBy("product_id")
-        .agg(exact_cents(exact_sum("sales")).alias("sales"))
-        .where(F.col("sales") > 0)
+        .agg(in_cents(exact_sum("sales")).alias("cents"))
+        .where(F.col("cents") > 0)
     )
     ranked = with_preceding(
         products,
-        [F.desc("sales"), "product_id"],
-        sums={"products_before": F.lit(1), "sales_before": "sales"},
-    ).withColumn("whole", products.agg(F.sum("sales")).scalar())
-    sales, before, whole = F.col("sales"), F.col("sales_before"), F.col("whole")
+        [F.desc("cents"), "product_id"],
+        sums={"products_before": F.lit(1), "cents_before": "cents"},
+    ).withColumn("whole", products.agg(F.sum("cents")).scalar())
+    cents, before, whole = F.col("cents"), F.col("cents_before"), F.col("whole")
     return ranked.select(
         "product_id",
-        sales.cast("double").alias("total_sales"),
+        (cents / 100).alias("total_sales"),
         (F.col("products_before") + 1).alias("sales_rank"),
-        ((before + sales).cast("double") / whole.cast("double")).alias("cumulative_share"),
+        ((before + cents) / whole).alias("cumulative_share"),
         F.when(before * 100 < whole * CLASS_A_PERCENT, "A")
         .when(before * 100 < whole * CLASS_B_PERCENT, "B")
         .otherwise("C")

@@ -83,7 +83,7 @@ def _changes(entries: DataFrame) -> DataFrame:
         .agg(
             F.sum("n_lines").alias("lines"),
             F.sum(F.when(is_old, F.col("n_lines")).otherwise(0)).alias("old_lines"),
-            *[F.sum(name).alias(name) for name in _EXACT_SUMS],
+            *[exact_sum(name).alias(name) for name in _EXACT_SUMS],
         )
     )
     returned_now = F.when(F.isnotnull("known"), F.col("lines")).otherwise(0)
@@ -92,7 +92,7 @@ def _changes(entries: DataFrame) -> DataFrame:
         lookup(orders, returned, ["order_id"])
         .groupBy(*REGIONAL_KEY)
         .agg(
-            *[F.sum(name).alias(name) for name in _EXACT_SUMS],
+            *[exact_sum(name).alias(name) for name in _EXACT_SUMS],
             F.count_if(F.isnotnull("order_id") & (F.col("old_lines") == 0)).alias("total_orders"),
             F.sum(returned_now - returned_before).alias("returned_orders"),
             F.count_if((returned_now > 0) & (returned_before == 0)).alias("returned_orders_distinct"),
@@ -101,7 +101,8 @@ def _changes(entries: DataFrame) -> DataFrame:
 
 
 def _mart_rows(parts: DataFrame, people: DataFrame) -> DataFrame:
-    figures = [F.sum(name).alias(name) for name in (*_COUNTS, *_EXACT_SUMS)]
+    figures = [F.sum(name).alias(name) for name in _COUNTS]
+    figures += [exact_sum(name).alias(name) for name in _EXACT_SUMS]
     return assign_managers(parts.groupBy(*REGIONAL_KEY).agg(*figures), people).select(
         "region",
         "regional_manager",

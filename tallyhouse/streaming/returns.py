@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import timestamp
-from tallyhouse.functions.money import exact_sum, reported
+from tallyhouse.functions.money import as_decimal, exact_sum, reported
 from tallyhouse.operators.joins import matching, stack
 from tallyhouse.operators.ranges import totals_in_ranges
 from tallyhouse.operators.upsert import upsert
@@ -47,7 +47,7 @@ def _rematch(draft: Draft, batch: DataFrame) -> None:
     arrived = draft.append(
         EVENT_LEDGER_TABLE,
         batch.groupBy("order_id", INGESTED_AT, "is_notice").agg(
-            F.count("*").alias("matched_lines"), exact_sum("sales").alias("matched_sales")
+            F.count("*").alias("matched_lines"), as_decimal(exact_sum("sales")).alias("matched_sales")
         ),
     )
     first, last = map(timestamp, arrived.agg(F.min(INGESTED_AT), F.max(INGESTED_AT)).first())
@@ -70,5 +70,5 @@ def _rematch(draft: Draft, batch: DataFrame) -> None:
         time=INGESTED_AT,
         on=["order_id"],
         amounts=["matched_lines", "matched_sales"],
-    ).withColumn("matched_sales", reported("matched_sales"))
+    ).withColumn("matched_sales", reported("matched_sales").cast("double"))
     upsert(draft, MATCHES_TABLE, affected, matches, partition_by=_BY_NOTICE_QUARTER)
