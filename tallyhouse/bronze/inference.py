@@ -25,6 +25,7 @@ def infer_column_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         .when(whole & value.try_cast("bigint").isNotNull(), WIDENING_TYPES.index("bigint"))
         .when(value.isNotNull(), WIDENING_TYPES.index("double"))
     )
+    is_padded_code = value.startswith("0") & has_shape(value, "0[0-9]++")
     widest = F.get(F.lit(WIDENING_TYPES), F.max(width))
     return (
         records.unpivot("file_name", list(columns), "column_name", "value")
@@ -32,6 +33,6 @@ def infer_column_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(
             F.coalesce(widest, F.lit("string")).alias("inferred_type"),
             F.count(value).alias("filled_values"),
-            F.count_if(has_shape(value, "0[0-9]++")).alias("leading_zero_values"),
+            F.count_if(is_padded_code).alias("leading_zero_values"),
         )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bronze.feeds import FEEDS, Feed
 from tallyhouse.bronze.records import LOADED, SKIPPED, classify_lines
+from tallyhouse.errors import MissingFeedError
 from tallyhouse.functions.dates import timestamp, utc_now
 from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import INGESTION_TIMESTAMP
@@ -40,7 +41,7 @@ def feed_paths(spark: SparkSession, raw_dir: str, feed: Feed) -> list[str]:
     raw = Folder(spark, raw_dir)
     paths = [raw.path_of(name) for name in raw.names() if name.lower() in feed.locations]
     if not paths:
-        raise FileNotFoundError(f"{raw_dir} holds none of {', '.join(feed.locations)}")
+        raise MissingFeedError(f"{raw_dir} holds none of {', '.join(feed.locations)}")
     return paths
 
 

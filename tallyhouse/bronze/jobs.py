@@ -13,14 +13,14 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import INGESTION_TIMESTAMP
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.csv_lines import from_archive, unpack_archive
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_source
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def unpack_feeds(spark: SparkSession, source_dir: str, feeds: Sequence[Feed] = FEEDS) -> str:
     """Unpack the feeds' line archives into a new raw folder, and give its path."""
-    raw_dir = scratch_folder(spark, "raw")
+    raw_dir = scratch_path(spark, "raw")
 
     def unpack(feed: Feed) -> None:
         unpack_archive(read_source(spark, source_dir, feed.archive), f"{raw_dir}/{feed.name}")

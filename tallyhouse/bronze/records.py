@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bronze.feeds import Feed
-from tallyhouse.functions.csv_fields import header_names, split_fields, without_byte_order_mark
-from tallyhouse.functions.text import is_blank, snake_case
+from tallyhouse.functions.columns import computed_once
+from tallyhouse.functions.csv_fields import BYTE_ORDER_MARK, header_names, split_fields
+from tallyhouse.functions.text import ascii_snake_case, snake_case
 from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.sources.csv_lines import CsvLines
 
@@ -28,27 +29,26 @@ def classify_lines(files: CsvLines, feed: Feed) -> DataFrame:
     Lines are parsed where they are read. Only the headers, one per file, move between tasks.
     """
     layouts = broadcast_if_small(_layouts(files.headers, feed))
-    line = F.col("line_text")
-    outcome = (
-        F.when(is_blank(line) | (without_byte_order_mark(line) == F.col("header_line")), SKIPPED)
-        .when(~F.col("header_ok"), BAD_HEADER)
-        .when(F.array_size("fields") == F.col("field_count"), LOADED)
-        .otherwise(MALFORMED)
-    )
-    picked = {
-        name: F.get("fields", F.get("positions", index)) for index, name in enumerate(feed.columns)
-    }
+    outcome = f"""CASE
+        WHEN trim(line_text) = '' OR line_text IN (header_line, marked_header) THEN '{SKIPPED}'
+        WHEN NOT header_ok THEN '{BAD_HEADER}'
+        WHEN array_size(fields) = field_count THEN '{LOADED}'
+        ELSE '{MALFORMED}'
+    END"""
+    picked = [
+        f"get(fields, get(positions, {index})) AS {name}" for index, name in enumerate(feed.columns)
+    ]
     return (
         lookup(files.lines, layouts, ["source"], "inner")
-        .withColumn("fields", split_fields(line))
-        .withColumns({"outcome": outcome, **picked})
-        .select(
+        .withColumn("fields", computed_once(split_fields("line_text")))
+        .selectExpr("*", f"{outcome} AS outcome", *picked)
+        .selectExpr(
             "source",
             "file_name",
             "header_ok",
             "outcome",
-            F.when(F.col("outcome") != LOADED, line).alias("line_text"),
-            *[F.when(F.col(name) != "", F.col(name)).alias(name) for name in feed.columns],
+            f"if(outcome = '{LOADED}', NULL, line_text) AS line_text",
+            *[f"nullif({name}, '') AS {name}" for name in feed.columns],
         )
     )
 
@@ -78,15 +78,16 @@ def header_report(headers: DataFrame) -> DataFrame:
 
 def _layouts(headers: DataFrame, feed: Feed) -> DataFrame:
     """Per file: whether its header will do, and where in a record each column lies."""
-    names = F.col("names")
-    required = F.lit(list(feed.columns))
+    header, names = F.col("header_line"), F.col("names")
+    required = F.split(F.lit(",".join(feed.columns)), ",")
     complete = F.forall(required, lambda column: _occurrences(names, column) == 1)
     positions = F.transform(required, lambda column: F.array_position(names, column) - 1)
-    named = headers.withColumn("names", F.transform(header_names(F.col("header_line")), snake_case))
-    return named.select(
+    marked = F.when(F.col("mark_unknown"), F.concat(F.lit(BYTE_ORDER_MARK), header))
+    return headers.withColumn("names", F.transform(header_names(header), ascii_snake_case)).select(
         "source",
         "file_name",
-        without_byte_order_mark(F.col("header_line")).alias("header_line"),
+        header,
+        marked.alias("marked_header"),
         F.coalesce(complete, F.lit(False)).alias("header_ok"),
         F.array_size(names).alias("field_count"),
         positions.cast("array<int>").alias("positions"),

@@ -9,11 +9,15 @@ from datetime import datetime, timedelta, timezone
 
 from tallyhouse.catalog import all_jobs
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.plans.medallion import run_medallion
+from tallyhouse.plans.access import register_audiences
+from tallyhouse.plans.maintenance import compact, unused_folders
+from tallyhouse.plans.medallion import STAGE_NAMES, run_medallion
 from tallyhouse.plans.rollback import roll_back
 from tallyhouse.plans.runner import RetryPolicy, last_run
 from tallyhouse.session import get_session
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.lines import ingest_feeds
+from tallyhouse.streaming.sink import drain, follow
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -30,17 +34,31 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(args: argparse.Namespace) -> None:
     """Run bronze, silver and gold from a folder of CSV files, or resume a run that stopped."""
-    policy = RetryPolicy(
-        args.retries, timedelta(seconds=args.wait), timedelta(seconds=args.time_limit)
+    warehouse = run_medallion(
+        get_session(),
+        args.raw,
+        args.warehouse,
+        RetryPolicy(args.retries, args.wait, args.time_limit),
+        only=args.only,
+        resume=not args.fresh,
     )
-    warehouse = run_medallion(get_session(), args.raw, args.warehouse, policy, resume=not args.fresh)
     for outcome in last_run(warehouse).outcomes:
         print(f"{outcome.stage}\t{outcome.status}\t{outcome.attempts} attempt(s)")
 
 
+def _ingest(args: argparse.Namespace) -> None:
+    """Append to bronze the CSV files that have landed since the last time, each exactly once."""
+    warehouse = _warehouse(args)
+    writers = ingest_feeds(warehouse, args.raw)
+    if args.every is None:
+        drain(*writers)
+    else:
+        follow(warehouse.spark, writers, args.every)
+
+
 def _history(args: argparse.Namespace) -> None:
     """List a table's versions, newest first."""
-    warehouse = Warehouse(get_session(), args.warehouse)
+    warehouse = _warehouse(args)
     current = warehouse.version(args.table)
     for version in warehouse.history(args.table):
         origin = "" if version.restored_from is None else f" of {version.restored_from}"
@@ -50,23 +68,41 @@ def _history(args: argparse.Namespace) -> None:
 
 def _show(args: argparse.Namespace) -> None:
     """Show some rows of a table, as it is or as it was."""
-    warehouse = Warehouse(get_session(), args.warehouse)
-    warehouse.read(args.table, args.version, args.as_of).show(args.rows)
+    _warehouse(args).read(args.table, args.version, args.as_of).show(args.rows)
 
 
 def _sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the current tables."""
-    warehouse = Warehouse(get_session(), args.warehouse)
+    warehouse = _warehouse(args)
     warehouse.create_views()
     warehouse.spark.sql(args.query).show(args.rows)
 
 
 def _restore(args: argparse.Namespace) -> None:
     """Make an earlier version of a table current again."""
-    warehouse = Warehouse(get_session(), args.warehouse)
+    warehouse = _warehouse(args)
     number = warehouse.version(args.table, args.version, args.as_of).number
-    restored = roll_back(warehouse, args.table, number)
-    print(f"version {number} is current again as version {restored.version}: {restored.n_rows} rows")
+    now = roll_back(warehouse, args.table, number)
+    print(f"version {number} is current again as version {now.version}: {now.n_rows} rows")
+
+
+def _register(args: argparse.Namespace) -> None:
+    """Offer the current tables in Spark's catalog, in one database per audience."""
+    for view in register_audiences(_warehouse(args)):
+        print(view)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files that appends have left in a table."""
+    with _warehouse(args).publishing() as draft:
+        partitions = compact(draft, args.table)
+    print(f"{len(partitions)} partition(s) rewritten")
+
+
+def _unused(args: argparse.Namespace) -> None:
+    """List the folders that a table's newest versions don't need; nothing is removed."""
+    for path in unused_folders(_warehouse(args), args.table, args.keep):
+        print(path)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -88,11 +124,19 @@ def _job(args: argparse.Namespace) -> None:
         result.show(args.rows)
 
 
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(get_session(), args.warehouse)
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--verbose", action="store_true", help="also log previews and histories")
@@ -107,10 +151,13 @@ def _parser() -> argparse.ArgumentParser:
 
     usual = RetryPolicy()
     run = command("run", _run, "raw", "warehouse")
+    run.add_argument("--only", nargs="+", choices=STAGE_NAMES, default=STAGE_NAMES)
     run.add_argument("--fresh", action="store_true", help="redo the stages of a stopped run too")
     run.add_argument("--retries", type=int, default=usual.retries)
-    for option, default in {"--wait": usual.wait, "--time-limit": usual.time_limit}.items():
-        run.add_argument(option, type=float, default=default.total_seconds(), metavar="SECONDS")
+    run.add_argument("--wait", type=_seconds, default=usual.wait, metavar="SECONDS")
+    run.add_argument("--time-limit", type=_seconds, default=usual.time_limit, metavar="SECONDS")
+    ingest = command("ingest", _ingest, "raw", "warehouse")
+    ingest.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep watching for files")
 
     command("history", _history, "warehouse", "table")
     show = command("show", _show, "warehouse", "table")
@@ -119,7 +166,12 @@ def _parser() -> argparse.ArgumentParser:
     for versioned in (show, restore):
         which = versioned.add_mutually_exclusive_group(required=versioned is restore)
         which.add_argument("--version", type=int)
-        which.add_argument("--as-of", type=_utc_time, metavar="TIME", help="ISO 8601, UTC by default")
+        which.add_argument("--as-of", type=_utc_time, metavar="TIME", help="ISO 8601; default UTC")
+
+    command("register", _register, "warehouse")
+    command("compact", _compact, "warehouse", "table")
+    unused = command("unused", _unused, "warehouse", "table")
+    unused.add_argument("--keep", type=int, required=True, metavar="VERSIONS")
 
     command("jobs", _jobs)
     job = command("job", _job)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, in_cents, total_or_zero
+from tallyhouse.functions.money import total_cents, total_or_zero
 from tallyhouse.operators.running import with_preceding
 from tallyhouse.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ def order_sequence(lines: DataFrame) -> DataFrame:
     orders = (
         lines.dropna(subset=["customer_id", "order_id", "order_date"])
         .groupBy("customer_id", "order_id")
-        .agg(F.min("order_date").alias("order_date"), in_cents(exact_sum("sales")).alias("cents"))
+        .agg(F.min("order_date").alias("order_date"), total_cents("sales").alias("cents"))
     )
     sequenced = with_preceding(
         orders,

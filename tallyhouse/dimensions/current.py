@@ -40,6 +40,19 @@ def spelling_map(lines: DataFrame, columns: Sequence[str] = SPELLED_COLUMNS) ->
     )
 
 
+def conform(lines: DataFrame, spellings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Respell the columns as a `spelling_map` says; values that it lacks stay as they are."""
+    for name in columns:
+        own = spellings.where(F.col("column_name") == name)
+        respelled = own.select(F.col("raw_value").alias(name), "standard_value")
+        lines = (
+            lookup(lines, respelled, [name])
+            .withColumn(name, F.coalesce("standard_value", name))
+            .drop("standard_value")
+        )
+    return lines
+
+
 def current_products(lines: DataFrame) -> DataFrame:
     """One record per product; each attribute is the latest non-null one by order date."""
     variants = (

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.dimensions import current, histories, star
+from tallyhouse.gold.marts import sales_by_category
 from tallyhouse.silver.views import flagged_lines, typed_lines
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_source
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -17,6 +19,13 @@ def dimension_spelling_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return current.spelling_map(read_source(spark, source_dir, "raw_orders"))
 
 
+def conformed_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the category mart with standard spellings, so that no variant splits a category."""
+    lines, columns = typed_lines(spark, source_dir), ["category", "sub_category"]
+    spellings = materialize(current.spelling_map(lines, columns))
+    return sales_by_category(current.conform(lines, spellings, columns))
+
+
 def product_dimension(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

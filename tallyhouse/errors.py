@@ -5,6 +5,10 @@ class TallyhouseError(Exception):
     """Base class of every error that the library raises on purpose."""
 
 
+class MissingFeedError(TallyhouseError, FileNotFoundError):
+    """The raw folder has no file or folder for one of the feeds."""
+
+
 class DataQualityError(TallyhouseError):
     """The data broke a rule that must hold before it is published."""
 

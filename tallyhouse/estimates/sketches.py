@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import order_period
 from tallyhouse.functions.money import total
 
@@ -15,6 +16,7 @@ QUANTILE_ACCURACY = 10_000
 PERCENTILES = (25, 50, 75, 90, 99)
 KEY_COLUMNS = ("customer_id", "product_id", "order_id", "postal_code")
 
+_COUNTERS_PER_HEAVY_KEY = 20
 _CELL = ("region", "order_year", "order_month")
 # The name of a grain, by the number of `_CELL` columns that it totals over.
 _GRAINS = ["month", "year", "region", "total"]
@@ -73,21 +75,26 @@ def heavy_keys(
 ) -> DataFrame:
     """The values of each column that are on at least one in `one_in` lines, with their counts.
 
-    A first pass keeps a Misra-Gries summary of `one_in + 1` counters per column, which can't miss
-    such a value. A second pass counts just those candidates, so the other keys are never shuffled.
+    A first pass keeps a frequent-items sketch per column, whose estimates are off by far less
+    than half of that share. A second pass counts just the values estimated at half of it or more,
+    so the other keys are never shuffled.
     """
-    candidates = lines.stat.freqItems(list(columns), 1 / (one_in + 1)).first()
-    watched = [
-        F.when(F.col(name).isin(values), F.col(name)).alias(name)
-        for name, values in zip(columns, candidates)
+    sketches = [
+        f"approx_top_k({quoted(name)}, {2 * one_in + 1}, {_COUNTERS_PER_HEAVY_KEY * one_in})"
+        for name in columns
     ]
+    n_lines, *estimates = lines.selectExpr("count(*)", *sketches).first()
+    watched = []
+    for name, commonest in zip(columns, estimates):
+        candidates = [value for value, estimate in commonest if estimate * 2 * one_in >= n_lines]
+        watched.append(F.when(F.col(name).isin(candidates), F.col(name)).alias(name))
     return (
         lines.select(watched)
         .unpivot([], None, "column_name", "key_value")
         .dropna(subset="key_value")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("approx_lines"))
-        .withColumn("total_lines", F.lit(lines.count()).cast("bigint"))
+        .withColumn("total_lines", F.lit(n_lines).cast("bigint"))
         .where(F.col("approx_lines") * one_in >= F.col("total_lines"))
     )
 

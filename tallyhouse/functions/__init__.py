@@ -1 +1,4 @@
-"""Column expressions shared by all layers. They are built-ins only and run in the JVM."""
+"""Column expressions shared by all layers. They are built-ins only and run in the JVM.
+
+The long ones are written as SQL text, which reaches Spark in one call rather than one per operator.
+"""

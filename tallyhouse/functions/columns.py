@@ -1,4 +1,4 @@
-"""Accepting either a column or its name."""
+"""Referring to columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +8,13 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def computed_once(costly: Column) -> Column:
+    """For `withColumn`: keeps Spark from computing the value again in a later filter on it."""
+    return F.explode(F.array(costly))
+
+
+def quoted(name: str) -> str:
+    """A name as it is written in Spark SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"

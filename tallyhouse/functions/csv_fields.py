@@ -8,6 +8,8 @@ quotes inside it mean one. Any other quote, and every backslash, is an ordinary
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _PLAIN_FIELD = r'[^",][^,]*'
@@ -16,20 +18,16 @@ _BROKEN_REST = r"(?s:.+)"
 _NEXT_PIECE = rf"({_PLAIN_FIELD}|{_QUOTED_OR_EMPTY_FIELD}|{_BROKEN_REST}),?"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: ColumnOrName) -> Column:
     """The text of each of the line's fields; null if its quoting is broken."""
     pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_PIECE), 1)
     # Passing the pieces through a lambda makes Spark match once, though they are used twice.
     return F.transform(F.array(pieces), _fields_of)[0]
 
 
-def without_byte_order_mark(line: Column) -> Column:
-    return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
-
-
-def header_names(line: Column) -> Column:
+def header_names(line: ColumnOrName) -> Column:
     """The names in a header line as they are written; null if it is empty or badly quoted."""
-    bare = without_byte_order_mark(line)
+    bare = F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")
     return F.when(bare != "", split_fields(bare))
 
 

@@ -2,59 +2,74 @@
 
 Amounts are stored as doubles, and adding doubles depends on their order, which is enough to move
 a rounded total by a cent between two runs. Adding decimals is exact but many times slower. Whole
-numbers are both: so each amount is split into whole cents and, rarely, a whole number of tiny
-units beyond them, and the two are added separately.
+numbers are both: so each amount is split into whole cents and a whole number of tiny units beyond
+them, and the two are added separately. All rounding takes halves away from zero.
 
 A sum is the double nearest to the exact decimal sum, so it can be added up further like any other
 amount. That holds for the 15 digits that a double can show; larger sums lose digits but never fail.
+
+The aggregates take the name of a column, and in `where` a SQL condition on the rows to add.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, quoted
 
-DECIMAL_PLACES = 12
+_PLACES = 12
+_DECIMAL = f"decimal({18 + _PLACES}, {_PLACES})"
 
 
-def as_decimal(amount: ColumnOrName) -> Column:
-    """The amount as the decimal number that it was written as; null from 10^18 on."""
-    return as_column(amount).try_cast(f"decimal({18 + DECIMAL_PLACES}, {DECIMAL_PLACES})")
+def exact_sum(amount: str) -> Column:
+    """Aggregate: the unrounded sum, to be added up further; null if there is no amount."""
+    whole, complete = _sums(amount)
+    return F.expr(f"coalesce(double({complete}), {whole})")
 
 
-def exact_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
-    """Aggregate, or window function if `over` is given: the unrounded sum."""
-    amount, unit = as_column(amount), 10.0**DECIMAL_PLACES
-    cents = F.rint(amount * 100)
-    beyond = F.when(cents / 100 != amount, as_decimal(amount) - as_decimal(cents / 100))
-    whole, rest = F.sum(cents), F.sum(F.rint(beyond * unit))
-    if over is not None:
-        whole, rest = whole.over(over), rest.over(over)
-    joined = as_decimal(rest / unit) + as_decimal(whole / 100)
-    return F.coalesce(joined.cast("double"), whole / 100)
+def total(amount: str, where: str | None = None) -> Column:
+    """Aggregate: the sum rounded to cents; null if there is no amount."""
+    whole, complete = _sums(amount, where)
+    return F.expr(f"coalesce(double(round({complete}, 2)), {whole})")
 
 
-def reported(amount: ColumnOrName) -> Column:
-    """The amount rounded to cents, halves away from zero; null stays null."""
-    return F.round(amount, 2)
+def total_or_zero(amount: str, where: str | None = None) -> Column:
+    """Aggregate: the sum rounded to cents; 0 if there is no amount."""
+    return F.zeroifnull(total(amount, where))
+
+
+def total_cents(amount: str) -> Column:
+    """Aggregate: `total_or_zero` as a whole number of cents, which plain sums keep exact."""
+    return F.rint(total_or_zero(amount) * 100)
 
 
-def in_cents(amount: ColumnOrName) -> Column:
-    """The reported amount as a whole number of cents, which plain sums keep exact; null is 0."""
-    return F.rint(F.coalesce(reported(amount), F.lit(0.0)) * 100)
+def rounded_mean(amount: str, places: int) -> Column:
+    """Aggregate: the exact mean, rounded; null if there is no amount."""
+    whole, complete = _sums(amount)
+    count = f"nullif(count({quoted(amount)}), 0)"
+    mean = f"coalesce({complete}, {_decimal(whole)}) / {count}"
+    return F.expr(f"coalesce(double(round({mean}, {places})), {whole} / {count})")
 
 
-def total(amount: ColumnOrName) -> Column:
-    """Aggregate: the reported sum; null if there is no amount."""
-    return reported(exact_sum(amount))
+def as_decimal(amount: ColumnOrName) -> Column:
+    """The amount as the decimal that it was written as, for windows; null from 10^18 on."""
+    return as_column(amount).try_cast(_DECIMAL)
+
+
+def reported(amount: ColumnOrName) -> Column:
+    """An exact sum or a decimal rounded to cents, as the double that reports show."""
+    return F.round(amount, 2).cast("double")
 
 
-def total_or_zero(amount: ColumnOrName) -> Column:
-    """Aggregate: the reported sum; 0 if there is no amount."""
-    return F.coalesce(total(amount), F.lit(0.0))
+def _sums(amount: str, where: str | None = None) -> tuple[str, str]:
+    """SQL for the sum of the whole cents, and for the complete sum if there is more to it."""
+    value = f"if({where}, {quoted(amount)}, NULL)" if where else quoted(amount)
+    cents = f"rint({value} * 100)"
+    nearest = f"{cents} / 100"
+    units = f"rint(({_decimal(value)} - {_decimal(nearest)}) * 1e{_PLACES})"
+    whole = f"sum({cents}) / 100"
+    rest = f"sum(if({nearest} != {value}, {units}, NULL)) / 1e{_PLACES}"
+    return whole, f"{_decimal(rest)} + {_decimal(whole)}"
 
 
-def rounded_mean(amount: ColumnOrName, places: int) -> Column:
-    """Aggregate: the exact mean, rounded with halves away from zero; null if there is no amount."""
-    summed, count = exact_sum(amount), F.nullif(F.count(amount), F.lit(0))
-    return F.coalesce(F.round(as_decimal(summed) / count, places).cast("double"), summed / count)
+def _decimal(number: str) -> str:
+    return f"try_cast({number} AS {_DECIMAL})"

@@ -1,4 +1,4 @@
-"""Strict readers for dates and numbers that arrive as text.
+"""Strict readers for dates and numbers that arrive as text. Each takes the name of a column.
 
 Spark's own casts are too forgiving for money (they take `NaN`, `1e3` and `12d`) and fail the job
 on the rest. These readers check the shape first, ignore outer spaces and give null otherwise.
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.columns import quoted
 
 # The date format of the order feed, and the one that some damaged loads use instead.
 FEED_DATE_FORMAT = "M/d/yyyy"
@@ -18,12 +18,14 @@ ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 INTEGER_SHAPE = r"[+-]?[0-9]++"
 DECIMAL_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_DATE_FIELD_SHAPES = {
+# The fields and separators that a date format is made of.
+_DATE_PIECE_SHAPES = {
     "yyyy": "((?!0000)[0-9]{4})",
     "MM": "([0-9]{2})",
     "M": "([0-9]{1,2})",
     "dd": "([0-9]{2})",
     "d": "([0-9]{1,2})",
+    **{separator: re.escape(separator) for separator in "/-. "},
 }
 
 
@@ -32,31 +34,38 @@ def has_shape(text: Column, shape: str) -> Column:
     return text.rlike(rf"^{shape}\z")
 
 
-def parse_decimal(text: ColumnOrName) -> Column:
+def parse_decimal(column: str) -> Column:
     """An optional sign, then digits with at most one point, as a double."""
-    bare = F.trim(text)
-    return F.when(has_shape(bare, DECIMAL_SHAPE), bare.try_cast("double"))
+    return _cast_if_shaped(column, DECIMAL_SHAPE, "double")
 
 
-def parse_integer(text: ColumnOrName, data_type: str = "int") -> Column:
+def parse_integer(column: str, data_type: str = "int") -> Column:
     """An optional sign and digits, if the number fits `data_type`."""
-    bare = F.trim(text)
-    return F.when(has_shape(bare, INTEGER_SHAPE), bare.try_cast(data_type))
+    return _cast_if_shaped(column, INTEGER_SHAPE, data_type)
 
 
-def parse_date(text: ColumnOrName, formats: Sequence[str] = (FEED_DATE_FORMAT,)) -> Column:
+def parse_date(column: str, formats: Sequence[str] = (FEED_DATE_FORMAT,)) -> Column:
     """A real calendar day, read by the first of `formats` that fits."""
-    return F.coalesce(*[_read_date(F.trim(text), date_format) for date_format in formats])
+    readings = ", ".join(_date_sql(column, date_format) for date_format in formats)
+    return F.expr(f"coalesce({readings})")
 
 
-def _read_date(text: Column, date_format: str) -> Column:
+def _cast_if_shaped(column: str, shape: str, data_type: str) -> Column:
+    text = quoted(column)
+    return F.expr(rf"if({text} RLIKE r'^ *+{shape} *+\z', try_cast({text} AS {data_type}), NULL)")
+
+
+def _date_sql(column: str, date_format: str) -> str:
     """Reorder the fields and cast: quicker than `to_date`, and free of any session setting."""
     pieces = re.findall(r"y+|M+|d+|.", date_format)
-    fields = [piece for piece in pieces if piece.isalpha()]
-    if sorted(field[0] for field in fields) != list("Mdy") or set(fields) - set(_DATE_FIELD_SHAPES):
-        raise ValueError(f"date format {date_format!r} needs yyyy, M or MM, and d or dd, once each")
-    shape = "".join(_DATE_FIELD_SHAPES.get(piece, re.escape(piece)) for piece in pieces)
-    groups = {field[0]: f"${number}" for number, field in enumerate(fields, start=1)}
+    fields = [piece[0] for piece in pieces if piece.isalpha()]
+    if sorted(fields) != list("Mdy") or set(pieces) - set(_DATE_PIECE_SHAPES):
+        raise ValueError(
+            f"date format {date_format!r} must give year, month and day once each,"
+            f" using only {list(_DATE_PIECE_SHAPES)}"
+        )
+    shape = "".join(_DATE_PIECE_SHAPES[piece] for piece in pieces)
+    as_iso = "-".join(f"${fields.index(field) + 1}" for field in "yMd")
     # Text of another shape matches the second branch and comes out with all three fields empty.
-    as_iso = F.regexp_replace(text, rf"(?s)^(?:{shape}\z|.*)", "{y}-{M}-{d}".format_map(groups))
-    return as_iso.try_cast("date")
+    pattern = rf"(?s)^(?:{shape}\z|.*)"
+    return f"try_cast(regexp_replace(trim({quoted(column)}), r'{pattern}', '{as_iso}') AS date)"

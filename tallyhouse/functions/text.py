@@ -1,5 +1,7 @@
 """Tests and normal forms for text. Only U+0020 counts as a space."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,8 @@ def folded(text: ColumnOrName) -> Column:
 def snake_case(name: ColumnOrName) -> Column:
     """A header name in lower case, with an underscore for each space and hyphen."""
     return F.translate(F.lower(name), " -", "__")
+
+
+def ascii_snake_case(name: ColumnOrName) -> Column:
+    """`snake_case` for comparing with ASCII names; executors needn't load Unicode case tables."""
+    return F.translate(name, f" -{ascii_uppercase}", f"__{ascii_lowercase}")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.gold import cubes, marts, orders, rankings, trends
+from tallyhouse.gold import bridge, cubes, marts, orders, rankings, trends
 from tallyhouse.gold.marts import CATEGORY_MART, REGIONAL_MART
 from tallyhouse.gold.refresh import INCREMENTAL_REGIONAL_MART, refresh_regional_mart
 from tallyhouse.silver.enrichment import write_silver
@@ -133,3 +133,8 @@ def gold_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_product_abc(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank all products by sales and class them A, B or C."""
     return rankings.product_abc(typed_lines(spark, source_dir))
+
+
+def gold_sales_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Explain each sub-category's yearly change in sales by volume, price and range."""
+    return bridge.sales_bridge(typed_lines(spark, source_dir))

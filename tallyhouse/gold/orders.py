@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum, total, total_or_zero
 from tallyhouse.operators.ranking import percentile, with_cumulative_counts
-from tallyhouse.silver.enrichment import flag_returns
+from tallyhouse.silver.enrichment import flag_orders
 
 
 def order_summary(lines: DataFrame, returned: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def order_summary(lines: DataFrame, returned: DataFrame) -> DataFrame:
             total("profit").alias("total_profit"),
         )
     )
-    return flag_returns(orders, returned)
+    return flag_orders(orders, returned)
 
 
 def return_rates(flagged: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def return_rates(flagged: DataFrame) -> DataFrame:
         F.count_if(returned).alias("returned_orders_distinct"),
         F.try_divide(F.count_if(returned), F.count("order_id")).alias("return_rate"),
         total_or_zero("sales").alias("gross_sales"),
-        total_or_zero(F.when(returned, F.col("sales"))).alias("returned_sales"),
-        total_or_zero(F.when(~returned, F.col("sales"))).alias("net_sales"),
-        total_or_zero(F.when(~returned, F.col("profit"))).alias("net_profit"),
+        total_or_zero("sales", where="is_returned").alias("returned_sales"),
+        total_or_zero("sales", where="NOT is_returned").alias("net_sales"),
+        total_or_zero("profit", where="NOT is_returned").alias("net_profit"),
     )
 
 

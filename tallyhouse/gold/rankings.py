@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, in_cents, total_or_zero
+from tallyhouse.functions.money import total_cents, total_or_zero
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.running import with_preceding
 from tallyhouse.sources.scratch import materialize
@@ -37,7 +37,7 @@ def product_abc(lines: DataFrame) -> DataFrame:
     products = materialize(
         lines.dropna(subset="product_id")
         .groupBy("product_id")
-        .agg(in_cents(exact_sum("sales")).alias("cents"))
+        .agg(total_cents("sales").alias("cents"))
         .where(F.col("cents") > 0)
     )
     ranked = with_preceding(

@@ -21,7 +21,7 @@ def repurchase_odds(lines: DataFrame, start: date, end: date) -> DataFrame:
     """
     order_days = materialize(lines.select("customer_id", "order_date").dropna().distinct())
     horizon = end - start
-    features = {
+    measures = {
         "silence": F.log("days_silent"),
         "tenure": F.log("days_known"),
         "frequency": F.log("order_days"),
@@ -30,8 +30,8 @@ def repurchase_odds(lines: DataFrame, start: date, end: date) -> DataFrame:
     }
     return with_probability(
         _customers_as_of(order_days, start, horizon),
-        materialize(_customers_as_of(order_days, start - horizon, horizon)),
-        features,
+        _customers_as_of(order_days, start - horizon, horizon),
+        {name: F.round(measure, 1) for name, measure in measures.items()},
         "ordered_again",
         "repurchase_probability",
     ).select("customer_id", "last_order_date", "ordered_again", "repurchase_probability")

@@ -52,17 +52,21 @@ def profit_estimates(lines: DataFrame, train_until: date) -> DataFrame:
 def discount_response(lines: DataFrame, min_lines: int = 30) -> DataFrame:
     """Per sub-category, the least squares line quantity = intercept + slope * discount."""
     quantity, discount = F.col("quantity"), F.col("discount")
+    slope = F.regr_slope(quantity, discount)
+    both_vary = (F.min(discount) < F.max(discount)) & (F.min(quantity) < F.max(quantity))
     return (
         lines.where(discount.between(0, 1) & (quantity >= 1))
         .groupBy("category", "sub_category")
         .agg(
             F.count("*").alias("n_lines"),
             F.regr_intercept(quantity, discount).alias("intercept"),
-            F.regr_slope(quantity, discount).alias("slope"),
-            # Unlike regr_r2, this is null rather than an error when a value never varies.
-            (F.regr_slope(quantity, discount) * F.regr_slope(discount, quantity)).alias("r_squared"),
+            slope.alias("slope"),
+            # Unlike regr_r2, this raises no error when a value never varies.
+            (slope * F.regr_slope(discount, quantity)).alias("r_squared"),
+            both_vary.alias("both_vary"),
         )
-        .where((F.col("n_lines") >= min_lines) & F.isnotnull("r_squared"))
+        .where((F.col("n_lines") >= min_lines) & F.col("both_vary"))
+        .drop("both_vary")
     )
 
 

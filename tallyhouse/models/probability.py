@@ -8,6 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
 _HASHED_FEATURES = 2**12
 # The penalty weighs as much as this many rows, so it fades as the training data grows.
 _PENALTY_ROWS = 10
@@ -20,15 +22,24 @@ def with_probability(
 
     Features are numbers or text. They are hashed, so the model has a fixed size and copes with
     null and unseen values. With only one outcome to learn from, every row gets the base rate.
+
+    Rows with equal features are merged into one weighted example, which gives the same model. So
+    round numeric features: `training` is then read once, and the solver iterates over few rows.
     """
-    examples, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
-    if positives in (0, examples):
-        return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
-
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features")
-    hasher.setNumFeatures(_HASHED_FEATURES)
-    labelled = training.withColumns({**features, "label": F.col(outcome).cast("double")})
-    regression = LogisticRegression(regParam=_PENALTY_ROWS / examples, maxIter=50, tol=1e-5)
-    model = regression.fit(hasher.transform(labelled))
+    described = [feature.alias(feature_name) for feature_name, feature in features.items()]
+    examples = materialize(
+        training.groupBy(*described, F.col(outcome).cast("int").alias("label")).count()
+    )
+    n_rows, positives = examples.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
+    if positives in (0, n_rows):
+        return rows.withColumn(name, F.lit((positives + 1) / (n_rows + 2)))
+
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    regression = LogisticRegression(
+        weightCol="count", regParam=_PENALTY_ROWS / n_rows, maxIter=50, tol=1e-5
+    )
+    model = regression.fit(hasher.transform(examples))
     scored = model.transform(hasher.transform(rows.withColumns(dict(features))))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.running import with_preceding
-from tallyhouse.products.baskets import PAIR, basket_items, pair_counts
+from tallyhouse.products.baskets import basket_items, pair_counts
 from tallyhouse.sources.scratch import materialize
 
+# "Who orders A also orders B" is a rule if this many orders, and this share of A's, bear it out.
 MIN_SHARED_ORDERS = 3
-NEAREST_PRODUCTS = 20
+MIN_CONFIDENCE = 0.02
 # Added to a product's order count, so that one seen in few orders can't vouch strongly for others.
 _DAMPING_ORDERS = 50
 _RANKS_PER_ROW = 10_000
@@ -21,15 +22,15 @@ _RANKS_PER_ROW = 10_000
 def recommend_products(lines: DataFrame, train_until: date, count: int = 10) -> DataFrame:
     """For each customer, `count` products not bought before `train_until`, or all that are left.
 
-    This is an item-to-item nearest neighbour model: each purchase speaks for the products that are
-    most often ordered with it. Best sellers fill the places that this leaves open.
+    The model is a set of association rules. Each purchase speaks for every product that a rule
+    leads to, with that rule's confidence. Best sellers fill the places that this leaves open.
     """
     training = lines.dropna(subset=["customer_id", "product_id"]).where(
         F.col("order_date") < train_until
     )
     purchases = materialize(training.select("customer_id", "product_id").distinct())
-    suggested = lookup(purchases, _nearest_products(training), ["product_id"], "inner").select(
-        "customer_id", F.col("neighbour").alias("product_id"), "affinity"
+    suggested = lookup(purchases, _rules(training), ["product_id"], "inner").selectExpr(
+        "customer_id", "suggests AS product_id", "affinity"
     )
     bought = purchases.withColumn("bought", F.lit(True))
     candidates = (
@@ -47,18 +48,19 @@ def recommend_products(lines: DataFrame, train_until: date, count: int = 10) ->
     return chosen.select("customer_id", "position", "product_id")
 
 
-def _nearest_products(lines: DataFrame) -> DataFrame:
-    """(product_id, neighbour, affinity); affinity is in whole millionths, so sums are exact."""
+def _rules(lines: DataFrame) -> DataFrame:
+    """(product_id, suggests, affinity): the confidence in whole millionths, so sums are exact."""
     items = basket_items(lines)
-    directions = [
-        F.struct(F.col(one).alias("product_id"), F.col(other).alias("neighbour"))
-        for one, other in (PAIR, reversed(PAIR))
-    ]
-    pairs = pair_counts(items, MIN_SHARED_ORDERS).select(F.inline(F.array(*directions)), "pair_orders")
-    nearest = top_rows(pairs, ["product_id"], [F.desc("pair_orders"), "neighbour"], NEAREST_PRODUCTS)
-    affinity = F.ceil(F.col("pair_orders") * 1e6 / (F.col("count") + _DAMPING_ORDERS))
-    weighed = nearest.join(items.groupBy("product_id").count(), "product_id")
-    return materialize(weighed.select("product_id", "neighbour", affinity.alias("affinity")))
+    both_ways = pair_counts(items, MIN_SHARED_ORDERS).selectExpr(
+        "stack(2, product_a, product_b, product_b, product_a) AS (product_id, suggests)",
+        "pair_orders",
+    )
+    return materialize(
+        lookup(both_ways, items.groupBy("product_id").count(), ["product_id"], "inner")
+        .withColumn("confidence", F.col("pair_orders") / (F.col("count") + _DAMPING_ORDERS))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .selectExpr("product_id", "suggests", "ceil(confidence * 1e6) AS affinity")
+    )
 
 
 def _enough_best_sellers(purchases: DataFrame, count: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded
 from tallyhouse.models.probability import with_probability
-from tallyhouse.silver.enrichment import flag_returns
+from tallyhouse.silver.enrichment import flag_orders
 from tallyhouse.sources.scratch import materialize
 
 SLOW_SHIPPING_DAYS = 7
@@ -39,10 +39,10 @@ def return_risk(lines: DataFrame, returned: DataFrame, train_until: date) -> Dat
             *[value.alias(name) for name, value in labels.items()],
         )
     )
-    orders = materialize(flag_returns(summaries, returned))
+    orders = materialize(flag_orders(summaries, returned))
     features = {
-        "size": F.log("n_lines"),
-        "discount": discount,
+        "size": F.round(F.log("n_lines"), 1),
+        "discount": F.round(discount, 1),
         "is_slow": (F.col("delay") > SLOW_SHIPPING_DAYS).cast("double"),
         **{name: folded(name) for name in labels},
     }

@@ -64,13 +64,9 @@ def _move_nodes(nodes: DataFrame, edges: DataFrame, penalty: float) -> DataFrame
     options = lookup(options, totals, ["community"])
     options = lookup(options, totals.toDF("option", "option_total"), ["option"])
 
-    strength, option_total, own_total = map(F.col, ("strength", "option_total", "own_total"))
-    is_move = F.col("option") != F.col("community")
-    others_there = F.when(is_move, option_total).otherwise(option_total - strength)
-    gain = F.col("weight") - penalty * strength * others_there
-    is_heavier = (option_total > own_total) | (
-        (option_total == own_total) & (F.col("option") < F.col("community"))
-    )
-    outcome = F.when(is_heavier, F.col("option")).otherwise(F.col("community")).alias("outcome")
-    best = F.min(F.struct(-gain, is_move, "option", outcome))
+    others_there = F.expr("option_total - if(option = community, strength, 0)")
+    loss = others_there * (F.col("strength") * penalty) - F.col("weight")
+    is_heavier = "option_total > own_total OR option_total = own_total AND option < community"
+    outcome = F.expr(f"if({is_heavier}, option, community) AS outcome")
+    best = F.min(F.struct(loss, F.expr("option != community"), "option", outcome))
     return options.groupBy("node", "strength").agg(best["outcome"].alias("community"))

@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import quoted
 from tallyhouse.sources.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 256 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -17,13 +18,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     Spark broadcasts `table` if it is small. Otherwise adaptive execution splits the hot keys of
     `rows` over many tasks, but only if both sides come straight from a shuffle and no later step
     relies on their partitioning. A plain equi-join next to an aggregation on the same key breaks
-    that and leaves a hot key in one task. Null-safe keys always get a shuffle of their own.
+    that and leaves a hot key in one task. Null-safe keys always get a shuffle of their own. Where
+    `rows` has no hot key either, a plain join saves that shuffle.
 
     For null to match nothing, leave null keys out of `table`.
     """
     aliases = {key: f"_lookup_{key}" for key in on}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    same_key = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
+    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how)
+    return joined.drop(*aliases.values())
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -36,6 +39,12 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti")
 
 
+def is_small(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether stored rows may be broadcast. They are measured as text, without compression."""
+    (size,) = stored.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0]
+    return (size or 0) <= limit_bytes
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute `table`, measure it, and mark it for broadcast if it is within the limit.
 
@@ -43,8 +52,7 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     choose. A table over the limit comes back unmarked and is joined by shuffle.
     """
     stored = materialize(table)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit_bytes else stored
+    return F.broadcast(stored) if is_small(stored, limit_bytes) else stored
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -39,14 +39,13 @@ def totals_in_ranges(
     )
     step = F.col("_step")
     so_far = {amount: f"_{amount}_so_far" for amount in amounts}
+
+    def signed(running: Column) -> Column:
+        return F.when(step == _CLOSES, running).otherwise(-running)
+
     return (
         with_preceding(timeline, ["_at", step], on, sums={so_far[name]: name for name in amounts})
         .where(step != _EVENT)
         .groupBy(*ranges.columns)
-        .agg(
-            *[
-                F.sum(F.when(step == _CLOSES, F.col(running)).otherwise(-F.col(running))).alias(name)
-                for name, running in so_far.items()
-            ]
-        )
+        .agg(*[F.sum(signed(F.col(running))).alias(name) for name, running in so_far.items()])
     )

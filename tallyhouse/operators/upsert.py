@@ -1,9 +1,12 @@
 """Changing some rows of a stored table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import matching, not_matching
-from tallyhouse.sources.warehouse import Draft
+from tallyhouse.operators.joins import is_small, matching, not_matching
+from tallyhouse.sources.warehouse import Draft, gathered
 
 
 def upsert(
@@ -11,14 +14,37 @@ def upsert(
 ) -> None:
     """Take the rows that match `keys` out of the table, and put `rows` in.
 
-    A scan of the key columns finds the partitions that hold such rows, and only those are
-    rewritten. A table that doesn't exist yet is made, partitioned by `partition_by`.
+    A table that doesn't exist yet is made, partitioned by `partition_by`.
+    """
+    if draft.has(table):
+        revise(draft, table, keys, not_matching, rows)
+    else:
+        draft.overwrite(table, gathered(rows, partition_by), partition_by=partition_by)
+
+
+def revise(
+    draft: Draft,
+    table: str,
+    keys: DataFrame,
+    rewrite: Callable[[DataFrame, DataFrame], DataFrame],
+    added: DataFrame,
+) -> None:
+    """Replace the partitions that hold any of `keys` by `rewrite(their rows, keys)`; add `added`.
+
+    A scan of the key columns finds those partitions; all others keep their files. As long as the
+    keys are few enough to broadcast, the stored rows go from file to file without a shuffle.
+    `keys` is read several times, so it should be stored.
     """
-    if not draft.has(table):
-        draft.overwrite(table, rows, partition_by=partition_by)
-        return
-    touched = list(draft.version(table).folders)
-    if len(touched) > 1:
+    version = draft.version(table)
+    touched, layout = list(version.folders), version.partition_by
+    stays_in_place = layout is not None and is_small(keys)
+    if stays_in_place:
+        keys = F.broadcast(keys)
+    if layout is not None:
         touched = draft.partitions_of(table, matching(draft.read(table), keys))
-    kept = not_matching(draft.read(table, touched), keys)
-    draft.replace_partitions(table, touched, kept.unionByName(rows))
+    kept = rewrite(draft.read(table, touched), keys)
+    if stays_in_place:
+        rows = kept.unionByName(gathered(added, layout))
+    else:
+        rows = gathered(kept.unionByName(added), layout)
+    draft.replace_partitions(table, touched, rows)

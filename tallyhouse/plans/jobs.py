@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tallyhouse.plans.rollback import (
 )
 from tallyhouse.plans.runner import RetryPolicy, Run, Stage, run_stages
 from tallyhouse.schemas import INGESTED_AT, INGESTION_TIMESTAMP
+from tallyhouse.session import in_parallel
 from tallyhouse.silver.enrichment import SILVER_TABLE, write_silver
 from tallyhouse.silver.views import flagged_lines, raw_tables, typed_lines
 from tallyhouse.sources.warehouse import Draft, Warehouse
@@ -60,7 +62,7 @@ def medallion_restart(spark: SparkSession, source_dir: str, failing: str = "silv
     """
     warehouse = Warehouse(spark)
     stages = medallion_stages(unpack_feeds(spark, source_dir))
-    faulty = [_failing_at_the_end(stage) if stage.name == failing else stage for stage in stages]
+    faulty = [_always_failing(stage) if stage.name == failing else stage for stage in stages]
     no_wait = RetryPolicy(wait=timedelta(0))
     return stack(
         _run_report(warehouse, run_stages(warehouse, attempt, no_wait), stages)
@@ -194,18 +196,25 @@ def deploy_silver(
     """Rebuild silver's history from the load times in bronze: one version per deployment."""
     warehouse = Warehouse(spark, warehouse_dir)
     orders, returns, people = raw_tables(spark, source_dir)
-    for deployment in deployments:
-        known = within(INGESTED_AT, None, deployment.loaded_until)
+
+    def build(deployment: Deployment) -> Draft:
+        known, draft = within(INGESTED_AT, None, deployment.loaded_until), warehouse.draft()
+        write_silver(draft, orders.where(known), returns.where(known), people)
+        return draft
+
+    for deployment, built in zip(deployments, in_parallel(spark, build, deployments)):
         with warehouse.publishing(at=deployment.published_at) as draft:
-            write_silver(draft, orders.where(known), returns.where(known), people)
+            draft.take_over(built)
     return warehouse
 
 
-def _failing_at_the_end(stage: Stage) -> Stage:
-    """The stage, failing at the worst moment: with its files written but not yet published."""
+def _always_failing(stage: Stage) -> Stage:
+    """The stage, failing first with its files written but not yet published, then straight away."""
+    attempts = count(1)
 
     def build(draft: Draft) -> None:
-        stage.build(draft)
+        if next(attempts) == 1:
+            stage.build(draft)
         raise TallyhouseError("stopped on purpose by the recovery drill")
 
     return replace(stage, build=build)

@@ -1,5 +1,6 @@
 """The medallion run: raw CSV files to bronze, silver and both marts."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -11,13 +12,15 @@ from tallyhouse.plans.runner import RetryPolicy, Stage, run_stages
 from tallyhouse.silver.enrichment import SILVER_TABLE, write_silver
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
+BRONZE, SILVER, GOLD = STAGE_NAMES = ("bronze", "silver", "gold")
+
 
 def medallion_stages(raw_dir: str) -> list[Stage]:
     """The three stages. They share only stored tables and overwrite them, so any can be rerun."""
     return [
-        Stage("bronze", tuple(feed.table for feed in FEEDS), partial(load_bronze, raw_dir=raw_dir)),
-        Stage("silver", (SILVER_TABLE,), _silver_from_bronze),
-        Stage("gold", (CATEGORY_MART, REGIONAL_MART), write_gold),
+        Stage(BRONZE, tuple(feed.table for feed in FEEDS), partial(load_bronze, raw_dir=raw_dir)),
+        Stage(SILVER, (SILVER_TABLE,), _silver_from_bronze),
+        Stage(GOLD, (CATEGORY_MART, REGIONAL_MART), write_gold),
     ]
 
 
@@ -27,11 +30,18 @@ def run_medallion(
     warehouse_dir: str | None = None,
     policy: RetryPolicy = RetryPolicy(),
     *,
+    only: Collection[str] = STAGE_NAMES,
     resume: bool = True,
 ) -> Warehouse:
-    """Rebuild all tables from the CSV files under `raw_dir`, or finish a run that stopped."""
+    """Rebuild the tables from the CSV files under `raw_dir`, or finish a run that stopped.
+
+    `only` names the stages to run, such as just gold after silver was rolled back.
+    """
+    if unknown := set(only) - set(STAGE_NAMES):
+        raise ValueError(f"there are no stages {sorted(unknown)}, only {STAGE_NAMES}")
     warehouse = Warehouse(spark, warehouse_dir)
-    run_stages(warehouse, medallion_stages(raw_dir), policy, resume=resume).raise_for_failure()
+    stages = [stage for stage in medallion_stages(raw_dir) if stage.name in only]
+    run_stages(warehouse, stages, policy, resume=resume).raise_for_failure()
     return warehouse
 
 

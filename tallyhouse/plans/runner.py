@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import timedelta
+from itertools import takewhile
 from time import sleep
 
 from pyspark.sql import SparkSession
@@ -84,7 +85,9 @@ def run_stages(
     journal = _journal(warehouse)
     previous = last_run(warehouse)
     done = {outcome.stage for outcome in previous.outcomes if outcome.is_done}
-    reusable = done if resume and len(done) < len(previous.outcomes) else set()
+    is_resumed = resume and len(done) < len(previous.outcomes)
+    # Once a stage runs, those after it are out of date even if they were done before.
+    reusable = set(takewhile(lambda name: is_resumed and name in done, (s.name for s in stages)))
     run = Run(
         previous.number + 1,
         [Outcome(stage.name, REUSED if stage.name in reusable else BLOCKED) for stage in stages],

@@ -28,12 +28,12 @@ def frequent_sets(lines: DataFrame, min_orders: int = 5, one_in: int = 1000) ->
             {"basket": F.col("order_id"), "prefix": no_prefix, "n_orders": F.lit(1)}
         )
     )
-    levels = []
+    extended, levels = ["prefix", "product_id"], []
     while not levels or not tails.isEmpty():
         candidates = _two_more_products(tails)
-        counted = candidates.groupBy("prefix", "product_id").agg(F.sum("n_orders").alias("n_orders"))
+        counted = candidates.groupBy(*extended).agg(F.sum("n_orders").alias("n_orders"))
         levels.append(materialize(counted.where(is_frequent)))
-        tails = _tails(matching(candidates, levels[-1].select("prefix", "product_id")))
+        tails = _tails(matching(candidates, levels[-1].select(*extended)))
 
     products = F.array_append("prefix", F.col("product_id"))
     return stack(levels).select(

@@ -14,73 +14,88 @@ from tallyhouse.products.baskets import (
     join_within_baskets,
     largest_baskets,
 )
+from tallyhouse.session import together
 from tallyhouse.sources.scratch import materialize
 
+# The scores of this many products are two numbers each, some 50 MB, and may be broadcast.
+BROADCAST_PRODUCTS = 2_000_000
+
 _ITERATIONS_PER_PLAN = 5
 _SHARED_BASKETS = 16
 
 
 def copurchase_rank(
-    lines: DataFrame, iterations: int = 20, damping: float = 0.85, bulk_size: int = BULK_SIZE
+    lines: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    bulk_size: int = BULK_SIZE,
+    broadcast_products: int = BROADCAST_PRODUCTS,
 ) -> DataFrame:
     """Distinct partners (`neighbours`) and weighted PageRank of each product that has a partner."""
-    items = basket_items(lines).where(F.col("basket_size") > 1)
+    ordered = lines.selectExpr("order_id", "product_id AS name").dropna()
     # Numbers shuffle faster than ids, and products that are numbered densely fit into bit masks.
-    numbers = {
-        name: materialize(
-            items.select(name).distinct().withColumn("number", F.monotonically_increasing_id())
-        )
-        for name in ("product_id", "order_id")
-    }
-    for name, numbered in numbers.items():
-        items = lookup(items, numbered, [name]).withColumn(name, F.col("number")).drop("number")
-    items = materialize(items)
-
-    ranked = numbers["product_id"]
-    for measure in (_partner_counts(items, bulk_size), _page_rank(items, iterations, damping)):
-        ranked = ranked.join(measure.withColumnRenamed("product_id", "number"), "number")
-    return ranked.select("product_id", "neighbours", "score")
-
-
-def _page_rank(items: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each product pays into its baskets, and draws from them what all their products paid in.
-
-    That would hand a product its own payments back. So it also pays into a private basket, which
-    it draws from with a negative weight. An iteration is thus linear in the basket items.
-    """
-    products = materialize(
-        items.groupBy("product_id").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("basket_size") - 1).alias("total_weight")
-        )
+    numbers = materialize(
+        ordered.select("name").distinct().withColumn("product_id", F.monotonically_increasing_id())
     )
-    private = products.select(
-        "product_id",
-        (-1 - F.col("product_id")).alias("order_id"),
-        (-F.col("baskets")).alias("draws"),
-        "total_weight",
+    items = basket_items(lookup(ordered, numbers, ["name"])).where("basket_size > 1")
+    partners, scores = together(
+        lines.sparkSession,
+        lambda: materialize(_partner_counts(items, bulk_size)),
+        lambda: _page_rank(items, iterations, damping, bulk_size**2, broadcast_products),
     )
-    shared = lookup(items, products, ["product_id"]).withColumn("draws", F.lit(1))
-    links = materialize(shared.select(private.columns).unionByName(private))
-
-    even_share = 1 / max(products.count(), 1)
-    scores = products.select("product_id", F.lit(even_share).alias("score"))
-    for iteration in range(1, iterations + 1):
-        pots = (
-            lookup(links, scores, ["product_id"], "inner")
-            .groupBy("order_id")
-            .agg(F.sum(F.col("score") / F.col("total_weight")).alias("pot"))
-        )
-        drawn = F.sum(F.col("pot") * F.col("draws"))
-        scores = (
-            lookup(links, pots, ["order_id"], "inner")
-            .groupBy("product_id")
-            .agg(((1 - damping) * even_share + damping * drawn).alias("score"))
-        )
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
+    ranked = numbers.join(partners, "product_id").join(scores, "product_id")
+    return ranked.selectExpr("name AS product_id", "neighbours", "score")
+
+
+def _page_rank(
+    items: DataFrame, iterations: int, damping: float, giant_size: int, broadcast_products: int
+) -> DataFrame:
+    """Each product pays into its baskets, and draws from them what the other products paid in.
+
+    An iteration is thus linear in the basket items. While the scores can be broadcast, the items
+    are sorted into baskets once and never move again. Baskets of more than `giant_size` products
+    are added up by aggregation instead of a window, so that none has to lie in one task.
+    """
+    total_weight = F.expr("sum(basket_size - 1) AS total_weight")
+    products = materialize(items.groupBy("product_id").agg(total_weight))
+    n_products = products.count()
+    even_share = 1 / max(n_products, 1)
+    new_score = ((1 - damping) * even_share + damping * F.expr("sum(pot - pay)")).alias("score")
+
+    is_giant = F.col("basket_size") > giant_size
+    usual, giant = items.where(~is_giant), items.where(is_giant)
+    has_giants, can_broadcast = not giant.isEmpty(), n_products <= broadcast_products
+    if can_broadcast:
+        tasks = max(len(items.inputFiles()), 1)
+        usual = usual.repartition(tasks, "order_id").sortWithinPartitions("order_id").persist()
+
+    scores = products.withColumn("score", F.lit(even_share))
+    try:
+        for remaining in reversed(range(iterations)):
+            pays = scores.selectExpr("product_id", "score / total_weight AS pay")
+            pays = F.broadcast(pays) if can_broadcast else pays
+            drawn = _pots_by_window(usual, pays)
+            if has_giants:
+                drawn = drawn.unionByName(_pots_by_aggregation(giant, pays))
+            scores = drawn.groupBy("product_id").agg(total_weight, new_score)
+            # With giants a plan uses the scores three times, and would triple in each iteration.
+            if has_giants or remaining % _ITERATIONS_PER_PLAN == 0:
+                scores = materialize(scores)
+    finally:
+        usual.unpersist()
     return scores
 
 
+def _pots_by_window(items: DataFrame, pays: DataFrame) -> DataFrame:
+    paid = lookup(items, pays, ["product_id"], "inner")
+    return paid.selectExpr("*", "sum(pay) OVER (PARTITION BY order_id) AS pot")
+
+
+def _pots_by_aggregation(items: DataFrame, pays: DataFrame) -> DataFrame:
+    paid = lookup(items, pays, ["product_id"], "inner")
+    return lookup(paid, paid.groupBy("order_id").agg(F.sum("pay").alias("pot")), ["order_id"])
+
+
 def _partner_counts(items: DataFrame, bulk_size: int) -> DataFrame:
     """The exact size of the union of each product's baskets, less the product itself.
 

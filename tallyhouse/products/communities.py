@@ -15,13 +15,13 @@ def copurchase_communities(
 ) -> DataFrame:
     """Each ordered product with its number of orders, its community and that community's size.
 
-    Products are tied by the number of baskets that they share, if that is at least `min_orders`:
-    a single shared basket may be chance. A product too rare for any tie joins the community that
-    leads most of its baskets, or else stays alone. A community is named after its most ordered
-    product.
+    Products are tied if they share at least `min_orders` baskets, since a single one may be chance,
+    and the more strongly the smaller those baskets are. A product too rare for any tie joins the
+    community that leads most of its baskets, or else stays alone. A community is named after its
+    most ordered product.
     """
     items = basket_items(lines)
-    found = find_communities(pair_counts(items, min_orders), resolution)
+    found = find_communities(pair_counts(items, min_orders).drop("pair_orders"), resolution)
     tied = materialize(found.toDF("product_id", "community"))
     products = items.groupBy("product_id").agg(F.count("*").alias("n_orders"))
     placed = tied.unionByName(_place_untied(items, tied))

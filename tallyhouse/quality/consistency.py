@@ -8,8 +8,8 @@ from tallyhouse.functions.money import exact_sum, total, total_or_zero
 from tallyhouse.functions.text import says
 from tallyhouse.operators.joins import matching, stack
 from tallyhouse.operators.ranking import percentile, with_cumulative_counts
-from tallyhouse.schemas import INGESTION_TIMESTAMP
-from tallyhouse.silver.cleaning import regional_managers
+from tallyhouse.schemas import INGESTED_AT, INGESTION_TIMESTAMP
+from tallyhouse.silver.cleaning import regional_managers, yes_notices
 
 # Fields that describe the order rather than the line, so all its lines should agree on them.
 HEADER_FIELDS = ["order_date", "ship_mode", "customer_id", "segment", "postal_code", "region"]
@@ -89,14 +89,47 @@ def late_arrivals(lines: DataFrame, late_after_days: int = 14) -> DataFrame:
         .groupBy(*period, lag.alias("lag"))
         .agg(F.count("*").alias("lines"), exact_sum("sales").alias("sales"))
     )
-    is_late = F.col("lag") > late_after_days
     return (
         with_cumulative_counts(histogram, period, "lag", "lines")
+        .withColumn("is_late", F.col("lag") > late_after_days)
         .groupBy(*period)
         .agg(
             F.sum("lines").alias("n_lines"),
-            F.sum(F.when(is_late, F.col("lines")).otherwise(0)).alias("late_lines"),
-            total_or_zero(F.when(is_late, F.col("sales"))).alias("late_sales"),
+            F.expr("sum(if(is_late, lines, 0))").alias("late_lines"),
+            total_or_zero("sales", where="is_late").alias("late_sales"),
+            percentile("lag", 95).alias("p95_lag_days"),
+            F.max("lag").alias("max_lag_days"),
+        )
+    )
+
+
+def return_lags(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per month, its orders, and how many days after ordering the first yes notices were loaded.
+
+    An order is dated by its earliest line; undated orders are left out.
+    """
+    period = ["order_year", "order_month"]
+    orders = (
+        lines.dropna(subset="order_id")
+        .groupBy("order_id")
+        .agg(F.min("order_date").alias("order_date"))
+        .dropna(subset="order_date")
+    )
+    noticed = yes_notices(returns).groupBy("order_id").agg(F.min(INGESTED_AT).alias("noticed_at"))
+    lag = F.date_diff(F.col("noticed_at").cast("date"), "order_date")
+    histogram = (
+        orders.join(noticed, "order_id", "left")
+        .withColumns(order_period())
+        .groupBy(*period, lag.alias("lag"))
+        .count()
+    )
+    return (
+        with_cumulative_counts(histogram, period, "lag", "count")
+        .groupBy(*period)
+        .agg(
+            F.sum("count").alias("total_orders"),
+            F.expr("sum(if(lag IS NULL, 0, count))").alias("returned_orders_distinct"),
+            percentile("lag", 50).alias("median_lag_days"),
             percentile("lag", 95).alias("p95_lag_days"),
             F.max("lag").alias("max_lag_days"),
         )

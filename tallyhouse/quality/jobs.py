@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import stack
-from tallyhouse.quality import consistency, profiles, validation
+from tallyhouse.quality import consistency, drift, profiles, validation
 from tallyhouse.silver.views import typed_lines
 from tallyhouse.sources.tables import read_source
 from tallyhouse.sources.warehouse import Warehouse
@@ -66,3 +66,14 @@ def order_header_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how late order lines arrive, to tell when a month's figures can be trusted."""
     return consistency.late_arrivals(typed_lines(spark, source_dir))
+
+
+def return_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure how long return notices take, to tell when a month's return rate is final."""
+    returns = read_source(spark, source_dir, "raw_returns")
+    return consistency.return_lags(typed_lines(spark, source_dir), returns)
+
+
+def load_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare each monthly load's mix of values with the last, to notice changes at the source."""
+    return drift.load_drift(read_source(spark, source_dir, "raw_orders"))

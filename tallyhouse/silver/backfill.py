@@ -1,4 +1,4 @@
-"""Reprocessing a range of loads after it turns out that their dates were written differently."""
+"""Reprocessing a range of loads after it turns out that their values were written differently."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import order_period, within
 from tallyhouse.functions.money import total_or_zero
-from tallyhouse.schemas import INGESTION_TIMESTAMP
+from tallyhouse.schemas import INGESTION_TIMESTAMP, ORDER_TYPES
 from tallyhouse.silver.cleaning import clean_orders
 from tallyhouse.silver.layout import BY_LOAD_MONTH
 from tallyhouse.sources.warehouse import Draft
@@ -17,7 +17,10 @@ TYPED_LINES_TABLE = "silver_orders_typed"
 
 
 def write_typed_lines(draft: Draft, orders: DataFrame) -> None:
-    """Overwrite the table of typed lines, laid out so that a load can be replaced cheaply."""
+    """Overwrite the table of typed lines, laid out so that a load can be replaced cheaply.
+
+    Bronze is written load by load, so its rows reach their partitions without a shuffle.
+    """
     draft.overwrite(TYPED_LINES_TABLE, clean_orders(orders), partition_by=BY_LOAD_MONTH)
 
 
@@ -36,6 +39,14 @@ def backfill(
     draft.replace_partitions(table, months, other_loads.unionByName(retyped))
 
 
+def with_decimal_points(orders: DataFrame) -> DataFrame:
+    """Rewrite raw amounts such as `12,50` with a point. `1,204` may mean thousands and stays."""
+    amounts = [name for name, kind in ORDER_TYPES.items() if kind == "double"]
+    return orders.withColumns(
+        {name: F.regexp_replace(name, r",(?=[0-9]{1,2} *\z)", ".") for name in amounts}
+    )
+
+
 def monthly_shift(before: DataFrame, after: DataFrame) -> DataFrame:
     """Lines and sales per order month in two states of the table, side by side."""
     is_after = F.col("is_after")
@@ -47,7 +58,7 @@ def monthly_shift(before: DataFrame, after: DataFrame) -> DataFrame:
         .agg(
             F.count_if(~is_after).alias("lines_before"),
             F.count_if(is_after).alias("lines_after"),
-            total_or_zero(F.when(~is_after, F.col("sales"))).alias("sales_before"),
-            total_or_zero(F.when(is_after, F.col("sales"))).alias("sales_after"),
+            total_or_zero("sales", where="NOT is_after").alias("sales_before"),
+            total_or_zero("sales", where="is_after").alias("sales_after"),
         )
     )

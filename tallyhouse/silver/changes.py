@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import matching, stack
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.schemas import CONTENT_COLUMNS, INGESTED_AT, INGESTION_TIMESTAMP, ORDER_COLUMNS
+from tallyhouse.session import together
 from tallyhouse.silver.cleaning import with_types
 from tallyhouse.silver.layout import BY_ORDER_MONTH
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Draft
+from tallyhouse.sources.warehouse import Draft, gathered
 
 CURRENT_LINES_TABLE = "silver_current_lines"
 APPLIED_CHANGES_TABLE = "silver_applied_changes"
@@ -39,36 +40,35 @@ def start_current_lines(draft: Draft, raw_orders: DataFrame) -> None:
     if not draft.has(CURRENT_LINES_TABLE):
         untouched = F.lit(None).cast("bigint").alias("last_change_id")
         lines = latest_deliveries(raw_orders).select(*ORDER_COLUMNS, untouched)
-        draft.overwrite(CURRENT_LINES_TABLE, lines, partition_by=BY_ORDER_MONTH)
+        by_month = gathered(lines, BY_ORDER_MONTH)
+        draft.overwrite(CURRENT_LINES_TABLE, by_month, partition_by=BY_ORDER_MONTH)
 
 
 def merge_changes(draft: Draft, changes: DataFrame) -> None:
     """Apply inserts, updates and deletes to the current lines, rewriting only their months.
 
-    Changes may come in any order and any number of times. A side table remembers the change that
-    last decided each line, deletes included, so an older one that arrives later has no effect.
+    Changes may come in any order and any number of times. A side table logs the changes that were
+    applied, deletes included, so an older one that arrives later has no effect.
     """
-    deciding = materialize(_not_superseded(draft, _last_per_line(changes)))
+    deciding = materialize(_deciding_changes(draft, changes))
     if deciding.isEmpty():
         return
-    changed_lines = deciding.select("row_id")
-    new_content = with_types(deciding.where(~F.col("is_delete"))).select(
-        *ORDER_COLUMNS, F.col("change_id").alias("last_change_id")
+    new_content = with_types(deciding.where("NOT is_delete")).selectExpr(
+        *ORDER_COLUMNS, "change_id AS last_change_id"
+    )
+    together(
+        draft.spark,
+        lambda: upsert(draft, CURRENT_LINES_TABLE, deciding.select("row_id"), new_content),
+        lambda: draft.append(APPLIED_CHANGES_TABLE, deciding.select("row_id", *_CHANGE_ORDER)),
     )
-    upsert(draft, CURRENT_LINES_TABLE, changed_lines, new_content)
-    upsert(draft, APPLIED_CHANGES_TABLE, changed_lines, deciding.select("row_id", *_CHANGE_ORDER))
-
-
-def _last_per_line(changes: DataFrame) -> DataFrame:
-    last = F.max(F.struct(*_CHANGE_ORDER, "is_delete", *CONTENT_COLUMNS))
-    return changes.groupBy("row_id").agg(last.alias("last")).select("row_id", "last.*")
 
 
-def _not_superseded(draft: Draft, changes: DataFrame) -> DataFrame:
-    if not draft.has(APPLIED_CHANGES_TABLE):
-        return changes
-    applied = draft.read(APPLIED_CHANGES_TABLE).select(
-        "row_id", F.struct(*_CHANGE_ORDER).alias("applied")
-    )
-    is_newer = F.col("applied").isNull() | (F.struct(*_CHANGE_ORDER) > F.col("applied"))
-    return lookup(changes, applied, ["row_id"]).where(is_newer).drop("applied")
+def _deciding_changes(draft: Draft, changes: DataFrame) -> DataFrame:
+    """Each line's last change, unless it or a later one has been applied already."""
+    rivals = changes.withColumn("is_applied", F.lit(False))
+    if draft.has(APPLIED_CHANGES_TABLE):
+        applied = matching(draft.read(APPLIED_CHANGES_TABLE), changes.select("row_id").distinct())
+        rivals = stack([rivals, applied.withColumn("is_applied", F.lit(True))])
+    last = F.max(F.struct(*_CHANGE_ORDER, "is_applied", "is_delete", *CONTENT_COLUMNS))
+    winners = rivals.groupBy("row_id").agg(last.alias("last")).select("row_id", "last.*")
+    return winners.where("NOT is_applied")

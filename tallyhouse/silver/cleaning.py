@@ -20,7 +20,7 @@ def normalise_column_names(table: DataFrame) -> DataFrame:
     colliding = sorted(name for name, count in Counter(names).items() if count > 1)
     if colliding:
         raise SchemaMismatchError(f"several columns would be named {', '.join(colliding)}")
-    return table.toDF(*names)
+    return table if names == table.columns else table.toDF(*names)
 
 
 def typed_value(name: str, date_formats: Sequence[str] = (FEED_DATE_FORMAT,)) -> Column:
@@ -54,13 +54,13 @@ def clean_orders(orders: DataFrame, date_formats: Sequence[str] = (FEED_DATE_FOR
     implausible. Text is left exactly as it is, so postal codes keep their leading zeros.
     """
     named = normalise_column_names(orders).withColumnRenamed(INGESTED_AT, INGESTION_TIMESTAMP)
-    return with_types(named.select(*ORDER_COLUMNS, INGESTION_TIMESTAMP), date_formats)
+    return with_types(named.selectExpr(*ORDER_COLUMNS, INGESTION_TIMESTAMP), date_formats)
 
 
 def yes_notices(returns: DataFrame) -> DataFrame:
     """The notices that name an order and say yes, in any case."""
     notices = normalise_column_names(returns)
-    return notices.where(says("returned", "yes") & F.col("order_id").isNotNull())
+    return notices.where("order_id IS NOT NULL").where(says("returned", "yes"))
 
 
 def returned_orders(returns: DataFrame) -> DataFrame:

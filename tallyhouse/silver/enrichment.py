@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DataQualityError
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import INGESTION_TIMESTAMP, ORDER_COLUMNS
+from tallyhouse.session import together
 from tallyhouse.silver.cleaning import clean_orders, regional_managers, returned_orders
 from tallyhouse.sources.warehouse import Draft
 
@@ -30,6 +31,11 @@ def flag_returns(lines: DataFrame, returned: DataFrame) -> DataFrame:
     return lookup(lines, returned, ["order_id"]).fillna({"is_returned": False})
 
 
+def flag_orders(orders: DataFrame, returned: DataFrame) -> DataFrame:
+    """`flag_returns` for an aggregation to one row per order, whose shuffle the join reuses."""
+    return orders.join(returned, "order_id", "left").fillna({"is_returned": False})
+
+
 def assign_managers(lines: DataFrame, people: DataFrame) -> DataFrame:
     """Add `regional_manager` to rows with a region; null if the region is null or has none."""
     return lookup(lines, regional_managers(people).drop("n_managers"), ["region"])
@@ -38,7 +44,7 @@ def assign_managers(lines: DataFrame, people: DataFrame) -> DataFrame:
 def enrich_orders(orders: DataFrame, returns: DataFrame, people: DataFrame) -> DataFrame:
     """The silver lines for three bronze tables: exactly one for each row of `orders`."""
     flagged = flag_returns(clean_orders(orders), returned_orders(returns))
-    return assign_managers(flagged, people).select(*SILVER_COLUMNS)
+    return assign_managers(flagged, people).selectExpr(*SILVER_COLUMNS)
 
 
 def report_shared_regions(people: DataFrame, *, strict: bool = False) -> None:
@@ -53,5 +59,9 @@ def report_shared_regions(people: DataFrame, *, strict: bool = False) -> None:
 
 def write_silver(draft: Draft, orders: DataFrame, returns: DataFrame, people: DataFrame) -> None:
     """Overwrite the silver table from three bronze tables, accepting columns that it lacks."""
-    report_shared_regions(people)
-    draft.overwrite(SILVER_TABLE, enrich_orders(orders, returns, people), merge_schema=True)
+    silver = enrich_orders(orders, returns, people)
+    together(
+        draft.spark,
+        lambda: draft.overwrite(SILVER_TABLE, silver, merge_schema=True),
+        lambda: report_shared_regions(people),
+    )

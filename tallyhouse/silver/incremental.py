@@ -1,17 +1,20 @@
 """Keeping silver current without rebuilding it."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import within
-from tallyhouse.operators.joins import lookup, matching
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.upsert import revise
 from tallyhouse.schemas import INGESTED_AT
 from tallyhouse.silver.cleaning import returned_orders
 from tallyhouse.silver.enrichment import enrich_orders
 from tallyhouse.silver.layout import BY_ORDER_MONTH
-from tallyhouse.sources.warehouse import Draft
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Draft, gathered
 
 INCREMENTAL_SILVER_TABLE = "silver_orders_incremental"
 
@@ -44,18 +47,16 @@ def load_increment(
         {"loaded_in": F.lit(run), "flagged_in": F.when(F.col("is_returned"), run)}
     )
     if since is None:
-        draft.overwrite(table, new_lines, partition_by=BY_ORDER_MONTH)
+        draft.overwrite(table, gathered(new_lines, BY_ORDER_MONTH), partition_by=BY_ORDER_MONTH)
     else:
-        now_returned = returned_orders(returns.where(is_new)).select("order_id")
-        unflagged = draft.read(table).where(~F.col("is_returned"))
-        months = draft.partitions_of(table, matching(unflagged, now_returned))
-        updated = _flag(draft.read(table, months), now_returned, run)
-        draft.replace_partitions(table, months, updated.unionByName(new_lines))
+        now_returned = returned_orders(returns.where(is_new))
+        to_flag = materialize(now_returned.withColumn("is_returned", F.lit(False)))
+        revise(draft, table, to_flag, partial(_flag, run=run), new_lines)
     draft.set_properties(table, loaded_until=until.isoformat(), runs=run)
 
 
-def _flag(lines: DataFrame, now_returned: DataFrame, run: int) -> DataFrame:
-    noticed = lookup(lines, now_returned.withColumn("noticed_in", F.lit(run)), ["order_id"])
+def _flag(lines: DataFrame, to_flag: DataFrame, run: int) -> DataFrame:
+    noticed = lookup(lines, to_flag.withColumn("noticed_in", F.lit(run)), to_flag.columns)
     flagged_in = F.coalesce("flagged_in", "noticed_in")
     return noticed.withColumns(
         {"is_returned": flagged_in.isNotNull(), "flagged_in": flagged_in}

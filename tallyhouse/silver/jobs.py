@@ -6,7 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.parsing import FEED_DATE_FORMAT, ISO_DATE_FORMAT
-from tallyhouse.silver.backfill import TYPED_LINES_TABLE, backfill, monthly_shift, write_typed_lines
+from tallyhouse.silver.backfill import (
+    TYPED_LINES_TABLE,
+    backfill,
+    monthly_shift,
+    with_decimal_points,
+    write_typed_lines,
+)
 from tallyhouse.silver.changes import (
     CURRENT_LINES_TABLE,
     latest_deliveries,
@@ -112,12 +118,36 @@ def silver_backfill_dates(
     date_formats: Sequence[str] = (FEED_DATE_FORMAT, ISO_DATE_FORMAT),
 ) -> DataFrame:
     """Reprocess a damaged load with more date formats, and show how each month's figures move."""
+    orders = read_source(spark, source_dir, "raw_orders")
+    return _reprocess(Warehouse(spark, warehouse_dir), orders, orders, start, end, date_formats)
+
+
+def silver_backfill_amounts(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    start: datetime = datetime(2022, 8, 1),
+    end: datetime = datetime(2022, 9, 1),
+) -> DataFrame:
+    """Reprocess a load that came with decimal commas, and show the sales that months regain."""
     warehouse = Warehouse(spark, warehouse_dir)
     orders = read_source(spark, source_dir, "raw_orders")
+    repaired = with_decimal_points(orders)
+    return _reprocess(warehouse, orders, repaired, start, end, [FEED_DATE_FORMAT])
+
+
+def _reprocess(
+    warehouse: Warehouse,
+    orders: DataFrame,
+    repaired: DataFrame,
+    start: datetime,
+    end: datetime,
+    date_formats: Sequence[str],
+) -> DataFrame:
     if TYPED_LINES_TABLE not in warehouse.tables():
         with warehouse.publishing() as draft:
             write_typed_lines(draft, orders)
     before = warehouse.read(TYPED_LINES_TABLE)
     with warehouse.publishing() as draft:
-        backfill(draft, orders, start, end, date_formats)
+        backfill(draft, repaired, start, end, date_formats)
     return monthly_shift(before, warehouse.read(TYPED_LINES_TABLE))

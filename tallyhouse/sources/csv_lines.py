@@ -10,17 +10,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_fields import BYTE_ORDER_MARK
+
 TEXT_SCHEMA = "line_text string"
 LINES_PER_PART = 500_000
 
-# An unpacked file is a folder of parts, marked with this key and the file's URL-encoded name.
+# Each part of an unpacked file lies in a folder `<this key>=<part>.<URL-encoded file name>`.
 _ARCHIVED = "archived_file"
 
 
 @dataclass(frozen=True)
 class CsvLines:
-    """`lines` (source, line_text) includes the header lines; `headers` (source, file_name,
-    header_line) has one row per file. A file without a first line has a null header."""
+    """The lines of some files, and their headers.
+
+    `lines` (source, line_text) includes the header lines. `headers` (source, file_name,
+    header_line, mark_unknown) has one row per file; a file without a first line has a null header.
+    Spark drops a file's leading byte-order mark as it reads. `mark_unknown` says that the header
+    may have lost one in that way.
+    """
 
     lines: DataFrame
     headers: DataFrame
@@ -46,6 +53,7 @@ def from_text(text: DataFrame) -> CsvLines:
         .groupBy("source")
         .agg(F.min_by("line_text", "scan_order").alias("header_line"))
         .withColumn("file_name", _file_name(F.col("source")))
+        .withColumn("mark_unknown", ~F.col("source").contains(f"/{_ARCHIVED}="))
     )
     return CsvLines(text.select("source", "line_text"), headers)
 
@@ -53,8 +61,8 @@ def from_text(text: DataFrame) -> CsvLines:
 def from_archive(archive: DataFrame) -> CsvLines:
     """The files of a line archive, without unpacking them."""
     lines = archive.select(F.col("file_name").alias("source"), "line_text")
-    headers = _archived_headers(archive, ["file_name"]).withColumn("source", F.col("file_name"))
-    return CsvLines(lines, headers)
+    headers = _archived_headers(archive, ["file_name"])
+    return CsvLines(lines, headers.selectExpr("*", "file_name AS source", "false AS mark_unknown"))
 
 
 def unpack_archive(
@@ -71,15 +79,16 @@ def unpack_archive(
     """
     part_keys = [*subfolders, "file_name", "part"]
     lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    # A byte-order mark is doubled, so that the header reads back exactly as it was archived.
+    first_line = F.regexp_replace("header_line", f"^{BYTE_ORDER_MARK}", "$0$0")
     headers = _archived_headers(lines, part_keys).select(
-        *part_keys, F.coalesce("header_line", F.lit("")).alias("line_text")
+        *part_keys, F.coalesce(first_line, F.lit("")).alias("line_text")
     )
-    records = lines.where(F.col("line_no") != 1).select(*part_keys, "line_text", "line_no")
-    layout = [*subfolders, _ARCHIVED, "part"]
+    records = lines.where("line_no != 1").select(*part_keys, "line_text", "line_no")
+    layout = [*subfolders, _ARCHIVED]
     (
         records.unionByName(headers, allowMissingColumns=True)
-        # The leading dot keeps an empty name from being taken for a null partition.
-        .withColumn(_ARCHIVED, F.concat(F.lit("."), F.url_encode("file_name")))
+        .withColumn(_ARCHIVED, F.expr("concat(part, '.', url_encode(file_name))"))
         .repartition(*layout)
         .sortWithinPartitions(*layout, F.asc_nulls_first("line_no"))
         .select(*layout, "line_text")
@@ -100,14 +109,14 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def _archived_headers(archive: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct combination of `keys`, with the header of its file."""
-    first_lines = archive.where(F.col("line_no") == 1)
+    first_lines = archive.where("line_no = 1")
     headers = first_lines.select("file_name", F.col("line_text").alias("header_line"))
     return archive.select(*keys).distinct().join(headers, "file_name", "left")
 
 
 def _file_name(uri: Column) -> Column:
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    archived = rf"/{_ARCHIVED}=\.([^/]*)/"
+    archived = rf"/{_ARCHIVED}=-?[0-9]+\.([^/]*)/"
     # Spark escapes a partition value once more on top of the encoding that unpacking gave it.
     archived_name = F.url_decode(F.url_decode(F.regexp_extract(path, archived, 1)))
     return F.when(path.rlike(archived), archived_name).otherwise(F.substring_index(path, "/", -1))

@@ -13,13 +13,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._as_path(self.path).getFileSystem(settings)
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The path in full, so that it means the same to any other application."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,9 @@ from tallyhouse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that each application has made for itself, by application and shared folder.
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -23,9 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"tallyhouse-{purpose}")
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder; what is written there goes when the application ends."""
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _own_folders:
+        _own_folders[owner] = Folder(spark, shared).make_temporary("tallyhouse")
+    return f"{_own_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,6 +43,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     of the rows, so that it broadcasts them only if they are small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

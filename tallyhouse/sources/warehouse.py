@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConcurrentPublishError, SchemaMismatchError, UnknownVersionError
+from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_path
 
 _PARTITION = "part_of"
 _WHOLE_TABLE = "all"
@@ -76,7 +77,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, root or scratch_folder(spark, "warehouse"))
+        self.folder = Folder(spark, root or scratch_path(spark, "warehouse"))
         self._journal = Journal(spark, self.folder.path_of("_published"))
         self._turn_to_publish = threading.Lock()
 
@@ -110,17 +111,30 @@ class Warehouse:
 
     def rows(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, or of some of its partitions."""
-        paths = [
+        paths = self.paths(version, partitions)
+        if not paths:
+            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in version.columns.items()]
+            return self.spark.range(0).select(nulls).limit(0)
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in version.columns.items())
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def paths(self, version: Version, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold a version, or some of its partitions."""
+        return [
             self.folder.path_of(folder)
             for partition, folders in version.folders.items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
-        if not paths:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in version.columns.items()]
-            return self.spark.range(0).select(nulls).limit(0)
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def written_paths(self, table: str) -> list[str]:
+        """Every folder of data that was written for the table, published or not."""
+        writes = [f"{table}/{write_id}" for write_id in self.folder.names(table)]
+        return [
+            self.folder.path_of(folder)
+            for write in writes
+            for folder in _partition_folders(self.folder, write).values() or [write]
+        ]
 
     def create_views(self) -> None:
         """Let Spark SQL and `spark.table` find the current version of each table by its name."""
@@ -133,13 +147,17 @@ class Warehouse:
             draft.overwrite(table, rows, **options)
         return draft.read(table)
 
+    def draft(self) -> "Draft":
+        """A draft that isn't published by itself; see `Draft.take_over`."""
+        return Draft(self, self._latest())
+
     @contextmanager
     def publishing(self, at: datetime | None = None) -> Iterator["Draft"]:
         """Collect writes in a draft and publish them all when the block ends without an error.
 
         `at` is the publication time to record in place of the current time.
         """
-        draft = Draft(self, self._latest())
+        draft = self.draft()
         yield draft
         if draft.written or draft.batches:
             with self._turn_to_publish:
@@ -212,6 +230,7 @@ class Draft:
 
         The columns must be the table's own unless `merge_schema` is set. Then new columns are
         added at the end, and those that `rows` lacks stay in the table and read as null.
+        Each task writes a file per partition that it holds, so mixed rows should be `gathered`.
         """
         columns = self._fit(table, rows, merge_schema)
         folders = self._write(table, rows, partition_by)
@@ -265,6 +284,10 @@ class Draft:
         earlier = self.warehouse.version(table, number)
         self.written[table] = replace(earlier, operation="RESTORE", restored_from=number)
 
+    def take_over(self, prepared: "Draft") -> None:
+        """Adopt the overwrites of a draft that was filled ahead of its turn to be published."""
+        self.written.update(prepared.written)
+
     def set_properties(self, table: str, **properties) -> None:
         """Keep JSON values with a table that this draft has written."""
         version = self.written[table]
@@ -292,23 +315,35 @@ class Draft:
         if partition_by is None:
             rows.write.parquet(self.warehouse.folder.path_of(folder))
             return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
         named = rows.withColumn(_PARTITION, partition_name(partition_by))
-        subfolders = self._write_partitions(named.hint("rebalance", _PARTITION), folder)
+        subfolders = self._write_partitions(named, folder)
         return {name: [subfolder] for name, subfolder in subfolders.items()}
 
     def _write_partitions(self, rows: DataFrame, folder: str) -> dict[str, str]:
         rows.write.partitionBy(_PARTITION).parquet(self.warehouse.folder.path_of(folder))
-        prefix = f"{_PARTITION}="
-        return {
-            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-            for name in self.warehouse.folder.names(folder)
-            if name.startswith(prefix)
-        }
+        return _partition_folders(self.warehouse.folder, folder)
 
 
 def partition_name(partition_by: str | None) -> Column:
     """The name of the partition that a row belongs to."""
     if partition_by is None:
         return F.lit(_WHOLE_TABLE)
-    return F.coalesce(F.expr(partition_by).cast("string"), F.lit("none"))
+    return F.expr(f"coalesce(string({partition_by}), 'none')")
+
+
+def gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Shuffle rows for writing: a small partition gets one file, a large one many tasks."""
+    if partition_by is None:
+        return rows
+    named = rows.withColumn(_PARTITION, partition_name(partition_by))
+    return named.hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
+def _partition_folders(root: Folder, write: str) -> dict[str, str]:
+    """The folders that a partitioned write has made, by the name of their partition."""
+    prefix = f"{_PARTITION}="
+    return {
+        unquote(name.removeprefix(prefix)): f"{write}/{name}"
+        for name in root.names(write)
+        if name.startswith(prefix)
+    }

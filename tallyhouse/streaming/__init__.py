@@ -1,5 +1,5 @@
 """The layers kept current by Structured Streaming.
 
-Each pipeline takes streaming DataFrames and returns a writer. Start it with a trigger of your
-choice, or pass it to `drain` to process what has arrived and stop.
+Each pipeline takes streaming DataFrames and returns a writer. Pass it to `follow` to keep it
+running, or to `drain` to process what has arrived and stop.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bronze.feeds import ORDERS
-from tallyhouse.schemas import ORDER_COLUMNS
+from tallyhouse.schemas import INGESTED_AT, ORDER_COLUMNS
 from tallyhouse.silver.changes import CURRENT_LINES_TABLE, start_current_lines
 from tallyhouse.silver.enrichment import SILVER_TABLE
 from tallyhouse.silver.views import raw_tables
@@ -65,7 +65,7 @@ def stream_gold_regional_performance(spark: SparkSession, source_dir: str) -> Da
     """Keep the regional mart live while both order lines and return notices stream in."""
     warehouse, replay = Warehouse(spark), Replay(spark)
     orders, notices, people = raw_tables(spark, source_dir)
-    streams = replay.of_tables(orders, notices)
+    streams = replay.of_tables(orders.select(*regional.LINE_COLUMNS, INGESTED_AT), notices)
     replay.run(regional.maintain_regional_mart(warehouse, *streams, people))
     return regional.read_live_mart(warehouse)
 
@@ -82,5 +82,6 @@ def stream_returns_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Match return notices to order lines across two streams, and show those that find none."""
     warehouse, replay = Warehouse(spark), Replay(spark)
     orders, notices, _ = raw_tables(spark, source_dir)
-    replay.run(returns.match_returns(warehouse, *replay.of_tables(orders, notices)))
+    streams = replay.of_tables(orders.select(*returns.LINE_COLUMNS), notices)
+    replay.run(returns.match_returns(warehouse, *streams))
     return warehouse.read(returns.MATCHES_TABLE)

@@ -1,17 +1,18 @@
 """Streams of order lines into bronze and silver tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.bronze.feeds import Feed
+from tallyhouse.bronze.feeds import FEEDS, Feed
 from tallyhouse.bronze.ingest import store_lines
 from tallyhouse.functions.dates import utc_now
-from tallyhouse.operators.joins import not_matching
+from tallyhouse.functions.fingerprints import fingerprint
+from tallyhouse.operators.joins import matching, not_matching
 from tallyhouse.schemas import ORDER_COLUMNS
 from tallyhouse.silver.changes import CURRENT_LINES_TABLE, merge_changes
 from tallyhouse.silver.enrichment import SILVER_TABLE, enrich_orders
-from tallyhouse.sources.csv_lines import from_text
+from tallyhouse.sources.csv_lines import from_text, stream_files
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.sink import in_span_of, publish_batches
 
@@ -27,6 +28,14 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, feed: Feed) -> DataStre
     return publish_batches(warehouse, feed.table, files, append)
 
 
+def ingest_feeds(warehouse: Warehouse, raw_dir: str) -> list[DataStreamWriter]:
+    """`ingest_files` for every feed, each watching the folder of its name under `raw_dir`."""
+    return [
+        ingest_files(warehouse, stream_files(warehouse.spark, f"{raw_dir}/{feed.name}"), feed)
+        for feed in FEEDS
+    ]
+
+
 def enrich_lines(
     warehouse: Warehouse, orders: DataFrame, returns: DataFrame, people: DataFrame
 ) -> DataStreamWriter:
@@ -45,13 +54,15 @@ def drop_redeliveries(warehouse: Warehouse, orders: DataFrame) -> DataStreamWrit
     the memory instead: it keeps a SHA-256 `fingerprint` of each line, which new batches probe.
     """
     table = FIRST_DELIVERIES_TABLE
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*ORDER_COLUMNS)), 256))
+    content = fingerprint(ORDER_COLUMNS)
 
     def append_unseen(draft: Draft, batch: DataFrame) -> None:
-        lines = batch.distinct().withColumn("fingerprint", fingerprint)
+        lines = batch.distinct().withColumn("fingerprint", content)
         if draft.has(table):
-            seen = draft.read(table).where(in_span_of(batch, "row_id"))
-            lines = not_matching(lines, seen.select("fingerprint"))
+            nearby = draft.read(table).where(in_span_of(batch, "row_id"))
+            # Few ids have come before, so the wide lines are seldom shuffled to meet them.
+            seen = matching(nearby, batch.select("row_id").distinct()).select("fingerprint")
+            lines = not_matching(lines, materialize(seen))
         draft.append(table, lines)
 
     return publish_batches(warehouse, table, orders.select(*ORDER_COLUMNS), append_unseen)

@@ -14,7 +14,7 @@ from tallyhouse.functions.money import exact_sum, reported
 from tallyhouse.gold.marts import REGIONAL_KEY
 from tallyhouse.operators.joins import lookup, matching, stack
 from tallyhouse.operators.upsert import upsert
-from tallyhouse.silver.cleaning import clean_orders, yes_notices
+from tallyhouse.silver.cleaning import with_types, yes_notices
 from tallyhouse.silver.enrichment import assign_managers
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
@@ -22,6 +22,8 @@ from tallyhouse.streaming.sink import in_span_of, publish_batches
 
 LIVE_REGIONAL_MART = "gold_regional_live"
 ORDER_LEDGER_TABLE = "gold_regional_live_ledger"
+# All that the mart needs of an order line.
+LINE_COLUMNS = ("order_id", "order_date", "region", "sales", "profit")
 
 _COUNTS = ("total_orders", "returned_orders", "returned_orders_distinct")
 # The mart also keeps its sums unrounded, for later batches to add to.
@@ -32,11 +34,11 @@ def maintain_regional_mart(
     warehouse: Warehouse, orders: DataFrame, returns: DataFrame, people: DataFrame
 ) -> DataStreamWriter:
     """Upsert the mart rows that each batch of the two streams changes; nothing is too late."""
-    lines = clean_orders(orders).withColumns(order_period())
+    lines = with_types(orders.select(*LINE_COLUMNS)).withColumns(order_period())
     events = stack(
         [
-            lines.select("order_id", *REGIONAL_KEY, "sales", "profit", F.lit(False).alias("is_notice")),
-            yes_notices(returns).select("order_id", F.lit(True).alias("is_notice")),
+            lines.selectExpr("order_id", *REGIONAL_KEY, "sales", "profit", "false AS is_notice"),
+            yes_notices(returns).selectExpr("order_id", "true AS is_notice"),
         ]
     )
 
@@ -88,6 +90,7 @@ def _changes(entries: DataFrame) -> DataFrame:
     )
     returned_now = F.when(F.isnotnull("known"), F.col("lines")).otherwise(0)
     returned_before = F.when(F.col("known"), F.col("old_lines")).otherwise(0)
+    is_newly_returned = (returned_now > 0) & (returned_before == 0)
     return (
         lookup(orders, returned, ["order_id"])
         .groupBy(*REGIONAL_KEY)
@@ -95,7 +98,7 @@ def _changes(entries: DataFrame) -> DataFrame:
             *[exact_sum(name).alias(name) for name in _EXACT_SUMS],
             F.count_if(F.isnotnull("order_id") & (F.col("old_lines") == 0)).alias("total_orders"),
             F.sum(returned_now - returned_before).alias("returned_orders"),
-            F.count_if((returned_now > 0) & (returned_before == 0)).alias("returned_orders_distinct"),
+            F.count_if(is_newly_returned).alias("returned_orders_distinct"),
         )
     )
 

@@ -16,7 +16,7 @@ from tallyhouse.schemas import INGESTED_AT
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.csv_lines import stream_files, unpack_archive
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.streaming.sink import drain
 
 DELIVERIES = 3
@@ -28,7 +28,7 @@ class Replay:
     def __init__(self, spark: SparkSession, deliveries: int = DELIVERIES):
         self._spark = spark
         self._deliveries = deliveries
-        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        self._folder = Folder(spark, scratch_path(spark, "replay"))
 
     def of_tables(self, *tables: DataFrame) -> list[DataFrame]:
         """A stream for each table. All are cut at the same ingestion times."""

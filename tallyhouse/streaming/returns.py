@@ -19,6 +19,8 @@ from tallyhouse.streaming.sink import publish_batches
 
 MATCHES_TABLE = "return_matches"
 EVENT_LEDGER_TABLE = "return_matches_ledger"
+# All that matching needs of an order line.
+LINE_COLUMNS = ("order_id", "sales", INGESTED_AT)
 
 # A notice matches its order's lines ingested from this long before it to this long after it.
 LOOK_BACK = timedelta(days=60)
@@ -33,11 +35,10 @@ def match_returns(warehouse: Warehouse, orders: DataFrame, returns: DataFrame) -
     A notice shows at once and is revised as lines come in. Unlike with a watermarked join, neither
     feed can fall too far behind the other, and a batch reads only the weeks around it.
     """
-    event = ["order_id", INGESTED_AT]
     events = stack(
         [
-            with_types(orders).select(*event, "sales", F.lit(False).alias("is_notice")),
-            yes_notices(returns).select(*event, F.lit(True).alias("is_notice")),
+            with_types(orders).selectExpr(*LINE_COLUMNS, "false AS is_notice"),
+            yes_notices(returns).selectExpr("order_id", INGESTED_AT, "true AS is_notice"),
         ]
     )
     return publish_batches(warehouse, MATCHES_TABLE, events.dropna(subset="order_id"), _rematch)
@@ -47,7 +48,8 @@ def _rematch(draft: Draft, batch: DataFrame) -> None:
     arrived = draft.append(
         EVENT_LEDGER_TABLE,
         batch.groupBy("order_id", INGESTED_AT, "is_notice").agg(
-            F.count("*").alias("matched_lines"), as_decimal(exact_sum("sales")).alias("matched_sales")
+            F.count("*").alias("matched_lines"),
+            as_decimal(exact_sum("sales")).alias("matched_sales"),
         ),
     )
     first, last = map(timestamp, arrived.agg(F.min(INGESTED_AT), F.max(INGESTED_AT)).first())
@@ -70,5 +72,5 @@ def _rematch(draft: Draft, batch: DataFrame) -> None:
         time=INGESTED_AT,
         on=["order_id"],
         amounts=["matched_lines", "matched_sales"],
-    ).withColumn("matched_sales", reported("matched_sales").cast("double"))
+    ).withColumn("matched_sales", reported("matched_sales"))
     upsert(draft, MATCHES_TABLE, affected, matches, partition_by=_BY_NOTICE_QUARTER)

@@ -1,8 +1,10 @@
 """Applying each batch of a stream to the warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -44,6 +46,16 @@ def drain(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def follow(spark: SparkSession, writers: Iterable[DataStreamWriter], every: timedelta) -> None:
+    """Keep the streams running, with a batch at most `every` so often, until one of them ends."""
+    interval = f"{every.total_seconds():f} seconds"
+    spark.streams.resetTerminated()
+    with ExitStack() as running:
+        for writer in writers:
+            running.callback(writer.trigger(processingTime=interval).start().stop)
+        spark.streams.awaitAnyTermination()
+
+
 def in_span_of(batch: DataFrame, column: str) -> Column:
     """A filter for stored rows that can share a value of `column` with the batch.
 

@@ -12,12 +12,13 @@ from tests.support import ORDERS_HEADER, manager, notice
 
 _REGIONS = ["East", "East", "East", "West", "South", "east", " East", "", "Ünter", "😀", "ﬀ"]
 _BAD_DATES = ["2/30/2023", "2024-10-03", "1/2/23", "N/A", "", " 01/02/2023 ", "1/2/2023\n"]
-_BAD_NUMBERS = ["NaN", "1e3", "12,50", "$4", "(3)", "", "  ", "12d", "٣", " 7.5 ", "+.5", "5.", "-0"]
+_BAD_NUMBERS = ["NaN", "1e3", "12,50", "$4", "(3)", "", "  ", "12d", "٣"]
+_BAD_NUMBERS += [" 7.5 ", "+.5", "5.", "-0"]
 _NAMES = ["Ann Bo", " ann  BO", "Émile Ko", "éMILE KO", "Cy", "Di", "Ed", "Flo", "Gus", " ", ""]
 _PRODUCT_NAMES = ["Desk Lamp", 'Label, 8 1/2" x 11"', "Back\\slash", '"Plus" Pen', "青 Chair", "42"]
 _ANSWERS = ["Yes", "yes", "YES", "No", "no", " yes", "maybe", ""]
 # Loads that fall exactly on the cut-offs that jobs use.
-_CUT_OFFS = [datetime(2023, 1, 1), datetime(2024, 1, 1), datetime(2024, 10, 1), datetime(2025, 1, 1)]
+_CUT_OFFS = [datetime(*month, 1) for month in ((2023, 1), (2024, 1), (2024, 10), (2025, 1))]
 
 
 def awkward_tables(seed=0):
@@ -31,7 +32,8 @@ def awkward_tables(seed=0):
     ]
     changes = [
         _line(rng)
-        | {"change_id": number, "changed_at": rng.choice(_CUT_OFFS), "is_delete": rng.random() < 0.3}
+        | {"change_id": number, "changed_at": rng.choice(_CUT_OFFS)}
+        | {"is_delete": rng.random() < 0.3}
         for number in range(300)
     ]
     people = [("Zoe", "East"), ("Abe", "East"), ("Abe", "East"), ("Abe", "Ünter"), ("Mo", "West")]

@@ -58,6 +58,28 @@ def test_windows_line_ends_byte_order_marks_and_compression(warehouse, tmp_path)
     assert values(load(warehouse, tmp_path), "order_id") == ["2", "2", "é", "é"]
 
 
+def test_a_marked_header_is_skipped_where_files_were_joined(warehouse, tmp_path):
+    exported = ["\N{BYTE ORDER MARK}Returned,Order ID", "Yes,1"]
+    raw = write_files(tmp_path / "raw", {"Returns.csv": exported * 2})
+    assert values(load(warehouse, raw), "order_id") == ["1", "1"]
+
+
+def test_an_archived_line_is_skipped_only_if_it_equals_the_header(spark, warehouse, tmp_path):
+    bare = "Returned,Order ID"
+    marked = "\N{BYTE ORDER MARK}" + bare
+    archive = table(
+        spark,
+        file_name=["bare"] * 3 + ["marked"] * 3,
+        line_no=[1, 2, 3] * 2,
+        line_text=[bare, bare, marked, marked, marked, bare],
+    )
+    unpack_archive(archive, str(tmp_path / "returns"))
+    assert values(load(warehouse, tmp_path), "file_name", "returned") == [
+        ("bare", "\N{BYTE ORDER MARK}Returned"),
+        ("marked", "Returned"),
+    ]
+
+
 def test_a_file_split_over_many_tasks_keeps_its_header(warehouse, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     files = {

@@ -22,7 +22,8 @@ def test_distinct_estimates_are_within_five_percent(spark, source):
         """SELECT ['month', 'year', 'region', 'total'][1 + bit_count(grouping(region, order_year,
                 order_month))], region, order_year, order_month,
             count(*), count(DISTINCT order_id), count(DISTINCT customer_id)
-        FROM lines WHERE order_date IS NOT NULL GROUP BY ROLLUP (region, order_year, order_month)""",
+        FROM lines WHERE order_date IS NOT NULL
+        GROUP BY ROLLUP (region, order_year, order_month)""",
     )
     for got, wanted in zip(values(jobs.approx_distinct_rollup(spark, source)), exact, strict=True):
         assert got[:5] == wanted[:5]

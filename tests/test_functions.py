@@ -1,19 +1,21 @@
+import random
 import re
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
 from tallyhouse.functions.csv_fields import header_names, split_fields
+from tallyhouse.functions.fingerprints import fingerprint
 from tallyhouse.functions.parsing import parse_date, parse_decimal, parse_integer
-from tallyhouse.functions.text import folded, says, snake_case
+from tallyhouse.functions.text import ascii_snake_case, folded, says, snake_case
 from tests.support import table
 
 
 def evaluate(spark, function, texts):
-    rows = table(spark, text=list(texts)).select("text", function(F.col("text")))
+    rows = table(spark, text=list(texts)).select("text", function("text"))
     return dict(rows.collect())
 
 
@@ -65,6 +67,14 @@ def test_text_forms(spark):
     assert evaluate(spark, folded, names) == names
     headers = {"Sub-Category": "sub_category", " A  b.c": "_a__b.c"}
     assert evaluate(spark, snake_case, headers) == headers
+    assert evaluate(spark, ascii_snake_case, headers) == headers
+
+
+def test_only_equal_rows_share_a_fingerprint(spark):
+    texts = [None, "", "-", ":", "0", "0:", "1:a", "a", "a:"]
+    rows = list(product(texts, repeat=3))
+    twice = table(spark, **dict(zip("abc", zip(*rows, *rows))))
+    assert twice.select(fingerprint("abc")).distinct().count() == len(rows)
 
 
 @pytest.mark.parametrize(
@@ -81,6 +91,25 @@ def test_money_is_added_exactly_and_rounded_away_from_zero(spark, amounts, expec
     assert table(spark, amount=amounts).agg(money.total("amount")).first()[0] == expected
 
 
+def test_sums_of_partial_sums_equal_decimal_arithmetic(spark):
+    rng = random.Random(7)
+    amounts = [Decimal(rng.randrange(-(10**8), 10**8) * 5) / 1000 for _ in range(3000)]
+    groups = [number % 100 for number in range(len(amounts))]
+    parts = [rng.randrange(4) for _ in amounts]
+    rows = table(spark, group=groups, part=parts, amount=list(map(float, amounts)))
+    partial = rows.groupBy("group", "part").agg(money.exact_sum("amount").alias("amount"))
+    assert dict(partial.groupBy("group").agg(money.total("amount")).collect()) == {
+        group: float(sum(amounts[group::100]).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        for group in range(100)
+    }
+
+
+def test_absurd_amounts_fail_no_sum(spark):
+    absurd = table(spark, amount=[1e30, 0.005])
+    summed = absurd.agg(money.total("amount"), money.rounded_mean("amount", places=3))
+    assert summed.first() == pytest.approx((1e30, 5e29))
+
+
 def test_money_without_amounts(spark):
     nothing = table(spark, amount=[None, 1.0]).where("amount IS NULL")
     assert nothing.agg(money.total("amount"), money.total_or_zero("amount")).first() == (None, 0.0)

@@ -122,9 +122,18 @@ def test_an_interrupted_run_is_resumed_or_started_over(warehouse, resume, first_
     assert statuses(run_stages(warehouse, stages, resume=resume)) == [first_stage, ("succeeded", 1)]
 
 
+def test_no_stage_is_reused_after_an_earlier_one_has_run_again(warehouse):
+    stages = [stage("a"), stage("b"), stage("c", failures=1)]
+    run_stages(warehouse, stages[1:], RetryPolicy(retries=0))
+    assert statuses(run_stages(warehouse, stages)) == [("succeeded", 1)] * 3
+
+
 @pytest.mark.parametrize(
     "dawdle",
-    [lambda spark: spark.range(10**13).selectExpr("max(hash(id))").first(), lambda _: time.sleep(2)],
+    [
+        lambda spark: spark.range(10**13).selectExpr("max(hash(id))").first(),
+        lambda _: time.sleep(2),
+    ],
     ids=["in a Spark job", "between jobs"],
 )
 def test_an_attempt_past_its_time_limit_is_not_published(warehouse, dawdle):
@@ -186,6 +195,24 @@ def test_the_command_line_runs_queries_and_restores(spark, raw_dir, tmp_path, ca
     assert "no version 9" in capsys.readouterr().err
 
 
+def test_the_command_line_ingests_new_files_and_runs_the_later_stages(spark, built, tmp_path):
+    header, *orders = FILES["Orders.csv"]
+    first = {"returns/1.csv": FILES["Returns.csv"], "people/1.csv": FILES["People.csv"]}
+    first["orders/1.csv"] = [header, *orders[:1]]
+    root = str(tmp_path / "warehouse")
+    for files in (first, {"orders/2.csv": [header, *orders[1:]]}, {}):
+        raw = write_files(tmp_path / "raw", files)
+        assert main(["ingest", raw, root]) == 0
+    assert main(["run", raw, root, "--only", "silver", "gold"]) == 0
+
+    streamed = Warehouse(spark, root)
+    assert [version.operation for version in streamed.history("bronze_orders")] == [
+        "APPEND",
+        "WRITE",
+    ]
+    assert values(streamed.read(REGIONAL_MART)) == values(built.read(REGIONAL_MART))
+
+
 def test_the_command_line_runs_a_job(spark, small_source, tmp_path):
     root, result = str(tmp_path / "warehouse"), str(tmp_path / "result")
     assert main(["job", CATEGORY_MART, small_source, "--warehouse", root, "--output", result]) == 0

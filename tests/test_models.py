@@ -13,7 +13,7 @@ from tallyhouse.models import jobs
 from tallyhouse.models.categories import predict_sub_categories
 from tallyhouse.models.customers import behaviour_clusters, repurchase_odds
 from tallyhouse.models.forecast import sales_forecast
-from tallyhouse.models.pricing import profit_estimates
+from tallyhouse.models.pricing import discount_response, profit_estimates
 from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.models.returns import return_risk
 from tallyhouse.silver.views import returned_order_ids, typed_lines
@@ -130,6 +130,15 @@ def test_profit_estimates_ignore_later_profits(awkward_lines):
     assert blind == pytest.approx(estimates)
 
 
+def test_no_line_is_fitted_where_the_discount_never_varies(spark):
+    lines = [
+        line(category=str(size), discount="0.1", quantity=str(1 + number % 3))
+        for size in range(30, 60)
+        for number in range(size)
+    ]
+    assert discount_response(typed(spark, lines).repartition(11)).isEmpty()
+
+
 def test_the_forecast_beats_a_twelfth_of_last_year(spark, medium_source):
     twelfths = "SELECT category, sum(sales) / 12 FROM lines WHERE order_year = 2023 GROUP BY ALL"
     baseline = dict(source_rows(medium_source, twelfths))
@@ -155,7 +164,8 @@ def test_the_forecast_continues_trend_and_season_without_peeking(spark):
 def purchases(source, when):
     bought = defaultdict(set)
     sql = f"""SELECT customer_id, product_id FROM lines
-        WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND order_date {when} '{NEW_YEAR}'"""
+        WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+            AND order_date {when} '{NEW_YEAR}'"""
     for customer, product in source_rows(source, sql):
         bought[customer].add(product)
     return bought

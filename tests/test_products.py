@@ -1,5 +1,6 @@
 """Basket analyses against brute force, with the limit for bulk orders set in several places."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
@@ -33,12 +34,18 @@ def baskets():
 @pytest.mark.parametrize("bulk_size", [2, 30, 1000])
 def test_pair_counts_are_exact(spark, baskets, bulk_size):
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    closeness = Counter()
+    for basket in baskets:
+        for pair in combinations(basket, 2):
+            closeness[pair] += math.ceil(1000 / (len(basket) - 1))
     actual = pair_counts(basket_items(order_lines(spark, baskets)), 3, bulk_size)
-    assert values(actual) == sorted((*pair, n) for pair, n in counts.items() if n >= 3)
+    assert values(actual) == sorted(
+        (*pair, n, closeness[pair]) for pair, n in counts.items() if n >= 3
+    )
 
 
-@pytest.mark.parametrize("bulk_size", [2, 30])
-def test_partners_and_page_rank_are_exact(spark, baskets, bulk_size):
+@pytest.mark.parametrize("bulk_size, broadcast_products", [(2, 1000), (30, 1000), (30, 0)])
+def test_partners_and_page_rank_are_exact(spark, baskets, bulk_size, broadcast_products):
     weights = defaultdict(Counter)
     for one, other in (pair for basket in baskets for pair in permutations(basket, 2)):
         weights[one][other] += 1
@@ -51,7 +58,8 @@ def test_partners_and_page_rank_are_exact(spark, baskets, bulk_size):
         }
 
     lines = order_lines(spark, [*baskets, ["alone"]])
-    assert values(copurchase_rank(lines, iterations=6, bulk_size=bulk_size)) == [
+    ranked = copurchase_rank(lines, 6, bulk_size=bulk_size, broadcast_products=broadcast_products)
+    assert values(ranked) == [
         (product, len(weights[product]), pytest.approx(scores[product], rel=1e-11))
         for product in sorted(weights)
     ]
@@ -62,7 +70,7 @@ def test_an_order_holding_the_whole_range_is_not_expanded_into_pairs(spark):
     whole_range = spark.range(size).select(F.lit("bulk"), F.format_string("P-%d", "id"))
     lines = order_lines(spark, [["P-1", "P-2"], ["P-1", "P-2", "P-3"]]).union(whole_range)
 
-    assert values(pair_counts(basket_items(lines), 3)) == [("P-1", "P-2", 3)]
+    assert values(pair_counts(basket_items(lines), 3)) == [("P-1", "P-2", 3, 1000 + 500 + 1)]
     assert values(frequent_sets(lines, min_orders=3), "products") == ["P-1|P-2"]
     ranked = copurchase_rank(lines, iterations=1).groupBy("neighbours").agg(F.sum("score"))
     assert values(ranked) == [(size - 1, pytest.approx(1))]

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.errors import DataQualityError
 from tallyhouse.quality import validation
+from tallyhouse.quality.drift import load_drift
 from tallyhouse.quality.profiles import cast_failures
 from tests.support import frame, line, values
 
@@ -48,3 +49,15 @@ def test_a_load_is_held_whole_above_five_percent_damage(spark, warehouse):
     assert values(passed, "ingested_at") == [datetime(2024, 2, 15)] * 20
     held = warehouse.read(validation.HELD_LOADS_TABLE)
     assert values(held, "raw.profit") == ["2"] * 19 + ["n/a"] * 2
+
+
+def test_drift_is_the_share_of_lines_that_moved_since_the_month_before(spark):
+    loads = {1: ["East", "West"], 2: ["East", "East", "WEST", None], 4: ["East"]}
+    lines = [
+        line(region=region, ingested_at=datetime(2024, month, 9))
+        for month, regions in loads.items()
+        for region in regions
+    ]
+    assert values(load_drift(frame(spark, "raw_orders", lines), ["region"])) == [
+        ("region", date(2024, 2, 1), 4, 2, 0.5, "West")
+    ]

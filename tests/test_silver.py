@@ -5,7 +5,12 @@ import pytest
 from tallyhouse.errors import DataQualityError, SchemaMismatchError
 from tallyhouse.functions.parsing import FEED_DATE_FORMAT, ISO_DATE_FORMAT
 from tallyhouse.gold.refresh import INCREMENTAL_REGIONAL_MART, refresh_regional_mart
-from tallyhouse.silver.backfill import TYPED_LINES_TABLE, backfill, write_typed_lines
+from tallyhouse.silver.backfill import (
+    TYPED_LINES_TABLE,
+    backfill,
+    with_decimal_points,
+    write_typed_lines,
+)
 from tallyhouse.silver.changes import (
     CURRENT_LINES_TABLE,
     latest_deliveries,
@@ -145,3 +150,11 @@ def test_a_backfill_retypes_its_range_only_and_can_be_repeated(spark, warehouse)
     assert last.changed_since(first) == ["2024-02-01"]
     dates = values(warehouse.rows(last), "_ingestion_timestamp", "order_date")
     assert dates == list(zip(loads, [None, date(2023, 12, 24), None]))
+
+
+def test_only_unmistakable_decimal_commas_are_repaired(spark):
+    # The damaged amounts are made up for the test.
+    expected = {"12,50": 12.5, " -3,1 ": -3.1, "7.25": 7.25, "1,204": None, "1.204,50": None}
+    orders = frame(spark, "raw_orders", [line(order_id=text, profit=text) for text in expected])
+    repaired = clean_orders(with_decimal_points(orders))
+    assert dict(values(repaired, "order_id", "profit")) == expected

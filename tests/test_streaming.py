@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.catalog import all_jobs
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import regional, returns, windows
-from tallyhouse.streaming.sink import drain
+from tallyhouse.streaming.sink import drain, follow, publish_batches
 from tests.support import assert_same_table, defined_result, frame, line, notice, values
 
 STREAMING_JOBS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -117,3 +117,21 @@ def test_overdue_and_undated_lines_are_diverted(warehouse, orders):
     assert values(warehouse.read(windows.WINDOW_TOTALS_TABLE)) == [
         ("East", date(2023, 3, day), 1, 10.0, 2.0) for day in range(1, 8)
     ]
+
+
+def test_followed_streams_take_new_rows_until_one_fails(spark, warehouse, orders, notices):
+    def store_and_send_more(draft, batch):
+        if draft.has("stored"):
+            raise OSError("lost the cluster")
+        draft.append("stored", batch)
+        orders.send(line(row_id=2))
+
+    orders.send(line(row_id=1))
+    writers = [
+        publish_batches(warehouse, "busy", orders.stream, store_and_send_more),
+        publish_batches(warehouse, "idle", notices.stream, store_and_send_more),
+    ]
+    with pytest.raises(StreamingQueryException, match="lost the cluster"):
+        follow(spark, writers, timedelta(seconds=0.2))
+    assert not spark.streams.active
+    assert values(warehouse.read("stored"), "row_id") == [1]

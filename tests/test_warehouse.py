@@ -102,7 +102,9 @@ def test_a_journal_record_is_never_replaced(spark, tmp_path):
     assert (len(journal), journal.read(0)) == (1, {"by": "first"})
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
+@pytest.mark.parametrize("few_keys", [True, False])
+def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse, monkeypatch, few_keys):
+    monkeypatch.setattr("tallyhouse.operators.upsert.is_small", lambda _: few_keys)
     rows = table(spark, key=[1, 2, 3, 4], part=["a", "a", "b/c", None])
     warehouse.overwrite("t", rows, partition_by="part")
     with warehouse.publishing() as draft:
