@@ -9,6 +9,9 @@ from tallyhouse.operators.ranking import best_by
 from tallyhouse.products.baskets import basket_items, pair_counts
 from tallyhouse.sources.scratch import materialize
 
+# A tie is worth at least a tenth of an order of just the two, which a few bulk orders are not.
+MIN_CLOSENESS = 100
+
 
 def copurchase_communities(
     lines: DataFrame, min_orders: int = 2, resolution: float = 1.0
@@ -21,7 +24,8 @@ def copurchase_communities(
     most ordered product.
     """
     items = basket_items(lines)
-    found = find_communities(pair_counts(items, min_orders).drop("pair_orders"), resolution)
+    ties = pair_counts(items, min_orders).where(F.col("closeness") >= MIN_CLOSENESS)
+    found = find_communities(ties.drop("pair_orders"), resolution)
     tied = materialize(found.toDF("product_id", "community"))
     products = items.groupBy("product_id").agg(F.count("*").alias("n_orders"))
     placed = tied.unionByName(_place_untied(items, tied))

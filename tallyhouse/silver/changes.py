@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import matching, stack
+from tallyhouse.operators.repeats import split_repeats
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.schemas import CONTENT_COLUMNS, INGESTED_AT, INGESTION_TIMESTAMP, ORDER_COLUMNS
 from tallyhouse.session import together
@@ -25,14 +26,16 @@ def latest_deliveries(raw_orders: DataFrame) -> DataFrame:
     Ties are settled by the raw text, column by column, so input order never matters. The winner
     is found by aggregation, which thins out a much-repeated line before the shuffle.
     """
-    latest = raw_orders.groupBy("row_id").agg(
-        F.max(F.struct(F.col(INGESTED_AT).alias(INGESTION_TIMESTAMP), *CONTENT_COLUMNS)).alias(
-            "winner"
-        ),
-        F.count("*").alias("deliveries"),
+    deliveries = raw_orders.withColumnRenamed(INGESTED_AT, INGESTION_TIMESTAMP)
+    only_ones, rivals = split_repeats(deliveries, "row_id")
+    winner = F.max(F.struct(INGESTION_TIMESTAMP, *CONTENT_COLUMNS))
+    winners = (
+        rivals.groupBy("row_id")
+        .agg(winner.alias("winner"), F.count("*").alias("deliveries"))
+        .select("row_id", "winner.*", "deliveries")
     )
-    winners = latest.select("row_id", "winner.*", "deliveries")
-    return with_types(winners).select(*ORDER_COLUMNS, INGESTION_TIMESTAMP, "deliveries")
+    latest = stack([only_ones.withColumn("deliveries", F.lit(1)), winners])
+    return with_types(latest).selectExpr(*ORDER_COLUMNS, INGESTION_TIMESTAMP, "deliveries")
 
 
 def start_current_lines(draft: Draft, raw_orders: DataFrame) -> None:

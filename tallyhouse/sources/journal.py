@@ -1,6 +1,7 @@
 """A durable, append-only sequence of small records."""
 
 import json
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -13,13 +14,17 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._length = sum(name.endswith(".json") for name in self._folder.names())
+        self._length = 0
 
     def __len__(self) -> int:
-        """The number of records, including those that other writers have added meanwhile."""
-        length = self._length
-        while self._folder.has(_file_name(length)):
-            length += 1
+        """The number of records, including those that other writers have added meanwhile.
+
+        It is found by bisection, as a long-running stream leaves too many records to list.
+        """
+        known, reach = self._length, 1
+        while not self._lacks(known + reach - 1):
+            known, reach = known + reach, reach * 2
+        length = known + bisect_left(range(known, known + reach - 1), True, key=self._lacks)
         self._length = length
         return length
 
@@ -33,6 +38,9 @@ class Journal:
         except FileExistsError as taken:
             raise ConcurrentPublishError(f"another writer has just made {taken}") from taken
 
+    def _lacks(self, entry: int) -> bool:
+        return not self._folder.has(_file_name(entry))
+
 
 def _file_name(entry: int) -> str:
     return f"{entry:010d}.json"

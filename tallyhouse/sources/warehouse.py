@@ -1,6 +1,7 @@
 """Named Parquet tables that are published in versions.
 
     <root>/<table>/<write id>/   Parquet written by Spark, never changed afterwards
+    <root>/_routed/<write id>/   the same, from a write that filled several tables in one pass
     <root>/_published/<n>.json   which folders make up each table after the n-th publication
 
 Readers only see folders that a record names, and the record is written last. So a failed job
@@ -28,6 +29,7 @@ from tallyhouse.sources.scratch import scratch_path
 
 _PARTITION = "part_of"
 _WHOLE_TABLE = "all"
+_ROUTED = "_routed"
 
 
 @dataclass(frozen=True)
@@ -129,12 +131,14 @@ class Warehouse:
 
     def written_paths(self, table: str) -> list[str]:
         """Every folder of data that was written for the table, published or not."""
-        writes = [f"{table}/{write_id}" for write_id in self.folder.names(table)]
-        return [
-            self.folder.path_of(folder)
-            for write in writes
-            for folder in _partition_folders(self.folder, write).values() or [write]
-        ]
+        folders = []
+        for write_id in self.folder.names(table):
+            write = f"{table}/{write_id}"
+            folders += _partition_folders(self.folder, write).values() or [write]
+        for write_id in self.folder.names(_ROUTED):
+            if routed := _partition_folders(self.folder, f"{_ROUTED}/{write_id}").get(table):
+                folders.append(routed)
+        return [self.folder.path_of(folder) for folder in folders]
 
     def create_views(self) -> None:
         """Let Spark SQL and `spark.table` find the current version of each table by its name."""
@@ -266,14 +270,10 @@ class Draft:
         """
         fitted = {table: self._fit(table, rows.select(*names)) for table, names in columns.items()}
         stored = dict.fromkeys(name for names in columns.values() for name in names)
-        write_id = uuid.uuid4().hex
-        routed = rows.select(destination.alias(_PARTITION), *stored)
-        subfolders = self._write_partitions(routed, f"_routing/{write_id}")
+        routed = rows.withColumn(_PARTITION, destination).select(_PARTITION, *stored)
+        subfolders = self._write_partitions(routed, f"{_ROUTED}/{uuid.uuid4().hex}")
         for table in columns:
-            added = {}
-            if table in subfolders:
-                self.warehouse.folder.move(subfolders[table], f"{table}/{write_id}")
-                added = {_WHOLE_TABLE: [f"{table}/{write_id}"]}
+            added = {_WHOLE_TABLE: [subfolders[table]]} if table in subfolders else {}
             if append and self.has(table):
                 self.written[table] = self.version(table).amended(added)
             else:

@@ -7,7 +7,8 @@ from tallyhouse.bronze.feeds import FEEDS, Feed
 from tallyhouse.bronze.ingest import store_lines
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.functions.fingerprints import fingerprint
-from tallyhouse.operators.joins import matching, not_matching
+from tallyhouse.operators.joins import broadcast_if_small, is_small, matching, not_matching
+from tallyhouse.operators.repeats import split_repeats
 from tallyhouse.schemas import ORDER_COLUMNS
 from tallyhouse.silver.changes import CURRENT_LINES_TABLE, merge_changes
 from tallyhouse.silver.enrichment import SILVER_TABLE, enrich_orders
@@ -39,10 +40,18 @@ def ingest_feeds(warehouse: Warehouse, raw_dir: str) -> list[DataStreamWriter]:
 def enrich_lines(
     warehouse: Warehouse, orders: DataFrame, returns: DataFrame, people: DataFrame
 ) -> DataStreamWriter:
-    """Append arriving order lines to silver, enriched from static returns and people."""
+    """Append arriving order lines to silver, enriched from static returns and people.
+
+    Returns that are too many to broadcast are narrowed to each batch's orders as they are scanned,
+    so that a small batch doesn't shuffle them all.
+    """
+    few_returns = is_small(returns)
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        draft.append(SILVER_TABLE, enrich_orders(batch, returns, people))
+        notices = returns
+        if not few_returns:
+            notices = matching(returns, broadcast_if_small(batch.select("order_id").distinct()))
+        draft.append(SILVER_TABLE, enrich_orders(batch, notices, people))
 
     return publish_batches(warehouse, SILVER_TABLE, orders, append)
 
@@ -57,7 +66,8 @@ def drop_redeliveries(warehouse: Warehouse, orders: DataFrame) -> DataStreamWrit
     content = fingerprint(ORDER_COLUMNS)
 
     def append_unseen(draft: Draft, batch: DataFrame) -> None:
-        lines = batch.distinct().withColumn("fingerprint", content)
+        only_ones, others = split_repeats(batch, "row_id")
+        lines = only_ones.union(others.distinct()).withColumn("fingerprint", content)
         if draft.has(table):
             nearby = draft.read(table).where(in_span_of(batch, "row_id"))
             # Few ids have come before, so the wide lines are seldom shuffled to meet them.

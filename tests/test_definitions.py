@@ -1,5 +1,7 @@
 """Every job with an exact result is compared with its SQL definition."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.catalog import all_jobs
@@ -17,6 +19,36 @@ ROWS_WITHOUT_INPUT = {
     "snapshot_history": 4,
     "snapshot_row_count": 3,
 }
+# The columns of the jobs whose results SQL can't state. Their values have tests of their own.
+UNDEFINED_COLUMNS = {
+    "medallion_restart": """run_no int, stage string, status string, attempts int,
+        visible_rows bigint""",
+    "star_schema_export": """row_id bigint, order_id string, order_date date, customer_key bigint,
+        product_key bigint, place_key bigint, customer_id string, product_id string, country string,
+        state string, city string, postal_code string, region string, sales double, quantity int,
+        profit double, is_returned boolean""",
+    "product_communities": """product_id string, n_orders bigint, community_id string,
+        community_size bigint""",
+    "approx_distinct_rollup": """grain string, region string, order_year int, order_month int,
+        n_lines bigint, approx_orders bigint, approx_customers bigint""",
+    "approx_order_value_quantiles": """segment string, order_year int, percentile int,
+        n_orders bigint, order_value double""",
+    "approx_heavy_keys": """column_name string, key_value string, approx_lines bigint,
+        total_lines bigint""",
+    "sample_orders_extract": """order_id string, region string, order_date date, n_lines bigint,
+        weight double""",
+    "return_risk_model": "order_id string, is_returned boolean, return_probability double",
+    "profit_estimate_model": "row_id bigint, sales double, profit double, estimated_profit double",
+    "monthly_sales_forecast": """category string, order_month int, actual_sales double,
+        forecast_sales double""",
+    "customer_clusters": """customer_id string, recency_days int, total_orders bigint,
+        total_sales double, cluster int""",
+    "customer_repurchase_model": """customer_id string, last_order_date date, ordered_again boolean,
+        repurchase_probability double""",
+    "product_recommendations": "customer_id string, position int, product_id string",
+    "product_category_model": """product_id string, product_name string, sub_category string,
+        held_out boolean, predicted_sub_category string""",
+}
 
 
 @pytest.mark.parametrize("source", ["small_source", "awkward_source"])
@@ -29,4 +61,13 @@ def test_job_matches_its_definition(spark, request, name, source):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(spark, empty_source, name):
-    assert JOBS[name](spark, empty_source).toArrow().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+    result = JOBS[name](spark, empty_source)
+    assert result.toArrow().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+    if name not in DEFINED:
+        declared = UNDEFINED_COLUMNS[name].split(",")
+        assert result.dtypes == [tuple(column.split()) for column in declared]
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []

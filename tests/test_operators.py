@@ -11,6 +11,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import broadcast_if_small, lookup, matching, not_matching
 from tallyhouse.operators.ranges import totals_in_ranges
 from tallyhouse.operators.ranking import best_by, percentile, top_rows, with_cumulative_counts
+from tallyhouse.operators.repeats import split_repeats
 from tallyhouse.operators.running import with_preceding
 from tests.support import executed_plan, table, values
 
@@ -29,6 +30,16 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, settings):
     assert "Broadcast" not in executed_plan(matching(rows, broadcast_if_small(keys, 100)))
 
 
+def test_rows_are_spared_only_while_the_repeated_keys_are_few(spark):
+    rows = table(spark, key=[1, 2, 2, None, None])
+
+    def split(limit_bytes):
+        return [values(part, "key") for part in split_repeats(rows, "key", limit_bytes)]
+
+    assert split(100) == [[1], [None, None, 2, 2]]
+    assert split(0) == [[], [None, None, 1, 2, 2]]
+
+
 @pytest.mark.parametrize("group_by", [[], ["group"]])
 def test_running_aggregates_equal_a_plain_window(spark, many_tasks, group_by):
     rng = random.Random(1)

@@ -72,6 +72,12 @@ def test_crashes_neither_lose_nor_double_rows(spark, awkward_source, crashes, na
     assert_same_table(actual, defined_result(awkward_source, name))
 
 
+def test_lines_are_flagged_from_returns_too_many_to_broadcast(spark, awkward_source, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.lines.is_small", lambda _: False)
+    actual = STREAMING_JOBS["stream_silver_enrichment"](spark, awkward_source).toArrow()
+    assert_same_table(actual, defined_result(awkward_source, "silver_orders_enriched"))
+
+
 def test_the_live_mart_is_right_after_every_batch(spark, warehouse, orders, notices):
     people = frame(spark, "raw_people")
     writer = regional.maintain_regional_mart(warehouse, orders.stream, notices.stream, people)

@@ -102,6 +102,13 @@ def test_a_journal_record_is_never_replaced(spark, tmp_path):
     assert (len(journal), journal.read(0)) == (1, {"by": "first"})
 
 
+def test_a_reopened_journal_knows_its_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for entry in range(18):
+        assert len(journal) == len(Journal(spark, str(tmp_path))) == entry
+        journal.write(entry, {})
+
+
 @pytest.mark.parametrize("few_keys", [True, False])
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse, monkeypatch, few_keys):
     monkeypatch.setattr("tallyhouse.operators.upsert.is_small", lambda _: few_keys)
@@ -125,6 +132,7 @@ def test_routing_fills_each_table_with_its_own_columns(spark, warehouse):
     assert values(warehouse.read("low")) == [(1,), (1,), (2,), (2,)]
     assert values(warehouse.read("high")) == [(3, "c"), (3, "c")]
     assert warehouse.read("unused").isEmpty()
+    assert [len(warehouse.written_paths(name)) for name in columns] == [3, 3, 0]
 
 
 def test_sql_finds_tables_by_name(spark, warehouse):
