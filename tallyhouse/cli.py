@@ -11,12 +11,11 @@ from tallyhouse.catalog import all_jobs
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.plans.access import register_audiences
 from tallyhouse.plans.maintenance import compact, unused_folders
-from tallyhouse.plans.medallion import STAGE_NAMES, run_medallion
+from tallyhouse.plans.medallion import STAGE_NAMES, catch_up, run_medallion, watch_feeds
 from tallyhouse.plans.rollback import roll_back
 from tallyhouse.plans.runner import RetryPolicy, last_run
 from tallyhouse.session import get_session
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.lines import ingest_feeds
 from tallyhouse.streaming.sink import drain, follow
 
 
@@ -41,15 +40,21 @@ def _run(args: argparse.Namespace) -> None:
         RetryPolicy(args.retries, args.wait, args.time_limit),
         only=args.only,
         resume=not args.fresh,
+        strict=args.strict,
     )
     for outcome in last_run(warehouse).outcomes:
         print(f"{outcome.stage}\t{outcome.status}\t{outcome.attempts} attempt(s)")
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Carry only the new CSV files through to the incremental silver table and regional mart."""
+    catch_up(_warehouse(args), args.raw)
+
+
 def _ingest(args: argparse.Namespace) -> None:
     """Append to bronze the CSV files that have landed since the last time, each exactly once."""
     warehouse = _warehouse(args)
-    writers = ingest_feeds(warehouse, args.raw)
+    writers = watch_feeds(warehouse, args.raw)
     if args.every is None:
         drain(*writers)
     else:
@@ -153,9 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "raw", "warehouse")
     run.add_argument("--only", nargs="+", choices=STAGE_NAMES, default=STAGE_NAMES)
     run.add_argument("--fresh", action="store_true", help="redo the stages of a stopped run too")
+    run.add_argument("--strict", action="store_true", help="fail on doubtful values or managers")
     run.add_argument("--retries", type=int, default=usual.retries)
     run.add_argument("--wait", type=_seconds, default=usual.wait, metavar="SECONDS")
     run.add_argument("--time-limit", type=_seconds, default=usual.time_limit, metavar="SECONDS")
+    command("update", _update, "raw", "warehouse")
     ingest = command("ingest", _ingest, "raw", "warehouse")
     ingest.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep watching for files")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import within
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.upsert import revise
-from tallyhouse.schemas import INGESTED_AT
+from tallyhouse.schemas import INGESTED_AT, INGESTION_TIMESTAMP
 from tallyhouse.silver.cleaning import returned_orders
 from tallyhouse.silver.enrichment import enrich_orders
 from tallyhouse.silver.layout import BY_ORDER_MONTH
@@ -19,6 +19,18 @@ from tallyhouse.sources.warehouse import Draft, gathered
 INCREMENTAL_SILVER_TABLE = "silver_orders_incremental"
 
 
+class _Increment:
+    """The rows of a bronze table that are `new` in a run, and all that are `known` by then."""
+
+    def __init__(self, rows: DataFrame, position: str | None, until: datetime | None):
+        rows = rows.withColumnRenamed(INGESTION_TIMESTAMP, INGESTED_AT)
+        start = datetime.fromisoformat(position) if position else datetime.min
+        end = max(start, until or _just_after_newest(rows.where(within(INGESTED_AT, start, None))))
+        self.new = rows.where(within(INGESTED_AT, start, end))
+        self.known = rows.where(within(INGESTED_AT, None, end))
+        self.position = end.isoformat()
+
+
 def load_increment(
     draft: Draft,
     orders: DataFrame,
@@ -30,29 +42,28 @@ def load_increment(
 
     New lines are appended. Stored lines whose order has now been returned are flagged, which
     rewrites only the months that hold them. `loaded_in` and `flagged_in` tell in which run, counted
-    from 1, that happened. The load position is published with the table, so a run that is repeated
-    after a stop finds nothing to do. Bronze must not receive rows stamped before that position.
+    from 1, that happened. The load positions are published with the table, so a run that is
+    repeated after a stop finds nothing to do. Orders and returns each have their own, so one feed
+    may lag behind the other, but neither may receive rows stamped before its own position.
     """
     table = INCREMENTAL_SILVER_TABLE
-    position = draft.properties(table)
-    since = datetime.fromisoformat(position["loaded_until"]) if position else None
-    until = until or _just_after_newest(orders, returns)
-    if since is not None and until <= since:
+    state = draft.properties(table)
+    before, run = state.get("positions", {}), state.get("runs", 0) + 1
+    lines = _Increment(orders, before.get("orders"), until)
+    notices = _Increment(returns, before.get("returns"), until)
+    positions = {"orders": lines.position, "returns": notices.position}
+    if positions == before:
         return
-    run = position.get("runs", 0) + 1
 
-    is_new = within(INGESTED_AT, since, until)
-    known_returns = returns.where(within(INGESTED_AT, None, until))
-    new_lines = enrich_orders(orders.where(is_new), known_returns, people).withColumns(
+    new_lines = enrich_orders(lines.new, notices.known, people).withColumns(
         {"loaded_in": F.lit(run), "flagged_in": F.when(F.col("is_returned"), run)}
     )
-    if since is None:
-        draft.overwrite(table, gathered(new_lines, BY_ORDER_MONTH), partition_by=BY_ORDER_MONTH)
+    if before:
+        to_flag = returned_orders(notices.new).withColumn("is_returned", F.lit(False))
+        revise(draft, table, materialize(to_flag), partial(_flag, run=run), new_lines)
     else:
-        now_returned = returned_orders(returns.where(is_new))
-        to_flag = materialize(now_returned.withColumn("is_returned", F.lit(False)))
-        revise(draft, table, to_flag, partial(_flag, run=run), new_lines)
-    draft.set_properties(table, loaded_until=until.isoformat(), runs=run)
+        draft.overwrite(table, gathered(new_lines, BY_ORDER_MONTH), partition_by=BY_ORDER_MONTH)
+    draft.set_properties(table, positions=positions, runs=run)
 
 
 def _flag(lines: DataFrame, to_flag: DataFrame, run: int) -> DataFrame:
@@ -63,7 +74,6 @@ def _flag(lines: DataFrame, to_flag: DataFrame, run: int) -> DataFrame:
     ).drop("noticed_in")
 
 
-def _just_after_newest(orders: DataFrame, returns: DataFrame) -> datetime:
-    times = orders.select(INGESTED_AT).union(returns.select(INGESTED_AT))
-    newest = times.agg(F.max(INGESTED_AT)).first()[0] or datetime.min
-    return newest + timedelta(microseconds=1)
+def _just_after_newest(rows: DataFrame) -> datetime:
+    newest = rows.agg(F.max(INGESTED_AT)).first()[0]
+    return newest + timedelta(microseconds=1) if newest else datetime.min

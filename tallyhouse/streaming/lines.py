@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.bronze.feeds import FEEDS, Feed
+from tallyhouse.bronze.feeds import Feed
 from tallyhouse.bronze.ingest import store_lines
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.functions.fingerprints import fingerprint
 from tallyhouse.operators.joins import broadcast_if_small, is_small, matching, not_matching
@@ -12,7 +13,7 @@ from tallyhouse.operators.repeats import split_repeats
 from tallyhouse.schemas import ORDER_COLUMNS
 from tallyhouse.silver.changes import CURRENT_LINES_TABLE, merge_changes
 from tallyhouse.silver.enrichment import SILVER_TABLE, enrich_orders
-from tallyhouse.sources.csv_lines import from_text, stream_files
+from tallyhouse.sources.csv_lines import from_text
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.sink import in_span_of, publish_batches
@@ -21,22 +22,21 @@ FIRST_DELIVERIES_TABLE = "bronze_first_deliveries"
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, feed: Feed) -> DataStreamWriter:
-    """Append the CSV files from `stream_files` to the feed's bronze tables as they land."""
+    """Append the CSV files from `stream_files` to the feed's bronze tables as they land.
+
+    A table that a full load has written is refused: the stream would add the same files again.
+    """
+    stored = warehouse.draft()
+    if stored.has(feed.table) and not stored.properties(feed.table).get("streamed"):
+        raise TallyhouseError(f"{feed.table} was loaded in full; stream into another warehouse")
 
     def append(draft: Draft, batch: DataFrame) -> None:
         store_lines(draft, from_text(batch), feed, utc_now(), append=True)
+        draft.set_properties(feed.table, streamed=True)
 
     return publish_batches(warehouse, feed.table, files, append)
 
 
-def ingest_feeds(warehouse: Warehouse, raw_dir: str) -> list[DataStreamWriter]:
-    """`ingest_files` for every feed, each watching the folder of its name under `raw_dir`."""
-    return [
-        ingest_files(warehouse, stream_files(warehouse.spark, f"{raw_dir}/{feed.name}"), feed)
-        for feed in FEEDS
-    ]
-
-
 def enrich_lines(
     warehouse: Warehouse, orders: DataFrame, returns: DataFrame, people: DataFrame
 ) -> DataStreamWriter:

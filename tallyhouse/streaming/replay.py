@@ -20,6 +20,7 @@ from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.streaming.sink import drain
 
 DELIVERIES = 3
+_FEWEST_ROWS_PER_FILE = 15_000
 
 
 class Replay:
@@ -36,7 +37,8 @@ class Replay:
 
         def prepare(rows: DataFrame) -> DataFrame:
             waiting, landed = self._new_feed()
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.option("maxRecordsPerFile", self._rows_per_file(rows)).parquet(waiting)
             reader = self._spark.readStream.schema(rows.schema)
             return reader.parquet(landed, recursiveFileLookup=True)
 
@@ -64,6 +66,11 @@ class Replay:
         self._folder.create_text(f"{feed}/landed/opened", "")
         return self._folder.path_of(f"{feed}/waiting"), self._folder.path_of(f"{feed}/landed")
 
+    def _rows_per_file(self, rows: DataFrame) -> int:
+        """Few enough that a delivery keeps every core busy, even if the table is a single file."""
+        files = self._deliveries * self._spark.sparkContext.defaultParallelism
+        return max(rows.count() // files, _FEWEST_ROWS_PER_FILE)
+
     def _delivery(self, arrivals: DataFrame) -> Column:
         """The number of a row's delivery; the deliveries cover equally long spans of time."""
         first, last = arrivals.agg(F.min(INGESTED_AT), F.max(INGESTED_AT)).first()

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.errors import RunFailedError, UnknownVersionError
 from tallyhouse.gold.marts import CATEGORY_MART, REGIONAL_MART, read_mart, write_gold
+from tallyhouse.gold.refresh import INCREMENTAL_REGIONAL_MART
 from tallyhouse.plans.jobs import medallion_restart
 from tallyhouse.plans.medallion import run_medallion
 from tallyhouse.plans.rollback import line_differences, roll_back
@@ -195,22 +196,45 @@ def test_the_command_line_runs_queries_and_restores(spark, raw_dir, tmp_path, ca
     assert "no version 9" in capsys.readouterr().err
 
 
-def test_the_command_line_ingests_new_files_and_runs_the_later_stages(spark, built, tmp_path):
+def land_files(command, tmp_path):
+    """Let the files land bit by bit, run the command after each time, and give both folders."""
     header, *orders = FILES["Orders.csv"]
-    first = {"returns/1.csv": FILES["Returns.csv"], "people/1.csv": FILES["People.csv"]}
-    first["orders/1.csv"] = [header, *orders[:1]]
+    first = {"orders/1.csv": [header, orders[0], orders[2]], "People.csv": FILES["People.csv"]}
+    first["returns/1.csv"] = FILES["Returns.csv"][:1]
+    second = {"orders/2.csv": [header, orders[1], orders[3]], "returns/2.csv": FILES["Returns.csv"]}
     root = str(tmp_path / "warehouse")
-    for files in (first, {"orders/2.csv": [header, *orders[1:]]}, {}):
+    for files in (first, second, {}):
         raw = write_files(tmp_path / "raw", files)
-        assert main(["ingest", raw, root]) == 0
-    assert main(["run", raw, root, "--only", "silver", "gold"]) == 0
+        assert main([command, raw, root]) == 0
+    return raw, root
+
+
+def test_the_command_line_ingests_new_files_and_runs_the_later_stages(spark, built, tmp_path):
+    raw, root = land_files("ingest", tmp_path)
+    assert main(["run", raw, root, "--only", "silver", "gold", "--strict"]) == 0
 
     streamed = Warehouse(spark, root)
-    assert [version.operation for version in streamed.history("bronze_orders")] == [
-        "APPEND",
-        "WRITE",
-    ]
+    assert [v.operation for v in streamed.history("bronze_orders")] == ["APPEND", "WRITE"]
     assert values(streamed.read(REGIONAL_MART)) == values(built.read(REGIONAL_MART))
+    assert main(["ingest", raw, built.folder.path]) == 1
+
+
+def test_updates_give_the_mart_of_a_full_run(spark, built, tmp_path):
+    updated = Warehouse(spark, land_files("update", tmp_path)[1])
+    assert updated.version(INCREMENTAL_REGIONAL_MART).number == 1
+    mart = updated.read(INCREMENTAL_REGIONAL_MART).drop("refreshed")
+    assert values(mart) == values(built.read(REGIONAL_MART))
+
+
+@pytest.mark.parametrize(
+    "name, doubtful",
+    [("People.csv", "Q East,East"), ("Orders.csv", f"5,CA-4,{_ANN},P1,A,B,Plain,$5,1,0,1")],
+)
+def test_a_strict_run_stops_before_silver(spark, warehouse, tmp_path, name, doubtful):
+    raw = write_files(tmp_path / "raw", FILES | {name: [*FILES[name], doubtful]})
+    with pytest.raises(RunFailedError, match="DataQualityError"):
+        run_medallion(spark, raw, warehouse.folder.path, RetryPolicy(retries=0), strict=True)
+    assert SILVER_TABLE not in warehouse.tables()
 
 
 def test_the_command_line_runs_a_job(spark, small_source, tmp_path):

@@ -136,6 +136,17 @@ def test_increments_touch_only_the_months_of_new_lines_and_new_returns(spark, wa
     ]
 
 
+def test_a_feed_that_lags_behind_the_other_loses_no_rows(spark, warehouse):
+    lines = [line(row_id=1, ingested_at=JANUARY), line(row_id=2, ingested_at=FEBRUARY)]
+    returns = frame(spark, "raw_returns", [notice("O-1", "yes", MARCH)])
+    for arrived in (lines[:1], lines):
+        with warehouse.publishing() as draft:
+            orders = frame(spark, "raw_orders", arrived)
+            load_increment(draft, orders, returns, frame(spark, "raw_people"))
+    stored = warehouse.read(INCREMENTAL_SILVER_TABLE)
+    assert values(stored, "row_id", "flagged_in") == [(1, 1), (2, 2)]
+
+
 def test_a_backfill_retypes_its_range_only_and_can_be_repeated(spark, warehouse):
     loads = [JANUARY, FEBRUARY, datetime(2024, 2, 10)]
     lines = [line(order_date="2023-12-24", ingested_at=loaded) for loaded in loads]
