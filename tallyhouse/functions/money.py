@@ -11,6 +11,8 @@ amount. That holds for the 15 digits that a double can show; larger sums lose di
 The aggregates take the name of a column, and in `where` a SQL condition on the rows to add.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +62,11 @@ def reported(amount: ColumnOrName) -> Column:
     return F.round(amount, 2).cast("double")
 
 
+def is_finite(amount: ColumnOrName) -> Column:
+    """False for an amount with hundreds of digits, and for whatever is computed from it."""
+    return F.abs(amount) < math.inf
+
+
 def _sums(amount: str, where: str | None = None) -> tuple[str, str]:
     """SQL for the sum of the whole cents, and for the complete sum if there is more to it."""
     value = f"if({where}, {quoted(amount)}, NULL)" if where else quoted(amount)

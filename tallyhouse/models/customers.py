@@ -44,7 +44,8 @@ def behaviour_clusters(lines: DataFrame, clusters: int = 5, seed: int = 0) -> Da
     cluster on each. So a random start is tried as well, and the tighter result is kept.
     """
     customers = customer_totals(lines)
-    measures = [F.log1p(F.greatest(name, F.lit(0))) for name in customers.columns[1:]]
+    # An amount with hundreds of digits reads as infinity, which k-means would refuse.
+    measures = [F.expr(f"log1p(least(greatest({x}, 0), 1e308))") for x in customers.columns[1:]]
     moments = customers.agg(*[F.struct(F.avg(x), F.stddev_pop(x)) for x in measures]).first()
     standardised = [(x - mean) / spread for x, (mean, spread) in zip(measures, moments) if spread]
     if not standardised:

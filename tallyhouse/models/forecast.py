@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import order_period
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import is_finite, total
 from tallyhouse.sources.scratch import materialize
 
 HISTORY_YEARS = 3
@@ -38,7 +38,7 @@ def sales_forecast(lines: DataFrame, year: int) -> DataFrame:
         .select("category", F.explode("span").alias("month_no"))
         .withColumn("order_year", (F.col("month_no") / 12).cast("int"))
         .withColumn("order_month", F.col("month_no") % 12 + 1)
-        .join(monthly, cell, "left")
+        .join(monthly.where(is_finite("sales")), cell, "left")
         .fillna({"sales": 0.0})
     )
     season = history.groupBy("category", "order_month").agg(

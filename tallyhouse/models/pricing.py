@@ -1,11 +1,11 @@
 """What discounts do to profit and to the quantity ordered. Both fits are plain aggregations."""
 
-import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import is_finite
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def profit_estimates(lines: DataFrame, train_until: date) -> DataFrame:
     list_price = F.when((discount >= 0) & (discount < 1), sales / (1 - discount))
     cost = sales - F.col("profit")
     evidence = materialize(
-        sold.where(is_training & (sales > 0) & _is_finite(list_price) & _is_finite(cost))
+        sold.where(is_training & (sales > 0) & is_finite(list_price) & is_finite(cost))
         .groupBy(*[name for level in _COST_LEVELS for name in level])
         .agg(
             F.count("*").alias("lines"),
@@ -45,7 +45,7 @@ def profit_estimates(lines: DataFrame, train_until: date) -> DataFrame:
         scored = lookup(scored, seen, level).withColumn("share", F.coalesce(blended, "share"))
         scored = scored.drop("n", "seen")
     estimate = sales - F.col("share") * F.coalesce(list_price, sales * (markup or 1.0))
-    estimate = F.when(_is_finite(estimate), estimate).otherwise(0.0)
+    estimate = F.when(is_finite(estimate), estimate).otherwise(0.0)
     return scored.select("row_id", "sales", "profit", estimate.alias("estimated_profit"))
 
 
@@ -68,7 +68,3 @@ def discount_response(lines: DataFrame, min_lines: int = 30) -> DataFrame:
         .where((F.col("n_lines") >= min_lines) & F.col("both_vary"))
         .drop("both_vary")
     )
-
-
-def _is_finite(number: Column) -> Column:
-    return F.abs(number) < math.inf

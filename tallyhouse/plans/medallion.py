@@ -1,13 +1,14 @@
 """The medallion run: raw CSV files to bronze, silver and the marts, in full or in increments."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.bronze.feeds import FEEDS, ORDERS, PEOPLE, RETURNS
-from tallyhouse.bronze.ingest import load_bronze
+from tallyhouse.bronze.ingest import feed_paths, load_bronze
 from tallyhouse.gold.marts import CATEGORY_MART, REGIONAL_MART, write_gold
 from tallyhouse.gold.refresh import refresh_regional_mart
 from tallyhouse.plans.runner import RetryPolicy, Stage, run_stages
@@ -59,10 +60,10 @@ def watch_feeds(warehouse: Warehouse, raw_dir: str) -> list[DataStreamWriter]:
 
     The manager list is replaced rather than added to, so it is simply loaded again here.
     """
-    writers = [
-        ingest_files(warehouse, stream_files(warehouse.spark, f"{raw_dir}/{feed.name}"), feed)
-        for feed in (ORDERS, RETURNS)
-    ]
+    spark, writers = warehouse.spark, []
+    for feed in (ORDERS, RETURNS):
+        folder, *_ = feed_paths(spark, raw_dir, replace(feed, locations=(feed.name,)))
+        writers.append(ingest_files(warehouse, stream_files(spark, folder), feed))
     with warehouse.publishing() as draft:
         load_bronze(draft, raw_dir, [PEOPLE])
     return writers

@@ -21,6 +21,7 @@ from tallyhouse.sources.scratch import materialize
 BROADCAST_PRODUCTS = 2_000_000
 
 _ITERATIONS_PER_PLAN = 5
+# Bulk baskets per product that are merged for a whole cohort; the rest are merged one by one.
 _SHARED_BASKETS = 16
 
 

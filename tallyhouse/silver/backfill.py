@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import order_period, within
 from tallyhouse.functions.money import total_or_zero
 from tallyhouse.schemas import INGESTION_TIMESTAMP, ORDER_TYPES
-from tallyhouse.silver.cleaning import clean_orders
+from tallyhouse.silver.cleaning import clean_orders, with_load_time
 from tallyhouse.silver.layout import BY_LOAD_MONTH
+from tallyhouse.sources.pruning import select_loads
 from tallyhouse.sources.warehouse import Draft
 
 TYPED_LINES_TABLE = "silver_orders_typed"
@@ -35,7 +36,7 @@ def backfill(
     in_range = within(INGESTION_TIMESTAMP, start, end)
     months = draft.partitions_of(table, draft.read(table).where(in_range))
     other_loads = draft.read(table, months).where(~in_range)
-    retyped = clean_orders(orders, date_formats).where(in_range)
+    retyped = clean_orders(select_loads(with_load_time(orders), in_range), date_formats)
     draft.replace_partitions(table, months, other_loads.unionByName(retyped))
 
 

@@ -23,6 +23,11 @@ def normalise_column_names(table: DataFrame) -> DataFrame:
     return table if names == table.columns else table.toDF(*names)
 
 
+def with_load_time(table: DataFrame) -> DataFrame:
+    """Give a source table's load time the name that it has in the warehouse."""
+    return table.withColumnRenamed(INGESTED_AT, INGESTION_TIMESTAMP)
+
+
 def typed_value(name: str, date_formats: Sequence[str] = (FEED_DATE_FORMAT,)) -> Column:
     """A text column of an order line read as its declared type; null where it is unreadable."""
     match ORDER_TYPES[name]:
@@ -53,7 +58,7 @@ def clean_orders(orders: DataFrame, date_formats: Sequence[str] = (FEED_DATE_FOR
     Unreadable dates and numbers become null and never fail the job; readable ones are kept however
     implausible. Text is left exactly as it is, so postal codes keep their leading zeros.
     """
-    named = normalise_column_names(orders).withColumnRenamed(INGESTED_AT, INGESTION_TIMESTAMP)
+    named = with_load_time(normalise_column_names(orders))
     return with_types(named.selectExpr(*ORDER_COLUMNS, INGESTION_TIMESTAMP), date_formats)
 
 

@@ -9,28 +9,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import within
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.upsert import revise
-from tallyhouse.schemas import INGESTED_AT, INGESTION_TIMESTAMP
-from tallyhouse.silver.cleaning import returned_orders
+from tallyhouse.schemas import INGESTION_TIMESTAMP
+from tallyhouse.silver.cleaning import returned_orders, with_load_time
 from tallyhouse.silver.enrichment import enrich_orders
 from tallyhouse.silver.layout import BY_ORDER_MONTH
+from tallyhouse.sources.pruning import select_loads
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, gathered
 
 INCREMENTAL_SILVER_TABLE = "silver_orders_incremental"
 
 
-class _Increment:
-    """The rows of a bronze table that are `new` in a run, and all that are `known` by then."""
-
-    def __init__(self, rows: DataFrame, position: str | None, until: datetime | None):
-        rows = rows.withColumnRenamed(INGESTION_TIMESTAMP, INGESTED_AT)
-        start = datetime.fromisoformat(position) if position else datetime.min
-        end = max(start, until or _just_after_newest(rows.where(within(INGESTED_AT, start, None))))
-        self.new = rows.where(within(INGESTED_AT, start, end))
-        self.known = rows.where(within(INGESTED_AT, None, end))
-        self.position = end.isoformat()
-
-
 def load_increment(
     draft: Draft,
     orders: DataFrame,
@@ -49,21 +38,25 @@ def load_increment(
     table = INCREMENTAL_SILVER_TABLE
     state = draft.properties(table)
     before, run = state.get("positions", {}), state.get("runs", 0) + 1
-    lines = _Increment(orders, before.get("orders"), until)
-    notices = _Increment(returns, before.get("returns"), until)
-    positions = {"orders": lines.position, "returns": notices.position}
-    if positions == before:
+    feeds = {"orders": with_load_time(orders), "returns": with_load_time(returns)}
+    start = {feed: datetime.fromisoformat(before.get(feed, str(datetime.min))) for feed in feeds}
+    end = {feed: max(start[feed], until or _just_after_newest(feeds[feed])) for feed in feeds}
+    if before and start == end:
         return
 
-    new_lines = enrich_orders(lines.new, notices.known, people).withColumns(
+    is_new = {feed: within(INGESTION_TIMESTAMP, start[feed], end[feed]) for feed in feeds}
+    new_orders = select_loads(feeds["orders"], is_new["orders"])
+    notices = feeds["returns"].where(within(INGESTION_TIMESTAMP, None, end["returns"]))
+    new_lines = enrich_orders(new_orders, notices, people).withColumns(
         {"loaded_in": F.lit(run), "flagged_in": F.when(F.col("is_returned"), run)}
     )
     if before:
-        to_flag = returned_orders(notices.new).withColumn("is_returned", F.lit(False))
-        revise(draft, table, materialize(to_flag), partial(_flag, run=run), new_lines)
+        now_returned = returned_orders(notices.where(is_new["returns"]))
+        to_flag = materialize(now_returned.withColumn("is_returned", F.lit(False)))
+        revise(draft, table, to_flag, partial(_flag, run=run), new_lines)
     else:
         draft.overwrite(table, gathered(new_lines, BY_ORDER_MONTH), partition_by=BY_ORDER_MONTH)
-    draft.set_properties(table, positions=positions, runs=run)
+    draft.set_properties(table, positions={feed: str(end[feed]) for feed in feeds}, runs=run)
 
 
 def _flag(lines: DataFrame, to_flag: DataFrame, run: int) -> DataFrame:
@@ -75,5 +68,5 @@ def _flag(lines: DataFrame, to_flag: DataFrame, run: int) -> DataFrame:
 
 
 def _just_after_newest(rows: DataFrame) -> datetime:
-    newest = rows.agg(F.max(INGESTED_AT)).first()[0]
+    newest = rows.agg(F.max(INGESTION_TIMESTAMP)).first()[0]
     return newest + timedelta(microseconds=1) if newest else datetime.min

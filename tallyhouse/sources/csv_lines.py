@@ -16,6 +16,7 @@ TEXT_SCHEMA = "line_text string"
 LINES_PER_PART = 500_000
 
 # Each part of an unpacked file lies in a folder `<this key>=<part>.<URL-encoded file name>`.
+# The name has `~` for `%`, which Spark would escape once more.
 _ARCHIVED = "archived_file"
 
 
@@ -88,7 +89,7 @@ def unpack_archive(
     layout = [*subfolders, _ARCHIVED]
     (
         records.unionByName(headers, allowMissingColumns=True)
-        .withColumn(_ARCHIVED, F.expr("concat(part, '.', url_encode(file_name))"))
+        .withColumn(_ARCHIVED, F.expr("part || '.' || replace(url_encode(file_name), '%', '~')"))
         .repartition(*layout)
         .sortWithinPartitions(*layout, F.asc_nulls_first("line_no"))
         .select(*layout, "line_text")
@@ -117,6 +118,5 @@ def _archived_headers(archive: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _file_name(uri: Column) -> Column:
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     archived = rf"/{_ARCHIVED}=-?[0-9]+\.([^/]*)/"
-    # Spark escapes a partition value once more on top of the encoding that unpacking gave it.
-    archived_name = F.url_decode(F.url_decode(F.regexp_extract(path, archived, 1)))
+    archived_name = F.url_decode(F.translate(F.regexp_extract(path, archived, 1), "~", "%"))
     return F.when(path.rlike(archived), archived_name).otherwise(F.substring_index(path, "/", -1))

@@ -14,9 +14,10 @@ from tallyhouse.schemas import ORDER_COLUMNS
 from tallyhouse.silver.changes import CURRENT_LINES_TABLE, merge_changes
 from tallyhouse.silver.enrichment import SILVER_TABLE, enrich_orders
 from tallyhouse.sources.csv_lines import from_text
+from tallyhouse.sources.pruning import in_span_of
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
-from tallyhouse.streaming.sink import in_span_of, publish_batches
+from tallyhouse.streaming.sink import publish_batches
 
 FIRST_DELIVERIES_TABLE = "bronze_first_deliveries"
 

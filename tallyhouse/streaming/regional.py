@@ -16,9 +16,10 @@ from tallyhouse.operators.joins import lookup, matching, stack
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.silver.cleaning import with_types, yes_notices
 from tallyhouse.silver.enrichment import assign_managers
+from tallyhouse.sources.pruning import in_span_of
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
-from tallyhouse.streaming.sink import in_span_of, publish_batches
+from tallyhouse.streaming.sink import publish_batches
 
 LIVE_REGIONAL_MART = "gold_regional_live"
 ORDER_LEDGER_TABLE = "gold_regional_live_ledger"
@@ -60,14 +61,13 @@ def read_live_mart(warehouse: Warehouse) -> DataFrame:
 def _enter_in_ledger(draft: Draft, batch: DataFrame) -> DataFrame:
     """Add the batch to the ledger; give its entries (`is_new`) and its orders' earlier ones."""
     earlier = draft.read(ORDER_LEDGER_TABLE) if draft.has(ORDER_LEDGER_TABLE) else None
-    new = draft.append(
-        ORDER_LEDGER_TABLE,
-        batch.groupBy("order_id", *REGIONAL_KEY, "is_notice").agg(
-            F.count("*").alias("n_lines"),
-            exact_sum("sales").alias("exact_sales"),
-            exact_sum("profit").alias("exact_profit"),
-        ),
+    summed = batch.groupBy("order_id", *REGIONAL_KEY, "is_notice").agg(
+        F.count("*").alias("n_lines"),
+        exact_sum("sales").alias("exact_sales"),
+        exact_sum("profit").alias("exact_profit"),
     )
+    # Sorted, a few stray ids can't make a whole file look relevant to every later batch.
+    new = draft.append(ORDER_LEDGER_TABLE, summed.sortWithinPartitions("order_id"))
     entries = [new.withColumn("is_new", F.lit(True))]
     if earlier is not None:
         nearby = earlier.where(in_span_of(new, "order_id")).drop(*_EXACT_SUMS)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.money import as_decimal, exact_sum, reported
 from tallyhouse.operators.joins import matching, stack
 from tallyhouse.operators.ranges import totals_in_ranges
@@ -22,9 +21,9 @@ EVENT_LEDGER_TABLE = "return_matches_ledger"
 # All that matching needs of an order line.
 LINE_COLUMNS = ("order_id", "sales", INGESTED_AT)
 
-# A notice matches its order's lines ingested from this long before it to this long after it.
-LOOK_BACK = timedelta(days=60)
-LOOK_AHEAD = timedelta(days=7)
+# A notice matches its order's lines ingested from this many days before it to this many after it.
+DAYS_BACK = 60
+DAYS_AHEAD = 7
 
 _BY_NOTICE_QUARTER = "trunc(CAST(notice_at AS date), 'quarter')"
 
@@ -45,18 +44,20 @@ def match_returns(warehouse: Warehouse, orders: DataFrame, returns: DataFrame) -
 
 
 def _rematch(draft: Draft, batch: DataFrame) -> None:
+    # The ledger is searched by day, as Spark can skip Parquet files by a date but not by this time.
+    time, day = F.col(INGESTED_AT), F.col("day")
     arrived = draft.append(
         EVENT_LEDGER_TABLE,
-        batch.groupBy("order_id", INGESTED_AT, "is_notice").agg(
+        batch.groupBy("order_id", time, "is_notice").agg(
+            time.cast("date").alias("day"),
             F.count("*").alias("matched_lines"),
             as_decimal(exact_sum("sales")).alias("matched_sales"),
         ),
     )
-    first, last = map(timestamp, arrived.agg(F.min(INGESTED_AT), F.max(INGESTED_AT)).first())
-    ledger, time = draft.read(EVENT_LEDGER_TABLE), F.col(INGESTED_AT)
-    reach = LOOK_BACK + LOOK_AHEAD
-    notices = ledger.where(F.col("is_notice") & time.between(first - LOOK_AHEAD, last + LOOK_BACK))
-    lines = ledger.where(~F.col("is_notice") & time.between(first - reach, last + reach))
+    first, last = (F.lit(end).cast("date") for end in arrived.agg(F.min(day), F.max(day)).first())
+    ledger, reach = draft.read(EVENT_LEDGER_TABLE), DAYS_BACK + DAYS_AHEAD
+    notices = ledger.where("is_notice").where(day.between(first - DAYS_AHEAD, last + DAYS_BACK))
+    lines = ledger.where("NOT is_notice").where(day.between(first - reach, last + reach))
 
     affected = materialize(
         matching(notices, arrived.select("order_id"))
@@ -66,8 +67,8 @@ def _rematch(draft: Draft, batch: DataFrame) -> None:
     notice_at = F.col("notice_at")
     matches = totals_in_ranges(
         affected,
-        first=notice_at - LOOK_BACK,
-        last=notice_at + LOOK_AHEAD,
+        first=notice_at - timedelta(days=DAYS_BACK),
+        last=notice_at + timedelta(days=DAYS_AHEAD),
         events=matching(lines, affected.select("order_id").distinct()),
         time=INGESTED_AT,
         on=["order_id"],

@@ -108,6 +108,13 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result):
+    """How many rows the only scan of a plan without shuffles hands on."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def values(result, *columns):
     """The result's rows as tuples in a fixed order, or its values if one column is named."""
     rows = in_fixed_order(result.select(*(columns or ["*"])).collect())

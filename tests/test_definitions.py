@@ -1,15 +1,17 @@
 """Every job with an exact result is compared with its SQL definition."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.catalog import all_jobs
 from tallyhouse.definitions import has_sql_definition
-from tests.support import assert_same_table, defined_result
+from tests.support import assert_same_table, defined_result, executed_plan
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
+UNSCALABLE_OPERATORS = "CartesianProduct|NestedLoopJoin|EvalPython"
 # Jobs that report on tables, versions, stages or columns even if these hold nothing.
 ROWS_WITHOUT_INPUT = {
     "bronze_column_profile": 24,
@@ -55,8 +57,9 @@ UNDEFINED_COLUMNS = {
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition(spark, request, name, source):
     source_dir = request.getfixturevalue(source)
-    actual = JOBS[name](spark, source_dir).toArrow()
-    assert_same_table(actual, defined_result(source_dir, name))
+    result = JOBS[name](spark, source_dir)
+    assert_same_table(result.toArrow(), defined_result(source_dir, name))
+    assert not re.findall(UNSCALABLE_OPERATORS, executed_plan(result))
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -217,6 +217,7 @@ def test_the_command_line_ingests_new_files_and_runs_the_later_stages(spark, bui
     assert [v.operation for v in streamed.history("bronze_orders")] == ["APPEND", "WRITE"]
     assert values(streamed.read(REGIONAL_MART)) == values(built.read(REGIONAL_MART))
     assert main(["ingest", raw, built.folder.path]) == 1
+    assert main(["ingest", str(tmp_path / "nowhere"), root]) == 1
 
 
 def test_updates_give_the_mart_of_a_full_run(spark, built, tmp_path):

@@ -98,7 +98,7 @@ def test_clusters_are_tight_and_settled(spark, medium_source):
     assert (nearest == labels).mean() > 0.98
 
 
-@pytest.mark.parametrize("sales", [["5"], ["5", "5", "5"], ["5", "5", "-9", None]])
+@pytest.mark.parametrize("sales", [["5"], ["5"] * 3, ["5", "5", "-9", None], ["5", "9" * 400]])
 def test_equal_customers_share_a_cluster_however_few_they_are(spark, sales):
     lines = [line(customer_id=f"C-{n}", sales=amount) for n, amount in enumerate(sales)]
     clustered = values(behaviour_clusters(typed(spark, lines)), "total_sales", "cluster")

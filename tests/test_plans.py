@@ -1,15 +1,21 @@
 """Properties of the physical plans that the jobs depend on at scale."""
 
+import os
 import re
+from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import within
 from tallyhouse.gold.marts import regional_performance, sales_by_category
 from tallyhouse.silver.cleaning import returned_orders
 from tallyhouse.silver.enrichment import flag_returns
 from tallyhouse.silver.views import silver_lines, typed_lines
-from tests.support import executed_plan
+from tallyhouse.sources.pruning import select_loads
+from tests.support import executed_plan, rows_scanned, values
 
 
 @pytest.fixture
@@ -49,3 +55,25 @@ def test_a_hot_order_is_split_over_tasks_when_returns_are_joined(spark, nothing_
 
     per_order = flag_returns(lines, returned).groupBy("order_id", "is_returned").max("payload")
     assert "skew=true" in executed_plan(per_order)
+
+
+def second_of_three_loads(spark, folder):
+    in_range = within("ingested_at", datetime(2024, 2, 1), datetime(2024, 3, 1))
+    return select_loads(spark.read.parquet(str(folder)), in_range)
+
+
+def test_a_load_is_read_from_its_own_row_groups_if_line_numbers_rise(spark, tmp_path):
+    times = [datetime(2024, month, 1) for month in (1, 1, 2, 2, 3, 3)]
+    lines = pa.table({"row_id": [1, 2, 3, None, 5, 6], "ingested_at": times})
+    pq.write_table(lines, tmp_path / "all.parquet", row_group_size=2)
+    load = second_of_three_loads(spark, tmp_path)
+    assert (values(load, "row_id"), rows_scanned(load)) == ([None, 3], 2)
+
+
+def test_a_load_is_read_from_its_own_files_whatever_its_line_numbers(spark, tmp_path):
+    for month in (1, 2, 3):
+        lines = pa.table({"row_id": [1, 9], "ingested_at": [datetime(2024, month, 1)] * 2})
+        pq.write_table(lines, tmp_path / f"{month}.parquet")
+        os.utime(tmp_path / f"{month}.parquet", (month, month))
+    load = second_of_three_loads(spark, tmp_path)
+    assert (values(load, "row_id"), rows_scanned(load)) == ([1, 9], 2)
