@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_from, month_of
 from tallyhouse.functions.money import exact_sum, total_or_zero
+from tallyhouse.operators.filters import without_nulls
 from tallyhouse.sources.scratch import materialize
 
 TRAILING_DAYS = (1, 30, 90)
 
 
+def order_days(lines: DataFrame) -> DataFrame:
+    """(customer_id, order_date): the days on which each customer ordered."""
+    day = ["customer_id", "order_date"]
+    return without_nulls(lines, *day).select(*day).distinct()
+
+
 def cohorts(lines: DataFrame) -> DataFrame:
     """Retention and sales per month of first order and number of months since."""
     customer_months = (
-        lines.dropna(subset=["customer_id", "order_date"])
+        without_nulls(lines, "customer_id", "order_date")
         .groupBy("customer_id", month_of("order_date").alias("month"))
         .agg(exact_sum("sales").alias("sales"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -48,9 +55,7 @@ def rolling_active(lines: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("customer_id").orderBy("order_date")
     until_next = F.date_diff(F.lead("order_date").over(in_time), "order_date")
     tallies = materialize(
-        lines.select("customer_id", "order_date")
-        .dropna()
-        .distinct()
+        order_days(lines)
         .withColumns(
             {
                 "reach": F.least(until_next, F.lit(max(TRAILING_DAYS))),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total_cents, total_or_zero
+from tallyhouse.operators.filters import without_nulls
 from tallyhouse.operators.running import with_preceding
 from tallyhouse.sources.scratch import materialize
 
@@ -13,7 +14,7 @@ SCORE_LEVELS = 5
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Per customer: days from their last order to the latest of anyone, orders, and sales."""
     customers = materialize(
-        lines.dropna(subset=["customer_id", "order_date"])
+        without_nulls(lines, "customer_id", "order_date")
         .groupBy("customer_id")
         .agg(
             F.max("order_date").alias("last_order_date"),
@@ -63,7 +64,7 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
 def order_sequence(lines: DataFrame) -> DataFrame:
     """Each customer's orders numbered in time, with the gap before each and the sales so far."""
     orders = (
-        lines.dropna(subset=["customer_id", "order_id", "order_date"])
+        without_nulls(lines, "customer_id", "order_id", "order_date")
         .groupBy("customer_id", "order_id")
         .agg(F.min("order_date").alias("order_date"), total_cents("sales").alias("cents"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
+from tallyhouse.operators.filters import without_nulls
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import best_by
 from tallyhouse.operators.running import with_preceding
@@ -16,7 +17,7 @@ from tallyhouse.silver.cleaning import regional_managers
 def segment_history(lines: DataFrame) -> DataFrame:
     """Each customer's runs of order days in one segment; a day has the segment of most lines."""
     days = (
-        lines.dropna(subset=["customer_id", "order_date", "segment"])
+        without_nulls(lines, "customer_id", "order_date", "segment")
         .groupBy("customer_id", F.col("order_date").alias("valid_from"), "segment")
         .count()
         .groupBy("customer_id", "valid_from")
@@ -73,7 +74,7 @@ def term_performance(terms: DataFrame, lines: DataFrame) -> DataFrame:
         "total_profit": total("profit"),
     }
     credited = (
-        lookup(lines, terms, ["region"], "inner")
+        lookup(without_nulls(lines, "order_date"), terms, ["region"], "inner")
         .where(has_begun & has_not_ended)
         .groupBy("region", "valid_from")
         .agg(*[figure.alias(name) for name, figure in figures.items()])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import order_period
 from tallyhouse.functions.money import total
+from tallyhouse.operators.filters import without_nulls
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -25,7 +26,7 @@ _GRAINS = ["month", "year", "region", "total"]
 def monthly_sketches(lines: DataFrame) -> DataFrame:
     """Per region and month, the line count and HyperLogLog sketches of orders and customers."""
     return (
-        lines.dropna(subset="order_date")
+        without_nulls(lines, "order_date")
         .withColumns(order_period())
         .groupBy(*_CELL)
         .agg(
@@ -55,7 +56,7 @@ def order_value_quantiles(lines: DataFrame, percentiles: Sequence[int] = PERCENT
     """Percentiles of order value per segment and year; each is the value of a real order."""
     group = ["segment", "order_year"]
     orders = (
-        lines.dropna(subset=["order_id", "order_date", "sales"])
+        without_nulls(lines, "order_id", "order_date", "sales")
         .withColumn("order_year", F.year("order_date"))
         .groupBy(*group, "order_id")
         .agg(total("sales").alias("value"))

@@ -11,7 +11,7 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def computed_once(costly: Column) -> Column:
-    """For `withColumn`: keeps Spark from computing the value again in a later filter on it."""
+    """For `withColumn`: keeps Spark from computing the value again in a later filter or join."""
     return F.explode(F.array(costly))
 
 

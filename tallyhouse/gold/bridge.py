@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total_cents
+from tallyhouse.operators.filters import without_nulls
 
 _CELL = ("category", "sub_category", "order_year")
 
@@ -17,8 +18,8 @@ def sales_bridge(lines: DataFrame) -> DataFrame:
     sales and at least one unit count, and a sub-category must have some in both years.
     """
     products = (
-        lines.where("quantity >= 1")
-        .dropna(subset=["product_id", "order_date", "sales"])
+        without_nulls(lines, "product_id", "order_date", "sales", "quantity")
+        .where("quantity >= 1")
         .withColumn("order_year", F.year("order_date"))
         .groupBy(*_CELL, "product_id")
         .agg(total_cents("sales").alias("cents"), F.sum("quantity").alias("units"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total_cents, total_or_zero
+from tallyhouse.operators.filters import without_nulls
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.running import with_preceding
 from tallyhouse.sources.scratch import materialize
@@ -16,7 +17,7 @@ CLASS_B_PERCENT = 95
 def top_products(lines: DataFrame, count: int = 5) -> DataFrame:
     """The most ('best') and least ('worst') profitable products of each region and year."""
     products = (
-        lines.dropna(subset=["product_id", "order_date"])
+        without_nulls(lines, "product_id", "order_date")
         .groupBy("region", F.year("order_date").alias("order_year"), "product_id")
         .agg(
             total_or_zero("sales").alias("total_sales"),

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.customers.activity import order_days
 from tallyhouse.customers.value import customer_totals
 from tallyhouse.models.probability import with_probability
 from tallyhouse.session import in_parallel
@@ -19,7 +20,7 @@ def repurchase_odds(lines: DataFrame, start: date, end: date) -> DataFrame:
     The model learns from the equally long period that ends at `start`, seen from that period's
     beginning. `ordered_again` is what really happened, and has no part in the estimate.
     """
-    order_days = materialize(lines.select("customer_id", "order_date").dropna().distinct())
+    days = materialize(order_days(lines))
     horizon = end - start
     measures = {
         "silence": F.log("days_silent"),
@@ -29,8 +30,8 @@ def repurchase_odds(lines: DataFrame, start: date, end: date) -> DataFrame:
         "orders_missed": F.log1p(F.col("order_days") * F.col("days_silent") / F.col("days_known")),
     }
     return with_probability(
-        _customers_as_of(order_days, start, horizon),
-        _customers_as_of(order_days, start - horizon, horizon),
+        _customers_as_of(days, start, horizon),
+        _customers_as_of(days, start - horizon, horizon),
         {name: F.round(measure, 1) for name, measure in measures.items()},
         "ordered_again",
         "repurchase_probability",
@@ -60,13 +61,13 @@ def behaviour_clusters(lines: DataFrame, clusters: int = 5, seed: int = 0) -> Da
     return tightest.setPredictionCol("cluster").transform(points).drop("features")
 
 
-def _customers_as_of(order_days: DataFrame, day: date, horizon: timedelta) -> DataFrame:
+def _customers_as_of(days: DataFrame, day: date, horizon: timedelta) -> DataFrame:
     """What was known of each customer before `day`, and whether they ordered within `horizon`."""
     ordered = F.col("order_date")
     is_known = ordered < day
     last_order = F.max(F.when(is_known, ordered))
     return (
-        order_days.groupBy("customer_id")
+        days.groupBy("customer_id")
         .agg(
             last_order.alias("last_order_date"),
             F.date_diff(F.lit(day), last_order).alias("days_silent"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import order_period
 from tallyhouse.functions.money import is_finite, total
+from tallyhouse.operators.filters import without_nulls
 from tallyhouse.sources.scratch import materialize
 
 HISTORY_YEARS = 3
@@ -20,7 +21,7 @@ def sales_forecast(lines: DataFrame, year: int) -> DataFrame:
     """
     cell = ["category", "order_year", "order_month"]
     monthly = materialize(
-        lines.dropna(subset=["category", "order_date", "sales"])
+        without_nulls(lines, "category", "order_date", "sales")
         .withColumns(order_period())
         .groupBy(*cell)
         .agg(total("sales").alias("sales"))

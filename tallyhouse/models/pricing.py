@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_finite
+from tallyhouse.operators.filters import parsed_once
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def profit_estimates(lines: DataFrame, train_until: date) -> DataFrame:
     minus a share of the undiscounted price. That share is learnt per product, leaning on its
     sub-category's where there are few lines, and that in turn on the whole range's.
     """
-    sold = lines.dropna(subset="sales")
+    sold = parsed_once(lines, "sales", "discount", "profit").dropna(subset="sales")
     sales, discount = F.col("sales"), F.col("discount")
     is_training = F.isnotnull("profit") & (F.col("order_date") < train_until).eqNullSafe(True)
     list_price = F.when((discount >= 0) & (discount < 1), sales / (1 - discount))
@@ -55,7 +56,8 @@ def discount_response(lines: DataFrame, min_lines: int = 30) -> DataFrame:
     slope = F.regr_slope(quantity, discount)
     both_vary = (F.min(discount) < F.max(discount)) & (F.min(quantity) < F.max(quantity))
     return (
-        lines.where(discount.between(0, 1) & (quantity >= 1))
+        parsed_once(lines, "discount", "quantity")
+        .where(discount.between(0, 1) & (quantity >= 1))
         .groupBy("category", "sub_category")
         .agg(
             F.count("*").alias("n_lines"),

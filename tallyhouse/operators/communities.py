@@ -16,10 +16,8 @@ def find_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     becomes one node of a smaller graph, and so on until no move helps. A higher `resolution`
     gives smaller communities. A community is labelled by some node's id. Nothing is random.
     """
-    a, b, weight = links.columns
-    edges = materialize(
-        links.select(a, b, weight).union(links.select(b, a, weight)).toDF("node", "other", "weight")
-    )
+    both_ways = "stack(2, a, b, b, a) AS (node, other)"
+    edges = materialize(links.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
     total_weight = edges.agg(F.sum("weight")).first()[0] or 1
     levels = []
     while True:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import order_period
 from tallyhouse.functions.money import exact_sum, total, total_or_zero
 from tallyhouse.functions.text import says
+from tallyhouse.operators.filters import without_nulls
 from tallyhouse.operators.joins import matching, stack
 from tallyhouse.operators.ranking import percentile, with_cumulative_counts
 from tallyhouse.schemas import INGESTED_AT, INGESTION_TIMESTAMP
@@ -84,7 +85,7 @@ def late_arrivals(lines: DataFrame, late_after_days: int = 14) -> DataFrame:
     period = ["order_year", "order_month"]
     lag = F.date_diff(F.col(INGESTION_TIMESTAMP).cast("date"), "order_date")
     histogram = (
-        lines.dropna(subset="order_date")
+        without_nulls(lines, "order_date")
         .withColumns(order_period())
         .groupBy(*period, lag.alias("lag"))
         .agg(F.count("*").alias("lines"), exact_sum("sales").alias("sales"))

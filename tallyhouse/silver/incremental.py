@@ -37,26 +37,27 @@ def load_increment(
     """
     table = INCREMENTAL_SILVER_TABLE
     state = draft.properties(table)
-    before, run = state.get("positions", {}), state.get("runs", 0) + 1
-    feeds = {"orders": with_load_time(orders), "returns": with_load_time(returns)}
-    start = {feed: datetime.fromisoformat(before.get(feed, str(datetime.min))) for feed in feeds}
-    end = {feed: max(start[feed], until or _just_after_newest(feeds[feed])) for feed in feeds}
-    if before and start == end:
+    orders, returns = with_load_time(orders), with_load_time(returns)
+    orders_from, orders_until = _span_to_load(orders, state.get("orders_until"), until)
+    returns_from, returns_until = _span_to_load(returns, state.get("returns_until"), until)
+    if state and (orders_from, returns_from) == (orders_until, returns_until):
         return
+    run = state.get("runs", 0) + 1
 
-    is_new = {feed: within(INGESTION_TIMESTAMP, start[feed], end[feed]) for feed in feeds}
-    new_orders = select_loads(feeds["orders"], is_new["orders"])
-    notices = feeds["returns"].where(within(INGESTION_TIMESTAMP, None, end["returns"]))
+    new_orders = select_loads(orders, within(INGESTION_TIMESTAMP, orders_from, orders_until))
+    notices = returns.where(within(INGESTION_TIMESTAMP, None, returns_until))
     new_lines = enrich_orders(new_orders, notices, people).withColumns(
         {"loaded_in": F.lit(run), "flagged_in": F.when(F.col("is_returned"), run)}
     )
-    if before:
-        now_returned = returned_orders(notices.where(is_new["returns"]))
-        to_flag = materialize(now_returned.withColumn("is_returned", F.lit(False)))
+    if state:
+        new_notices = notices.where(within(INGESTION_TIMESTAMP, returns_from, None))
+        to_flag = materialize(returned_orders(new_notices).withColumn("is_returned", F.lit(False)))
         revise(draft, table, to_flag, partial(_flag, run=run), new_lines)
     else:
         draft.overwrite(table, gathered(new_lines, BY_ORDER_MONTH), partition_by=BY_ORDER_MONTH)
-    draft.set_properties(table, positions={feed: str(end[feed]) for feed in feeds}, runs=run)
+    draft.set_properties(
+        table, orders_until=str(orders_until), returns_until=str(returns_until), runs=run
+    )
 
 
 def _flag(lines: DataFrame, to_flag: DataFrame, run: int) -> DataFrame:
@@ -67,6 +68,12 @@ def _flag(lines: DataFrame, to_flag: DataFrame, run: int) -> DataFrame:
     ).drop("noticed_in")
 
 
-def _just_after_newest(rows: DataFrame) -> datetime:
-    newest = rows.agg(F.max(INGESTION_TIMESTAMP)).first()[0]
-    return newest + timedelta(microseconds=1) if newest else datetime.min
+def _span_to_load(
+    rows: DataFrame, position: str | None, until: datetime | None
+) -> tuple[datetime, datetime]:
+    """From a feed's stored position up to `until`, or to just after its newest row."""
+    start = datetime.fromisoformat(position) if position else datetime.min
+    if until is None:
+        newest = rows.agg(F.max(INGESTION_TIMESTAMP)).first()[0]
+        until = newest + timedelta(microseconds=1) if newest else start
+    return start, max(start, until)

@@ -1,6 +1,8 @@
 """Small file operations on whichever file system Spark itself would use for a path."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,7 +61,17 @@ class Folder:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not move {self.path_of(name)} to {self.path_of(new_name)}")
 
-    def make_temporary(self, prefix: str) -> str:
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named folder in this one that goes when the block ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        try:
+            yield self.path_of(name)
+        finally:
+            self._files.delete(self._at(name), True)
+
+    def make_until_exit(self, prefix: str) -> str:
         """Make a new, uniquely named folder in this one that goes when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(self._at(name))

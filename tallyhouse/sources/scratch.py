@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The folder that each application has made for itself, by application and shared folder.
 _own_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,12 +32,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder; what is written there goes when the application ends."""
-    shared = shared_folder(spark)
-    owner = spark.sparkContext.applicationId, shared
-    if owner not in _own_folders:
-        _own_folders[owner] = Folder(spark, shared).make_temporary("tallyhouse")
-    return f"{_own_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder.
+
+    What is written there goes at the end of the `scratch_scope`, or else of the application.
+    """
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block has used when it ends, such as after a batch."""
+    with Folder(spark, _application_folder(spark)).temporary("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,3 +60,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _own_folders:
+        _own_folders[owner] = Folder(spark, shared).make_until_exit("tallyhouse")
+    return _own_folders[owner]

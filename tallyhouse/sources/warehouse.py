@@ -20,7 +20,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConcurrentPublishError, SchemaMismatchError, UnknownVersionError
+from tallyhouse.errors import (
+    ConcurrentPublishError,
+    SchemaMismatchError,
+    TallyhouseError,
+    UnknownVersionError,
+)
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.sources.folders import Folder
@@ -114,9 +119,6 @@ class Warehouse:
     def rows(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, or of some of its partitions."""
         paths = self.paths(version, partitions)
-        if not paths:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in version.columns.items()]
-            return self.spark.range(0).select(nulls).limit(0)
         schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in version.columns.items())
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
@@ -294,8 +296,15 @@ class Draft:
         self.written[table] = replace(version, properties=version.properties | properties)
 
     def claim_batch(self, stream: str, batch_id: int) -> bool:
-        """Mark this draft as a stream's batch; False if that batch was published before."""
-        if batch_id <= self.base.batches.get(stream, -1):
+        """Mark this draft as a stream's batch; False if that batch was published before.
+
+        Only the last batch is ever replayed. An earlier number means that the stream has lost its
+        checkpoint and counts from 0 again, so passing over its batches would lose rows.
+        """
+        published = self.base.batches.get(stream, -1)
+        if batch_id < published:
+            raise TallyhouseError(f"stream {stream} is at batch {batch_id}, behind {published}")
+        if batch_id == published:
             return False
         self.batches[stream] = batch_id
         return True

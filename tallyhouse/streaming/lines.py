@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.bronze.feeds import Feed
 from tallyhouse.bronze.ingest import store_lines
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.functions.fingerprints import fingerprint
 from tallyhouse.operators.joins import broadcast_if_small, is_small, matching, not_matching
@@ -64,7 +65,7 @@ def drop_redeliveries(warehouse: Warehouse, orders: DataFrame) -> DataStreamWrit
     the memory instead: it keeps a SHA-256 `fingerprint` of each line, which new batches probe.
     """
     table = FIRST_DELIVERIES_TABLE
-    content = fingerprint(ORDER_COLUMNS)
+    content = computed_once(fingerprint(ORDER_COLUMNS))
 
     def append_unseen(draft: Draft, batch: DataFrame) -> None:
         only_ones, others = split_repeats(batch, "row_id")

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
 
@@ -23,7 +24,7 @@ def publish_batches(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.publishing() as draft:
+        with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
             if draft.claim_batch(name, batch_id):
                 apply_batch(draft, batch)
             else:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.money import total_or_zero
+from tallyhouse.operators.filters import parsed_once
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.schemas import INGESTION_TIMESTAMP
 from tallyhouse.silver.cleaning import clean_orders
@@ -25,7 +26,7 @@ def maintain_sliding_sales(
     processed before it, and the totals would depend on the batches. The state holds one row per
     region and day, so it needs no watermark to stay small.
     """
-    lines = clean_orders(orders)
+    lines = parsed_once(clean_orders(orders), "order_date")
     lag = F.date_diff(F.col(INGESTION_TIMESTAMP).cast("date"), "order_date")
     counts = (lag <= max_lag_days).eqNullSafe(True)
     window = F.window(F.col("order_date").cast("timestamp_ntz"), f"{window_days} days", "1 day")

@@ -1,3 +1,5 @@
+"""Column expressions. The malformed values are made up for the tests."""
+
 import random
 import re
 from datetime import date

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import within
 from tallyhouse.gold.marts import regional_performance, sales_by_category
+from tallyhouse.gold.trends import daily_trend
 from tallyhouse.silver.cleaning import returned_orders
 from tallyhouse.silver.enrichment import flag_returns
 from tallyhouse.silver.views import silver_lines, typed_lines
@@ -47,6 +48,12 @@ def test_the_regional_mart_counts_distinct_orders_without_copying_rows(spark, sm
     assert "Expand" not in executed_plan(regional_performance(silver_lines(spark, small_source)))
 
 
+def test_a_date_that_is_filtered_on_is_parsed_once(spark, small_source):
+    plan = executed_plan(daily_trend(typed_lines(spark, small_source)))
+    assert plan.count("regexp_replace") == 1
+    assert "ReadSchema: struct<order_date:string,region:string,sales:string>" in plan
+
+
 def test_a_hot_order_is_split_over_tasks_when_returns_are_joined(spark, nothing_is_small):
     number = F.col("id")
     order_id = F.when(number % 3 == 0, 0).otherwise(number).cast("string").alias("order_id")

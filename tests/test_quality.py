@@ -1,3 +1,5 @@
+"""Validation, gates and drift. The damaged values are made up for the tests."""
+
 from datetime import date, datetime
 
 import pytest

@@ -1,5 +1,7 @@
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from tallyhouse.errors import (
     UnknownVersionError,
 )
 from tallyhouse.operators.upsert import upsert
+from tallyhouse.session import together
 from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.scratch import materialize, shared_folder
+from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import table, values
 
@@ -94,6 +97,14 @@ def test_a_writer_that_was_overtaken_is_refused(spark, warehouse):
     assert values(warehouse.read("mine"), "x") == [3]
 
 
+def test_only_the_last_batch_of_a_stream_may_be_replayed(warehouse):
+    for batch_id, is_new in ((0, True), (1, True), (1, False)):
+        with warehouse.publishing() as draft:
+            assert draft.claim_batch("orders", batch_id) is is_new
+    with pytest.raises(TallyhouseError, match="behind"):
+        warehouse.draft().claim_batch("orders", 0)
+
+
 def test_a_journal_record_is_never_replaced(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.write(0, {"by": "first"})
@@ -146,6 +157,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_scope_frees_its_own_intermediate_results_and_no_others(spark):
+    def new_file():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = new_file()
+    with scratch_scope(spark):
+        inside = [new_file(), *together(spark, new_file)]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and new_file().parents[1] == before.parents[1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TallyhouseError, match="spark.checkpoint.dir"):
