@@ -22,7 +22,7 @@ def predict_sub_categories(lines: DataFrame, held_out: Column) -> DataFrame:
     word = F.explode(F.array_distinct(words)).alias("word")
 
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
-    votes = (
+    votes = materialize(
         training.select(word, F.col("sub_category").alias("label"))
         .groupBy("word", "label")
         .count()

@@ -48,27 +48,26 @@ def cast_failures(raw_orders: DataFrame, *, strict: bool = False) -> DataFrame:
         )
         for name in TYPED_COLUMNS
     ]
-    readable, count = F.col("is_readable"), F.col("count")
-    # Only unreadable texts are told apart, so next to nothing is shuffled.
-    unreadable_text = F.when(~readable & ~is_missing("text"), F.col("text"))
-    counted = (
+    # Only the few values that aren't readable are grouped; the others follow from the row count.
+    failures = (
         raw_orders.select(F.inline(F.array(*readings)))
-        .groupBy("column_name", readable, unreadable_text.alias("text"))
+        .where("NOT is_readable")
+        .groupBy("column_name", F.when(~is_missing("text"), F.col("text")).alias("text"))
         .count()
     )
-    missing, unreadable = ~readable & F.isnull("text"), F.isnotnull("text")
+    count, n_rows = F.col("count"), raw_orders.agg(F.count("*")).scalar()
     report = (
-        _with_every_column(counted, TYPED_COLUMNS)
+        _with_every_column(failures, TYPED_COLUMNS)
         .groupBy("column_name")
         .agg(
-            F.sum(F.when(missing, count).otherwise(0)).alias("missing_values"),
-            F.sum(F.when(readable, count).otherwise(0)).alias("readable_values"),
-            F.sum(F.when(unreadable, count).otherwise(0)).alias("unreadable_values"),
+            F.sum(F.when(F.isnull("text"), count)).alias("missing_values"),
+            (n_rows - F.sum(count)).alias("readable_values"),
+            F.sum(F.when(F.isnotnull("text"), count).otherwise(0)).alias("unreadable_values"),
             best_by("text", count).alias("commonest_unreadable"),
         )
     )
-    if strict and (failures := report.where(F.col("unreadable_values") > 0).collect()):
-        raise DataQualityError(f"some values can't be read: {failures}")
+    if strict and (damaged := report.where(F.col("unreadable_values") > 0).collect()):
+        raise DataQualityError(f"some values can't be read: {damaged}")
     return report
 
 
