@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import order_period
 from tallyhouse.functions.money import total
 from tallyhouse.operators.filters import without_nulls
+from tallyhouse.operators.joins import stack
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -40,15 +41,16 @@ def monthly_sketches(lines: DataFrame) -> DataFrame:
 def distinct_rollup(sketches: DataFrame) -> DataFrame:
     """Estimated distinct orders and customers from months up to the total, by merging sketches."""
     grain = F.get(F.lit(_GRAINS), F.bit_count(F.grouping_id()))
-    return (
-        sketches.rollup(*_CELL)
-        .agg(
-            grain.alias("grain"),
-            F.sum("n_lines").alias("n_lines"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
-        )
-        .select("grain", *_CELL, "n_lines", "approx_orders", "approx_customers")
+    figures = [
+        F.zeroifnull(F.sum("n_lines")).alias("n_lines"),
+        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+    ]
+    regions = sketches.rollup(*_CELL).agg(grain.alias("grain"), *figures).where("grain != 'total'")
+    # Unlike a rollup's total, this one is there even if no line has a date.
+    overall = sketches.agg(F.lit("total").alias("grain"), *figures)
+    return stack([regions, overall]).select(
+        "grain", *_CELL, "n_lines", "approx_orders", "approx_customers"
     )
 
 

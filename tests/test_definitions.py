@@ -12,8 +12,9 @@ from tests.support import assert_same_table, defined_result, executed_plan
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
 UNSCALABLE_OPERATORS = "CartesianProduct|NestedLoopJoin|EvalPython"
-# Jobs that report on tables, versions, stages or columns even if these hold nothing.
+# Jobs that report on tables, versions, stages, columns or a total even if these hold nothing.
 ROWS_WITHOUT_INPUT = {
+    "approx_distinct_rollup": 1,
     "bronze_column_profile": 24,
     "silver_cast_failures": 6,
     "gold_aggregation": 3,

@@ -30,6 +30,11 @@ def test_distinct_estimates_are_within_five_percent(spark, source):
         assert got[5:] == pytest.approx(wanted[5:], rel=0.05)
 
 
+def test_the_total_is_zero_without_dated_lines(spark, empty_source):
+    rollup = jobs.approx_distinct_rollup(spark, empty_source)
+    assert values(rollup) == [("total", None, None, None, 0, 0, 0)]
+
+
 def test_quantiles_are_real_order_values_within_half_a_percent(spark, source):
     groups = source_rows(
         source,
