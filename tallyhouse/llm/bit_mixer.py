@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyhouse.llm.unigrams import tokens
 
@@ -40,7 +40,10 @@ _LEVELS = 8
 _MAP_STEPS = 24
 _MIXER_RATE = 0.05
 _MAP_RATE = 0.02
-_EVENTS_PER_STEP = 1024
+_EVENTS_PER_STEP = 4096
+_FEWEST_STEPS = 8
+_SCORED_AT_ONCE = 2**16
+_MEMO_BITS = 22
 
 WEIGHTS_SHAPE = (len(_ORDERS), 2 * _LEVELS**2)
 MAP_SHAPE = (17 * 15 * _MAP_STEPS,)
@@ -81,10 +84,10 @@ class Learner:
         self._shift_energy = np.ones(MAP_SHAPE)
 
     def learn(self, texts: list[bytes]) -> None:
-        for span in _event_spans(b"".join(map(_spelled, texts))):
+        for span in _event_spans(_spelled(texts)[0], SPAN_BYTES):
             events, repeats = np.unique(span, return_counts=True)
             repeats = np.where(_is_padding(events), 0, repeats).astype(np.uint32)
-            n_steps = -(-len(events) // _EVENTS_PER_STEP)
+            n_steps = max(len(events) // _EVENTS_PER_STEP + 1, _FEWEST_STEPS)
             # Strides through the sorted events give every gradient step a cross-section of them.
             for step in range(n_steps):
                 self._adapt(events[step::n_steps], repeats[step::n_steps].astype(np.float32))
@@ -120,6 +123,31 @@ class Learner:
             self.mixer.log_odds[changed], self.mixer.levels[changed] = readings
 
 
+class Scorer:
+    """Codes texts with a mixer that no longer learns, and remembers what recent events cost."""
+
+    def __init__(self, mixer: Mixer):
+        self._mixer = mixer
+        self._events = np.full(2**_MEMO_BITS, _PAD, np.uint64)
+        self._bits = np.zeros(2**_MEMO_BITS, np.float32)
+
+    def code_lengths(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each text takes, and its bytes: its tokens with one space between them."""
+        stream, sizes = _spelled(texts)
+        spans = map(self._bits_of, _event_spans(stream, _SCORED_AT_ONCE))
+        costs = np.concatenate([np.zeros(len(_PADDING), np.float32), *spans])
+        by_text = np.split(costs, np.cumsum(sizes)[:-1])
+        return np.array([cost.sum(dtype=np.float64) for cost in by_text]), sizes - len(_PADDING)
+
+    def _bits_of(self, events: np.ndarray) -> np.ndarray:
+        slots = _memo_slots(events)
+        bits, missed = self._bits.take(slots), np.flatnonzero(self._events.take(slots) != events)
+        new, places = np.unique(events[missed], return_inverse=True)
+        new_bits, slots = event_bits(self._mixer, new), _memo_slots(new)
+        self._events[slots], self._bits[slots], bits[missed] = new, new_bits, new_bits[places]
+        return bits
+
+
 def new_mixer(n_counters: int) -> Mixer:
     """A mixer that knows nothing, and so takes eight bits for every byte."""
     return Mixer(
@@ -140,18 +168,6 @@ def read_counters(counts: np.ndarray, n_learners: float = 1) -> tuple[np.ndarray
     return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), levels.astype(np.uint8)
 
 
-def code_lengths(mixer: Mixer, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The bits that each text takes, and its bytes: its tokens with one space between them."""
-    spelled = [_spelled(text) for text in texts]
-    sizes = np.array([len(text) for text in spelled])
-    costs = [np.zeros(len(_PADDING), np.float32)]
-    for span in _event_spans(b"".join(spelled)):
-        distinct = pa.array(span).dictionary_encode()
-        costs.append(event_bits(mixer, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()])
-    by_text = np.split(np.concatenate(costs), np.cumsum(sizes)[:-1])
-    return np.array([cost.sum(dtype=np.float64) for cost in by_text]), sizes - len(_PADDING)
-
-
 def event_bits(mixer: Mixer, events: np.ndarray) -> np.ndarray:
     """The bits that the last byte of each event takes."""
     nats = np.empty(len(events), np.float32)
@@ -186,14 +202,20 @@ def _halves(events: np.ndarray, n_counters: int) -> _Halves:
     return _Halves(first[:, None] + nodes, _BITS.take(values, axis=1), places)
 
 
-def _spelled(text: bytes) -> bytes:
-    return _PADDING + b" ".join(tokens(text))
+def _memo_slots(events: np.ndarray) -> np.ndarray:
+    return ((events * _MULTIPLIER) >> (64 - _MEMO_BITS)).view(np.int64)
+
+
+def _spelled(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' tokens as one stream with padding before each text, and each text's size in it."""
+    spelled = pc.binary_join(tokens(texts), b" ")
+    stream = _PADDING.join([b"", *spelled.to_pylist()])
+    return np.frombuffer(stream, np.uint8), pc.binary_length(spelled).to_numpy() + len(_PADDING)
 
 
-def _event_spans(stream: bytes) -> Iterator[np.ndarray]:
-    """The event of each byte after the first padding, a span of bounded size at a time."""
-    data = np.frombuffer(stream, np.uint8)
-    for span in _slices(len(data) - len(_PADDING), SPAN_BYTES):
+def _event_spans(data: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The event of each byte after the first padding, at most `size` at a time."""
+    for span in _slices(len(data) - len(_PADDING), size):
         events = np.empty(span.stop - span.start, np.uint64)
         for part in _slices(len(events), 2**15):
             events[part] = _events(data[span.start + part.start : span.start + part.stop + 7])

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -66,3 +66,18 @@ def measured(
 
     result = measure_texts(utf8(text))
     return {name: result[name] for name in result_type.names}
+
+
+def per_worker(spark: SparkSession, data: object, build: Callable) -> Callable:
+    """A function for tasks that gives `build(data)`, which each Python worker makes only once.
+
+    A worker holds on to a broadcast value between tasks, so what is built is kept in that value.
+    """
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> object:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["data"])
+        return shared.value["built"]
+
+    return built

@@ -15,11 +15,11 @@ from tallyhouse.llm.bit_mixer import (
     WEIGHTS_SHAPE,
     Learner,
     Mixer,
-    code_lengths,
+    Scorer,
     new_mixer,
     read_counters,
 )
-from tallyhouse.llm.blocks import measured, next_block, texts_in, utf8
+from tallyhouse.llm.blocks import measured, next_block, per_worker, texts_in, utf8
 from tallyhouse.llm.training import sum_over_partitions
 
 _FIRST_BLOCK_BYTES = 2**12
@@ -69,14 +69,13 @@ def with_mixer_scores(documents: DataFrame, mixer: Mixer, text: str = "text") ->
     and a null or empty text is the one byte that ends it. Scoring doesn't change the model: equal
     texts score alike, and held-out texts teach it nothing.
     """
-    tables = documents.sparkSession.sparkContext.broadcast(tuple(mixer))
+    scorer = per_worker(documents.sparkSession, tuple(mixer), lambda tables: Scorer(Mixer(*tables)))
 
     def measure(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        bits, n_bytes = code_lengths(Mixer(*tables.value), block)
+        bits, n_bytes = scorer().code_lengths(block)
         return -bits * math.log10(2), bits / n_bytes
 
-    scores = measured(text, measure, "score double, bits_per_byte double", _BLOCK_BYTES)
-    return documents.withColumns(scores)
+    return documents.withColumns(measured(text, measure, "score double, bits_per_byte double"))
 
 
 def _learn_stream(n_counters: int, batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:

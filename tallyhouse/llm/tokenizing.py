@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.blocks import blocks, utf8
+from tallyhouse.llm.blocks import blocks, per_worker, utf8
 
 ID_BYTES = 4
 
@@ -42,8 +42,11 @@ def token_pieces(
     pieces again, and other columns are left out. `tokenizer_file` is a JSON file of the
     `tokenizers` library; it is read here and sent to the executors.
     """
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast({"definition": Path(tokenizer_file).read_bytes()})
+    own_encoder = per_worker(
+        documents.sparkSession,
+        Path(tokenizer_file).read_bytes(),
+        lambda definition: encoder(Tokenizer.from_buffer(definition)),
+    )
     key_field = StructField(key, documents.select(key).schema[0].dataType)
     schema = StructType([key_field, *StructType.fromDDL(_PIECE)])
     end, piece_bytes = _packed([end_id]), max_tokens * ID_BYTES
@@ -55,7 +58,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encode = _encoder_of_worker(shared.value)
+            encode = own_encoder()
             (keys, texts), done = batch.columns, 0
             for block in blocks(texts):
                 encoded = enumerate((encode(each) + end for each in block), done)
@@ -83,13 +86,6 @@ def encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
     return whole
 
 
-def _encoder_of_worker(shared: dict) -> Callable[[bytes], bytes]:
-    """A worker holds on to a broadcast value, so an encoder kept there serves its later tasks."""
-    if "encoder" not in shared:
-        shared["encoder"] = encoder(Tokenizer.from_buffer(shared["definition"]))
-    return shared["encoder"]
-
-
 class _WordIds(dict):
     """The packed ids of words, worked out when first asked for and kept while there is room."""
 

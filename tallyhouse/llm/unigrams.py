@@ -1,29 +1,34 @@
 """Exact token counts of a corpus, and the smoothed unigram score that other models must beat."""
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import measured, texts_in, utf8
+from tallyhouse.llm.blocks import blocks, measured, utf8
 from tallyhouse.llm.documents import spare_names, with_findings
 from tallyhouse.sources.scratch import materialize
 
 END = b"\n"
 SMOOTHING = 0.5
 
-_TOKENS_PER_FLUSH = 2**19
+_COUNTED_AT_ONCE = 2**25
+_LOOKED_UP_AT_ONCE = 2**22
 _MAX_COMMON_BYTES = 32
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """The words between ASCII white space, with A-Z in lower case, and then the end."""
-    return [*text.lower().split(), END]
+def tokens(texts: list[bytes]) -> pa.ListArray:
+    """Each text's words between ASCII white space, with A-Z in lower case, and then the end."""
+    # The white space added at the end gives each text one empty piece, which becomes its end.
+    trimmed = (text.lower().strip() for text in texts)
+    closed = pa.array([text and text + b" " for text in trimmed], pa.binary())
+    pieces = pc.ascii_split_whitespace(closed.view(pa.string()))
+    words = pieces.values.view(pa.binary())
+    return pa.ListArray.from_arrays(pieces.offsets, pc.if_else(pc.equal(words, b""), END, words))
 
 
 @dataclass(frozen=True)
@@ -43,14 +48,14 @@ class Vocabulary:
     def n_distinct(self) -> int:
         return sum(self.magnitudes.values())
 
-    def most_common(self, limit: int) -> dict[bytes, int]:
+    def most_common(self, limit: int) -> pa.Table:
         """The counts of at most `limit` short tokens, taken from the highest magnitudes."""
         power = max(self.magnitudes, default=0) + 1
         while power > 0 and self.magnitudes.get(power - 1, 0) <= limit:
             power -= 1
             limit -= self.magnitudes.get(power, 0)
         is_common = (F.col("count") >= 2**power) & (F.length("token") <= _MAX_COMMON_BYTES)
-        return dict(zip(*self.counts.where(is_common).toArrow().to_pydict().values()))
+        return self.counts.where(is_common).toArrow().combine_chunks()
 
 
 def count_tokens(documents: DataFrame, text: str = "text") -> Vocabulary:
@@ -90,8 +95,9 @@ def unigram_scores(
     row, seen = spare_names(documents, "row", "seen")
     in_place = measured(
         text,
-        lambda block: zip(*(_look_up(each, common.value) for each in block)),
+        lambda block: _look_up(block, common.value),
         "n_tokens long, n_known long, gain double, others array<binary>",
+        _LOOKED_UP_AT_ONCE,
     )
     figures = F.struct(*[column.alias(name) for name, column in in_place.items()])
     stored = materialize(
@@ -125,23 +131,32 @@ def unigram_scores(
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = Counter()
-    for text in texts_in(batches):
-        counts.update(tokens(text))
-        if len(counts) >= _TOKENS_PER_FLUSH:
-            yield _as_batch(counts)
-            counts.clear()
-    if counts:
-        yield _as_batch(counts)
-
-
-def _as_batch(counts: Counter) -> pa.RecordBatch:
-    return pa.record_batch({"token": list(counts), "n": list(counts.values())})
-
-
-def _look_up(text: bytes, common: dict[bytes, int]) -> tuple[int, int, float, list[bytes]]:
-    """A text's tokens, its common ones, what these gain over unknown ones, and the others."""
-    found = tokens(text)
-    counts = np.fromiter(map(common.get, found, repeat(0)), np.int64, len(found))
-    others = list(compress(found, (counts == 0).tolist()))
-    return len(found), len(found) - len(others), np.log10(counts / SMOOTHING + 1).sum(), others
+    held, size = [], 0
+    for block in (block for batch in batches for block in blocks(batch["text"])):
+        held.append(tokens(block).values)
+        size += sum(map(len, block)) + len(block)
+        if size >= _COUNTED_AT_ONCE:
+            yield _counted(held)
+            held, size = [], 0
+    if held:
+        yield _counted(held)
+
+
+def _counted(found: list[pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch(pa.chunked_array(found).value_counts().flatten(), ["token", "n"])
+
+
+def _look_up(texts: list[bytes], common: pa.Table) -> tuple:
+    """Per text: its tokens, its common ones, what these gain over unknown ones, and the others."""
+    found = tokens(texts)
+    offsets = found.offsets.to_numpy()
+    places = pc.index_in(found.values, common["token"]).fill_null(-1).to_numpy()
+    gains = np.append(np.log10(common["count"].to_numpy() / SMOOTHING + 1), 0)[places]
+    others = np.flatnonzero(places < 0)
+    others_from = np.searchsorted(others, offsets)
+    return (
+        np.diff(offsets),
+        np.diff(offsets - others_from),
+        np.add.reduceat(gains, offsets[:-1]),
+        pa.ListArray.from_arrays(others_from, found.values.take(others)),
+    )

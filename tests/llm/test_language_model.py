@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import bit_mixer
-from tallyhouse.llm.bit_mixer import Learner, code_lengths, event_bits, new_mixer
+from tallyhouse.llm.bit_mixer import Learner, Scorer, event_bits, new_mixer
 from tallyhouse.llm.context_mixing import fit_context_mixer, with_mixer_scores
 from tallyhouse.llm.unigrams import count_tokens, unigram_scores
 from tests.llm.support import by_id, corpus, prose
@@ -21,6 +21,10 @@ def mixer():
     return learner.mixer
 
 
+def code_lengths(mixer, texts):
+    return Scorer(mixer).code_lengths(texts)
+
+
 def bits_per_byte(mixer, texts):
     bits, n_bytes = code_lengths(mixer, texts)
     return bits.sum() / n_bytes.sum()
@@ -54,7 +58,8 @@ def test_each_part_of_the_model_helps_on_unseen_text(mixer):
 
 def test_a_text_costs_the_same_wherever_it_stands_and_however_it_is_cut(mixer, monkeypatch):
     alone = [code_lengths(mixer, [text])[0][0] for text in UNSEEN]
-    monkeypatch.setattr(bit_mixer, "SPAN_BYTES", 333)
+    monkeypatch.setattr(bit_mixer, "_SCORED_AT_ONCE", 333)
+    monkeypatch.setattr(bit_mixer, "_MEMO_BITS", 6)
     assert code_lengths(mixer, UNSEEN)[0] == pytest.approx(alone)
 
 
