@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.csv_fields import BYTE_ORDER_MARK
 from tallyhouse.llm.blocks import measured
 from tallyhouse.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse
 
@@ -42,7 +43,7 @@ def with_visible_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def render(html: str) -> tuple[str | None, str]:
     """A page's title and visible text."""
-    title, body = parse(_LINE_END.sub("\n", html.removeprefix("﻿")).replace("\0", ""))
+    title, body = parse(_LINE_END.sub("\n", html.removeprefix(BYTE_ORDER_MARK)).replace("\0", ""))
     return title, _text_of(body)
 
 

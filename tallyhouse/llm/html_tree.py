@@ -190,4 +190,6 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    if "&" not in text:
+        return text
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))

@@ -69,7 +69,7 @@ def fit_languages(
 
 
 def with_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add `lang_pred`, the language with the highest output, and that output within 0 to 1, `score`.
+    """Add `lang_pred`, the language with the highest output, and as `score` that output, 0 to 1.
 
     Ties go to the first language by name. A text that is null or has no letter is `und`, score 0.
     """

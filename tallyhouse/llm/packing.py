@@ -78,7 +78,7 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     sequences = packed.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.withColumns({"ids": ids, "offsets": F.col("pieces.offset")}).drop("pieces")
 
 
 def _pack(pieces: DataFrame, n_pools: int, capacity: int, evolution: Evolution) -> DataFrame:

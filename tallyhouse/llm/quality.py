@@ -162,5 +162,6 @@ def _output_histogram(
     for fold, inputs, labels in _examples(features, batches):
         outputs = inputs @ without_fold[fold]
         bins = np.digitize(outputs, _OUTPUT_BINS)
-        histogram += [np.bincount(bins, each, histogram.shape[1]) for each in (None, outputs, labels)]
+        for totals, amounts in zip(histogram, (None, outputs, labels)):
+            totals += np.bincount(bins, amounts, len(totals))
     return [histogram]

@@ -1,4 +1,5 @@
 -- The documents laid end to end by id; each is in the sixteenth of the line that holds its middle.
+-- It needs a function crc32, which DuckDB must be given.
 WITH sized AS (
     SELECT doc_id, coalesce(strlen(text), 0) + 1 AS size, crc32(coalesce(text, '')) AS text_crc32
     FROM documents

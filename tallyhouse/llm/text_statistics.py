@@ -17,7 +17,7 @@ _BYTE_CLASSES = {
     "symbols": bytes(set(string.punctuation.encode()) - set(f"{_SENTENCE_MARKS}!?".encode())),
     "non_ascii": bytes(range(128, 256)),
 }
-_IN_CLASS = np.array([[byte in kind for byte in range(256)] for kind in _BYTE_CLASSES.values()], float)
+_IN_CLASS = np.array([np.isin(range(256), list(kind)) for kind in _BYTE_CLASSES.values()], float)
 
 STATISTICS = (
     *_BYTE_CLASSES,

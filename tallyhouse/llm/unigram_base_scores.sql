@@ -1,4 +1,5 @@
 -- Every document's tokens and smoothed unigram score, from the counts of the training documents.
+-- It needs a function crc32, which DuckDB must be given.
 WITH every_token AS (
     SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out,
         unnest(list_append(regexp_extract_all(

@@ -47,7 +47,8 @@ def test_arrays_are_summed_over_all_partitions(spark):
         ids = np.concatenate([batch["id"].to_numpy() for batch in batches])
         return [np.bincount(ids, minlength=40_000), np.ones(1)]
 
-    counts, parts = sum_over_partitions(spark.range(0, 40_000, 1, 5), summarise, [(2, 20_000), (1,)])
+    rows = spark.range(0, 40_000, 1, 5)
+    counts, parts = sum_over_partitions(rows, summarise, [(2, 20_000), (1,)])
     assert counts.shape == (2, 20_000) and (counts == 1).all() and parts == [5]
 
 
@@ -98,7 +99,7 @@ def test_expected_severity_follows_four_grades_on_unseen_texts(spark):
 
 def test_toxic_sample_documents_are_found_without_their_labels(spark, medium_source):
     documents = jobs.read_table(spark, medium_source, "documents")
-    labels = jobs.read_table(spark, medium_source, "labels", "doc_id", "toxic").toDF("doc_id", "grade")
+    labels = jobs.read_table(spark, medium_source, "labels").selectExpr("doc_id", "toxic AS grade")
     model = fit_toxicity(documents, labels.where(~jobs.is_held_out(3)))
     unseen = with_toxicity(documents, model).join(labels.where(jobs.is_held_out(3)), "doc_id")
     assert share(unseen.where("grade = 1"), "toxic") > 0.7
@@ -132,7 +133,8 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 
 
 def test_isotonic_regression_pools_violators_by_their_weight():
-    outputs, chances = isotonic_curve(np.array([[2, 0, 0], [1, 1, 1], [0, 0, 0], [3, 9, 1], [1, 4, 1]]))
+    bins = np.array([[2, 0, 0], [1, 1, 1], [0, 0, 0], [3, 9, 1], [1, 4, 1]])
+    outputs, chances = isotonic_curve(bins)
     assert (outputs.tolist(), chances.tolist()) == ([0, 2.5, 4], [0, 0.5, 1])
 
 
@@ -168,7 +170,8 @@ def test_nystrom_with_every_text_as_a_landmark_is_exact_kernel_ridge():
     points[3] = points[2]
     kernel, targets = points @ points.T, np.eye(3)[np.arange(12) % 3]
     duals = solve_nystrom(kernel, kernel @ kernel, kernel @ targets, 0.5)
-    assert kernel @ duals == pytest.approx(kernel @ np.linalg.solve(kernel + 0.5 * np.eye(12), targets))
+    exact = np.linalg.solve(kernel + 0.5 * np.eye(12), targets)
+    assert kernel @ duals == pytest.approx(kernel @ exact)
 
 
 def test_rare_languages_are_learned_and_texts_without_letters_are_undetermined(spark):

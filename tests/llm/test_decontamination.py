@@ -44,5 +44,6 @@ def test_documents_go_from_exactly_a_twentieth_of_their_words(spark):
 
 def test_cutting_spans_leaves_all_else_as_written(spark):
     texts = ["  Keep;\nRED fox, Élan! red-fox", "(red fox) stays", "red fox", " clean  text ", None]
-    checked = with_contamination(corpus(spark, texts), rows_of(spark, "benchmark", [(1, "red fox")]))
+    benchmark = rows_of(spark, "benchmark", [(1, "red fox")])
+    checked = with_contamination(corpus(spark, texts), benchmark)
     assert by_id(remove_spans(checked), "text") == ["  Keep;\nÉlan! ", "(stays", "", *texts[3:]]

@@ -47,6 +47,7 @@ HIDDEN = [
     "<img hidden alt=no><input type=hidden value=no>yes<a href='no",
     "<table><tr hidden><td>no<tr><td hidden>no<td>yes</table>",
 ]
+UNCLOSED = ["<div>", "<b><p>", "<ul><li>", "<table><td>", "</i>", "<td colspan=999 rowspan=999>"]
 TAGS = "a b br caption dd div h1 li ol p pre table tbody td th tr ul".split()
 
 
@@ -61,7 +62,8 @@ def test_only_what_a_reader_sees_is_kept(html):
 
 
 def test_the_title_is_the_first_one_of_the_page():
-    assert render("<svg><title>icon</title></svg><title> A &amp;\nB </title><title>C") == ("A & B", "")
+    page = "<svg><title>icon</title></svg><title> A &amp;\nB </title><title>C"
+    assert render(page) == ("A & B", "")
     assert render("") == (None, "")
 
 
@@ -72,10 +74,7 @@ def test_no_tag_soup_loses_or_doubles_a_word(tags):
     assert sorted(map(int, re.findall(r"w(\d+)", render(html)[1]))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize(
-    "piece",
-    ["<div>", "<b><p>", "<ul><li>", "<table><td>", "</i>", "<td colspan=999 rowspan=999>", "&#" + "9" * 99],
-)
+@pytest.mark.parametrize("piece", [*UNCLOSED, "&#" + "9" * 99])
 def test_pages_of_any_depth_and_length_come_out_whole(piece):
     assert render("&#" + "9" * 5000 + "<table>" + f"{piece} word " * 5000)[1].count("word") == 5000
 

@@ -35,16 +35,20 @@ COLUMNS = {
     jobs.simhash_groups: "doc_id bigint, fingerprint string, component_id bigint",
     jobs.quality_scores: "doc_id bigint, held_out boolean, score double, predicted int",
 }
-DEFINED = [jobs.quality_rule_verdicts, jobs.balanced_shards, jobs.benchmark_overlap]
-CLASHING = """id label rank count document found first words window start line host position row part
-    _document _found _row _words _lookup__document __rank""".split()
+DEFINED = {
+    jobs.quality_rule_verdicts: "quality_rule_verdicts",
+    jobs.balanced_shards: "shard_placement",
+    jobs.benchmark_overlap: "benchmark_overlap",
+}
+CLASHING = """id label rank count document found first words window start line host position
+    row part _document _found _row _words _lookup__document __rank""".split()
 
 
 @pytest.mark.parametrize("source", ["medium_source", "odd_corpus", "empty_corpus"])
 @pytest.mark.parametrize("job", DEFINED)
 def test_job_matches_its_definition(spark, request, job, source):
     source_dir = request.getfixturevalue(source)
-    assert_same_table(job(spark, source_dir).toArrow(), defined_result(source_dir, job.__name__))
+    assert_same_table(job(spark, source_dir).toArrow(), defined_result(source_dir, DEFINED[job]))
 
 
 @pytest.mark.parametrize("source", ["small_source", "odd_corpus"])
@@ -82,7 +86,7 @@ def decontaminated(rows):
 
 
 OPERATORS = {
-    "bits_per_byte": lambda rows: with_mixer_scores(rows, fit_context_mixer(rows, n_counters=2**16)),
+    "bits_per_byte": lambda rows: with_mixer_scores(rows, fit_context_mixer(rows, n_counters=999)),
     "base_score": lambda rows: unigram_scores(rows, count_tokens(rows), max_common=4),
     "severity": lambda rows: with_toxicity(rows, fit_toxicity(rows, labels_for(rows))),
     "n_repeat_words": with_text_rules,

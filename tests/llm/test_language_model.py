@@ -45,7 +45,8 @@ def test_unigram_scores_by_hand_whatever_is_broadcast(spark, max_common):
 @pytest.mark.parametrize("history", [b" kalo", b"n. d", b"\t\t\t\t", b"zzqqxxy"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(mixer, history):
     events = np.arange(256, dtype=np.uint64) + (int.from_bytes(history, "big") << 8)
-    assert (2.0 ** -event_bits(mixer, events[events % 256 != 9])).sum() == pytest.approx(1, abs=0.01)
+    chances = 2.0 ** -event_bits(mixer, events[events % 256 != ord("\t")])
+    assert chances.sum() == pytest.approx(1, abs=0.01)
 
 
 def test_each_part_of_the_model_helps_on_unseen_text(mixer):
@@ -90,6 +91,7 @@ def test_junk_scores_below_prose_and_storage_does_not_change_the_model(spark):
 def test_every_stream_adds_its_counts(spark):
     training = corpus(spark, [prose(number) for number in range(50)])
     one, many = (
-        fit_context_mixer(training, stream_bytes=size, n_counters=COUNTERS) for size in (10**9, 5000)
+        fit_context_mixer(training, stream_bytes=size, n_counters=COUNTERS)
+        for size in (10**9, 5000)
     )
     assert np.array_equal(one.log_odds, many.log_odds)
