@@ -5,80 +5,67 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.communities import find_communities
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.running import with_preceding
-from tallyhouse.products.baskets import basket_items, pair_counts
 from tallyhouse.sources.scratch import materialize
 
-# "Who orders A also orders B" is a rule if this many orders, and this share of A's, bear it out.
-MIN_SHARED_ORDERS = 3
-MIN_CONFIDENCE = 0.02
-# Added to a product's order count, so that one seen in few orders can't vouch strongly for others.
-_DAMPING_ORDERS = 50
+# Besides their own purchases, every customer is taken to have made this many like everyone else.
+_AVERAGE_PURCHASES = 5
 _RANKS_PER_ROW = 10_000
 
 
-def recommend_products(lines: DataFrame, train_until: date, count: int = 10) -> DataFrame:
+def recommend_products(
+    lines: DataFrame, train_until: date, count: int = 10, resolution: float = 1.0
+) -> DataFrame:
     """For each customer, `count` products not bought before `train_until`, or all that are left.
 
-    The model is a set of association rules. Each purchase speaks for every product that a rule
-    leads to, with that rule's confidence. Best sellers fill the places that this leaves open.
+    Products are grouped into communities by the orders that they share. A customer is expected to
+    go on buying from each community as often as before, and within it what other buyers choose.
+    The whole range counts as one more community, so best sellers fill the places left open. No
+    pairs of products are formed: the work follows the purchases, however large an order is.
     """
     training = lines.dropna(subset=["customer_id", "product_id"]).where(
         F.col("order_date") < train_until
     )
-    purchases = materialize(training.select("customer_id", "product_id").distinct())
-    suggested = lookup(purchases, _rules(training), ["product_id"], "inner").selectExpr(
-        "customer_id", "suggests AS product_id", "affinity"
-    )
-    bought = purchases.withColumn("bought", F.lit(True))
+    training = materialize(training.select("customer_id", "order_id", "product_id"))
+    communities = find_communities(training.drop("customer_id").dropna().distinct(), resolution)
+    purchases = training.drop("order_id").distinct()
+    shelves = communities.toDF("product_id", "shelf")
+    # A shelf is a community, or the whole range where it is null.
+    shelved = materialize(stack([lookup(purchases, shelves, ["product_id"], "inner"), purchases]))
+
+    bought = shelved.where("shelf IS NULL").withColumn("bought", F.lit(True))
     candidates = (
-        stack([suggested, _enough_best_sellers(purchases, count), bought])
+        stack([suggestions(shelved, count), bought])
         .groupBy("customer_id", "product_id")
-        .agg(
-            F.sum("affinity").alias("affinity"),
-            F.min("rank").alias("rank"),
-            F.count("bought").alias("bought"),
-        )
+        .agg(F.sum("affinity").alias("affinity"), F.count("bought").alias("bought"))
         .where(F.col("bought") == 0)
     )
-    best_first = [F.desc_nulls_last("affinity"), F.asc_nulls_last("rank"), "product_id"]
-    chosen = top_rows(candidates, ["customer_id"], best_first, count)
+    chosen = top_rows(candidates, ["customer_id"], [F.desc("affinity"), "product_id"], count)
     return chosen.select("customer_id", "position", "product_id")
 
 
-def _rules(lines: DataFrame) -> DataFrame:
-    """(product_id, suggests, affinity): the confidence in whole millionths, so sums are exact."""
-    items = basket_items(lines)
-    both_ways = pair_counts(items, MIN_SHARED_ORDERS).selectExpr(
-        "stack(2, product_a, product_b, product_b, product_a) AS (product_id, suggests)",
-        "pair_orders",
-    )
-    return materialize(
-        lookup(both_ways, items.groupBy("product_id").count(), ["product_id"], "inner")
-        .withColumn("confidence", F.col("pair_orders") / (F.col("count") + _DAMPING_ORDERS))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-        .selectExpr("product_id", "suggests", "ceil(confidence * 1e6) AS affinity")
-    )
-
-
-def _enough_best_sellers(purchases: DataFrame, count: int) -> DataFrame:
-    """Per customer, as many best sellers as they bought products, plus `count`, with their rank.
+def suggestions(shelved: DataFrame, count: int) -> DataFrame:
+    """From each shelf, as many best sellers as the customer bought there, plus `count`.
 
     So `count` of them are sure to be new to the customer. A long list is made in pieces.
     """
+    buyers = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     ranking = with_preceding(
-        purchases.groupBy("product_id").count(),
-        [F.desc("count"), "product_id"],
-        sums={"rank": F.lit(1)},
+        buyers, [F.desc("buyers"), "product_id"], ["shelf"], sums={"rank": F.lit(1)}
     )
-    first, last = F.col("first"), F.col("last")
+    ranking = lookup(ranking, shelved.groupBy("shelf").agg(F.count("*").alias("sold")), ["shelf"])
+    first, last = F.col("first"), F.col("n_bought") + count - 1
     ranks = (
-        purchases.groupBy("customer_id")
-        .agg((F.count("*") + count - 1).alias("last"))
+        shelved.groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("n_bought"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
-        .repartition("customer_id", "first")
+        .repartition("customer_id", "shelf", "first")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
     )
-    return lookup(ranks, ranking, ["rank"], "inner").select("customer_id", "product_id", "rank")
+    visits = F.when(F.isnull("shelf"), _AVERAGE_PURCHASES).otherwise(F.col("n_bought"))
+    return lookup(ranks, ranking, ["shelf", "rank"], "inner").select(
+        "customer_id", "product_id", (visits * (F.col("buyers") / F.col("sold"))).alias("affinity")
+    )

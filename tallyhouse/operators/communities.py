@@ -1,40 +1,63 @@
-"""Communities of a weighted graph, by the Louvain method (Blondel et al., 2008) run as joins."""
+"""Communities of nodes that meet in groups, by the Louvain method (Blondel et al., 2008).
+
+Each member of a group spreads one unit of weight over the others, so a large group ties its members
+loosely, but it does tie them. The pairs are never listed. A node's tie to a community follows from
+how many members that community has in each of the node's groups, so every step takes time in
+proportion to the memberships.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.scratch import materialize
 
 SWEEPS_PER_LEVEL = 2
+# In one sweep, a group invites its members to this many of the communities that lead in it.
+_INVITATIONS = 3
+# Weights are whole millionths, so that their sums don't depend on the order of the rows.
+_UNIT = 10**6
+_TO_HEAVIER = "option_total > total OR option_total = total AND option < community"
+_TO_LIGHTER = f"NOT ({_TO_HEAVIER})"
 
 
-def find_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """(node, community) for `links` (a, b, weight), which lists each pair of nodes once.
+def find_communities(memberships: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """(node, community) for the distinct rows (group, node) of `memberships`.
 
-    Nodes move to the neighbouring community that raises modularity most. Then each community
-    becomes one node of a smaller graph, and so on until no move helps. A higher `resolution`
-    gives smaller communities. A community is labelled by some node's id. Nothing is random.
+    Nodes move to the community that raises modularity most. Then each community becomes one node,
+    and so on until no move helps. At the end, single nodes may leave the community that they were
+    carried into. A higher `resolution` gives smaller communities. A community is labelled by some
+    node's id, and a node that meets no other is its own. Nothing is random.
     """
-    both_ways = "stack(2, a, b, b, a) AS (node, other)"
-    edges = materialize(links.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
-    total_weight = edges.agg(F.sum("weight")).first()[0] or 1
+    pairs = memberships.toDF("group", "node")
+    sizes = pairs.groupBy("group").agg(F.count("*").alias("size"))
+    weight = F.zeroifnull(F.ceil(F.try_divide(F.lit(_UNIT), F.col("size") - 1)))
+    members = single_members = materialize(
+        lookup(pairs, sizes, ["group"]).withColumns({"weight": weight, "n": F.lit(1)})
+    )
+    strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
+    nodes = materialize(members.groupBy("node").agg(strength, F.col("node").alias("community")))
+    penalty = resolution / (nodes.agg(F.sum("strength")).first()[0] or 1)
     levels = []
     while True:
-        nodes = edges.groupBy("node").agg(
-            F.sum("weight").alias("strength"), F.col("node").alias("community")
-        )
-        nodes = materialize(_move_nodes(nodes, edges, resolution / total_weight))
+        nodes = materialize(_move_nodes(nodes, members, penalty))
         if nodes.where(F.col("community") != F.col("node")).isEmpty():
             break
         for _ in range(SWEEPS_PER_LEVEL - 1):
-            nodes = materialize(_move_nodes(nodes, edges, resolution / total_weight))
+            nodes = materialize(_move_nodes(nodes, members, penalty))
         levels.append(nodes)
-        merged = _relabel(_relabel(edges, "node", nodes), "other", nodes)
-        edges = materialize(merged.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+        # A group that lies within one community can't tie it to another any more.
+        merged = _relabel(members, "node", nodes).groupBy("group", "node", "size", "weight")
+        members = materialize(merged.agg(F.sum("n").alias("n")).where("n < size"))
+        nodes = nodes.groupBy("community").agg(
+            F.col("community").alias("node"), F.sum("strength").alias("strength")
+        )
 
     for finer in reversed(levels):
         nodes = _relabel(finer, "community", nodes)
+    for direction in (_TO_LIGHTER, _TO_HEAVIER):
+        nodes = _move_nodes(materialize(nodes), single_members, penalty, direction)
     return nodes.select("node", "community")
 
 
@@ -44,27 +67,40 @@ def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
     return lookup(rows, labels, [column]).withColumn(column, F.col("label")).drop("label")
 
 
-def _move_nodes(nodes: DataFrame, edges: DataFrame, penalty: float) -> DataFrame:
-    """Let all nodes choose a community at the same time.
+def _move_nodes(
+    nodes: DataFrame, members: DataFrame, penalty: float, direction: str = _TO_HEAVIER
+) -> DataFrame:
+    """Let all nodes choose between their community and those they are invited to, at the same time.
 
-    A node moves only if its best choice is heavier than its own community. That keeps neighbours
-    from swapping places for ever, and means that a level with any move ends with fewer nodes.
+    A node moves only if its best choice lies in the `direction`. That keeps neighbours from
+    swapping places for ever, and means that a level with any move ends with fewer nodes.
     """
-    to_neighbours = _relabel(edges.where(F.col("node") != F.col("other")), "other", nodes)
-    to_own = nodes.select("node", F.col("community").alias("other"), F.lit(0).alias("weight"))
-    ties = (
-        to_neighbours.unionByName(to_own)
-        .groupBy("node", F.col("other").alias("option"))
-        .agg(F.sum("weight").alias("weight"))
+    totals = nodes.groupBy("community").agg(F.sum("strength").alias("total"))
+    nodes = materialize(lookup(nodes, totals, ["community"]))
+    placed = materialize(lookup(members, nodes, ["node"]))
+    present = placed.groupBy("group", "community", "total").agg(F.sum("n").alias("n_present"))
+    leading = [F.desc("n_present"), F.desc("total"), "community"]
+    leaders = top_rows(present, ["group"], leading, _INVITATIONS).selectExpr(
+        "group", "community AS option", "total AS option_total", "n_present"
+    )
+    to_others = lookup(placed, leaders, ["group"], "inner").where("option != community")
+    # Staying is an option even for a node that has no group left.
+    to_own = stack([lookup(placed, present.drop("total"), ["group", "community"]), nodes])
+    to_own = to_own.withColumns(
+        {
+            "option": F.col("community"),
+            "option_total": F.col("total"),
+            "n_present": F.col("n_present") - F.col("n"),
+        }
+    )
+    options = (
+        to_others.unionByName(to_own)
+        .groupBy("node", "strength", "community", "total", "option", "option_total")
+        .agg(F.expr("zeroifnull(sum(weight * n * n_present)) AS tie"))
     )
-    totals = nodes.groupBy("community").agg(F.sum("strength").alias("own_total"))
-    options = lookup(ties, nodes, ["node"])
-    options = lookup(options, totals, ["community"])
-    options = lookup(options, totals.toDF("option", "option_total"), ["option"])
 
     others_there = F.expr("option_total - if(option = community, strength, 0)")
-    loss = others_there * (F.col("strength") * penalty) - F.col("weight")
-    is_heavier = "option_total > own_total OR option_total = own_total AND option < community"
-    outcome = F.expr(f"if({is_heavier}, option, community) AS outcome")
+    loss = others_there * (F.col("strength") * penalty) - F.col("tie")
+    outcome = F.expr(f"if({direction}, option, community) AS outcome")
     best = F.min(F.struct(loss, F.expr("option != community"), "option", outcome))
     return options.groupBy("node", "strength").agg(best["outcome"].alias("community"))

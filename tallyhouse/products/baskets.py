@@ -12,7 +12,6 @@ from tallyhouse.sources.scratch import materialize
 BULK_SIZE = 256
 
 PAIR = ("product_a", "product_b")
-_CLOSENESS = "ceil(1000 / (basket_size - 1))"
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -40,10 +39,7 @@ def join_within_baskets(items: DataFrame, others: DataFrame, bulk_size: int) ->
 
 
 def pair_counts(items: DataFrame, min_orders: int, bulk_size: int = BULK_SIZE) -> DataFrame:
-    """(product_a, product_b, pair_orders, closeness) for the pairs in `min_orders` baskets or more.
-
-    `closeness` adds up the shared baskets too, but each is worth 1000 divided among a product's
-    partners in it, so that sharing a large order says little. Both figures are exact.
+    """(product_a, product_b, pair_orders) for the pairs in `min_orders` baskets or more, exactly.
 
     This is prefix filtering. Each product sets its `min_orders - 1` largest bulk baskets aside.
     A pair that qualifies has one shared basket more than that, so its smallest one is set aside by
@@ -65,7 +61,7 @@ def pair_rules(lines: DataFrame, min_orders: int = 3, bulk_size: int = BULK_SIZE
     """Pairs of products that share at least `min_orders` baskets, with confidence and lift."""
     items = basket_items(lines)
     popularity = items.groupBy("product_id").count()
-    pairs = pair_counts(items, min_orders, bulk_size).drop("closeness")
+    pairs = pair_counts(items, min_orders, bulk_size)
     pairs = lookup(pairs, popularity.toDF("product_a", "orders_a"), ["product_a"])
     pairs = lookup(pairs, popularity.toDF("product_b", "orders_b"), ["product_b"])
     n_baskets = items.agg(F.count_distinct("order_id")).scalar()
@@ -88,7 +84,7 @@ def _count_pairs(items: DataFrame, bulk_size: int) -> DataFrame:
         join_within_baskets(accompanied, partners, bulk_size)
         .where(F.col("product_id") < F.col("product_b"))
         .groupBy(F.col("product_id").alias("product_a"), "product_b")
-        .agg(F.count("*").alias("pair_orders"), F.expr(f"sum({_CLOSENESS}) AS closeness"))
+        .agg(F.count("*").alias("pair_orders"))
     )
 
 
@@ -98,9 +94,8 @@ def _add_baskets(counts: DataFrame, aside: DataFrame, bulk: DataFrame) -> DataFr
         matching(
             counts.join(aside.withColumnRenamed("product_id", one), one),
             bulk.select("order_id", F.col("product_id").alias(other)),
-        ).select(*PAIR, "order_id", "basket_size")
+        ).select(*PAIR, "order_id")
         for one, other in (PAIR, reversed(PAIR))
     )
-    added = shared.distinct().selectExpr(*PAIR, "1 AS pair_orders", f"{_CLOSENESS} AS closeness")
-    totals = [F.sum(name).alias(name) for name in ("pair_orders", "closeness")]
-    return counts.unionByName(added).groupBy(*PAIR).agg(*totals)
+    added = shared.distinct().selectExpr(*PAIR, "1 AS pair_orders")
+    return counts.unionByName(added).groupBy(*PAIR).agg(F.sum("pair_orders").alias("pair_orders"))

@@ -4,57 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.communities import find_communities
-from tallyhouse.operators.joins import lookup, not_matching
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import best_by
-from tallyhouse.products.baskets import basket_items, pair_counts
 from tallyhouse.sources.scratch import materialize
 
-# A tie is worth at least a tenth of an order of just the two, which a few bulk orders are not.
-MIN_CLOSENESS = 100
 
-
-def copurchase_communities(
-    lines: DataFrame, min_orders: int = 2, resolution: float = 1.0
-) -> DataFrame:
+def copurchase_communities(lines: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each ordered product with its number of orders, its community and that community's size.
 
-    Products are tied if they share at least `min_orders` baskets, since a single one may be chance,
-    and the more strongly the smaller those baskets are. A product too rare for any tie joins the
-    community that leads most of its baskets, or else stays alone. A community is named after its
-    most ordered product.
+    Every basket ties its products, the more strongly the smaller it is. A product that is only
+    ever ordered alone stays alone. A community is named after its most ordered product.
     """
-    items = basket_items(lines)
-    ties = pair_counts(items, min_orders).where(F.col("closeness") >= MIN_CLOSENESS)
-    found = find_communities(ties.drop("pair_orders"), resolution)
-    tied = materialize(found.toDF("product_id", "community"))
+    items = materialize(lines.select("order_id", "product_id").dropna().distinct())
+    found = find_communities(items, resolution).toDF("product_id", "community")
     products = items.groupBy("product_id").agg(F.count("*").alias("n_orders"))
-    placed = tied.unionByName(_place_untied(items, tied))
-    members = materialize(products.join(placed, "product_id", "left"))
-    communities = (
-        members.dropna(subset="community")
-        .groupBy("community")
-        .agg(best_by("product_id", "n_orders").alias("leader"), F.count("*").alias("size"))
-    )
-    return lookup(members, communities, ["community"]).select(
-        "product_id",
-        "n_orders",
-        F.coalesce("leader", "product_id").alias("community_id"),
-        F.coalesce("size", F.lit(1)).alias("community_size"),
-    )
-
-
-def _place_untied(items: DataFrame, tied: DataFrame) -> DataFrame:
-    leaders = (
-        lookup(items, tied, ["product_id"], "inner")
-        .groupBy("order_id", "community")
-        .count()
-        .groupBy("order_id")
-        .agg(best_by("community", "count").alias("community"))
-    )
-    return (
-        lookup(not_matching(items, tied.select("product_id")), leaders, ["order_id"], "inner")
-        .groupBy("product_id", "community")
-        .count()
-        .groupBy("product_id")
-        .agg(best_by("community", "count").alias("community"))
+    members = materialize(products.join(found, "product_id"))
+    communities = members.groupBy("community").agg(
+        best_by("product_id", "n_orders").alias("community_id"),
+        F.count("*").alias("community_size"),
     )
+    return lookup(members, communities, ["community"]).drop("community")

@@ -127,10 +127,10 @@ def test_communities_recover_planted_groups(spark):
     for one, other in combinations(range(90), 2):
         if rng.random() < (0.5 if one % 3 == other % 3 else 0.01):
             weights[one, other] = rng.randint(2, 4) if one % 3 == other % 3 else 1
-    one, other = zip(*weights)
-    links = table(spark, one=one, other=other, weight=list(weights.values()))
+    meetings = [(group, node) for group, pair in enumerate(weights.elements()) for node in pair]
+    groups, nodes = zip(*meetings)
 
     members = defaultdict(list)
-    for node, community in values(find_communities(links)):
+    for node, community in values(find_communities(table(spark, group=groups, node=nodes))):
         members[community].append(node)
     assert sorted(members.values()) == [list(range(start, 90, 3)) for start in range(3)]

@@ -1,13 +1,14 @@
 """Basket analyses against brute force, with the limit for bulk orders set in several places."""
 
-import math
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.products.baskets import basket_items, pair_counts
 from tallyhouse.products.bundles import frequent_sets
 from tallyhouse.products.centrality import copurchase_rank
@@ -34,14 +35,8 @@ def baskets():
 @pytest.mark.parametrize("bulk_size", [2, 30, 1000])
 def test_pair_counts_are_exact(spark, baskets, bulk_size):
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    closeness = Counter()
-    for basket in baskets:
-        for pair in combinations(basket, 2):
-            closeness[pair] += math.ceil(1000 / (len(basket) - 1))
     actual = pair_counts(basket_items(order_lines(spark, baskets)), 3, bulk_size)
-    assert values(actual) == sorted(
-        (*pair, n, closeness[pair]) for pair, n in counts.items() if n >= 3
-    )
+    assert values(actual) == sorted((*pair, n) for pair, n in counts.items() if n >= 3)
 
 
 @pytest.mark.parametrize("bulk_size, broadcast_products", [(2, 1000), (30, 1000), (30, 0)])
@@ -70,7 +65,7 @@ def test_an_order_holding_the_whole_range_is_not_expanded_into_pairs(spark):
     whole_range = spark.range(size).select(F.lit("bulk"), F.format_string("P-%d", "id"))
     lines = order_lines(spark, [["P-1", "P-2"], ["P-1", "P-2", "P-3"]]).union(whole_range)
 
-    assert values(pair_counts(basket_items(lines), 3)) == [("P-1", "P-2", 3, 1000 + 500 + 1)]
+    assert values(pair_counts(basket_items(lines), 3)) == [("P-1", "P-2", 3)]
     assert values(frequent_sets(lines, min_orders=3), "products") == ["P-1|P-2"]
     ranked = copurchase_rank(lines, iterations=1).groupBy("neighbours").agg(F.sum("score"))
     assert values(ranked) == [(size - 1, pytest.approx(1))]
@@ -105,6 +100,26 @@ def test_rare_products_join_a_community_named_after_its_most_ordered_product(spa
     ]
 
 
+def test_large_baskets_make_communities_too(spark):
+    groups = [[f"{name}-{number:03}" for number in range(120)] for name in "AB"]
+    found = copurchase_communities(order_lines(spark, groups * 10))
+    assert set(values(found, "community_id", "community_size")) == {("A-000", 120), ("B-000", 120)}
+
+
+def test_equal_orders_of_the_whole_range_need_no_pairs(spark):
+    size = 100_000
+    lines = spark.range(3 * size).selectExpr(
+        f"string(id div {size}) AS order_id",
+        f"format_string('P-%05d', id % {size}) AS product_id",
+        "if(id = 0, 'small', 'bulk') AS customer_id",
+        "date'2023-01-01' AS order_date",
+    )
+    communities = copurchase_communities(lines.where("order_id != '2'"))
+    assert values(communities.select("community_size").distinct()) == [(size,)]
+    recommended = recommend_products(lines, date(2024, 1, 1))
+    assert values(recommended) == [("small", n, f"P-{n:05}") for n in range(1, 11)]
+
+
 def test_communities_have_a_high_modularity(spark, small_source):
     community = dict(values(product_communities(spark, small_source), "product_id", "community_id"))
     baskets = query_source(
