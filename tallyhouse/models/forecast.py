@@ -1,6 +1,6 @@
 """Next year's monthly sales per category."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import order_period
@@ -8,16 +8,17 @@ from tallyhouse.functions.money import is_finite, total
 from tallyhouse.operators.filters import without_nulls
 from tallyhouse.sources.scratch import materialize
 
-HISTORY_YEARS = 3
+# A year counts this much of the year after it.
+YEARLY_WEIGHT = 0.8
 MIN_MONTHS_SOLD = 24
 
 
 def sales_forecast(lines: DataFrame, year: int) -> DataFrame:
     """Forecast each month of `year` from the years before it, beside its actual sales.
 
-    The season is each calendar month's mean over the last three years. The trend is the category's
-    yearly growth, measured between like months only, so that a strong December isn't mistaken for
-    growth. A category needs sales in 24 earlier months to get a forecast.
+    The season is each calendar month's mean over all years in which the category sold, the recent
+    ones counting more. The trend is its yearly growth, measured between like months only, so that a
+    strong December isn't mistaken for growth. A category needs sales in 24 earlier months.
     """
     cell = ["category", "order_year", "order_month"]
     monthly = materialize(
@@ -26,26 +27,36 @@ def sales_forecast(lines: DataFrame, year: int) -> DataFrame:
         .groupBy(*cell)
         .agg(total("sales").alias("sales"))
     )
-    # Months are numbered through, to list those without sales as well.
-    first_month = F.min(F.col("order_year") * 12 + F.col("order_month") - 1)
-    span = F.sequence(
-        F.greatest(first_month, F.lit((year - HISTORY_YEARS) * 12)), F.lit(year * 12 - 1)
-    )
+    year_sold, category = F.col("order_year"), Window.partitionBy("category")
+    is_first_year = year_sold == F.min(year_sold).over(category)
+    # From the first sale on, a month without sales in a year with sales counts as 0.
     history = (
-        monthly.where(F.col("order_year") < year)
-        .groupBy("category")
-        .agg(F.count("*").alias("months_sold"), span.alias("span"))
+        monthly.where(year_sold < year)
+        .groupBy("category", "order_year")
+        .agg(F.count("*").alias("months_sold"), F.min("order_month").alias("first_month"))
+        .withColumns(
+            {
+                "months_sold": F.sum("months_sold").over(category),
+                "first_month": F.when(is_first_year, F.col("first_month")).otherwise(1),
+                "weight": F.pow(YEARLY_WEIGHT, F.max(year_sold).over(category) - year_sold),
+                "age": year - year_sold,
+            }
+        )
         .where(F.col("months_sold") >= MIN_MONTHS_SOLD)
-        .select("category", F.explode("span").alias("month_no"))
-        .withColumn("order_year", (F.col("month_no") / 12).cast("int"))
-        .withColumn("order_month", F.col("month_no") % 12 + 1)
+        .withColumn("order_month", F.explode(F.sequence("first_month", F.lit(12))))
         .join(monthly.where(is_finite("sales")), cell, "left")
         .fillna({"sales": 0.0})
     )
+
+    def mean(value: str) -> Column:
+        return F.expr(f"sum(weight * {value}) / sum(weight)")
+
+    covariance = mean("age * sales") - mean("age") * mean("sales")
+    variance = mean("age * age") - mean("age") ** 2
     season = history.groupBy("category", "order_month").agg(
-        F.avg("sales").alias("usual"),
-        (year - F.avg("order_year")).alias("years_ahead"),
-        F.regr_slope("sales", "order_year").alias("yearly_rise"),
+        mean("sales").alias("usual"),
+        mean("age").alias("years_ahead"),
+        F.when(variance > 1e-6, -covariance / variance).alias("yearly_rise"),
     )
     all_months = Window.partitionBy("category")
     growth = F.try_divide(F.avg("yearly_rise").over(all_months), F.avg("usual").over(all_months))

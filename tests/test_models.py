@@ -161,6 +161,19 @@ def test_the_forecast_continues_trend_and_season_without_peeking(spark):
     ]
 
 
+def test_the_forecast_learns_from_years_of_any_age(spark):
+    def forecast(sales_by_year):
+        lines = [
+            line(order_date=f"{month}/9/{year}", sales=str(amount))
+            for year, amount in sales_by_year.items()
+            for month in range(1, 13)
+        ]
+        return values(sales_forecast(typed(spark, lines), 2024), "forecast_sales")
+
+    assert forecast({2018: 50, 2019: 50, 2020: 50}) == pytest.approx([50] * 12)
+    assert min(forecast({2017: 10, 2021: 50, 2022: 50, 2023: 50})) > 51
+
+
 def purchases(source, when):
     bought = defaultdict(set)
     sql = f"""SELECT customer_id, product_id FROM lines
