@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import timestamp, utc_now
 from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import INGESTION_TIMESTAMP
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.csv_lines import CsvLines, read_files
+from tallyhouse.sources.csv_lines import CsvLines, list_files, read_files
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
@@ -45,6 +45,14 @@ def feed_paths(spark: SparkSession, raw_dir: str, feed: Feed) -> list[str]:
     return paths
 
 
+def describe_files(spark: SparkSession, raw_dir: str) -> str:
+    """The raw folder, and a digest of the names, sizes and times of the feeds' files in it."""
+    raw, locations = Folder(spark, raw_dir), {name for feed in FEEDS for name in feed.locations}
+    paths = [raw.path_of(name) for name in raw.names() if name.lower() in locations]
+    (digest,) = list_files(spark, paths).agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()
+    return f"{raw.uri()} {digest}"
+
+
 def store_lines(
     draft: Draft, files: CsvLines, feed: Feed, ingested_at: datetime, *, append: bool = False
 ) -> None:

@@ -1,6 +1,7 @@
 """Bronze jobs over a source folder whose line archives hold the feeds' CSV files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from tallyhouse.bronze.feeds import FEEDS, ORDERS, PEOPLE, RETURNS, Feed
 from tallyhouse.bronze.inference import infer_column_types
 from tallyhouse.bronze.ingest import file_accounts, load_bronze, rejected_records
 from tallyhouse.bronze.records import accepted_records, header_report
-from tallyhouse.operators.joins import stack
+from tallyhouse.functions.dates import within
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.schemas import INGESTION_TIMESTAMP
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.csv_lines import from_archive, unpack_archive
+from tallyhouse.sources.csv_lines import NAMES_FOLDER, from_archive, unpack_archive
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_source
 from tallyhouse.sources.warehouse import Warehouse
@@ -29,6 +32,32 @@ def unpack_feeds(spark: SparkSession, source_dir: str, feeds: Sequence[Feed] = F
     return raw_dir
 
 
+def land_feeds(
+    spark: SparkSession, source_dir: str, cut_offs: Sequence[datetime], at_once: Sequence[Feed] = ()
+) -> Iterator[str]:
+    """Give a new raw folder once it holds the files landed before each cut-off, and then all.
+
+    A file lands whole, at the time of its last line. The feeds `at_once` are there from the start.
+    """
+    folder = Folder(spark, scratch_path(spark, "deliveries"))
+
+    def unpack(feed: Feed) -> None:
+        archive = read_source(spark, source_dir, feed.archive)
+        waits_for = () if feed in at_once else cut_offs
+        passed = (within(F.max("landed_at"), cut_off, None).cast("int") for cut_off in waits_for)
+        schedule = archive.groupBy("file_name").agg(sum(passed, F.lit(0)).alias("delivery"))
+        waiting = folder.path_of(f"waiting/{feed.name}")
+        unpack_archive(lookup(archive, schedule, ["file_name"]), waiting, ["delivery"])
+        folder.move(f"waiting/{feed.name}/{NAMES_FOLDER}", f"raw/{feed.name}/{NAMES_FOLDER}")
+
+    in_parallel(spark, unpack, FEEDS)
+    for number in range(len(cut_offs) + 1):
+        for feed in FEEDS:
+            if folder.has(waiting := f"waiting/{feed.name}/delivery={number}"):
+                folder.move(waiting, f"raw/{feed.name}/{number}")
+        yield folder.path_of("raw")
+
+
 def bronze_ingestion(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -10,10 +10,12 @@ from datetime import datetime, timedelta, timezone
 from tallyhouse.catalog import all_jobs
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.plans.access import register_audiences
-from tallyhouse.plans.maintenance import compact, unused_folders
-from tallyhouse.plans.medallion import STAGE_NAMES, catch_up, run_medallion, watch_feeds
-from tallyhouse.plans.rollback import roll_back
+from tallyhouse.plans.erasure import erase_inactive_customers
+from tallyhouse.plans.maintenance import compact
+from tallyhouse.plans.medallion import STAGE_NAMES, run_medallion, watch_feeds
+from tallyhouse.plans.rollback import audit_silver, roll_back
 from tallyhouse.plans.runner import RetryPolicy, last_run
+from tallyhouse.plans.update import update_medallion
 from tallyhouse.session import get_session
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import drain, follow
@@ -47,8 +49,8 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _update(args: argparse.Namespace) -> None:
-    """Carry only the new CSV files through to the incremental silver table and regional mart."""
-    catch_up(_warehouse(args), args.raw)
+    """Carry only the new CSV files through bronze and silver to both marts."""
+    print(f"{update_medallion(_warehouse(args), args.raw)} new file(s)")
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -92,7 +94,7 @@ def _restore(args: argparse.Namespace) -> None:
 
 
 def _register(args: argparse.Namespace) -> None:
-    """Offer the current tables in Spark's catalog, in one database per audience."""
+    """Give each audience a database of views that follow every publication and restore."""
     for view in register_audiences(_warehouse(args)):
         print(view)
 
@@ -104,9 +106,15 @@ def _compact(args: argparse.Namespace) -> None:
     print(f"{len(partitions)} partition(s) rewritten")
 
 
-def _unused(args: argparse.Namespace) -> None:
-    """List the folders that a table's newest versions don't need; nothing is removed."""
-    for path in unused_folders(_warehouse(args), args.table, args.keep):
+def _audit(args: argparse.Namespace) -> None:
+    """Show every silver version's figures, and what restoring it would change."""
+    audit = audit_silver(_warehouse(args))
+    audit.show(audit.count())
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Erase inactive customers' details from all versions; list the folders left to remove."""
+    for path in erase_inactive_customers(_warehouse(args), args.inactive_since):
         print(path)
 
 
@@ -177,8 +185,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("register", _register, "warehouse")
     command("compact", _compact, "warehouse", "table")
-    unused = command("unused", _unused, "warehouse", "table")
-    unused.add_argument("--keep", type=int, required=True, metavar="VERSIONS")
+    command("audit", _audit, "warehouse")
+    erase = command("erase", _erase, "warehouse")
+    erase.add_argument("--inactive-since", type=_utc_time, required=True, metavar="TIME")
 
     command("jobs", _jobs)
     job = command("job", _job)

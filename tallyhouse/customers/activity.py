@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_from, month_of
-from tallyhouse.functions.money import exact_sum, total_or_zero
+from tallyhouse.functions.money import Subtotal, exact_sum, total_or_zero
 from tallyhouse.operators.filters import without_nulls
 from tallyhouse.sources.scratch import materialize
 
@@ -31,7 +31,8 @@ def cohorts(lines: DataFrame) -> DataFrame:
     )
     months_since = F.months_between("month", "cohort_month").cast("int")
     cells = customer_months.groupBy("cohort_month", months_since.alias("months_since")).agg(
-        F.count("*").alias("active_customers"), total_or_zero("sales").alias("total_sales")
+        F.count("*").alias("active_customers"),
+        total_or_zero(Subtotal("sales")).alias("total_sales"),
     )
     # Everyone is active in their first month, so no later month is larger.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))

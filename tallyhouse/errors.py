@@ -21,10 +21,6 @@ class UnknownVersionError(TallyhouseError):
     """A table, or the requested version of it, was never published."""
 
 
-class ConcurrentPublishError(TallyhouseError):
-    """Another writer published first, so this one would overwrite work that it hasn't seen."""
-
-
 class StageTimeoutError(TallyhouseError):
     """An attempt at a stage ran past its time limit."""
 

@@ -2,13 +2,14 @@
 
 Amounts are stored as doubles, and adding doubles depends on their order, which is enough to move
 a rounded total by a cent between two runs. Adding decimals is exact but many times slower. Whole
-numbers are both: so each amount is split into whole cents and a whole number of tiny units beyond
-them, and the two are added separately. All rounding takes halves away from zero.
-
-A sum is the double nearest to the exact decimal sum, so it can be added up further like any other
-amount. That holds for the 15 digits that a double can show; larger sums lose digits but never fail.
-
-The aggregates take the name of a column, and in `where` a SQL condition on the rows to add.
+numbers are both: so each amount is split into whole cents and two whole numbers for the next ten
+decimals and the ten after those, and the three are added separately. That keeps every digit that
+a double holds of any amount from a thousandth of a cent on. A sum is rounded once, when it is
+reported, with halves away from zero. One too large for a double to show its cents is as close as
+a double gets; no amount is ever dropped.
+
+The aggregates take the name of a column of amounts, or a `Subtotal`, and in `where` a SQL
+condition on the rows to add.
 """
 
 import math
@@ -16,22 +17,26 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column, quoted
+from tallyhouse.functions.columns import ColumnOrName, quoted
+
+PARTS = ("cents", "coarse", "fine")
+
+_PLACES = 22
 
-_PLACES = 12
-_DECIMAL = f"decimal({18 + _PLACES}, {_PLACES})"
+
+class Subtotal(str):
+    """The name of a column that `exact_sum` made, as opposed to a column of amounts."""
 
 
 def exact_sum(amount: str) -> Column:
-    """Aggregate: the unrounded sum, to be added up further; null if there is no amount."""
-    whole, complete = _sums(amount)
-    return F.expr(f"coalesce(double({complete}), {whole})")
+    """Aggregate: the unrounded sum as a struct of its `PARTS`, to be added up as a `Subtotal`."""
+    sums = ", ".join(f"{part} AS {name}" for name, part in zip(PARTS, _sums(amount)))
+    return F.expr(f"struct({sums})")
 
 
 def total(amount: str, where: str | None = None) -> Column:
     """Aggregate: the sum rounded to cents; null if there is no amount."""
-    whole, complete = _sums(amount, where)
-    return F.expr(f"coalesce(double(round({complete}, 2)), {whole})")
+    return _rounded(*_sums(amount, where))
 
 
 def total_or_zero(amount: str, where: str | None = None) -> Column:
@@ -39,27 +44,25 @@ def total_or_zero(amount: str, where: str | None = None) -> Column:
     return F.zeroifnull(total(amount, where))
 
 
-def total_cents(amount: str) -> Column:
+def total_cents(amount: str, where: str | None = None) -> Column:
     """Aggregate: `total_or_zero` as a whole number of cents, which plain sums keep exact."""
-    return F.rint(total_or_zero(amount) * 100)
+    return F.rint(total_or_zero(amount, where) * 100)
 
 
 def rounded_mean(amount: str, places: int) -> Column:
-    """Aggregate: the exact mean, rounded; null if there is no amount."""
-    whole, complete = _sums(amount)
+    """Aggregate: the exact mean of a column of amounts, rounded; null if there is no amount."""
+    cents, coarse, fine = _sums(amount)
     count = f"nullif(count({quoted(amount)}), 0)"
-    mean = f"coalesce({complete}, {_decimal(whole)}) / {count}"
-    return F.expr(f"coalesce(double(round({mean}, {places})), {whole} / {count})")
-
-
-def as_decimal(amount: ColumnOrName) -> Column:
-    """The amount as the decimal that it was written as, for windows; null from 10^18 on."""
-    return as_column(amount).try_cast(_DECIMAL)
+    exact = f"coalesce({_joined(cents, coarse, fine)}, {_decimal(f'{cents} / 100')})"
+    # Dividing decimals would round once before the rounding; whole division doesn't.
+    half_steps = f"({exact} div ({count} * 5e-{places + 1}BD))"
+    steps = f"({half_steps} + bigint(sign({half_steps}))) div 2"
+    return F.expr(f"coalesce(({steps}) / 1e{places}, {cents} / 100 / {count})")
 
 
-def reported(amount: ColumnOrName) -> Column:
-    """An exact sum or a decimal rounded to cents, as the double that reports show."""
-    return F.round(amount, 2).cast("double")
+def reported(subtotal: str) -> Column:
+    """A column that `exact_sum` made, rounded to cents; null if there was no amount."""
+    return _rounded(*_parts(Subtotal(subtotal)))
 
 
 def is_finite(amount: ColumnOrName) -> Column:
@@ -67,16 +70,32 @@ def is_finite(amount: ColumnOrName) -> Column:
     return F.abs(amount) < math.inf
 
 
-def _sums(amount: str, where: str | None = None) -> tuple[str, str]:
-    """SQL for the sum of the whole cents, and for the complete sum if there is more to it."""
-    value = f"if({where}, {quoted(amount)}, NULL)" if where else quoted(amount)
+def _parts(amount: str) -> list[str]:
+    """SQL for the `PARTS`. For an amount in whole cents the last two are null and cheap."""
+    value = quoted(amount)
+    if isinstance(amount, Subtotal):
+        return [f"{value}.{name}" for name in PARTS]
     cents = f"rint({value} * 100)"
-    nearest = f"{cents} / 100"
-    units = f"rint(({_decimal(value)} - {_decimal(nearest)}) * 1e{_PLACES})"
-    whole = f"sum({cents}) / 100"
-    rest = f"sum(if({nearest} != {value}, {units}, NULL)) / 1e{_PLACES}"
-    return whole, f"{_decimal(rest)} + {_decimal(whole)}"
+    rest = _decimal(f"{_decimal(value)} - {_decimal(f'{cents} / 100')}", digits=1)
+    beyond = [f"rint(round({rest}, 12) * 1e12)", f"rint(({rest} - round({rest}, 12)) * 1e22)"]
+    return [cents, *(f"if({cents} / 100 != {value}, {part}, NULL)" for part in beyond)]
+
+
+def _sums(amount: str, where: str | None = None) -> list[str]:
+    added = [f"if({where}, {part}, NULL)" if where else part for part in _parts(amount)]
+    return [f"sum({part})" for part in added]
+
+
+def _joined(cents: str, coarse: str, fine: str) -> str:
+    """SQL for the parts as one decimal; null if the cents are all there is or all that shows."""
+    beyond = f"{_decimal(f'{coarse} / 1e12', digits=12)} + {_decimal(f'{fine} / 1e22', digits=12)}"
+    return f"({beyond} + {_decimal(f'{cents} / 100')})"
+
+
+def _rounded(cents: str, coarse: str, fine: str) -> Column:
+    return F.expr(f"coalesce(double(round({_joined(cents, coarse, fine)}, 2)), {cents} / 100)")
 
 
-def _decimal(number: str) -> str:
-    return f"try_cast({number} AS {_DECIMAL})"
+def _decimal(number: str, digits: int = 15) -> str:
+    """With so few `digits` before the point, Spark adds decimals without dropping any after it."""
+    return f"try_cast({number} AS decimal({digits + _PLACES}, {_PLACES}))"

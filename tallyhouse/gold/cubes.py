@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, total
+from tallyhouse.functions.money import Subtotal, exact_sum, total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -26,8 +26,8 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     totals = finest_cells.cube(*CUBE_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("n_lines").alias("n_lines"),
-        total("sales").alias("total_sales"),
-        total("profit").alias("total_profit"),
+        total(Subtotal("sales")).alias("total_sales"),
+        total(Subtotal("profit")).alias("total_profit"),
     )
     cell = ["rolled_up", *CUBE_DIMENSIONS]
     return lookup(totals, _orders_per_cell(lines), cell).select(
@@ -74,8 +74,8 @@ def geography_rollup(lines: DataFrame) -> DataFrame:
     nodes = materialize(
         customers.rollup(*PLACE_LEVELS).agg(
             (len(PLACE_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-            total("sales").alias("total_sales"),
-            total("profit").alias("total_profit"),
+            total(Subtotal("sales")).alias("total_sales"),
+            total(Subtotal("profit")).alias("total_profit"),
             F.count_distinct("customer_id").alias("customers"),
         )
     )

@@ -5,21 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.gold import bridge, cubes, marts, orders, rankings, trends
-from tallyhouse.gold.marts import CATEGORY_MART, REGIONAL_MART
+from tallyhouse.gold.marts import CATEGORY_MART, MONTHLY_MART, REGIONAL_MART
 from tallyhouse.gold.refresh import INCREMENTAL_REGIONAL_MART, refresh_regional_mart
 from tallyhouse.silver.enrichment import write_silver
 from tallyhouse.silver.incremental import load_increment
-from tallyhouse.silver.views import (
-    flagged_lines,
-    raw_tables,
-    returned_order_ids,
-    silver_lines,
-    typed_lines,
-)
+from tallyhouse.silver.views import raw_tables, returned_order_ids, silver_lines, typed_lines
+from tallyhouse.sources.tables import read_source
 from tallyhouse.sources.warehouse import Warehouse
 
-MONTHLY_MART = "gold_monthly_performance"
-
 
 def gold_sales_by_category(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
@@ -35,7 +28,7 @@ def gold_regional_performance(
 ) -> DataFrame:
     """Publish sales, profit, orders and returns per region and month, newest first."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.overwrite(REGIONAL_MART, marts.regional_performance(silver_lines(spark, source_dir)))
+    warehouse.overwrite(REGIONAL_MART, _regional_mart(spark, source_dir))
     return marts.read_mart(warehouse, REGIONAL_MART)
 
 
@@ -55,7 +48,7 @@ def preview_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the ten leading rows of each mart."""
     both = marts.stacked_marts(
         marts.sales_by_category(typed_lines(spark, source_dir)),
-        marts.regional_performance(silver_lines(spark, source_dir)),
+        _regional_mart(spark, source_dir),
     )
     return marts.leading_rows(both.drop("returned_orders_distinct"))
 
@@ -80,7 +73,8 @@ def gold_monthly_performance(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the company-wide monthly mart, with year-to-date sales and comparisons."""
-    monthly = trends.monthly_performance(flagged_lines(spark, source_dir))
+    returned = returned_order_ids(spark, source_dir)
+    monthly = trends.monthly_performance(typed_lines(spark, source_dir), returned)
     return Warehouse(spark, warehouse_dir).overwrite(MONTHLY_MART, monthly)
 
 
@@ -102,7 +96,8 @@ def gold_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show return rates, and sales and profit after returns, per sub-category and year."""
-    return orders.return_rates(flagged_lines(spark, source_dir))
+    returned = returned_order_ids(spark, source_dir)
+    return orders.return_rates(typed_lines(spark, source_dir), returned)
 
 
 def gold_discount_bands(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,3 +133,11 @@ def gold_product_abc(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_sales_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Explain each sub-category's yearly change in sales by volume, price and range."""
     return bridge.sales_bridge(typed_lines(spark, source_dir))
+
+
+def _regional_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.regional_performance_of_lines(
+        typed_lines(spark, source_dir),
+        returned_order_ids(spark, source_dir),
+        read_source(spark, source_dir, "raw_people"),
+    )

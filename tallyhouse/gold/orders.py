@@ -1,11 +1,30 @@
 """Reports on orders: their totals, returns, discounts and shipping times."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, total, total_or_zero
+from tallyhouse.functions.money import Subtotal, exact_sum, total, total_or_zero
 from tallyhouse.operators.ranking import percentile, with_cumulative_counts
-from tallyhouse.silver.enrichment import flag_orders
+from tallyhouse.silver.enrichment import flag_orders, flag_returns
+
+SALES, PROFIT = Subtotal("sales"), Subtotal("profit")
+
+
+def order_subtotals(lines: DataFrame, cell: Sequence[str], returned: DataFrame | None) -> DataFrame:
+    """One row per cell and order, with `is_returned`, `n_lines`, and the `SALES` and `PROFIT`.
+
+    Silver lines bring their flag along. Others are flagged from `returned` once they have been
+    reduced to orders, so that no single line is ever shuffled.
+    """
+    flag = ["is_returned"] if returned is None else []
+    orders = lines.groupBy(*cell, "order_id", *flag).agg(
+        F.count("*").alias("n_lines"),
+        exact_sum("sales").alias(SALES),
+        exact_sum("profit").alias(PROFIT),
+    )
+    return orders if returned is None else flag_returns(orders, returned)
 
 
 def order_summary(lines: DataFrame, returned: DataFrame) -> DataFrame:
@@ -28,23 +47,18 @@ def order_summary(lines: DataFrame, returned: DataFrame) -> DataFrame:
     return flag_orders(orders, returned)
 
 
-def return_rates(flagged: DataFrame) -> DataFrame:
+def return_rates(lines: DataFrame, returned: DataFrame | None = None) -> DataFrame:
     """Per sub-category and year: the share of orders returned, and what is left after returns."""
     cell = ["category", "sub_category", "order_year"]
-    orders = (
-        flagged.withColumn("order_year", F.year("order_date"))
-        .groupBy(*cell, "order_id", "is_returned")
-        .agg(exact_sum("sales").alias("sales"), exact_sum("profit").alias("profit"))
-    )
-    returned = F.col("is_returned")
+    orders = order_subtotals(lines.withColumn("order_year", F.year("order_date")), cell, returned)
     return orders.groupBy(*cell).agg(
         F.count("order_id").alias("total_orders"),
-        F.count_if(returned).alias("returned_orders_distinct"),
-        F.try_divide(F.count_if(returned), F.count("order_id")).alias("return_rate"),
-        total_or_zero("sales").alias("gross_sales"),
-        total_or_zero("sales", where="is_returned").alias("returned_sales"),
-        total_or_zero("sales", where="NOT is_returned").alias("net_sales"),
-        total_or_zero("profit", where="NOT is_returned").alias("net_profit"),
+        F.count_if("is_returned").alias("returned_orders_distinct"),
+        F.try_divide(F.count_if("is_returned"), F.count("order_id")).alias("return_rate"),
+        total_or_zero(SALES).alias("gross_sales"),
+        total_or_zero(SALES, where="is_returned").alias("returned_sales"),
+        total_or_zero(SALES, where="NOT is_returned").alias("net_sales"),
+        total_or_zero(PROFIT, where="NOT is_returned").alias("net_profit"),
     )
 
 

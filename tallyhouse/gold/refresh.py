@@ -1,5 +1,6 @@
 """Refreshing the regional mart from the incrementally loaded silver table."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.gold.marts import regional_performance
@@ -12,6 +13,12 @@ INCREMENTAL_REGIONAL_MART = "gold_regional_incremental"
 _MART_MONTH = "make_date(order_year, order_month, 1)"
 
 
+def with_months_rebuilt(mart: DataFrame, months: list[str], lines: DataFrame) -> DataFrame:
+    """The regional mart with the rows of some months replaced by those of the months' `lines`."""
+    kept = mart.where(~partition_name(_MART_MONTH).isin(months))
+    return kept.unionByName(regional_performance(lines))
+
+
 def refresh_regional_mart(warehouse: Warehouse) -> None:
     """Bring the mart up to the current silver version, recomputing only the months that changed.
 
@@ -31,7 +38,7 @@ def refresh_regional_mart(warehouse: Warehouse) -> None:
         else:
             months = silver.changed_since(warehouse.version(INCREMENTAL_SILVER_TABLE, built_from))
             is_touched = partition_name(_MART_MONTH).isin(months)
-            kept = draft.read(mart).where(~is_touched).drop("refreshed")
-            rows = kept.unionByName(regional_performance(warehouse.rows(silver, months)))
+            stored = draft.read(mart).drop("refreshed")
+            rows = with_months_rebuilt(stored, months, warehouse.rows(silver, months))
         draft.overwrite(mart, rows.withColumn("refreshed", is_touched))
         draft.set_properties(mart, silver_version=silver.number)

@@ -28,12 +28,15 @@ def revise(
     keys: DataFrame,
     rewrite: Callable[[DataFrame, DataFrame], DataFrame],
     added: DataFrame,
+    *,
+    by_key: bool = False,
 ) -> None:
     """Replace the partitions that hold any of `keys` by `rewrite(their rows, keys)`; add `added`.
 
     A scan of the key columns finds those partitions; all others keep their files. As long as the
     keys are few enough to broadcast, the stored rows go from file to file without a shuffle.
-    `keys` is read several times, so it should be stored.
+    `keys` is read several times, so it should be stored. If the table is partitioned `by_key`, the
+    keys alone name the partitions and nothing else is read.
     """
     version = draft.version(table)
     touched, layout = list(version.folders), version.partition_by
@@ -41,7 +44,7 @@ def revise(
     if stays_in_place:
         keys = F.broadcast(keys)
     if layout is not None:
-        touched = draft.partitions_of(table, matching(draft.read(table), keys))
+        touched = draft.partitions_of(table, keys if by_key else matching(draft.read(table), keys))
     kept = rewrite(draft.read(table, touched), keys)
     if stays_in_place:
         rows = kept.unionByName(gathered(added, layout))

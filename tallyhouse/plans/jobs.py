@@ -1,6 +1,11 @@
-"""Jobs that run the whole medallion, or work with the versions of the silver table."""
+"""Jobs that run the whole medallion, or work with the versions of the silver table.
 
-from collections.abc import Sequence
+The jobs on versions use the silver table of the given warehouse. Where there is none, they first
+build its history from the load times in the source folder.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from itertools import count
@@ -8,23 +13,39 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.bronze.jobs import unpack_feeds
+from tallyhouse.bronze.feeds import FEEDS, PEOPLE
+from tallyhouse.bronze.jobs import land_feeds, unpack_feeds
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.dates import within
-from tallyhouse.gold.marts import CATEGORY_MART, REGIONAL_MART, regional_performance, stacked_marts
+from tallyhouse.gold.marts import (
+    CATEGORY_MART,
+    MONTHLY_MART,
+    REGIONAL_MART,
+    regional_performance,
+    stacked_marts,
+    write_gold,
+)
+from tallyhouse.gold.trends import monthly_performance
 from tallyhouse.operators.joins import stack
+from tallyhouse.plans.access import figures_by_name, register_audiences
+from tallyhouse.plans.erasure import erase_inactive_customers
 from tallyhouse.plans.medallion import medallion_stages, run_medallion
 from tallyhouse.plans.rollback import (
+    audit_silver,
     line_differences,
     regional_differences,
     roll_back,
     silver_history,
 )
 from tallyhouse.plans.runner import RetryPolicy, Run, Stage, run_stages
-from tallyhouse.schemas import INGESTED_AT, INGESTION_TIMESTAMP
-from tallyhouse.session import in_parallel
+from tallyhouse.plans.update import update_medallion
+from tallyhouse.schemas import INGESTED_AT
+from tallyhouse.session import in_parallel, together
+from tallyhouse.silver.cleaning import clean_orders, with_load_time
 from tallyhouse.silver.enrichment import SILVER_TABLE, write_silver
-from tallyhouse.silver.views import flagged_lines, raw_tables, typed_lines
+from tallyhouse.silver.views import flagged_lines, raw_tables
+from tallyhouse.sources.pruning import select_loads
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
 EVOLVING_TABLE = "silver_order_sales"
@@ -45,6 +66,8 @@ DEPLOYMENTS = (
     Deployment(published_at=datetime(2025, 4, 1), loaded_until=None),
 )
 STABLE_VERSION = 1
+# The archived files were delivered in three lots: those before each of these times, and the rest.
+DELIVERY_CUT_OFFS = (datetime(2024, 2, 1), datetime(2024, 10, 1))
 
 
 def medallion_full_run(
@@ -55,13 +78,28 @@ def medallion_full_run(
     return stacked_marts(warehouse.read(CATEGORY_MART), warehouse.read(REGIONAL_MART))
 
 
+def medallion_incremental_run(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cut_offs: Sequence[datetime] = DELIVERY_CUT_OFFS,
+) -> DataFrame:
+    """Carry each delivery of CSV files through to both marts, and give these after every run."""
+    warehouse, runs = Warehouse(spark, warehouse_dir), []
+    for number, raw_dir in enumerate(land_feeds(spark, source_dir, cut_offs), start=1):
+        new_files = F.lit(update_medallion(warehouse, raw_dir)).cast("bigint")
+        marts = stacked_marts(warehouse.read(CATEGORY_MART), warehouse.read(REGIONAL_MART))
+        runs.append(marts.select(F.lit(number).alias("run_no"), new_files.alias("new_files"), "*"))
+    return stack(runs)
+
+
 def medallion_restart(spark: SparkSession, source_dir: str, failing: str = "silver") -> DataFrame:
     """A recovery drill: let one stage fail until the run stops, then resume the run.
 
     Gives each stage's outcome in both runs, and the rows that readers could see after each run.
     """
     warehouse = Warehouse(spark)
-    stages = medallion_stages(unpack_feeds(spark, source_dir))
+    stages = medallion_stages(spark, unpack_feeds(spark, source_dir))
     faulty = [_always_failing(stage) if stage.name == failing else stage for stage in stages]
     no_wait = RetryPolicy(wait=timedelta(0))
     return stack(
@@ -77,24 +115,37 @@ def publish_snapshot(
     loaded_until: datetime = datetime(2025, 1, 1),
 ) -> DataFrame:
     """Publish silver as it stood at a load time, such as a year end, and read it back."""
-    snapshot = Deployment(published_at=loaded_until, loaded_until=loaded_until)
-    return deploy_silver(spark, source_dir, warehouse_dir, [snapshot]).read(SILVER_TABLE)
+    warehouse = Warehouse(spark, warehouse_dir)
+    with warehouse.publishing() as draft:
+        _write_silver_until(draft, source_dir, loaded_until)
+    return warehouse.read(SILVER_TABLE)
 
 
 def snapshot_history(
-    spark: SparkSession, source_dir: str, restore: int = STABLE_VERSION
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    restore: int = STABLE_VERSION,
 ) -> DataFrame:
-    """List silver's versions, a restore included, with the figures for choosing a stable one."""
-    warehouse = deploy_silver(spark, source_dir)
-    roll_back(warehouse, SILVER_TABLE, restore)
+    """List silver's versions, a restore included, with the figures for choosing a stable one.
+
+    An existing silver table is only listed; `restore` ends the history that is built otherwise.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if SILVER_TABLE not in warehouse.tables():
+        roll_back(deploy_silver(spark, source_dir, warehouse.folder.path), SILVER_TABLE, restore)
     return silver_history(warehouse).drop("committed_at")
 
 
 def snapshot_as_of(
-    spark: SparkSession, source_dir: str, number: int = 0, time: datetime = datetime(2024, 12, 31)
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    number: int = 0,
+    time: datetime = datetime(2024, 12, 31),
 ) -> DataFrame:
     """Read silver as it was, once by version number and once by point in time."""
-    warehouse = deploy_silver(spark, source_dir)
+    warehouse = deploy_silver(spark, source_dir, warehouse_dir)
     requests = {
         "by_version": warehouse.version(SILVER_TABLE, number),
         "by_time": warehouse.version(SILVER_TABLE, as_of=time),
@@ -117,38 +168,51 @@ def snapshot_as_of(
 
 
 def snapshot_diff(
-    spark: SparkSession, source_dir: str, current: int | None = None, target: int = STABLE_VERSION
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    current: int | None = None,
+    target: int = STABLE_VERSION,
 ) -> DataFrame:
     """Show the order lines that a rollback would remove or alter, before it is carried out."""
-    warehouse = deploy_silver(spark, source_dir)
+    warehouse = deploy_silver(spark, source_dir, warehouse_dir)
     return line_differences(
         warehouse.read(SILVER_TABLE, current), warehouse.read(SILVER_TABLE, target)
     )
 
 
 def rollback_silver(
-    spark: SparkSession, source_dir: str, number: int = STABLE_VERSION
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    number: int = STABLE_VERSION,
 ) -> DataFrame:
     """Restore a stable version of silver and give the table as readers then see it."""
-    warehouse = deploy_silver(spark, source_dir)
+    warehouse = deploy_silver(spark, source_dir, warehouse_dir)
     roll_back(warehouse, SILVER_TABLE, number)
     return warehouse.read(SILVER_TABLE)
 
 
 def snapshot_restore(
-    spark: SparkSession, source_dir: str, time: datetime = datetime(2024, 12, 31)
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    time: datetime = datetime(2024, 12, 31),
 ) -> DataFrame:
     """Restore silver to what it was at a point in time, for when the version isn't known."""
-    warehouse = deploy_silver(spark, source_dir)
+    warehouse = deploy_silver(spark, source_dir, warehouse_dir)
     roll_back(warehouse, SILVER_TABLE, warehouse.version(SILVER_TABLE, as_of=time).number)
     return warehouse.read(SILVER_TABLE)
 
 
 def snapshot_row_count(
-    spark: SparkSession, source_dir: str, number: int = STABLE_VERSION
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    number: int = STABLE_VERSION,
 ) -> DataFrame:
     """Verify a restore by counting silver's rows before it, in the chosen version, and after it."""
-    warehouse = deploy_silver(spark, source_dir)
+    warehouse = deploy_silver(spark, source_dir, warehouse_dir)
     states = {
         "before": warehouse.version(SILVER_TABLE).number,
         "target": number,
@@ -165,22 +229,87 @@ def snapshot_row_count(
 
 
 def rollback_gold_impact(
-    spark: SparkSession, source_dir: str, number: int = STABLE_VERSION
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    number: int = STABLE_VERSION,
 ) -> DataFrame:
     """Rebuild the regional mart after a silver rollback and list the figures that change."""
-    warehouse = deploy_silver(spark, source_dir)
+    warehouse = deploy_silver(spark, source_dir, warehouse_dir)
     before = warehouse.overwrite(REGIONAL_MART, regional_performance(warehouse.read(SILVER_TABLE)))
     roll_back(warehouse, SILVER_TABLE, number)
     after = warehouse.overwrite(REGIONAL_MART, regional_performance(warehouse.read(SILVER_TABLE)))
     return regional_differences(before, after)
 
 
+def warehouse_rollback_audit(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show each silver version's figures, and the lines and mart rows that restoring it changes.
+
+    Without a warehouse, one is built first: a full run after each delivery, and then a rollback.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        for raw_dir in land_feeds(spark, source_dir, DELIVERY_CUT_OFFS, at_once=[PEOPLE]):
+            run_medallion(spark, raw_dir, warehouse.folder.path)
+        roll_back(warehouse, SILVER_TABLE, STABLE_VERSION)
+    return audit_silver(warehouse)
+
+
+def serve_catalog_tables(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Deploy silver and the marts, roll back, and show what each audience reads at every step.
+
+    A throwaway warehouse gets databases of its own, so that it never replaces a real one's views.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    prefix = "" if warehouse_dir else f"trial_{uuid.uuid4().hex[:8]}_"
+    register_audiences(warehouse, prefix)
+
+    def publish_marts_and_read() -> DataFrame:
+        with warehouse.publishing() as draft:
+            monthly = monthly_performance(draft.read(SILVER_TABLE))
+            together(
+                spark, lambda: write_gold(draft), lambda: draft.overwrite(MONTHLY_MART, monthly)
+            )
+        number = F.lit(warehouse.version(SILVER_TABLE).number).cast("bigint")
+        figures = figures_by_name(spark, prefix)
+        return materialize(figures.select(number.alias("silver_version"), "*"))
+
+    steps = [publish_marts_and_read() for _ in _deploy_in_turn(warehouse, source_dir)]
+    roll_back(warehouse, SILVER_TABLE, STABLE_VERSION)
+    return stack([*steps, publish_marts_and_read()])
+
+
+def customer_data_erasure(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    active_since: datetime = datetime(2023, 4, 1),
+) -> DataFrame:
+    """Erase long-inactive customers' details from bronze and silver for good, and give silver.
+
+    An empty warehouse is first filled from the source folder.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.tables():
+        bronze = dict(zip(FEEDS, map(with_load_time, raw_tables(spark, source_dir))))
+        with warehouse.publishing() as draft:
+            in_parallel(spark, lambda feed: draft.overwrite(feed.table, bronze[feed]), FEEDS)
+            write_silver(draft, *(draft.read(feed.table) for feed in FEEDS))
+    erase_inactive_customers(warehouse, active_since)
+    return warehouse.read(SILVER_TABLE)
+
+
 def schema_evolution(
     spark: SparkSession, source_dir: str, changed_at: datetime = datetime(2023, 1, 1)
 ) -> DataFrame:
     """Overwrite a table with a changed column set: the new column is added, the old one kept."""
     warehouse = Warehouse(spark)
-    early = typed_lines(spark, source_dir).where(within(INGESTION_TIMESTAMP, None, changed_at))
+    orders, _, _ = raw_tables(spark, source_dir)
+    early = clean_orders(select_loads(orders, within(INGESTED_AT, None, changed_at)))
     line = ["row_id", "order_id", "order_date"]
     warehouse.overwrite(EVOLVING_TABLE, early.select(*line, "postal_code", "sales"))
     reshaped = flagged_lines(spark, source_dir).select(*line, "sales", "is_returned")
@@ -188,24 +317,36 @@ def schema_evolution(
 
 
 def deploy_silver(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    deployments: Sequence[Deployment] = DEPLOYMENTS,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> Warehouse:
-    """Rebuild silver's history from the load times in bronze: one version per deployment."""
+    """The warehouse. If it has no silver table, it first gets one version per deployment."""
     warehouse = Warehouse(spark, warehouse_dir)
-    orders, returns, people = raw_tables(spark, source_dir)
+    if SILVER_TABLE not in warehouse.tables():
+        list(_deploy_in_turn(warehouse, source_dir))
+    return warehouse
+
+
+def _deploy_in_turn(warehouse: Warehouse, source_dir: str) -> Iterator[Deployment]:
+    """Build all the deployments side by side; then publish them, pausing after each."""
 
     def build(deployment: Deployment) -> Draft:
-        known, draft = within(INGESTED_AT, None, deployment.loaded_until), warehouse.draft()
-        write_silver(draft, orders.where(known), returns.where(known), people)
+        draft = warehouse.draft()
+        _write_silver_until(draft, source_dir, deployment.loaded_until)
         return draft
 
-    for deployment, built in zip(deployments, in_parallel(spark, build, deployments)):
+    for deployment, built in zip(DEPLOYMENTS, in_parallel(warehouse.spark, build, DEPLOYMENTS)):
         with warehouse.publishing(at=deployment.published_at) as draft:
             draft.take_over(built)
-    return warehouse
+        yield deployment
+
+
+def _write_silver_until(draft: Draft, source_dir: str, loaded_until: datetime | None) -> None:
+    orders, returns, people = raw_tables(draft.spark, source_dir)
+    if loaded_until:
+        known = within(INGESTED_AT, None, loaded_until)
+        orders, returns = select_loads(orders, known), returns.where(known)
+    write_silver(draft, orders, returns, people)
+    draft.set_properties(SILVER_TABLE, loaded_until=loaded_until and loaded_until.isoformat())
 
 
 def _always_failing(stage: Stage) -> Stage:

@@ -1,8 +1,6 @@
-"""Keeping a warehouse tidy: merging small files, and finding files that are no longer needed."""
+"""Merging the small files that appends leave behind."""
 
-from itertools import islice
-
-from tallyhouse.sources.warehouse import Draft, Warehouse, gathered
+from tallyhouse.sources.warehouse import Draft, gathered
 
 
 def compact(draft: Draft, table: str) -> list[str]:
@@ -19,16 +17,3 @@ def compact(draft: Draft, table: str) -> list[str]:
         evened = gathered(rows, layout) if layout else rows.hint("rebalance")
         draft.replace_partitions(table, scattered, evened)
     return scattered
-
-
-def unused_folders(warehouse: Warehouse, table: str, keep_versions: int) -> list[str]:
-    """The table's folders that none of its newest `keep_versions` versions reads.
-
-    They belong to older versions, or to writes that failed or are still running. Nothing is
-    removed here, as that can't be undone; hand the list to the storage's own clean-up.
-    """
-    if keep_versions < 1:
-        raise ValueError("at least the current version must be kept")
-    kept = [warehouse.version(table), *islice(warehouse.history(table), 1, keep_versions)]
-    in_use = {path for version in kept for path in warehouse.paths(version)}
-    return [path for path in warehouse.written_paths(table) if path not in in_use]

@@ -1,33 +1,31 @@
-"""The medallion run: raw CSV files to bronze, silver and the marts, in full or in increments."""
+"""The medallion run: raw CSV files to bronze, silver and the marts, all rebuilt in full."""
 
 from collections.abc import Collection
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.bronze.feeds import FEEDS, ORDERS, PEOPLE, RETURNS
-from tallyhouse.bronze.ingest import feed_paths, load_bronze
+from tallyhouse.bronze.ingest import describe_files, feed_paths, load_bronze
 from tallyhouse.gold.marts import CATEGORY_MART, REGIONAL_MART, write_gold
-from tallyhouse.gold.refresh import refresh_regional_mart
 from tallyhouse.plans.runner import RetryPolicy, Stage, run_stages
 from tallyhouse.quality.profiles import cast_failures
 from tallyhouse.silver.enrichment import SILVER_TABLE, report_shared_regions, write_silver
-from tallyhouse.silver.incremental import load_increment
-from tallyhouse.sources.csv_lines import stream_files
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.lines import ingest_files
-from tallyhouse.streaming.sink import drain
 
 BRONZE, SILVER, GOLD = STAGE_NAMES = ("bronze", "silver", "gold")
 
 
-def medallion_stages(raw_dir: str, *, strict: bool = False) -> list[Stage]:
+def medallion_stages(spark: SparkSession, raw_dir: str, *, strict: bool = False) -> list[Stage]:
     """The three stages. They share only stored tables and overwrite them, so any can be rerun."""
+    load = partial(load_bronze, raw_dir=raw_dir)
+    clean = partial(_silver_from_bronze, strict=strict)
     return [
-        Stage(BRONZE, tuple(feed.table for feed in FEEDS), partial(load_bronze, raw_dir=raw_dir)),
-        Stage(SILVER, (SILVER_TABLE,), partial(_silver_from_bronze, strict=strict)),
+        Stage(BRONZE, tuple(feed.table for feed in FEEDS), load, describe_files(spark, raw_dir)),
+        Stage(SILVER, (SILVER_TABLE,), clean, "strict" if strict else "lenient"),
         Stage(GOLD, (CATEGORY_MART, REGIONAL_MART), write_gold),
     ]
 
@@ -44,13 +42,14 @@ def run_medallion(
 ) -> Warehouse:
     """Rebuild the tables from the CSV files under `raw_dir`, or finish a run that stopped.
 
+    A stopped run is finished only if the files are still the same; otherwise it starts over.
     `only` names the stages to run, such as just gold after silver was rolled back. With `strict`,
     an unreadable date or number, or a region with several managers, fails the silver stage.
     """
     if unknown := set(only) - set(STAGE_NAMES):
         raise ValueError(f"there are no stages {sorted(unknown)}, only {STAGE_NAMES}")
     warehouse = Warehouse(spark, warehouse_dir)
-    stages = [stage for stage in medallion_stages(raw_dir, strict=strict) if stage.name in only]
+    stages = [each for each in medallion_stages(spark, raw_dir, strict=strict) if each.name in only]
     run_stages(warehouse, stages, policy, resume=resume).raise_for_failure()
     return warehouse
 
@@ -63,30 +62,14 @@ def watch_feeds(warehouse: Warehouse, raw_dir: str) -> list[DataStreamWriter]:
     spark, writers = warehouse.spark, []
     for feed in (ORDERS, RETURNS):
         folder, *_ = feed_paths(spark, raw_dir, replace(feed, locations=(feed.name,)))
-        writers.append(ingest_files(warehouse, stream_files(spark, folder), feed))
+        writers.append(ingest_files(warehouse, folder, feed))
     with warehouse.publishing() as draft:
         load_bronze(draft, raw_dir, [PEOPLE])
     return writers
 
 
-def catch_up(warehouse: Warehouse, raw_dir: str) -> None:
-    """Carry just the files that are new under `raw_dir` to bronze, silver and the regional mart.
-
-    Each layer remembers how far it has come, so this can be repeated, also after a failure. A line
-    keeps the manager that its region had when it was loaded.
-    """
-    drain(*watch_feeds(warehouse, raw_dir))
-    with warehouse.publishing() as draft:
-        load_increment(draft, *_bronze_tables(draft))
-    refresh_regional_mart(warehouse)
-
-
-def _bronze_tables(draft: Draft) -> list[DataFrame]:
-    return [draft.read(feed.table) for feed in (ORDERS, RETURNS, PEOPLE)]
-
-
 def _silver_from_bronze(draft: Draft, strict: bool) -> None:
-    orders, returns, people = _bronze_tables(draft)
+    orders, returns, people = (draft.read(feed.table) for feed in FEEDS)
     if strict:
         report_shared_regions(people, strict=True)
         cast_failures(orders, strict=True)

@@ -26,11 +26,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
-    """`build` writes the stage's `tables` to a draft, which is published if it returns."""
+    """`build` writes the stage's `tables` to a draft, which is published if it returns.
+
+    `inputs` describes what the stage depends on besides the stages before it.
+    """
 
     name: str
     tables: tuple[str, ...]
     build: Callable[[Draft], None]
+    inputs: str = ""
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,7 @@ class Outcome:
     status: str
     attempts: int = 0
     error: str | None = None
+    inputs: str = ""
 
     @property
     def is_done(self) -> bool:
@@ -79,22 +84,22 @@ def run_stages(
     """Run each stage once the one before it is done, and stop at the first that keeps failing.
 
     Outcomes are recorded in the warehouse as they come. If the previous run didn't finish, the
-    stages that it got done are reused, unless `resume` is off. After a finished run, all stages
-    run again.
+    stages that it got done from the same inputs are reused, unless `resume` is off. After a
+    finished run, all stages run again.
     """
     journal = _journal(warehouse)
     previous = last_run(warehouse)
-    done = {outcome.stage for outcome in previous.outcomes if outcome.is_done}
+    done = {outcome.stage: outcome.inputs for outcome in previous.outcomes if outcome.is_done}
     is_resumed = resume and len(done) < len(previous.outcomes)
     # Once a stage runs, those after it are out of date even if they were done before.
-    reusable = set(takewhile(lambda name: is_resumed and name in done, (s.name for s in stages)))
+    reused = list(takewhile(lambda s: is_resumed and done.get(s.name) == s.inputs, stages))
     run = Run(
         previous.number + 1,
-        [Outcome(stage.name, REUSED if stage.name in reusable else BLOCKED) for stage in stages],
+        [Outcome(s.name, REUSED if s in reused else BLOCKED, inputs=s.inputs) for s in stages],
     )
     journal.write(len(journal), asdict(run))
     for position, stage in enumerate(stages):
-        if stage.name in reusable:
+        if stage in reused:
             continue
         run.outcomes[position] = _run_stage(warehouse, stage, policy)
         journal.write(len(journal), asdict(run))
@@ -122,7 +127,7 @@ def _run_stage(warehouse: Warehouse, stage: Stage, policy: RetryPolicy) -> Outco
         try:
             with warehouse.publishing() as draft, _time_limit(warehouse.spark, policy.time_limit):
                 stage.build(draft)
-            return Outcome(stage.name, SUCCEEDED, attempt)
+            return Outcome(stage.name, SUCCEEDED, attempt, inputs=stage.inputs)
         except Exception as error:
             log.warning("attempt %d at stage %s failed: %s", attempt, stage.name, error)
             if attempt > policy.retries:

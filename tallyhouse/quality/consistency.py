@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import order_period
-from tallyhouse.functions.money import exact_sum, total, total_or_zero
+from tallyhouse.functions.money import Subtotal, exact_sum, total, total_or_zero
 from tallyhouse.functions.text import says
 from tallyhouse.operators.filters import without_nulls
 from tallyhouse.operators.joins import matching, stack
@@ -54,7 +54,7 @@ def manager_coverage(lines: DataFrame, people: DataFrame) -> DataFrame:
             F.zeroifnull(F.max("n_managers")).alias("n_managers"),
             F.max("regional_manager").alias("regional_manager"),
             F.zeroifnull(F.max("n_lines")).alias("n_lines"),
-            total("sales").alias("total_sales"),
+            total(Subtotal("sales")).alias("total_sales"),
         )
         .withColumn("status", status)
     )
@@ -97,7 +97,7 @@ def late_arrivals(lines: DataFrame, late_after_days: int = 14) -> DataFrame:
         .agg(
             F.sum("lines").alias("n_lines"),
             F.expr("sum(if(is_late, lines, 0))").alias("late_lines"),
-            total_or_zero("sales", where="is_late").alias("late_sales"),
+            total_or_zero(Subtotal("sales"), where="is_late").alias("late_sales"),
             percentile("lag", 95).alias("p95_lag_days"),
             F.max("lag").alias("max_lag_days"),
         )

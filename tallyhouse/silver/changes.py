@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import matching, stack
+from tallyhouse.operators.joins import matching, not_matching, stack
 from tallyhouse.operators.repeats import split_repeats
-from tallyhouse.operators.upsert import upsert
+from tallyhouse.operators.upsert import revise
 from tallyhouse.schemas import CONTENT_COLUMNS, INGESTED_AT, INGESTION_TIMESTAMP, ORDER_COLUMNS
-from tallyhouse.session import together
 from tallyhouse.silver.cleaning import with_types
-from tallyhouse.silver.layout import BY_ORDER_MONTH
+from tallyhouse.sources.pruning import key_ranges
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Draft, gathered
+from tallyhouse.sources.warehouse import Draft, Warehouse, gathered
 
 CURRENT_LINES_TABLE = "silver_current_lines"
-APPLIED_CHANGES_TABLE = "silver_applied_changes"
 
 # Of two changes to a line, the one that is greater in these columns is the later.
 _CHANGE_ORDER = ("changed_at", "change_id")
@@ -39,39 +37,48 @@ def latest_deliveries(raw_orders: DataFrame) -> DataFrame:
 
 
 def start_current_lines(draft: Draft, raw_orders: DataFrame) -> None:
-    """Make the table of current lines from the latest deliveries, unless it exists already."""
+    """Make the table of current lines from the latest deliveries, unless it exists already.
+
+    It is partitioned by ranges of row_id. Each row notes the last change that was applied to it,
+    and a cancelled line stays as a row that `is_delete`. So this one table is all the state there
+    is: after restoring it, the changes that were undone can be applied again.
+    """
     if not draft.has(CURRENT_LINES_TABLE):
-        untouched = F.lit(None).cast("bigint").alias("last_change_id")
-        lines = latest_deliveries(raw_orders).select(*ORDER_COLUMNS, untouched)
-        by_month = gathered(lines, BY_ORDER_MONTH)
-        draft.overwrite(CURRENT_LINES_TABLE, by_month, partition_by=BY_ORDER_MONTH)
+        lines = latest_deliveries(raw_orders).selectExpr(
+            *ORDER_COLUMNS,
+            "CAST(NULL AS timestamp_ntz) AS changed_at",
+            "CAST(NULL AS bigint) AS change_id",
+            "false AS is_delete",
+        )
+        ranges = key_ranges(raw_orders, "row_id")
+        draft.overwrite(CURRENT_LINES_TABLE, gathered(lines, ranges), partition_by=ranges)
+
+
+def read_current_lines(warehouse: Warehouse) -> DataFrame:
+    """The lines that aren't cancelled, each with its `last_change_id`; null if it is untouched."""
+    lines = warehouse.read(CURRENT_LINES_TABLE).where("NOT is_delete")
+    return lines.selectExpr(*ORDER_COLUMNS, "change_id AS last_change_id")
 
 
 def merge_changes(draft: Draft, changes: DataFrame) -> None:
-    """Apply inserts, updates and deletes to the current lines, rewriting only their months.
+    """Apply inserts, updates and deletes, reading and rewriting only the ranges of their ids.
 
-    Changes may come in any order and any number of times. A side table logs the changes that were
-    applied, deletes included, so an older one that arrives later has no effect.
+    Changes may come in any order and any number of times; an older one has no effect.
     """
+    changes = changes.withColumn("changed_at", F.col("changed_at").cast("timestamp_ntz"))
     deciding = materialize(_deciding_changes(draft, changes))
-    if deciding.isEmpty():
-        return
-    new_content = with_types(deciding.where("NOT is_delete")).selectExpr(
-        *ORDER_COLUMNS, "change_id AS last_change_id"
-    )
-    together(
-        draft.spark,
-        lambda: upsert(draft, CURRENT_LINES_TABLE, deciding.select("row_id"), new_content),
-        lambda: draft.append(APPLIED_CHANGES_TABLE, deciding.select("row_id", *_CHANGE_ORDER)),
-    )
+    if not deciding.isEmpty():
+        rows = with_types(deciding).select(*ORDER_COLUMNS, *_CHANGE_ORDER, "is_delete")
+        keys = deciding.select("row_id")
+        revise(draft, CURRENT_LINES_TABLE, keys, not_matching, rows, by_key=True)
 
 
 def _deciding_changes(draft: Draft, changes: DataFrame) -> DataFrame:
     """Each line's last change, unless it or a later one has been applied already."""
-    rivals = changes.withColumn("is_applied", F.lit(False))
-    if draft.has(APPLIED_CHANGES_TABLE):
-        applied = matching(draft.read(APPLIED_CHANGES_TABLE), changes.select("row_id").distinct())
-        rivals = stack([rivals, applied.withColumn("is_applied", F.lit(True))])
+    keys = changes.select("row_id")
+    changed = draft.read_near(CURRENT_LINES_TABLE, keys).where("change_id IS NOT NULL")
+    applied = matching(changed, keys).selectExpr("row_id", *_CHANGE_ORDER, "true AS is_applied")
+    rivals = stack([changes.withColumn("is_applied", F.lit(False)), applied])
     last = F.max(F.struct(*_CHANGE_ORDER, "is_applied", "is_delete", *CONTENT_COLUMNS))
     winners = rivals.groupBy("row_id").agg(last.alias("last")).select("row_id", "last.*")
     return winners.where("NOT is_applied")

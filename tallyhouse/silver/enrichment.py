@@ -1,6 +1,7 @@
 """The silver stage: join returns and managers to the order lines without multiplying any."""
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ SILVER_COLUMNS = (
     "is_returned",
     "regional_manager",
 )
-_REGIONS_NAMED_IN_REPORT = 20
+MANAGER_CONFLICTS_TABLE = "silver_manager_conflicts"
+_REGIONS_PER_MESSAGE = 100
 
 log = logging.getLogger(__name__)
 
@@ -43,18 +45,29 @@ def assign_managers(lines: DataFrame, people: DataFrame) -> DataFrame:
 
 def enrich_orders(orders: DataFrame, returns: DataFrame, people: DataFrame) -> DataFrame:
     """The silver lines for three bronze tables: exactly one for each row of `orders`."""
-    flagged = flag_returns(clean_orders(orders), returned_orders(returns))
+    return enrich_with(orders, returned_orders(returns), people)
+
+
+def enrich_with(orders: DataFrame, returned: DataFrame, people: DataFrame) -> DataFrame:
+    """`enrich_orders` for returns that are already reduced to `returned_orders`."""
+    flagged = flag_returns(clean_orders(orders), returned)
     return assign_managers(flagged, people).selectExpr(*SILVER_COLUMNS)
 
 
+def shared_regions(people: DataFrame) -> DataFrame:
+    """The regions with several managers, each with the one that is used and their number."""
+    return regional_managers(people).where(F.col("n_managers") > 1)
+
+
 def report_shared_regions(people: DataFrame, *, strict: bool = False) -> None:
-    """Warn about regions with several managers, or with `strict` refuse them."""
-    shared = regional_managers(people).where(F.col("n_managers") > 1).select("region")
-    regions = [row.region for row in shared.orderBy("region").head(_REGIONS_NAMED_IN_REPORT)]
-    if regions and strict:
-        raise DataQualityError(f"regions with several managers: {regions}")
-    if regions:
-        log.warning("regions with several managers, of whom the first is used: %s", regions)
+    """Warn about all regions with several managers, and with `strict` refuse them."""
+    _report(shared_regions(people), strict)
+
+
+def write_manager_conflicts(draft: Draft, people: DataFrame) -> None:
+    """Store the regions with several managers as a table, and warn about them."""
+    draft.overwrite(MANAGER_CONFLICTS_TABLE, shared_regions(people))
+    _report(draft.read(MANAGER_CONFLICTS_TABLE))
 
 
 def write_silver(draft: Draft, orders: DataFrame, returns: DataFrame, people: DataFrame) -> None:
@@ -63,5 +76,16 @@ def write_silver(draft: Draft, orders: DataFrame, returns: DataFrame, people: Da
     together(
         draft.spark,
         lambda: draft.overwrite(SILVER_TABLE, silver, merge_schema=True),
-        lambda: report_shared_regions(people),
+        lambda: write_manager_conflicts(draft, people),
     )
+
+
+def _report(shared: DataFrame, strict: bool = False) -> None:
+    regions, n_regions, last = (row.region for row in shared.toLocalIterator()), 0, None
+    while some := list(islice(regions, _REGIONS_PER_MESSAGE)):
+        log.warning("regions with several managers, of whom the first is used: %s", sorted(some))
+        n_regions, last = n_regions + len(some), some[-1]
+    if n_regions and strict:
+        raise DataQualityError(
+            f"{n_regions} region(s) with several managers, such as {last}; the log names them all"
+        )

@@ -33,30 +33,41 @@ def load_increment(
     rewrites only the months that hold them. `loaded_in` and `flagged_in` tell in which run, counted
     from 1, that happened. The load positions are published with the table, so a run that is
     repeated after a stop finds nothing to do. Orders and returns each have their own, so one feed
-    may lag behind the other, but neither may receive rows stamped before its own position.
+    may lag behind the other. The number of rows before each position is kept too. If that has
+    changed, as when a load was still landing during the last run, the table is built anew.
     """
     table = INCREMENTAL_SILVER_TABLE
     state = draft.properties(table)
     orders, returns = with_load_time(orders), with_load_time(returns)
-    orders_from, orders_until = _span_to_load(orders, state.get("orders_until"), until)
-    returns_from, returns_until = _span_to_load(returns, state.get("returns_until"), until)
-    if state and (orders_from, returns_from) == (orders_until, returns_until):
+    orders_from, orders_until, n_orders = _span_to_load(orders, state.get("orders_until"), until)
+    returns_from, returns_until, n_returns = _span_to_load(
+        returns, state.get("returns_until"), until
+    )
+    counted_before, counted_now = map(list, zip(n_orders, n_returns))
+    goes_on = state.get("rows_counted") == counted_before
+    if goes_on and (orders_from, returns_from) == (orders_until, returns_until):
         return
     run = state.get("runs", 0) + 1
+    if not goes_on:
+        orders_from = None
 
     new_orders = select_loads(orders, within(INGESTION_TIMESTAMP, orders_from, orders_until))
     notices = returns.where(within(INGESTION_TIMESTAMP, None, returns_until))
     new_lines = enrich_orders(new_orders, notices, people).withColumns(
         {"loaded_in": F.lit(run), "flagged_in": F.when(F.col("is_returned"), run)}
     )
-    if state:
+    if goes_on:
         new_notices = notices.where(within(INGESTION_TIMESTAMP, returns_from, None))
         to_flag = materialize(returned_orders(new_notices).withColumn("is_returned", F.lit(False)))
         revise(draft, table, to_flag, partial(_flag, run=run), new_lines)
     else:
         draft.overwrite(table, gathered(new_lines, BY_ORDER_MONTH), partition_by=BY_ORDER_MONTH)
     draft.set_properties(
-        table, orders_until=str(orders_until), returns_until=str(returns_until), runs=run
+        table,
+        orders_until=str(orders_until),
+        returns_until=str(returns_until),
+        rows_counted=counted_now,
+        runs=run,
     )
 
 
@@ -70,10 +81,14 @@ def _flag(lines: DataFrame, to_flag: DataFrame, run: int) -> DataFrame:
 
 def _span_to_load(
     rows: DataFrame, position: str | None, until: datetime | None
-) -> tuple[datetime, datetime]:
-    """From a feed's stored position up to `until`, or to just after its newest row."""
+) -> tuple[datetime, datetime, tuple[int, int]]:
+    """From a feed's position to `until` or just past its newest row, and the rows before each."""
     start = datetime.fromisoformat(position) if position else datetime.min
+    newest, before_start, before_end = rows.agg(
+        F.max(INGESTION_TIMESTAMP),
+        F.count_if(within(INGESTION_TIMESTAMP, None, start)),
+        F.count_if(within(INGESTION_TIMESTAMP, None, until and max(start, until))),
+    ).first()
     if until is None:
-        newest = rows.agg(F.max(INGESTION_TIMESTAMP)).first()[0]
         until = newest + timedelta(microseconds=1) if newest else start
-    return start, max(start, until)
+    return start, max(start, until), (before_start, before_end)

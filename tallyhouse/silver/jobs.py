@@ -14,13 +14,14 @@ from tallyhouse.silver.backfill import (
     write_typed_lines,
 )
 from tallyhouse.silver.changes import (
-    CURRENT_LINES_TABLE,
     latest_deliveries,
     merge_changes,
+    read_current_lines,
     start_current_lines,
 )
 from tallyhouse.silver.cleaning import clean_orders, regional_managers
 from tallyhouse.silver.enrichment import SILVER_TABLE, enrich_orders, write_silver
+from tallyhouse.silver.filling import FILL_LOG_TABLE, write_filled_lines
 from tallyhouse.silver.incremental import INCREMENTAL_SILVER_TABLE, load_increment
 from tallyhouse.silver.preview import PREVIEW_COLUMNS, newest_lines
 from tallyhouse.silver.views import flagged_lines, raw_tables, returned_order_ids, typed_lines
@@ -80,7 +81,17 @@ def silver_merge_changes(
         start_current_lines(draft, read_source(spark, source_dir, "raw_orders"))
     with warehouse.publishing() as draft:
         merge_changes(draft, read_source(spark, source_dir, "order_changes"))
-    return warehouse.read(CURRENT_LINES_TABLE)
+    return read_current_lines(warehouse)
+
+
+def silver_fill_dimensions(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Publish the lines with missing places and categories filled, and give the log of the gaps."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    with warehouse.publishing() as draft:
+        write_filled_lines(draft, read_source(spark, source_dir, "raw_orders"))
+    return warehouse.read(FILL_LOG_TABLE)
 
 
 def silver_incremental_load(

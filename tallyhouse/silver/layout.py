@@ -1,6 +1,6 @@
 """How the silver tables that change in place are partitioned.
 
-Corrections and returns concern recent orders and a reload concerns one load, so with monthly
+Returns concern recent orders and a reload concerns one load, so with monthly
 partitions such a change rewrites a small part of the table.
 """
 

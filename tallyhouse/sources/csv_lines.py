@@ -11,13 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_fields import BYTE_ORDER_MARK
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.folders import Folder
 
 TEXT_SCHEMA = "line_text string"
 LINES_PER_PART = 500_000
+# A stream takes a backlog in batches of about this size. A larger file is a batch of its own.
+BYTES_PER_BATCH = 64 * 2**30
 
-# Each part of an unpacked file lies in a folder `<this key>=<part>.<URL-encoded file name>`.
-# The name has `~` for `%`, which Spark would escape once more.
+# Each part of an unpacked file lies in a folder `<this key>=<part>.<file id>`. The ids' names are
+# in a table beside the files, since a name may be too long for a folder.
 _ARCHIVED = "archived_file"
+NAMES_FOLDER = "_names"
+_NAMES_SCHEMA = "file_id string, archived_name string"
+# Only a line feed ends a line, so a carriage return may stand inside a field.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 @dataclass(frozen=True)
@@ -34,29 +42,58 @@ class CsvLines:
     headers: DataFrame
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> CsvLines:
-    """All files at or under `paths`. Large files are split over many tasks."""
-    text = spark.read.schema(TEXT_SCHEMA).text(list(paths), recursiveFileLookup=True)
-    return from_text(_with_origin(text))
+def read_files(
+    spark: SparkSession, paths: Sequence[str], only: Sequence[str] | None = None
+) -> CsvLines:
+    """The files at or under `paths`, or `only` some sources among them. Large files are split."""
+    text = _with_origin(spark.read.schema(TEXT_SCHEMA).text(list(paths), **_TEXT_OPTIONS))
+    if only is not None:
+        text = text.where(F.col("source").isin(*only))
+    return from_text(text, paths)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `source`, size and time of the non-empty files at or under `paths`; none is opened."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS source", "length", "modificationTime")
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that land under `folder`; `from_text` takes it a batch at a time."""
-    return _with_origin(spark.readStream.schema(TEXT_SCHEMA).text(folder, recursiveFileLookup=True))
+    reader = spark.readStream.schema(TEXT_SCHEMA).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return _with_origin(reader.text(folder, **_TEXT_OPTIONS))
 
 
-def from_text(text: DataFrame) -> CsvLines:
-    """Find the headers among the lines of whole files, which must still be in scan order."""
+def from_text(text: DataFrame, paths: Sequence[str]) -> CsvLines:
+    """Find the headers among the lines, still in scan order, of whole files under `paths`."""
     # One task reads a split from front to back, so the header has the first split's lowest id.
     headers = (
         text.where("in_first_split")
         .withColumn("scan_order", F.monotonically_increasing_id())
         .groupBy("source")
         .agg(F.min_by("line_text", "scan_order").alias("header_line"))
-        .withColumn("file_name", _file_name(F.col("source")))
         .withColumn("mark_unknown", ~F.col("source").contains(f"/{_ARCHIVED}="))
     )
-    return CsvLines(text.select("source", "line_text"), headers)
+    return CsvLines(text.select("source", "line_text"), with_file_names(headers, paths))
+
+
+def with_file_names(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Add `file_name` to rows with a `source` under `paths`, and a `file_id`.
+
+    The parts of an unpacked file have the name that it was archived under, and share their id.
+    """
+    spark, source = files.sparkSession, F.col("source")
+    archived_id = F.regexp_extract(source, rf"/{_ARCHIVED}=-?[0-9]+\.(\w+)/", 1)
+    own_name = F.url_decode(F.replace(F.substring_index(source, "/", -1), F.lit("+"), F.lit("%2B")))
+    named = files.withColumns(
+        {"file_id": F.coalesce(F.nullif(archived_id, F.lit("")), source), "file_name": own_name}
+    )
+    tables = [f"{path}/{NAMES_FOLDER}" for path in paths if Folder(spark, path).has(NAMES_FOLDER)]
+    if not tables:
+        return named
+    names = spark.read.schema(_NAMES_SCHEMA).parquet(*[f"{table}/part-*" for table in tables])
+    name = F.coalesce("archived_name", "file_name")
+    return lookup(named, names, ["file_id"]).withColumn("file_name", name).drop("archived_name")
 
 
 def from_archive(archive: DataFrame) -> CsvLines:
@@ -86,25 +123,33 @@ def unpack_archive(
         *part_keys, F.coalesce(first_line, F.lit("")).alias("line_text")
     )
     records = lines.where("line_no != 1").select(*part_keys, "line_text", "line_no")
+    file_id = F.sha1("file_name")
+    # Reading takes one carriage return off a line's end, so a line that ends in one gets another.
+    protected = F.expr(r"if(endswith(line_text, '\r'), line_text || '\r', line_text) AS line_text")
     layout = [*subfolders, _ARCHIVED]
     (
         records.unionByName(headers, allowMissingColumns=True)
-        .withColumn(_ARCHIVED, F.expr("part || '.' || replace(url_encode(file_name), '%', '~')"))
+        .withColumn(_ARCHIVED, F.concat_ws(".", "part", file_id))
         .repartition(*layout)
         .sortWithinPartitions(*layout, F.asc_nulls_first("line_no"))
-        .select(*layout, "line_text")
+        .select(*layout, protected)
         .write.partitionBy(*layout)
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
+    names = archive.select("file_name").distinct()
+    names = names.select(file_id.alias("file_id"), F.col("file_name").alias("archived_name"))
+    names.write.parquet(f"{folder}/{NAMES_FOLDER}")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     """Note on each line of a text scan, batch or streaming, where it was read."""
+    line = F.col("line_text")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
         F.col("_metadata.file_path").alias("source"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        "line_text",
+        bare.alias("line_text"),
     )
 
 
@@ -113,10 +158,3 @@ def _archived_headers(archive: DataFrame, keys: Sequence[str]) -> DataFrame:
     first_lines = archive.where("line_no = 1")
     headers = first_lines.select("file_name", F.col("line_text").alias("header_line"))
     return archive.select(*keys).distinct().join(headers, "file_name", "left")
-
-
-def _file_name(uri: Column) -> Column:
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    archived = rf"/{_ARCHIVED}=-?[0-9]+\.([^/]*)/"
-    archived_name = F.url_decode(F.translate(F.regexp_extract(path, archived, 1), "~", "%"))
-    return F.when(path.rlike(archived), archived_name).otherwise(F.substring_index(path, "/", -1))

@@ -5,7 +5,6 @@ from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.errors import ConcurrentPublishError
 from tallyhouse.sources.folders import Folder
 
 
@@ -17,7 +16,7 @@ class Journal:
         self._length = 0
 
     def __len__(self) -> int:
-        """The number of records, including those that other writers have added meanwhile.
+        """The number of records, including those that were added since it was last asked.
 
         It is found by bisection, as a long-running stream leaves too many records to list.
         """
@@ -33,10 +32,7 @@ class Journal:
 
     def write(self, entry: int, record: dict) -> None:
         """Add the record that follows the `entry` records that the caller has seen."""
-        try:
-            self._folder.create_text(_file_name(entry), json.dumps(record, indent=1))
-        except FileExistsError as taken:
-            raise ConcurrentPublishError(f"another writer has just made {taken}") from taken
+        self._folder.create_text(_file_name(entry), json.dumps(record, indent=1))
 
     def _lacks(self, entry: int) -> bool:
         return not self._folder.has(_file_name(entry))

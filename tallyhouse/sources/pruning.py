@@ -1,4 +1,4 @@
-"""Filters that let a scan skip files and row groups. They affect speed only, never a result."""
+"""Layouts and filters that let a scan skip files. They affect speed only, never a result."""
 
 from contextlib import suppress
 
@@ -6,15 +6,39 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import quoted
 
-def in_span_of(batch: DataFrame, column: str) -> Column:
-    """A filter for stored rows that can share a non-null value of `column` with the batch.
+_NUMBER_CUTS = range(14, 64, 2)
+_TEXT_CUTS = (*range(4, 65), 2**30)
+_FEW_RANGES = 32
+_ROWS_PER_RANGE = 2**22
+_MAX_PARTITIONS = 2**15
 
-    It reaches the Parquet scan. As ids mostly rise with time, a batch then reads the recent
-    files of a growing table rather than all of them.
+
+def key_ranges(rows: DataFrame, key: str) -> str:
+    """SQL that partitions rows like these by ranges of a whole-number or text key.
+
+    The partition of a row then follows from its key, so a merge or a batch reads and rewrites only
+    the ranges that it names. Ranges are the narrowest of which `rows` fills no more than a few
+    dozen, or than it can fill with some millions of rows each. A range of text keys shares all but
+    its last characters. The ranges wrap around, which bounds the partitions as a table grows.
     """
-    (span,) = _spans(batch, [F.col(column)])
-    return span
+    name = quoted(key)
+    if dict(rows.dtypes)[key] == "string":
+        widths = [f"xxhash64(left({name}, length({name}) - {cut}))" for cut in _TEXT_CUTS]
+    else:
+        widths = [f"shiftright(bigint({name}), {bits})" for bits in _NUMBER_CUTS]
+    ranges = F.posexplode(F.expr(f"array({', '.join(widths)})")).alias("width", "range")
+    filled = (
+        rows.groupBy(F.expr(widths[0]))
+        .agg(F.min(key).alias(key), F.count("*").alias("n_rows"))
+        .select(ranges, "n_rows")
+        .groupBy("width")
+        .agg(F.count_distinct("range").alias("n_ranges"), F.sum("n_rows").alias("n_rows"))
+    )
+    allowed = F.greatest(F.lit(_FEW_RANGES), F.col("n_rows") / _ROWS_PER_RANGE)
+    narrowest = filled.where(F.col("n_ranges") <= allowed).agg(F.min("width")).first()[0]
+    return f"pmod({widths[narrowest or 0]}, {_MAX_PARTITIONS})"
 
 
 def select_loads(orders: DataFrame, in_range: Column) -> DataFrame:

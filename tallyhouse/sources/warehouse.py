@@ -6,7 +6,7 @@
 
 Readers only see folders that a record names, and the record is written last. So a failed job
 shows nothing, several tables change together, old versions stay readable, and a restore or an
-append copies no data.
+append copies no data. Only one application may write to a warehouse at a time; any number may read.
 """
 
 import threading
@@ -20,17 +20,13 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import (
-    ConcurrentPublishError,
-    SchemaMismatchError,
-    TallyhouseError,
-    UnknownVersionError,
-)
+from tallyhouse.errors import SchemaMismatchError, TallyhouseError, UnknownVersionError
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.views import drop_view, point_view
 
 _PARTITION = "part_of"
 _WHOLE_TABLE = "all"
@@ -44,6 +40,7 @@ class Version:
     `columns` maps names to SQL types and `folders` maps partitions to their data.
     `partition_by` is a SQL expression over the columns that has few values, such as a month.
     `properties` is what the writer keeps with the data, such as how far it has loaded.
+    The versions before one that `starts_history` can no longer be read or restored.
     """
 
     columns: dict[str, str]
@@ -52,6 +49,7 @@ class Version:
     properties: dict = field(default_factory=dict)
     operation: str = "WRITE"
     restored_from: int | None = None
+    starts_history: bool = False
     # The rest is filled in on publication.
     number: int | None = None
     committed_at: str | None = None
@@ -73,10 +71,11 @@ class Version:
 
 @dataclass(frozen=True)
 class Publication:
-    """The warehouse at one moment: each table's version and each stream's last batch."""
+    """The warehouse at one moment: tables' versions, streams' last batches, databases' tables."""
 
     tables: dict[str, Version] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    databases: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -96,6 +95,8 @@ class Warehouse:
         version = self._latest().tables.get(table)
         while version is not None:
             yield version
+            if version.starts_history:
+                return
             version = self._before(version.entry).tables.get(table)
 
     def version(
@@ -131,17 +132,6 @@ class Warehouse:
             for folder in folders
         ]
 
-    def written_paths(self, table: str) -> list[str]:
-        """Every folder of data that was written for the table, published or not."""
-        folders = []
-        for write_id in self.folder.names(table):
-            write = f"{table}/{write_id}"
-            folders += _partition_folders(self.folder, write).values() or [write]
-        for write_id in self.folder.names(_ROUTED):
-            if routed := _partition_folders(self.folder, f"{_ROUTED}/{write_id}").get(table):
-                folders.append(routed)
-        return [self.folder.path_of(folder) for folder in folders]
-
     def create_views(self) -> None:
         """Let Spark SQL and `spark.table` find the current version of each table by its name."""
         for table, version in self._latest().tables.items():
@@ -161,27 +151,44 @@ class Warehouse:
     def publishing(self, at: datetime | None = None) -> Iterator["Draft"]:
         """Collect writes in a draft and publish them all when the block ends without an error.
 
-        `at` is the publication time to record in place of the current time.
+        `at` is the publication time to record in place of the current time. It may not lie before
+        that of a table's previous version, as this would change what an earlier time reads.
         """
         draft = self.draft()
         yield draft
-        if draft.written or draft.batches:
+        if draft.written or draft.batches or draft.databases:
             with self._turn_to_publish:
-                self._publish(draft, at or utc_now())
+                self._publish(draft, at)
 
-    def _publish(self, draft: "Draft", at: datetime) -> None:
+    def _publish(self, draft: "Draft", at: datetime | None) -> None:
         entry = len(self._journal)
         latest = self._before(entry)
-        tables = dict(latest.tables)
+        tables, moment = dict(latest.tables), at or utc_now()
         for table, version in draft.written.items():
             previous = latest.tables.get(table)
-            if previous != draft.base.tables.get(table):
-                raise ConcurrentPublishError(f"table {table} changed while it was being written")
-            number = previous.number + 1 if previous else 0
+            earliest = datetime.fromisoformat(previous.committed_at) if previous else moment
+            if at and at < earliest:
+                raise TallyhouseError(f"table {table} has a version of {earliest}, after {at}")
             tables[table] = replace(
-                version, number=number, committed_at=at.isoformat(), entry=entry
+                version,
+                number=previous.number + 1 if previous else 0,
+                committed_at=max(moment, earliest).isoformat(),
+                entry=entry,
             )
-        self._journal.write(entry, asdict(Publication(tables, latest.batches | draft.batches)))
+        databases = latest.databases | draft.databases
+        published = Publication(tables, latest.batches | draft.batches, databases)
+        self._journal.write(entry, asdict(published))
+        self._update_catalog(draft, published)
+
+    def _update_catalog(self, draft: "Draft", published: Publication) -> None:
+        for database, offered in published.databases.items():
+            for table in set(draft.base.databases.get(database, ())) - set(offered):
+                drop_view(self.spark, database, table)
+            changed = published.tables if database in draft.databases else draft.written
+            for table in changed.keys() & offered:
+                version = published.tables[table]
+                folders = [folder for group in version.folders.values() for folder in group]
+                point_view(self.spark, database, table, self.folder.uri(), folders, version.columns)
 
     def _latest(self) -> Publication:
         return self._before(len(self._journal))
@@ -191,7 +198,7 @@ class Warehouse:
             return Publication()
         record = self._journal.read(entry - 1)
         tables = {table: Version(**version) for table, version in record["tables"].items()}
-        return Publication(tables, record["batches"])
+        return Publication(tables, record["batches"], record.get("databases", {}))
 
 
 class Draft:
@@ -203,6 +210,7 @@ class Draft:
         self.base = base
         self.written: dict[str, Version] = {}
         self.batches: dict[str, int] = {}
+        self.databases: dict[str, list[str]] = {}
 
     def has(self, table: str) -> bool:
         return table in self.written or table in self.base.tables
@@ -219,6 +227,19 @@ class Draft:
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         return self.warehouse.rows(self.version(table), partitions)
 
+    def read_added(self, table: str) -> DataFrame:
+        """The rows that this draft has written to the table."""
+        version, before = self.version(table), self.base.tables.get(table, Version({}, {}))
+        added = {
+            name: [folder for folder in folders if folder not in before.folders.get(name, ())]
+            for name, folders in version.folders.items()
+        }
+        return self.warehouse.rows(Version(version.columns, added))
+
+    def read_near(self, table: str, keys: DataFrame) -> DataFrame:
+        """The partitions in which `keys` would lie, of a table that is partitioned by its key."""
+        return self.read(table, self.partitions_of(table, keys))
+
     def partitions_of(self, table: str, rows: DataFrame) -> list[str]:
         """The partitions of the table in which `rows` lie, or would lie."""
         found = rows.select(partition_name(self.version(table).partition_by)).distinct()
@@ -242,10 +263,10 @@ class Draft:
         folders = self._write(table, rows, partition_by)
         self.written[table] = Version(columns, folders, partition_by)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to the table, making it if need be, and read just those rows back."""
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add rows and read just those back. A new table is partitioned by `partition_by`."""
         columns = self._fit(table, rows)
-        current = self.version(table) if self.has(table) else Version(columns, {})
+        current = self.version(table) if self.has(table) else Version(columns, {}, partition_by)
         added = self._write(table, rows, current.partition_by)
         self.written[table] = current.amended(added)
         return self.warehouse.rows(Version(columns, added))
@@ -284,7 +305,20 @@ class Draft:
     def restore(self, table: str, number: int) -> None:
         """Make an earlier version current again, as a new version over the same files."""
         earlier = self.warehouse.version(table, number)
-        self.written[table] = replace(earlier, operation="RESTORE", restored_from=number)
+        self.written[table] = replace(
+            earlier, operation="RESTORE", restored_from=number, starts_history=False
+        )
+
+    def retire_history(self, table: str) -> None:
+        """Let the version in this draft be the oldest that can be read or restored."""
+        self.written[table] = replace(self.written[table], starts_history=True)
+
+    def offer(self, database: str, tables: Collection[str]) -> None:
+        """Keep views of just these tables in a database of Spark's catalog.
+
+        From then on every publication points the views at the new versions.
+        """
+        self.databases[database] = sorted(tables)
 
     def take_over(self, prepared: "Draft") -> None:
         """Adopt the overwrites of a draft that was filled ahead of its turn to be published."""

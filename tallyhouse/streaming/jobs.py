@@ -1,4 +1,4 @@
-"""Streaming jobs that replay the feeds of a source folder into a new warehouse.
+"""Streaming jobs that replay the feeds of a source folder into a warehouse.
 
 After each delivery the stream catches up and stops; for the next it resumes from its checkpoint.
 """
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bronze.feeds import ORDERS
 from tallyhouse.schemas import INGESTED_AT, ORDER_COLUMNS
-from tallyhouse.silver.changes import CURRENT_LINES_TABLE, start_current_lines
+from tallyhouse.silver.changes import read_current_lines, start_current_lines
 from tallyhouse.silver.enrichment import SILVER_TABLE
 from tallyhouse.silver.views import raw_tables
 from tallyhouse.sources.tables import read_source
@@ -17,11 +17,14 @@ from tallyhouse.streaming import lines, regional, returns, windows
 from tallyhouse.streaming.replay import Replay
 
 
-def stream_bronze_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_bronze_ingestion(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load order files into bronze as they land, each exactly once; summarise what was stored."""
-    warehouse, replay = Warehouse(spark), Replay(spark)
-    files = replay.of_files(read_source(spark, source_dir, ORDERS.archive))
-    replay.run(lines.ingest_files(warehouse, files, ORDERS))
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse, "bronze_ingestion")
+    folder = replay.of_files(read_source(spark, source_dir, ORDERS.archive))
+    replay.run(lines.ingest_files(warehouse, folder, ORDERS))
     filled_fields = sum(F.count(name) for name in ORDER_COLUMNS)
     orders = (
         warehouse.read(ORDERS.table)
@@ -35,52 +38,70 @@ def stream_bronze_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def stream_silver_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_silver_enrichment(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Type and enrich order lines as they arrive, and append them to silver."""
-    warehouse, replay = Warehouse(spark), Replay(spark)
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse, "silver_enrichment")
     orders, notices, people = raw_tables(spark, source_dir)
     replay.run(lines.enrich_lines(warehouse, *replay.of_tables(orders), notices, people))
     return warehouse.read(SILVER_TABLE)
 
 
-def stream_drop_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_drop_redeliveries(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Pass each order line on once from a feed that delivers some again, even months later."""
-    warehouse, replay = Warehouse(spark), Replay(spark)
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse, "drop_redeliveries")
     orders = read_source(spark, source_dir, "raw_orders")
     replay.run(lines.drop_redeliveries(warehouse, *replay.of_tables(orders)))
     return warehouse.read(lines.FIRST_DELIVERIES_TABLE).select(*ORDER_COLUMNS)
 
 
-def stream_merge_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_merge_changes(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Apply a stream of out-of-order corrections and cancellations to the stored order lines."""
-    warehouse, replay = Warehouse(spark), Replay(spark)
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse, "merge_changes")
     with warehouse.publishing() as draft:
         start_current_lines(draft, read_source(spark, source_dir, "raw_orders"))
     changes = read_source(spark, source_dir, "order_changes")
     replay.run(lines.apply_changes(warehouse, *replay.of_tables(changes)))
-    return warehouse.read(CURRENT_LINES_TABLE)
+    return read_current_lines(warehouse)
 
 
-def stream_gold_regional_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_gold_regional_performance(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep the regional mart live while both order lines and return notices stream in."""
-    warehouse, replay = Warehouse(spark), Replay(spark)
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse, "gold_regional_performance")
     orders, notices, people = raw_tables(spark, source_dir)
     streams = replay.of_tables(orders.select(*regional.LINE_COLUMNS, INGESTED_AT), notices)
     replay.run(regional.maintain_regional_mart(warehouse, *streams, people))
     return regional.read_live_mart(warehouse)
 
 
-def stream_sliding_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_sliding_sales(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Maintain sliding seven-day sales per region, and divert the lines that arrive too late."""
-    warehouse, replay = Warehouse(spark), Replay(spark)
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse, "sliding_sales")
     orders = read_source(spark, source_dir, "raw_orders")
     replay.run(*windows.maintain_sliding_sales(warehouse, *replay.of_tables(orders)))
     return warehouse.read(windows.WINDOW_TOTALS_TABLE)
 
 
-def stream_returns_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_returns_match(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Match return notices to order lines across two streams, and show those that find none."""
-    warehouse, replay = Warehouse(spark), Replay(spark)
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse, "returns_match")
     orders, notices, _ = raw_tables(spark, source_dir)
     streams = replay.of_tables(orders.select(*returns.LINE_COLUMNS), notices)
     replay.run(returns.match_returns(warehouse, *streams))

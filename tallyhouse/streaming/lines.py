@@ -9,22 +9,23 @@ from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.functions.fingerprints import fingerprint
-from tallyhouse.operators.joins import broadcast_if_small, is_small, matching, not_matching
+from tallyhouse.operators.joins import matching, not_matching
 from tallyhouse.operators.repeats import split_repeats
 from tallyhouse.schemas import ORDER_COLUMNS
 from tallyhouse.silver.changes import CURRENT_LINES_TABLE, merge_changes
-from tallyhouse.silver.enrichment import SILVER_TABLE, enrich_orders
-from tallyhouse.sources.csv_lines import from_text
-from tallyhouse.sources.pruning import in_span_of
+from tallyhouse.silver.cleaning import returned_orders
+from tallyhouse.silver.enrichment import SILVER_TABLE, enrich_with
+from tallyhouse.sources.csv_lines import from_text, stream_files
+from tallyhouse.sources.pruning import key_ranges
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Draft, Warehouse
-from tallyhouse.streaming.sink import publish_batches
+from tallyhouse.sources.warehouse import Draft, Warehouse, gathered
+from tallyhouse.streaming.sink import ledger_layout, publish_batches
 
 FIRST_DELIVERIES_TABLE = "bronze_first_deliveries"
 
 
-def ingest_files(warehouse: Warehouse, files: DataFrame, feed: Feed) -> DataStreamWriter:
-    """Append the CSV files from `stream_files` to the feed's bronze tables as they land.
+def ingest_files(warehouse: Warehouse, folder: str, feed: Feed) -> DataStreamWriter:
+    """Append the CSV files under `folder` to the feed's bronze tables as they land.
 
     A table that a full load has written is refused: the stream would add the same files again.
     """
@@ -33,10 +34,10 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, feed: Feed) -> DataStre
         raise TallyhouseError(f"{feed.table} was loaded in full; stream into another warehouse")
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        store_lines(draft, from_text(batch), feed, utc_now(), append=True)
+        store_lines(draft, from_text(batch, [folder]), feed, utc_now(), append=True)
         draft.set_properties(feed.table, streamed=True)
 
-    return publish_batches(warehouse, feed.table, files, append)
+    return publish_batches(warehouse, feed.table, stream_files(warehouse.spark, folder), append)
 
 
 def enrich_lines(
@@ -44,16 +45,17 @@ def enrich_lines(
 ) -> DataStreamWriter:
     """Append arriving order lines to silver, enriched from static returns and people.
 
-    Returns that are too many to broadcast are narrowed to each batch's orders as they are scanned,
-    so that a small batch doesn't shuffle them all.
+    The returned orders are stored once, by ranges of their ids, and a batch reads only the ranges
+    that it names. A silver table that no stream has written is refused, as its lines would double.
     """
-    few_returns = is_small(returns)
+    stored = warehouse.draft()
+    if stored.has(SILVER_TABLE) and SILVER_TABLE not in stored.base.batches:
+        raise TallyhouseError(f"{SILVER_TABLE} was loaded in full; stream into another warehouse")
+    ranges, scratch = key_ranges(returns, "order_id"), Warehouse(warehouse.spark).draft()
+    scratch.overwrite("returned", gathered(returned_orders(returns), ranges), partition_by=ranges)
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        notices = returns
-        if not few_returns:
-            notices = matching(returns, broadcast_if_small(batch.select("order_id").distinct()))
-        draft.append(SILVER_TABLE, enrich_orders(batch, notices, people))
+        draft.append(SILVER_TABLE, enrich_with(batch, scratch.read_near("returned", batch), people))
 
     return publish_batches(warehouse, SILVER_TABLE, orders, append)
 
@@ -63,6 +65,7 @@ def drop_redeliveries(warehouse: Warehouse, orders: DataFrame) -> DataStreamWrit
 
     No watermark can be set for that, so streaming state would only ever grow. The output table is
     the memory instead: it keeps a SHA-256 `fingerprint` of each line, which new batches probe.
+    It is partitioned by ranges of row_id, and a batch reads only the ranges that it names.
     """
     table = FIRST_DELIVERIES_TABLE
     content = computed_once(fingerprint(ORDER_COLUMNS))
@@ -71,11 +74,11 @@ def drop_redeliveries(warehouse: Warehouse, orders: DataFrame) -> DataStreamWrit
         only_ones, others = split_repeats(batch, "row_id")
         lines = only_ones.union(others.distinct()).withColumn("fingerprint", content)
         if draft.has(table):
-            nearby = draft.read(table).where(in_span_of(batch, "row_id"))
+            nearby = draft.read_near(table, batch)
             # Few ids have come before, so the wide lines are seldom shuffled to meet them.
             seen = matching(nearby, batch.select("row_id").distinct()).select("fingerprint")
             lines = not_matching(lines, materialize(seen))
-        draft.append(table, lines)
+        draft.append(table, lines, ledger_layout(draft, table, batch, "row_id"))
 
     return publish_batches(warehouse, table, orders.select(*ORDER_COLUMNS), append_unseen)
 

@@ -3,6 +3,7 @@
 Sums simply add up across batches. Distinct and returned orders don't: an order may span batches,
 and its notice may come before or after its lines. So a ledger keeps a short entry per order and
 batch, and each batch works out its effect from the entries of just the orders that it mentions.
+The ledger is partitioned by ranges of order ids, so a late line costs its own range and no more.
 """
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import order_period
-from tallyhouse.functions.money import exact_sum, reported
+from tallyhouse.functions.money import Subtotal, exact_sum, reported
 from tallyhouse.gold.marts import REGIONAL_KEY
 from tallyhouse.operators.joins import lookup, matching, stack
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.silver.cleaning import with_types, yes_notices
 from tallyhouse.silver.enrichment import assign_managers
-from tallyhouse.sources.pruning import in_span_of
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Draft, Warehouse
-from tallyhouse.streaming.sink import publish_batches
+from tallyhouse.sources.warehouse import Draft, Warehouse, gathered
+from tallyhouse.streaming.sink import ledger_layout, publish_batches
 
 LIVE_REGIONAL_MART = "gold_regional_live"
 ORDER_LEDGER_TABLE = "gold_regional_live_ledger"
@@ -28,7 +28,7 @@ LINE_COLUMNS = ("order_id", "order_date", "region", "sales", "profit")
 
 _COUNTS = ("total_orders", "returned_orders", "returned_orders_distinct")
 # The mart also keeps its sums unrounded, for later batches to add to.
-_EXACT_SUMS = ("exact_sales", "exact_profit")
+_EXACT_SUMS = (Subtotal("exact_sales"), Subtotal("exact_profit"))
 
 
 def maintain_regional_mart(
@@ -60,17 +60,18 @@ def read_live_mart(warehouse: Warehouse) -> DataFrame:
 
 def _enter_in_ledger(draft: Draft, batch: DataFrame) -> DataFrame:
     """Add the batch to the ledger; give its entries (`is_new`) and its orders' earlier ones."""
-    earlier = draft.read(ORDER_LEDGER_TABLE) if draft.has(ORDER_LEDGER_TABLE) else None
+    ledger, named = ORDER_LEDGER_TABLE, batch.select("order_id").dropna()
+    ranges = ledger_layout(draft, ledger, named, "order_id")
+    earlier = draft.read_near(ledger, named) if draft.has(ledger) else None
     summed = batch.groupBy("order_id", *REGIONAL_KEY, "is_notice").agg(
         F.count("*").alias("n_lines"),
         exact_sum("sales").alias("exact_sales"),
         exact_sum("profit").alias("exact_profit"),
     )
-    # Sorted, a few stray ids can't make a whole file look relevant to every later batch.
-    new = draft.append(ORDER_LEDGER_TABLE, summed.sortWithinPartitions("order_id"))
+    new = draft.append(ledger, gathered(summed, ranges), ranges)
     entries = [new.withColumn("is_new", F.lit(True))]
     if earlier is not None:
-        nearby = earlier.where(in_span_of(new, "order_id")).drop(*_EXACT_SUMS)
+        nearby = earlier.dropna(subset="order_id").drop(*_EXACT_SUMS)
         entries.append(matching(nearby, new.select("order_id")).withColumn("is_new", F.lit(False)))
     return stack(entries)
 

@@ -5,8 +5,9 @@ few deliveries, which land one after the other in a folder that the streams watc
 """
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,9 +15,9 @@ from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.schemas import INGESTED_AT
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.csv_lines import stream_files, unpack_archive
+from tallyhouse.sources.csv_lines import BYTES_PER_BATCH, NAMES_FOLDER, unpack_archive
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import drain
 
 DELIVERIES = 3
@@ -24,33 +25,46 @@ _FEWEST_ROWS_PER_FILE = 15_000
 
 
 class Replay:
-    """A landing folder in scratch space, and the deliveries that are still to land in it."""
-
-    def __init__(self, spark: SparkSession, deliveries: int = DELIVERIES):
-        self._spark = spark
+    """A landing folder in the warehouse, and the deliveries that are still to land in it.
+
+    A replay of the same `name` goes on where the last one stopped, so no row is replayed twice.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        deliveries: int = DELIVERIES,
+        bytes_per_batch: int = BYTES_PER_BATCH,
+    ):
+        self._spark = warehouse.spark
         self._deliveries = deliveries
-        self._folder = Folder(spark, scratch_path(spark, "replay"))
+        self._bytes_per_batch = bytes_per_batch
+        self._folder = Folder(self._spark, warehouse.folder.path_of(f"replays/{name}"))
 
     def of_tables(self, *tables: DataFrame) -> list[DataFrame]:
         """A stream for each table. All are cut at the same ingestion times."""
         delivery = self._delivery(stack(rows.select(INGESTED_AT) for rows in tables))
 
-        def prepare(rows: DataFrame) -> DataFrame:
-            waiting, landed = self._new_feed()
+        def prepare(number: int) -> DataFrame:
+            rows = tables[number]
             writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.option("maxRecordsPerFile", self._rows_per_file(rows)).parquet(waiting)
-            reader = self._spark.readStream.schema(rows.schema)
-            return reader.parquet(landed, recursiveFileLookup=True)
+            writer = writer.option("maxRecordsPerFile", self._rows_per_file(rows))
+            landed = self._feed(f"table{number}", writer.parquet)
+            reader = self._spark.readStream.option("maxBytesPerTrigger", self._bytes_per_batch)
+            return reader.schema(rows.schema).parquet(landed, recursiveFileLookup=True)
 
-        return in_parallel(self._spark, prepare, tables)
+        return in_parallel(self._spark, prepare, range(len(tables)))
 
-    def of_files(self, archive: DataFrame) -> DataFrame:
-        """A stream of the lines of an archive's CSV files. Each file lands whole."""
+    def of_files(self, archive: DataFrame) -> str:
+        """The folder in which an archive's CSV files will land, each of them whole."""
         files = archive.groupBy("file_name").agg(F.min("landed_at").alias(INGESTED_AT))
         schedule = files.select("file_name", self._delivery(files).alias("delivery"))
-        waiting, landed = self._new_feed()
-        unpack_archive(lookup(archive, schedule, ["file_name"]), waiting, ["delivery"])
-        return stream_files(self._spark, landed)
+        scheduled = lookup(archive, schedule, ["file_name"])
+        landed = self._feed("files", lambda path: unpack_archive(scheduled, path, ["delivery"]))
+        if self._folder.has(names := f"files/waiting/{NAMES_FOLDER}"):
+            self._folder.move(names, f"files/landed/{NAMES_FOLDER}")
+        return landed
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Land the deliveries in turn. After each, the streams resume, catch up and stop."""
@@ -60,11 +74,15 @@ class Replay:
                     self._folder.move(waiting, f"{feed}/landed/{number}")
             drain(*writers)
 
-    def _new_feed(self) -> tuple[str, str]:
-        feed = uuid.uuid4().hex
-        # With this empty file even a feed without rows has a batch, which makes its tables.
-        self._folder.create_text(f"{feed}/landed/opened", "")
-        return self._folder.path_of(f"{feed}/waiting"), self._folder.path_of(f"{feed}/landed")
+    def _feed(self, feed: str, write_deliveries: Callable[[str], None]) -> str:
+        """A feed's landing folder. Its deliveries are written once, and appear all at once."""
+        if not self._folder.has(feed):
+            unfinished = f"unfinished/{uuid.uuid4().hex}"
+            write_deliveries(self._folder.path_of(f"{unfinished}/waiting"))
+            # With this empty file even a feed without rows has a batch, which makes its tables.
+            self._folder.create_text(f"{unfinished}/landed/opened", "")
+            self._folder.move(unfinished, feed)
+        return self._folder.path_of(f"{feed}/landed")
 
     def _rows_per_file(self, rows: DataFrame) -> int:
         """Few enough that a delivery keeps every core busy, even if the table is a single file."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.money import as_decimal, exact_sum, reported
+from tallyhouse.functions.money import exact_sum, reported
 from tallyhouse.operators.joins import matching, stack
 from tallyhouse.operators.ranges import totals_in_ranges
 from tallyhouse.operators.upsert import upsert
@@ -25,6 +25,17 @@ LINE_COLUMNS = ("order_id", "sales", INGESTED_AT)
 DAYS_BACK = 60
 DAYS_AHEAD = 7
 
+# Sales in parts whose running sums are exact, so that no amount outside a range blurs those in it.
+_HUGE = "abs(sales.cents) >= 1e24"
+_SUMMANDS = {
+    "matched_lines": "matched_lines",
+    "cents": f"CAST(if({_HUGE}, 0, sales.cents) AS decimal(24))",
+    "coarse": "CAST(sales.coarse AS decimal(24))",
+    "fine": "CAST(sales.fine AS decimal(24))",
+    "huge_cents": f"if({_HUGE}, sales.cents, 0)",
+    "n_huge": f"int({_HUGE})",
+}
+_REJOINED = "struct(cents + if(n_huge > 0, huge_cents, 0) AS cents, coarse, fine)"
 _BY_NOTICE_QUARTER = "trunc(CAST(notice_at AS date), 'quarter')"
 
 
@@ -46,14 +57,13 @@ def match_returns(warehouse: Warehouse, orders: DataFrame, returns: DataFrame) -
 def _rematch(draft: Draft, batch: DataFrame) -> None:
     # The ledger is searched by day, as Spark can skip Parquet files by a date but not by this time.
     time, day = F.col(INGESTED_AT), F.col("day")
-    arrived = draft.append(
-        EVENT_LEDGER_TABLE,
-        batch.groupBy("order_id", time, "is_notice").agg(
-            time.cast("date").alias("day"),
-            F.count("*").alias("matched_lines"),
-            as_decimal(exact_sum("sales")).alias("matched_sales"),
-        ),
+    events = batch.groupBy("order_id", time, "is_notice").agg(
+        time.cast("date").alias("day"),
+        F.count("*").alias("matched_lines"),
+        exact_sum("sales").alias("sales"),
     )
+    summands = {name: F.expr(summand) for name, summand in _SUMMANDS.items()}
+    arrived = draft.append(EVENT_LEDGER_TABLE, events.withColumns(summands).drop("sales"))
     first, last = (F.lit(end).cast("date") for end in arrived.agg(F.min(day), F.max(day)).first())
     ledger, reach = draft.read(EVENT_LEDGER_TABLE), DAYS_BACK + DAYS_AHEAD
     notices = ledger.where("is_notice").where(day.between(first - DAYS_AHEAD, last + DAYS_BACK))
@@ -72,6 +82,9 @@ def _rematch(draft: Draft, batch: DataFrame) -> None:
         events=matching(lines, affected.select("order_id").distinct()),
         time=INGESTED_AT,
         on=["order_id"],
-        amounts=["matched_lines", "matched_sales"],
-    ).withColumn("matched_sales", reported("matched_sales"))
+        amounts=list(_SUMMANDS),
+    )
+    matches = matches.withColumn("sales", F.expr(_REJOINED)).select(
+        *affected.columns, "matched_lines", reported("sales").alias("matched_sales")
+    )
     upsert(draft, MATCHES_TABLE, affected, matches, partition_by=_BY_NOTICE_QUARTER)

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.pruning import key_ranges
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
@@ -35,6 +36,11 @@ def publish_batches(
     return stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
 
 
+def ledger_layout(draft: Draft, table: str, batch: DataFrame, key: str) -> str:
+    """The key ranges of a table that batches probe by `key`; the first batch decides them."""
+    return draft.version(table).partition_by if draft.has(table) else key_ranges(batch, key)
+
+
 def drain(*writers: DataStreamWriter) -> None:
     """Run the streams from where they last stopped until they have caught up."""
     queries = [writer.trigger(availableNow=True).start() for writer in writers]

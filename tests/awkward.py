@@ -153,7 +153,7 @@ def _return_files(rng):
 
 def _archive(rng, files):
     def landed_at(day):
-        return datetime(2024, 1, day, rng.randrange(24))
+        return datetime(2024, (1, 6, 11)[(day - 1) % 3], day, rng.randrange(24))
 
     rows = [
         {"file_name": name, "line_no": number, "line_text": text, "landed_at": landed_at(day)}

@@ -1,9 +1,10 @@
 import os
+from collections import defaultdict
 
 import pytest
 
 from tallyhouse.session import get_session
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Draft, Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_source
 
@@ -50,6 +51,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The partitions that drafts have read of each table."""
+    seen, read = defaultdict(set), Draft.read
+
+    def noting_read(draft, table, partitions=None):
+        seen[table].update(draft.version(table).folders if partitions is None else partitions)
+        return read(draft, table, partitions)
+
+    monkeypatch.setattr(Draft, "read", noting_read)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def small_source():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

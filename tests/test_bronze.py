@@ -102,6 +102,15 @@ def test_a_long_archived_file_is_unpacked_in_parts(spark, warehouse, tmp_path):
     assert values(file_accounts(warehouse, RETURNS)) == [("returns", "long.csv", True, 40, 0, 1)]
 
 
+def test_long_names_and_carriage_returns_survive_the_archive(spark, warehouse, tmp_path):
+    name = "返品/" * 200 + ".csv"
+    texts = ["Returned,Order ID", 'Yes,"a\rb"', "No,c\r"]
+    archive = table(spark, file_name=[name] * 3, line_no=[1, 2, 3], line_text=texts)
+    unpack_archive(archive, str(tmp_path / "returns"))
+    assert values(load(warehouse, tmp_path), "order_id") == ["a\rb", "c\r"]
+    assert values(file_accounts(warehouse, RETURNS)) == [("returns", name, True, 2, 0, 0)]
+
+
 def test_the_narrowest_type_that_fits_every_value_is_inferred(spark):
     columns = {
         "int": ["007", "-2147483648"],

@@ -19,6 +19,8 @@ ROWS_WITHOUT_INPUT = {
     "silver_cast_failures": 6,
     "gold_aggregation": 3,
     "medallion_restart": 6,
+    "serve_catalog_tables": 28,
+    "warehouse_rollback_audit": 4,
     "snapshot_history": 4,
     "snapshot_row_count": 3,
 }

@@ -87,6 +87,10 @@ def test_only_equal_rows_share_a_fingerprint(spark):
         ([0.1] * 10 + [0.005], 1.01),
         ([1e15, 0.005, -1e15], 0.01),
         ([0.004999999], 0.0),
+        ([0.0049999999999], 0.0),
+        ([0.005, -1e-20], 0.0),
+        ([0.0024999999999996, 0.0025000000000004], 0.01),
+        ([2e18, 10.0], 2e18),
     ],
 )
 def test_money_is_added_exactly_and_rounded_away_from_zero(spark, amounts, expected):
@@ -100,12 +104,21 @@ def test_sums_of_partial_sums_equal_decimal_arithmetic(spark):
     parts = [rng.randrange(4) for _ in amounts]
     rows = table(spark, group=groups, part=parts, amount=list(map(float, amounts)))
     partial = rows.groupBy("group", "part").agg(money.exact_sum("amount").alias("amount"))
-    assert dict(partial.groupBy("group").agg(money.total("amount")).collect()) == {
+    assert dict(partial.groupBy("group").agg(money.total(money.Subtotal("amount"))).collect()) == {
         group: float(sum(amounts[group::100]).quantize(Decimal("0.01"), ROUND_HALF_UP))
         for group in range(100)
     }
 
 
+def test_subtotals_and_means_are_rounded_only_once(spark):
+    rows = table(spark, amount=[100_000, 0.0049999999999])
+    subtotal = rows.agg(money.exact_sum("amount").alias("amount"))
+    assert subtotal.agg(money.total(money.Subtotal("amount"))).first()[0] == 100_000
+    amounts = [0.2004999999999, 0.2005, -0.2005, -0.2004999999999]
+    means = table(spark, amount=amounts).groupBy("amount").agg(money.rounded_mean("amount", 3))
+    assert dict(means.collect()) == dict(zip(amounts, [0.2, 0.201, -0.201, -0.2]))
+
+
 def test_absurd_amounts_fail_no_sum(spark):
     absurd = table(spark, amount=[1e30, 0.005])
     summed = absurd.agg(money.total("amount"), money.rounded_mean("amount", places=3))

@@ -1,11 +1,12 @@
-"""Compacting tables, finding unused files, and offering tables in the catalog."""
+"""Compacting tables, and offering tables in the catalog."""
 
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.errors import UnknownVersionError
-from tallyhouse.plans.access import register
-from tallyhouse.plans.maintenance import compact, unused_folders
+from tallyhouse.plans.access import AUDIENCES, register_audiences
+from tallyhouse.plans.maintenance import compact
+from tallyhouse.plans.rollback import roll_back
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support import table, values
 
 
@@ -31,58 +32,40 @@ def test_compacting_rewrites_only_scattered_partitions_and_only_once(appended):
     assert values(appended.read("t")) == values(appended.rows(scattered))
 
 
-def test_unused_folders_are_those_of_dropped_versions_and_unpublished_writes(spark, appended):
-    replaced = appended.paths(appended.version("t"), ["a"])
+def test_the_command_line_compacts(appended, capsys):
     assert main(["compact", appended.folder.path, "t"]) == 0
-    abandoned = appended.draft()
-    abandoned.overwrite("t", table(spark, key=[9], part=["z"]))
-    unpublished = appended.paths(abandoned.version("t"))
+    assert "1 partition" in capsys.readouterr().out
 
-    assert unused_folders(appended, "t", keep_versions=2) == unpublished
-    assert set(unused_folders(appended, "t", keep_versions=1)) == {*replaced, *unpublished}
 
+def test_each_audience_sees_its_own_tables_and_no_others_from_any_session(spark, warehouse):
+    assert main(["register", warehouse.folder.path]) == 0
+    for name in (*AUDIENCES["data_engineer_group"], "gold_sliding_sales_diverted"):
+        warehouse.overwrite(name, table(spark, name=[name]))
 
-def test_the_files_of_a_restored_version_are_in_use(appended, capsys):
-    later = set(appended.paths(appended.version("t")))
-    with appended.publishing() as draft:
-        draft.restore("t", 0)
-    restored = set(appended.paths(appended.version("t")))
-
-    assert main(["unused", appended.folder.path, "t", "--keep", "1"]) == 0
-    assert set(capsys.readouterr().out.split()) == later - restored
-    with pytest.raises(ValueError):
-        unused_folders(appended, "t", keep_versions=0)
-    with pytest.raises(UnknownVersionError):
-        unused_folders(appended, "_published", keep_versions=1)
+    other = spark.newSession()
+    visible = {name: {view.name for view in other.catalog.listTables(name)} for name in AUDIENCES}
+    assert visible == {name: set(tables) for name, tables in AUDIENCES.items()}
+    assert visible["analyst_group"] == {"gold_sales_by_category", "gold_monthly_performance"}
+    read = other.table("analyst_group.gold_sales_by_category")
+    assert values(read, "name") == ["gold_sales_by_category"]
 
 
-def test_each_audience_sees_its_own_layer_from_any_session(spark, warehouse):
-    for name in ("bronze_a", "silver_a", "gold_a"):
-        warehouse.overwrite(name, table(spark, name=[name]))
-    assert main(["register", warehouse.folder.path]) == 0
+def test_a_view_follows_merged_emptied_and_restored_tables(spark, appended):
+    (view,) = register_audiences(appended, audiences={"checked": ["t"]})
+    reopened = Warehouse(spark, appended.folder.path)
 
-    other = spark.newSession()
-    visible = {
-        database: [view.name for view in other.catalog.listTables(database)]
-        for database in ("analysts", "data_scientists", "data_engineers")
-    }
-    assert visible == {
-        "analysts": ["gold_a"],
-        "data_scientists": ["silver_a"],
-        "data_engineers": ["bronze_a", "gold_a", "silver_a"],
-    }
-    assert values(other.sql("SELECT * FROM analysts.gold_a")) == [("gold_a",)]
-
-
-def test_a_view_shows_appended_merged_and_emptied_tables(spark, appended):
     def viewed():
-        (view,) = register(appended, "checked", ["t"])
         assert spark.table(view).dtypes == appended.read("t").dtypes
         return values(spark.table(view))
 
     assert viewed() == [(1, "a"), (2, "b"), (3, "a")]
-    appended.overwrite("t", table(spark, key=[4], new=[True]), merge_schema=True)
+    reopened.overwrite("t", table(spark, key=[4], new=[True]), merge_schema=True)
     assert viewed() == [(4, None, True)]
-    with appended.publishing() as draft:
+    with reopened.publishing() as draft:
         draft.overwrite("t", draft.read("t").limit(0), partition_by="part")
     assert viewed() == []
+    roll_back(reopened, "t", 0)
+    assert viewed() == [(1, "a"), (2, "b")]
+
+    register_audiences(reopened, audiences={"checked": []})
+    assert not spark.catalog.tableExists(view)

@@ -1,21 +1,32 @@
 """The whole run over four hand-worked order lines, and how it behaves when a stage fails."""
 
+import logging
+import os
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.errors import RunFailedError, UnknownVersionError
 from tallyhouse.gold.marts import CATEGORY_MART, REGIONAL_MART, read_mart, write_gold
-from tallyhouse.gold.refresh import INCREMENTAL_REGIONAL_MART
-from tallyhouse.plans.jobs import medallion_restart
+from tallyhouse.plans import jobs
+from tallyhouse.plans.erasure import PERSONAL_COLUMNS, erase_inactive_customers
 from tallyhouse.plans.medallion import run_medallion
-from tallyhouse.plans.rollback import line_differences, roll_back
+from tallyhouse.plans.rollback import audit_silver, line_differences, roll_back
 from tallyhouse.plans.runner import RetryPolicy, Stage, last_run, run_stages
-from tallyhouse.silver.enrichment import SILVER_TABLE
+from tallyhouse.plans.update import update_medallion
+from tallyhouse.silver.enrichment import SILVER_TABLE, enrich_orders
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import ORDERS_HEADER, defined_result, table, values, write_files
+from tests.support import (
+    ORDERS_HEADER,
+    defined_result,
+    line,
+    table,
+    values,
+    write_files,
+    write_source,
+)
 
 NO_WAIT = RetryPolicy(wait=timedelta(0))
 
@@ -153,7 +164,7 @@ def test_the_recovery_drill(spark, awkward_source):
         return sum(defined_result(awkward_source, job).num_rows for job in jobs)
 
     bronze = rows("bronze_orders", "bronze_returns", "bronze_people")
-    assert values(medallion_restart(spark, awkward_source)) == [
+    assert values(jobs.medallion_restart(spark, awkward_source)) == [
         (1, "bronze", "succeeded", 1, bronze),
         (1, "gold", "blocked", 0, 0),
         (1, "silver", "failed", 4, 0),
@@ -220,11 +231,103 @@ def test_the_command_line_ingests_new_files_and_runs_the_later_stages(spark, bui
     assert main(["ingest", str(tmp_path / "nowhere"), root]) == 1
 
 
-def test_updates_give_the_mart_of_a_full_run(spark, built, tmp_path):
+def marts(warehouse):
+    return [values(warehouse.read(mart)) for mart in (CATEGORY_MART, REGIONAL_MART)]
+
+
+def test_updates_give_the_marts_of_a_full_run(spark, built, tmp_path):
     updated = Warehouse(spark, land_files("update", tmp_path)[1])
-    assert updated.version(INCREMENTAL_REGIONAL_MART).number == 1
-    mart = updated.read(INCREMENTAL_REGIONAL_MART).drop("refreshed")
-    assert values(mart) == values(built.read(REGIONAL_MART))
+    assert {updated.version(name).number for name in updated.tables()} == {1}
+    assert marts(updated) == marts(built)
+
+
+def test_updates_survive_stops_old_files_moved_folders_and_rollbacks(
+    built, warehouse, tmp_path, monkeypatch
+):
+    header, *orders = FILES["Orders.csv"]
+    first = {"orders/a b%.csv": [header, *orders[:3]]}
+    assert update_medallion(warehouse, write_files(tmp_path / "raw", first)) == 1
+
+    late = {"returns/old.csv": FILES["Returns.csv"], "People.csv": FILES["People.csv"][:2]}
+    raw = write_files(tmp_path / "moved" / "raw", first | late)
+    os.utime(f"{raw}/returns/old.csv", (1, 1))
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr("tallyhouse.plans.update.with_months_rebuilt", None)
+        update_medallion(warehouse, raw)
+    assert update_medallion(warehouse, raw) == 2
+    second, earlier = warehouse.history(SILVER_TABLE)
+    assert second.changed_since(earlier) == ["2016-11-01"]
+    assert ("East", "P East", 2016, 11, 30.38, 4.0, 1, 2, 1) in marts(warehouse)[1]
+
+    roll_back(warehouse, SILVER_TABLE, 0)
+    rest = {"orders/2.csv": [header, orders[3]], "people/2.csv": FILES["People.csv"]}
+    assert update_medallion(warehouse, write_files(tmp_path / "moved" / "raw", rest)) == 2
+    assert marts(warehouse) == marts(built)
+
+
+@pytest.mark.parametrize("corrected_in", ["raw", "other"])
+def test_a_stopped_run_starts_over_once_its_files_are_corrected(
+    spark, built, tmp_path, corrected_in
+):
+    def run(folder, files):
+        raw, root = write_files(tmp_path / folder, files), str(tmp_path / "warehouse")
+        return run_medallion(spark, raw, root, RetryPolicy(retries=0), strict=True)
+
+    with pytest.raises(RunFailedError):
+        run("raw", FILES | {"People.csv": [*FILES["People.csv"], "A East,East"]})
+    assert marts(run(corrected_in, FILES)) == marts(built)
+
+
+def test_a_rollback_lists_the_whole_history(spark, warehouse, caplog):
+    warehouse.overwrite("t", spark.range(1))
+    for _ in range(24):
+        with warehouse.publishing() as draft:
+            draft.restore("t", 0)
+    with caplog.at_level(logging.INFO, "tallyhouse"):
+        roll_back(warehouse, "t", 0)
+    assert all(f"t {number}: " in caplog.text for number in range(25))
+
+
+def test_snapshots_of_an_existing_warehouse_leave_its_past_alone(spark, warehouse, tmp_path):
+    later = line(row_id=2, category="Toys", ingested_at=datetime(2025, 2, 1))
+    source, root = write_source(tmp_path, raw_orders=[line(), later]), warehouse.folder.path
+    with pytest.raises(UnknownVersionError):
+        jobs.warehouse_rollback_audit(spark, source, root)
+    jobs.publish_snapshot(spark, source, root, loaded_until=datetime(2026, 1, 1))
+    then = datetime.fromisoformat(warehouse.version(SILVER_TABLE).committed_at)
+    jobs.publish_snapshot(spark, source, root)
+
+    assert warehouse.read(SILVER_TABLE, as_of=then).count() == 2
+    history = jobs.snapshot_history(spark, "unread", root)
+    assert values(history, "version", "n_rows") == [(0, 2), (1, 1)]
+    assert values(jobs.snapshot_diff(spark, "unread", root, target=0)) == [(2, "added", 0, 1, 0, 1)]
+    assert values(audit_silver(warehouse)) == [
+        (0, False, 2, 0, 0, 20.0, 0, 1, 1, 1),
+        (1, True, 1, 0, 0, 10.0, 0, 0, 0, 0),
+    ]
+    assert warehouse.version(SILVER_TABLE).number == 1
+    assert jobs.rollback_silver(spark, "unread", root, number=0).count() == 2
+
+
+def test_erased_details_come_back_by_no_rollback_or_rebuild(spark, warehouse, tmp_path):
+    lines = [
+        line(row_id=1, customer_id="lapsed", ingested_at=datetime(2023, 3, 31, 23, 59)),
+        line(row_id=2, customer_id="active"),
+        line(row_id=3, customer_id="active", ingested_at=datetime(2023, 4, 1)),
+        line(row_id=4, customer_id=None),
+    ]
+    source = write_source(tmp_path, raw_orders=lines)
+    silver = jobs.customer_data_erasure(spark, source, warehouse.folder.path)
+    erased = silver.where(" AND ".join(f"{name} IS NULL" for name in PERSONAL_COLUMNS))
+    assert values(erased, "row_id") == [1] and silver.where("city IS NOT NULL").count() == 3
+
+    bronze = [warehouse.read(f"bronze_{name}") for name in ("orders", "returns", "people")]
+    assert values(enrich_orders(*bronze)) == values(silver)
+    assert erase_inactive_customers(warehouse, datetime(2023, 4, 1)) == []
+    for name in ("bronze_orders", SILVER_TABLE):
+        assert [version.number for version in warehouse.history(name)] == [1]
+        with pytest.raises(UnknownVersionError):
+            roll_back(warehouse, name, 0)
 
 
 @pytest.mark.parametrize(

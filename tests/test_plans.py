@@ -9,13 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.dimensions.star import DIMENSIONS, FACT_TABLE, read_star_schema
 from tallyhouse.functions.dates import within
-from tallyhouse.gold.marts import regional_performance, sales_by_category
+from tallyhouse.gold.marts import (
+    regional_performance,
+    regional_performance_of_lines,
+    sales_by_category,
+)
+from tallyhouse.gold.orders import return_rates
 from tallyhouse.gold.trends import daily_trend
+from tallyhouse.models.recommendations import suggestions
 from tallyhouse.silver.cleaning import returned_orders
 from tallyhouse.silver.enrichment import flag_returns
-from tallyhouse.silver.views import silver_lines, typed_lines
-from tallyhouse.sources.pruning import select_loads
+from tallyhouse.silver.views import raw_tables, returned_order_ids, silver_lines, typed_lines
+from tallyhouse.sources.pruning import key_ranges, select_loads
 from tests.support import executed_plan, rows_scanned, values
 
 
@@ -64,6 +71,43 @@ def test_a_hot_order_is_split_over_tasks_when_returns_are_joined(spark, nothing_
     assert "skew=true" in executed_plan(per_order)
 
 
+def test_marts_reduce_lines_to_orders_before_any_shuffle(spark, small_source, nothing_is_small):
+    lines, returned = typed_lines(spark, small_source), returned_order_ids(spark, small_source)
+    _, _, people = raw_tables(spark, small_source)
+    marts = [regional_performance_of_lines(lines, returned, people), return_rates(lines, returned)]
+    for mart in marts:
+        down_to_lines = executed_plan(mart).split("FileScan")[0]
+        assert "partial_sum" in down_to_lines.rpartition("Exchange")[2]
+
+
+def test_a_hot_customer_is_split_over_tasks_when_the_star_is_joined(
+    spark, warehouse, nothing_is_small
+):
+    keys = {each.key: F.expr("if(id % 3 = 0, 0, id)") for each in DIMENSIONS}
+    others = "row_id order_id order_date sales quantity profit is_returned".split()
+    facts = spark.range(0, 60_000, 1, 8).withColumns(keys | dict.fromkeys(others, F.xxhash64("id")))
+    warehouse.overwrite(FACT_TABLE, facts)
+    for each in DIMENSIONS:
+        members = [F.col("id").alias(name) for name in (each.key, *each.columns)]
+        warehouse.overwrite(each.table, spark.range(1000).select(*members))
+    assert executed_plan(read_star_schema(warehouse)).count("skew=true") == len(DIMENSIONS)
+
+
+def test_the_best_sellers_are_split_over_tasks_when_everyone_is_offered_them(
+    spark, nothing_is_small, many_tasks
+):
+    shelved = spark.range(0, 30_000, 1, 8).selectExpr(
+        "xxhash64(id) AS customer_id", "id % 50 AS product_id", "id % 2 AS shelf"
+    )
+    assert "skew=true" in executed_plan(suggestions(shelved, count=2))
+
+
+@pytest.mark.parametrize("key", ["id * 40", "xxhash64(id)", "sha1(string(id))", "string(id * 40)"])
+def test_key_ranges_are_few_however_the_keys_are_spread(spark, key):
+    rows = spark.range(20_000).selectExpr(f"{key} AS key")
+    assert 4 <= rows.selectExpr(key_ranges(rows, "key")).distinct().count() <= 32
+
+
 def second_of_three_loads(spark, folder):
     in_range = within("ingested_at", datetime(2024, 2, 1), datetime(2024, 3, 1))
     return select_loads(spark.read.parquet(str(folder)), in_range)

@@ -15,10 +15,17 @@ from tallyhouse.silver.changes import (
     CURRENT_LINES_TABLE,
     latest_deliveries,
     merge_changes,
+    read_current_lines,
     start_current_lines,
 )
 from tallyhouse.silver.cleaning import clean_orders, normalise_column_names
-from tallyhouse.silver.enrichment import enrich_orders, report_shared_regions
+from tallyhouse.silver.enrichment import (
+    MANAGER_CONFLICTS_TABLE,
+    enrich_orders,
+    report_shared_regions,
+    write_manager_conflicts,
+)
+from tallyhouse.silver.filling import FILL_LOG_TABLE, FILLED_LINES_TABLE, write_filled_lines
 from tallyhouse.silver.incremental import INCREMENTAL_SILVER_TABLE, load_increment
 from tests.support import ORDERS_HEADER, change, frame, line, manager, notice, table, values
 
@@ -83,22 +90,69 @@ def test_a_stale_change_neither_overwrites_nor_revives(spark, warehouse):
     def merge(*changes):
         with warehouse.publishing() as draft:
             merge_changes(draft, frame(spark, "order_changes", changes))
-        return values(warehouse.read(CURRENT_LINES_TABLE), "row_id", "sales", "last_change_id")
+        return values(read_current_lines(warehouse), "row_id", "sales", "last_change_id")
 
-    lines = [line(row_id=1), line(row_id=2), line(row_id=3, order_date="7/7/2021")]
+    lines = [line(row_id=1), line(row_id=2), line(row_id=2**20)]
     with warehouse.publishing() as draft:
         start_current_lines(draft, frame(spark, "raw_orders", lines))
 
     newer = [change(10, FEBRUARY, row_id=1, sales="11"), change(11, FEBRUARY, True, row_id=2)]
-    expected = [(1, 11.0, 10), (3, 10.0, None)]
+    expected = [(1, 11.0, 10), (2**20, 10.0, None)]
     assert merge(*newer) == expected
     merged = warehouse.version(CURRENT_LINES_TABLE)
-    assert merged.changed_since(warehouse.version(CURRENT_LINES_TABLE, 0)) == ["2023-03-01"]
+    assert merged.changed_since(warehouse.version(CURRENT_LINES_TABLE, 0)) == ["0"]
 
     assert merge(change(99, JANUARY, row_id=1), change(9, FEBRUARY, row_id=2), *newer) == expected
     assert warehouse.version(CURRENT_LINES_TABLE) == merged
     assert (2, 10.0, 1) in merge(change(1, MARCH, row_id=2))
 
+    with warehouse.publishing() as draft:
+        draft.restore(CURRENT_LINES_TABLE, 0)
+    assert merge(*newer) == expected
+
+
+def test_a_change_of_one_line_reads_one_range_of_ids(spark, warehouse, partitions_read):
+    with warehouse.publishing() as draft:
+        lines = [line(row_id=number * 2**14) for number in range(8)]
+        start_current_lines(draft, frame(spark, "raw_orders", lines))
+        merge_changes(draft, frame(spark, "order_changes", [change(1, MARCH, row_id=3 * 2**14)]))
+    assert partitions_read[CURRENT_LINES_TABLE] == {"3"}
+
+
+def test_every_region_with_several_managers_is_stored_and_named(spark, warehouse, caplog):
+    regions = [f"Region {number:03}" for number in range(125)]
+    listed = [manager(person, region) for region in regions for person in ("Abe", "Zoe")]
+    with warehouse.publishing() as draft:
+        write_manager_conflicts(draft, frame(spark, "raw_people", listed))
+    assert values(warehouse.read(MANAGER_CONFLICTS_TABLE), "region") == regions
+    assert all(region in caplog.text for region in regions)
+
+
+def test_gaps_are_filled_by_the_commonest_value_of_the_same_key(spark, warehouse):
+    cities = ["Zed", "Zed", "Abel", "Abel", "Mid", " "]
+    lines = [line(row_id=number, city=city) for number, city in enumerate(cities)]
+    lines += [line(row_id=6, city="", postal_code="")]
+    lines += [line(row_id=7, postal_code="", category=None)]
+    with warehouse.publishing() as draft:
+        write_filled_lines(draft, frame(spark, "raw_orders", lines))
+    assert values(warehouse.read(FILL_LOG_TABLE)) == [
+        (5, "city", "Abel", 2, 5),
+        (6, "city", None, 0, 0),
+        (7, "category", "Furniture", 7, 7),
+    ]
+    filled = values(warehouse.read(FILLED_LINES_TABLE), "row_id", "city", "category", "sales")
+    expected = [*cities[:5], "Abel", "", "Testville"]
+    assert filled == [(number, city, "Furniture", 10.0) for number, city in enumerate(expected)]
+
+
+def test_the_rest_of_a_load_that_was_still_landing_is_not_lost(spark, warehouse):
+    lines = [line(row_id=number, ingested_at=JANUARY) for number in (1, 2)]
+    for arrived in (lines[:1], lines):
+        with warehouse.publishing() as draft:
+            others = frame(spark, "raw_returns"), frame(spark, "raw_people")
+            load_increment(draft, frame(spark, "raw_orders", arrived), *others)
+    assert values(warehouse.read(INCREMENTAL_SILVER_TABLE), "row_id") == [1, 2]
+
 
 def test_increments_touch_only_the_months_of_new_lines_and_new_returns(spark, warehouse):
     lines = [

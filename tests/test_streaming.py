@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import all_jobs
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import regional, returns, windows
+from tallyhouse.streaming import lines, regional, returns, windows
+from tallyhouse.streaming.replay import Replay
 from tallyhouse.streaming.sink import drain, follow, publish_batches
 from tests.support import assert_same_table, defined_result, frame, line, notice, values
 
@@ -72,12 +73,54 @@ def test_crashes_neither_lose_nor_double_rows(spark, awkward_source, crashes, na
     assert_same_table(actual, defined_result(awkward_source, name))
 
 
-def test_lines_are_flagged_from_returns_too_many_to_broadcast(spark, awkward_source, monkeypatch):
-    monkeypatch.setattr("tallyhouse.streaming.lines.is_small", lambda _: False)
+def test_lines_are_flagged_from_returns_too_many_to_broadcast(spark, awkward_source, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     actual = STREAMING_JOBS["stream_silver_enrichment"](spark, awkward_source).toArrow()
     assert_same_table(actual, defined_result(awkward_source, "silver_orders_enriched"))
 
 
+def test_a_batch_with_one_very_old_id_reads_only_its_own_ranges(
+    spark, warehouse, orders, notices, partitions_read
+):
+    def numbered(number):
+        return line(row_id=number * 2**14, order_id=f"O-{number}0000")
+
+    people = frame(spark, "raw_people")
+    returned = frame(spark, "raw_returns", [notice(f"O-{number}0000") for number in range(8)])
+    writers = [
+        lines.drop_redeliveries(warehouse, orders.stream),
+        lines.enrich_lines(warehouse, orders.stream, returned, people),
+        regional.maintain_regional_mart(warehouse, orders.stream, notices.stream, people),
+    ]
+    for batch in (range(8), (0, 7)):
+        partitions_read.clear()
+        orders.send(*map(numbered, batch))
+        drain(*writers)
+    for probed in (lines.FIRST_DELIVERIES_TABLE, regional.ORDER_LEDGER_TABLE, "returned"):
+        assert len(partitions_read[probed]) == 2
+    assert warehouse.read(lines.FIRST_DELIVERIES_TABLE).count() == 8
+
+
+def test_a_backlog_runs_as_several_batches_and_a_repeated_replay_adds_nothing(spark, warehouse):
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "timestamp_ntz'2024-01-01' AS ingested_at")
+    for _ in range(2):
+        replay = Replay(warehouse, "backlog", deliveries=1, bytes_per_batch=1)
+        (stream,) = replay.of_tables(rows)
+        replay.run(publish_batches(warehouse, "t", stream, lambda d, batch: d.append("t", batch)))
+    assert warehouse.version("t").number >= 3
+    assert values(warehouse.read("t"), "id") == list(range(40))
+
+
+def test_huge_sales_are_matched_and_hide_no_ordinary_ones(warehouse, orders, notices):
+    times = [datetime(year, 1, 1) for year in (2021, 2022, 2023)]
+    amounts = [str(10**40), str(2 * 10**18), "0.005"]
+    orders.send(*[line(sales=amount, ingested_at=time) for amount, time in zip(amounts, times)])
+    orders.send(*[line(ingested_at=time) for time in times])
+    notices.send(*[notice("O-1", "yes", time) for time in times])
+    drain(returns.match_returns(warehouse, orders.stream, notices.stream))
+    assert values(warehouse.read(returns.MATCHES_TABLE), "matched_sales") == [10.01, 2e18, 1e40]
+
+
 def test_the_live_mart_is_right_after_every_batch(spark, warehouse, orders, notices):
     people = frame(spark, "raw_people")
     writer = regional.maintain_regional_mart(warehouse, orders.stream, notices.stream, people)

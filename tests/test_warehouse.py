@@ -6,12 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import (
-    ConcurrentPublishError,
-    SchemaMismatchError,
-    TallyhouseError,
-    UnknownVersionError,
-)
+from tallyhouse.errors import SchemaMismatchError, TallyhouseError, UnknownVersionError
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.session import together
 from tallyhouse.sources.journal import Journal
@@ -84,17 +79,13 @@ def test_columns_change_only_when_schemas_are_merged(spark, warehouse):
     assert warehouse.read("t", 0).columns == ["old", "kept"]
 
 
-def test_a_writer_that_was_overtaken_is_refused(spark, warehouse):
-    rival = Warehouse(spark, warehouse.folder.path)
-    with warehouse.publishing() as draft:
-        draft.overwrite("mine", table(spark, x=[1]))
-        rival.overwrite("theirs", table(spark, x=[1]))
-    assert rival.tables() == ["mine", "theirs"]
-
-    with pytest.raises(ConcurrentPublishError), warehouse.publishing() as draft:
-        draft.append("mine", table(spark, x=[2]))
-        rival.overwrite("mine", table(spark, x=[3]))
-    assert values(warehouse.read("mine"), "x") == [3]
+def test_publication_times_never_go_backwards(spark, warehouse):
+    with warehouse.publishing(at=datetime(2999, 1, 1)) as draft:
+        draft.overwrite("t", table(spark, x=[1]))
+    with pytest.raises(TallyhouseError), warehouse.publishing(at=datetime(2024, 1, 1)) as draft:
+        draft.overwrite("t", table(spark, x=[2]))
+    warehouse.overwrite("t", table(spark, x=[3]))
+    assert [version.committed_at[:4] for version in warehouse.history("t")] == ["2999", "2999"]
 
 
 def test_only_the_last_batch_of_a_stream_may_be_replayed(warehouse):
@@ -108,7 +99,7 @@ def test_only_the_last_batch_of_a_stream_may_be_replayed(warehouse):
 def test_a_journal_record_is_never_replaced(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.write(0, {"by": "first"})
-    with pytest.raises(ConcurrentPublishError):
+    with pytest.raises(FileExistsError):
         journal.write(0, {"by": "second"})
     assert (len(journal), journal.read(0)) == (1, {"by": "first"})
 
@@ -143,7 +134,6 @@ def test_routing_fills_each_table_with_its_own_columns(spark, warehouse):
     assert values(warehouse.read("low")) == [(1,), (1,), (2,), (2,)]
     assert values(warehouse.read("high")) == [(3, "c"), (3, "c")]
     assert warehouse.read("unused").isEmpty()
-    assert [len(warehouse.written_paths(name)) for name in columns] == [3, 3, 0]
 
 
 def test_sql_finds_tables_by_name(spark, warehouse):
