@@ -13,6 +13,18 @@ from tallyhouse.llm.documents import text_or_empty
 BLOCK_BYTES = 2**20
 BLOCK_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**23
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    A batch is held several times over on its way, outside the heap. Results don't depend on this.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def utf8(text: str) -> Column:
     """A text as bytes, none for null. Unlike strings, they reach Python even if malformed."""

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import utf8
+from tallyhouse.llm.blocks import prefer_small_batches, utf8
 from tallyhouse.llm.boilerplate import with_boilerplate_removed
 from tallyhouse.llm.context_mixing import fit_context_mixer, with_mixer_scores
 from tallyhouse.llm.decontamination import with_contamination
@@ -31,7 +31,8 @@ END_ID = 1
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str, *columns: str) -> DataFrame:
-    """A table of the source folder, or only the given columns of it."""
+    """A table of the source folder, or some of its columns, in a session set up for long texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{source_dir}/{table}.parquet").select(*columns or "*")
 
 

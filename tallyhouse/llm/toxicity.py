@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import measured
+from tallyhouse.llm.blocks import blocks, measured
 from tallyhouse.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from tallyhouse.llm.training import class_sizes, labelled_sample
 
@@ -117,12 +117,13 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
     A stem that tells no more than a longer term is left out, as it would also match other words.
     """
     mean = sample.agg(F.avg("label")).first()[0]
-    terms = measured("text", _distinct_terms, "terms array<string>")["terms"]
-    trend = (F.sum("label") - F.count("*") * mean) / F.sqrt(F.count("*"))
+    n_texts = F.sum("n_texts")
+    trend = (F.sum("grades") - n_texts * mean) / F.sqrt(n_texts)
     ranked = (
-        sample.select("label", F.explode_outer(terms).alias("term"))
+        sample.select("label", "text")
+        .mapInArrow(_count_terms, "term string, n_texts long, grades double")
         .groupBy("term")
-        .agg(trend.alias("trend"), F.count("term").alias("n_texts"))
+        .agg(trend.alias("trend"), n_texts.alias("n_texts"))
         .where((F.col("trend") > 0) & (F.col("n_texts") > 1))
         .orderBy(F.desc("trend"), "term")
     )
@@ -136,20 +137,28 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
     return [row.term for row in found if tuple(row) not in implied]
 
 
-def _distinct_terms(texts: list[bytes]) -> list[pa.ListArray]:
-    owners, terms = zip(*_term_occurrences(texts))
-    coded = pa.concat_arrays(terms).dictionary_encode()
-    cells = np.sort(np.concatenate(owners) << 32 | coded.indices.to_numpy())
-    rows, codes = np.divmod(cells[np.diff(cells, prepend=-1) > 0], 2**32)
-    return [_by_row(rows, len(texts), coded.dictionary.take(codes))]
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of texts: its terms, how many texts hold each, and the sum of their labels."""
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        for block in blocks(batch["text"]):
+            owners, terms = zip(*_term_occurrences(block))
+            coded = pa.concat_arrays(terms).dictionary_encode()
+            cells = np.sort(np.concatenate(owners) << 32 | coded.indices.to_numpy())
+            rows, codes = np.divmod(cells[np.diff(cells, prepend=-1) > 0], 2**32)
+            counts = [np.bincount(codes), np.bincount(codes, labels[rows]).astype(float)]
+            yield pa.record_batch([coded.dictionary, *counts], ["term", "n_texts", "grades"])
+            labels = labels[len(block) :]
 
 
 def _collect_features(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray, SparseRows]:
     def measure(block: list[bytes]) -> list[pa.ListArray]:
         rows, columns, values, _ = term_features(block, terms)
-        return [_by_row(rows, len(block), entries) for entries in (columns, values)]
+        offsets = np.searchsorted(rows, np.arange(len(block) + 1))
+        narrow = columns.astype(np.int32), values.astype(np.float32)
+        return [pa.ListArray.from_arrays(offsets, entries) for entries in narrow]
 
-    entries = measured("text", measure, "columns array<long>, values array<double>")
+    entries = measured("text", measure, "columns array<int>, values array<float>")
     found = sample.withColumns(entries).drop("text").toArrow()
     found = found.sort_by([("rank", "ascending"), ("label", "ascending")])
     rows = pc.list_parent_indices(found["columns"]).to_numpy()
@@ -157,10 +166,6 @@ def _collect_features(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray,
     return found["label"].to_numpy(), SparseRows(rows, columns, values, (len(found), len(terms)))
 
 
-def _by_row(rows: np.ndarray, n_rows: int, values: np.ndarray | pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)), values)
-
-
 def _graded(model: ToxicityModel, text: str) -> dict:
     def measure(block: list[bytes]) -> tuple[list, np.ndarray]:
         chances = model.regression.probabilities(term_features(block, model.terms))
