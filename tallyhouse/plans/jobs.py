@@ -5,7 +5,7 @@ build its history from the load times in the source folder.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from itertools import count
@@ -278,7 +278,11 @@ def serve_catalog_tables(
         figures = figures_by_name(spark, prefix)
         return materialize(figures.select(number.alias("silver_version"), "*"))
 
-    steps = [publish_marts_and_read() for _ in _deploy_in_turn(warehouse, source_dir)]
+    steps = []
+    for built in _build_deployments(warehouse, source_dir):
+        with warehouse.publishing() as draft:
+            draft.take_over(built)
+        steps.append(publish_marts_and_read())
     roll_back(warehouse, SILVER_TABLE, STABLE_VERSION)
     return stack([*steps, publish_marts_and_read()])
 
@@ -322,22 +326,21 @@ def deploy_silver(
     """The warehouse. If it has no silver table, it first gets one version per deployment."""
     warehouse = Warehouse(spark, warehouse_dir)
     if SILVER_TABLE not in warehouse.tables():
-        list(_deploy_in_turn(warehouse, source_dir))
+        for deployment, built in zip(DEPLOYMENTS, _build_deployments(warehouse, source_dir)):
+            with warehouse.publishing(at=deployment.published_at) as draft:
+                draft.take_over(built)
     return warehouse
 
 
-def _deploy_in_turn(warehouse: Warehouse, source_dir: str) -> Iterator[Deployment]:
-    """Build all the deployments side by side; then publish them, pausing after each."""
+def _build_deployments(warehouse: Warehouse, source_dir: str) -> list[Draft]:
+    """An unpublished draft of each deployment, all built side by side."""
 
     def build(deployment: Deployment) -> Draft:
         draft = warehouse.draft()
         _write_silver_until(draft, source_dir, deployment.loaded_until)
         return draft
 
-    for deployment, built in zip(DEPLOYMENTS, in_parallel(warehouse.spark, build, DEPLOYMENTS)):
-        with warehouse.publishing(at=deployment.published_at) as draft:
-            draft.take_over(built)
-        yield deployment
+    return in_parallel(warehouse.spark, build, DEPLOYMENTS)
 
 
 def _write_silver_until(draft: Draft, source_dir: str, loaded_until: datetime | None) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_fields import BYTE_ORDER_MARK
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import together
 from tallyhouse.sources.folders import Folder
 
 TEXT_SCHEMA = "line_text string"
@@ -115,6 +116,9 @@ def unpack_archive(
     through a single task; `read_files` reports the parts under the file's name. A missing header
     is written as an empty line. `subfolders` names columns by which to sort the files further.
     """
+    spark = archive.sparkSession
+    if Folder(spark, folder).has(""):
+        raise FileExistsError(folder)
     part_keys = [*subfolders, "file_name", "part"]
     lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     # A byte-order mark is doubled, so that the header reads back exactly as it was archived.
@@ -127,7 +131,7 @@ def unpack_archive(
     # Reading takes one carriage return off a line's end, so a line that ends in one gets another.
     protected = F.expr(r"if(endswith(line_text, '\r'), line_text || '\r', line_text) AS line_text")
     layout = [*subfolders, _ARCHIVED]
-    (
+    files = (
         records.unionByName(headers, allowMissingColumns=True)
         .withColumn(_ARCHIVED, F.concat_ws(".", "part", file_id))
         .repartition(*layout)
@@ -135,11 +139,13 @@ def unpack_archive(
         .select(*layout, protected)
         .write.partitionBy(*layout)
         .option("maxRecordsPerFile", 0)
-        .text(folder)
+        .mode("append")
     )
     names = archive.select("file_name").distinct()
     names = names.select(file_id.alias("file_id"), F.col("file_name").alias("archived_name"))
-    names.write.parquet(f"{folder}/{NAMES_FOLDER}")
+    together(
+        spark, lambda: files.text(folder), lambda: names.write.parquet(f"{folder}/{NAMES_FOLDER}")
+    )
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def point_view(
         quoted(column) if column in stored else f"CAST(NULL AS {kind}) AS {quoted(column)}"
         for column, kind in columns.items()
     )
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    # A database needs a folder even if it holds only views; the session's own may not be writable.
+    location = f"{root}/_databases/{database}".replace("'", r"\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{location}'")
     view = f"{quoted(database)}.{quoted(name)}"
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {selected} {source}")
 
