@@ -4,6 +4,8 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,12 @@ _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "t
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _ON_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _INDENTED = frozenset({"blockquote", "dd"})
+# The values of `display` and of `white-space` that have the same effects on any element.
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
+_KEEPING_SPACE = frozenset({"break-spaces", "pre", "pre-wrap"})
+# Roman numerals and their values.
+_NUMERALS = "m cm d cd c xc l xl x ix v iv i".split()
+_NUMERAL_VALUES = (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1)
 
 _COLLAPSIBLE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _LINE_END = re.compile(r"\r\n?")
@@ -29,10 +37,11 @@ _ALIGNED_WIDTH = 60
 def with_visible_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add `title` (null if there is none) and `text`: all that a reader would see on the page.
 
-    Scripts, styles, comments, templates, folded details and whatever is hidden by an attribute or
-    an inline style are left out. Blocks start a line, paragraphs and headings are a blank line
-    apart, list items get bullets or numbers, and table cells are aligned in columns. Broken markup
-    is read as a browser reads it. A null or empty page has an empty text. Nothing is shuffled.
+    Scripts, styles, comments, templates, folded details and whatever is hidden by an attribute, an
+    inline style or the page's own style sheets are left out. Blocks start a line, paragraphs and
+    headings are a blank line apart, list items get bullets, numbers or letters, and table cells
+    are aligned in columns. Broken markup is read as a browser reads it. A null or empty page has
+    an empty text. Nothing is shuffled.
     """
 
     def measure(block: list[bytes]) -> Iterator[tuple]:
@@ -53,6 +62,34 @@ def _text_of(element: Element) -> str:
     return "".join(flow.parts).replace("\xa0", " ").rstrip()
 
 
+@dataclass
+class _Numbering:
+    """An ordered list's next number, its step, and its `type`: 1, a, A, i or I."""
+
+    number: int
+    step: int
+    kind: str
+
+    @classmethod
+    def of(cls, ordered: Element) -> "_Numbering":
+        first, step = 1, 1
+        if "reversed" in ordered.attributes:
+            tags = [child.tag for child in ordered.children if isinstance(child, Element)]
+            first, step = tags.count("li"), -1
+        return cls(_number(ordered, "start", first), step, ordered.attributes.get("type", "1"))
+
+    def label(self, item: Element) -> str:
+        """The next item's label. A number that letters or numerals can't spell stays in digits."""
+        number = _number(item, "value", self.number)
+        self.number = number + self.step
+        label = str(number)
+        if self.kind in ("a", "A") and number > 0:
+            label = _in_letters(number)
+        elif self.kind in ("i", "I") and 0 < number < 4000:
+            label = _in_numerals(number)
+        return label.upper() if self.kind.isupper() else label
+
+
 class _Flow:
     """Lines of text in the making. Breaks and spaces are owed until more text follows them."""
 
@@ -62,12 +99,12 @@ class _Flow:
         self._space = False
         self._indent = ""
         self._markers = ""
-        self._numbers = []
+        self._lists: list[_Numbering | None] = []
 
     def add_children(self, parent: Element, preformatted: bool) -> None:
         for place, child in enumerate(parent.children):
             if isinstance(child, Element):
-                self._add_element(child, preformatted or child.tag in _PREFORMATTED)
+                self._add_element(child, _keeps_space(child, preformatted))
             elif not preformatted:
                 self._add_words(child)
             else:
@@ -76,17 +113,18 @@ class _Flow:
 
     def _add_element(self, element: Element, preformatted: bool) -> None:
         tag, indent = element.tag, self._indent
-        is_sublist = tag in LISTS and bool(self._numbers)
-        breaks = 2 if tag in _SPACED and not is_sublist else int(tag in _ON_OWN_LINE)
+        is_sublist = tag in LISTS and bool(self._lists)
+        on_own_line = tag in _ON_OWN_LINE or element.style.get("display") in _BLOCK_DISPLAYS
+        breaks = 2 if tag in _SPACED and not is_sublist else int(on_own_line)
         self._owe(breaks)
         if tag == "br":
             self._breaks += 1
         elif tag == "table":
             self._add_table(element)
         elif tag in LISTS:
-            self._numbers.append(_number(element, "start", 1) if tag == "ol" else None)
+            self._lists.append(_Numbering.of(element) if tag == "ol" else None)
             self.add_children(element, preformatted)
-            self._numbers.pop()
+            self._lists.pop()
         else:
             if tag == "li":
                 self._start_item(element)
@@ -97,10 +135,8 @@ class _Flow:
         self._owe(breaks)
 
     def _start_item(self, item: Element) -> None:
-        marker = "- "
-        if self._numbers and self._numbers[-1] is not None:
-            number = _number(item, "value", self._numbers[-1])
-            marker, self._numbers[-1] = f"{number}. ", number + 1
+        numbering = self._lists[-1] if self._lists else None
+        marker = f"{numbering.label(item)}. " if numbering else "- "
         self._markers = self._markers.ljust(len(self._indent)) + marker
         self._indent += " " * len(marker)
 
@@ -141,6 +177,25 @@ class _Flow:
         self._breaks, self._space, self._markers = 0, False, ""
 
 
+def _keeps_space(element: Element, inherited: bool) -> bool:
+    if "white-space" in element.style:
+        return element.style["white-space"] in _KEEPING_SPACE
+    return inherited or element.tag in _PREFORMATTED
+
+
+def _in_letters(number: int) -> str:
+    before, last = divmod(number - 1, len(ascii_lowercase))
+    return (_in_letters(before) if before else "") + ascii_lowercase[last]
+
+
+def _in_numerals(number: int) -> str:
+    spelled = ""
+    for numeral, value in zip(_NUMERALS, _NUMERAL_VALUES):
+        times, number = divmod(number, value)
+        spelled += numeral * times
+    return spelled
+
+
 def _without_cells(element: Element, rows: list[list[Element]]) -> Element:
     """What is left of a part of a table when its cells are moved to `rows`."""
     if element.tag == "tr":

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from html import unescape
 from typing import NamedTuple
 
+from tallyhouse.llm.html_style import StyleSheet
+
 # Kinds of elements, as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -46,7 +48,6 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _MAX_DEPTH = 128
@@ -55,6 +56,7 @@ _MAX_DEPTH = 128
 class Element(NamedTuple):
     tag: str
     attributes: dict[str, str]
+    style: dict[str, str]
     children: list
 
 
@@ -71,7 +73,15 @@ class _Open(NamedTuple):
 
 def parse(html: str) -> tuple[str | None, Element]:
     """A page's title and its visible content. Takes time in proportion to the page's length."""
-    builder, title, position = _TreeBuilder(), None, 0
+    title, builder = _build(html, StyleSheet())
+    # Rules also hold for what precedes them, so a page that has any is read a second time.
+    if sheet := StyleSheet(builder.style_sources):
+        title, builder = _build(html, sheet)
+    return title, builder.root
+
+
+def _build(html: str, sheet: StyleSheet) -> tuple[str | None, "_TreeBuilder"]:
+    builder, title, position = _TreeBuilder(sheet), None, 0
     while markup := _MARKUP.search(html, position):
         builder.add_text(_decoded(html[position : markup.start()]))
         position = markup.end()
@@ -86,9 +96,11 @@ def parse(html: str) -> tuple[str | None, Element]:
             content, position = html[position:end], end
             if tag == "title" and title is None and not builder.in_foreign_content():
                 title = " ".join(_decoded(content).split())
+            if tag == "style":
+                builder.note_style(_attributes(attributes).get("media", ""), content)
             builder.add_text(_decoded(content) if tag == "textarea" else content)
     builder.add_text(_decoded(html[position:]))
-    return title, builder.root
+    return title, builder
 
 
 class _TreeBuilder:
@@ -97,8 +109,10 @@ class _TreeBuilder:
     `html`, `head` and `body` are always implied; all that belongs in a head is hidden anyway.
     """
 
-    def __init__(self):
-        self.root = Element("body", {}, [])
+    def __init__(self, sheet: StyleSheet):
+        self.root = Element("body", {}, {}, [])
+        self.style_sources = []
+        self._sheet = sheet
         self._open = [_Open("body", self.root.children, True, True, False, 0)]
         self._depths = defaultdict(list)
 
@@ -107,6 +121,10 @@ class _TreeBuilder:
         if text and parent.displayed and parent.visible and not parent.folded:
             parent.content.append(text)
 
+    def note_style(self, media: str, content: str) -> None:
+        if not self._depths["template"]:
+            self.style_sources.append((media, content))
+
     def start(self, tag: str, attributes: str = "") -> bool:
         """Add an element, and tell whether it stays open for content."""
         if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and not self._depths["table"]):
@@ -149,7 +167,7 @@ class _TreeBuilder:
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         parent, depth = self._open[-1], len(self._open)
-        style = dict(_STYLE.findall(attributes["style"].lower())) if "style" in attributes else {}
+        style = self._sheet.style_of(tag, attributes)
         displayed = (
             parent.displayed
             and (tag == "summary" or not parent.folded)
@@ -158,9 +176,9 @@ class _TreeBuilder:
             and style.get("display") != "none"
             and (tag != "dialog" or "open" in attributes)
         )
-        visibility = style.get("visibility", "inherit")
-        visible = parent.visible if visibility in ("inherit", "unset") else visibility == "visible"
-        element = Element(tag, attributes, [])
+        visibility = style.get("visibility")
+        visible = visibility not in ("hidden", "collapse") if visibility else parent.visible
+        element = Element(tag, attributes, style, [])
         if displayed:
             parent.content.append(element)
         # As in a browser, what is nested too deeply is laid out beside its parent.
