@@ -21,10 +21,12 @@ from tallyhouse.llm.bit_mixer import (
 )
 from tallyhouse.llm.blocks import measured, next_block, per_worker, texts_in, utf8
 from tallyhouse.llm.training import sum_over_partitions
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 
 _FIRST_BLOCK_BYTES = 2**12
 # A little less than a span, so that the text which ends a block seldom starts another span.
 _BLOCK_BYTES = SPAN_BYTES - 2**17
+_CROWD_ROWS = 1024
 
 
 def fit_context_mixer(
@@ -38,21 +40,15 @@ def fit_context_mixer(
 ) -> Mixer:
     """Learn a `Mixer` from every text. Without rows it takes eight bits for any byte.
 
-    The corpus is dealt by hash into streams of about `stream_bytes`, and an online learner reads
+    The corpus is dealt into `text_streams` of about `stream_bytes`, and an online learner reads
     each. Their counts are added, so the predictors know the whole corpus; their weights and maps
-    are averaged. The streams follow from the rows alone, so the model is the same however these
-    were stored and whichever tasks ran twice. `n_bytes`, the rough size of all texts, spares the
-    pass that measures them.
+    are averaged. The model is the same whichever tasks ran twice. `n_bytes`, the rough size of all
+    texts, spares the pass that measures them.
     """
     if n_bytes is None:
         n_bytes = documents.agg(F.sum(F.length(utf8(text)))).first()[0] or 0
-    streams = (
-        documents.select(F.xxhash64(key, text).alias("turn"), utf8(text).alias("text"))
-        .repartition(n_bytes // stream_bytes + 1, "turn")
-        .sortWithinPartitions("turn")
-    )
     counts, weights, shifts, (n_learners,) = sum_over_partitions(
-        streams,
+        text_streams(documents, n_bytes // stream_bytes + 1, key, text),
         partial(_learn_stream, n_counters),
         [(n_counters, 2), WEIGHTS_SHAPE, MAP_SHAPE, (1,)],
     )
@@ -62,6 +58,24 @@ def fit_context_mixer(
     return Mixer(*read_counters(counts, float(n_learners)), *averages)
 
 
+def text_streams(
+    documents: DataFrame, n_streams: int, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Every row's `text` as bytes, mixed and dealt evenly to `n_streams` partitions.
+
+    A row's place follows from its id and text, so it doesn't depend on how the rows were stored.
+    A crowd of rows with one id, or none, may be all alike; so these are also dealt by the partition
+    that they come from, which spreads them over the streams.
+    """
+    rows = documents.select(key, F.xxhash64(key, text), utf8(text)).toDF("id", "turn", "text")
+    crowds = broadcast_if_small(rows.groupBy("id").count().where(F.col("count") > _CROWD_ROWS))
+    if not crowds.isEmpty():
+        salted = F.xxhash64("turn", "origin")
+        located = lookup(rows.withColumn("origin", F.spark_partition_id()), crowds, ["id"])
+        rows = located.withColumn("turn", F.nvl2("count", salted, "turn"))
+    return rows.select("turn", "text").repartition(n_streams, "turn").sortWithinPartitions("turn")
+
+
 def with_mixer_scores(documents: DataFrame, mixer: Mixer, text: str = "text") -> DataFrame:
     """Add `score`, the log10 probability of the text, and `bits_per_byte`; lower is more typical.
 

@@ -2,10 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import bit_mixer
 from tallyhouse.llm.bit_mixer import Learner, Scorer, event_bits, new_mixer
-from tallyhouse.llm.context_mixing import fit_context_mixer, with_mixer_scores
+from tallyhouse.llm.context_mixing import fit_context_mixer, text_streams, with_mixer_scores
 from tallyhouse.llm.unigrams import count_tokens, unigram_scores
 from tests.llm.support import by_id, corpus, prose
 
@@ -95,3 +96,15 @@ def test_every_stream_adds_its_counts(spark):
         for size in (10**9, 5000)
     )
     assert np.array_equal(one.log_odds, many.log_odds)
+
+
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_a_row_repeated_throughout_is_spread_over_the_streams(spark, shared_id):
+    is_copy = F.col("id") % 3 == 0
+    documents = spark.range(9000, numPartitions=32).select(
+        F.when(is_copy, shared_id).otherwise(F.col("id")).alias("doc_id"),
+        F.when(is_copy, "copy").otherwise(F.hex("id")).alias("text"),
+    )
+    sizes = text_streams(documents, 8).select(F.spark_partition_id().alias("stream"))
+    sizes = [row["count"] for row in sizes.groupBy("stream").count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 9000 / 5
