@@ -20,8 +20,8 @@ _FAN_IN = 1024
 
 
 def class_sizes(labels: DataFrame) -> dict:
-    """How often each label occurs in rows of (id, label) without nulls, in the labels' order."""
-    counts = labels.toDF("id", "label").dropna().groupBy("label").count()
+    """How many ids have each label in rows of (id, label) without nulls, in the labels' order."""
+    counts = labels.toDF("id", "label").dropna().distinct().groupBy("label").count()
     sizes = counts.orderBy("label").limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
         raise DataQualityError(f"the labels have more than {MAX_CLASSES} different values")
@@ -34,7 +34,8 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, sizes: dict, max_rows:
     `texts` has rows of (id, text), `labels` rows of (id, label), and `sizes` is their
     `class_sizes`. In the result, `label` is the class's position in `sizes`. A small class is
     taken whole, and the rows of lowest `rank` are again an even sample. The draw follows from the
-    ids alone, and is made before any text is read. Of several texts of one id the least is taken.
+    ids alone, and is made before any text is read. A label counts once for an id, however often it
+    is repeated, and of several texts of one id the least is taken.
     """
     classes = F.array(*map(F.lit, sizes))
     label = (F.array_position(classes, F.col("label")) - 1).cast("int")
@@ -45,6 +46,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, sizes: dict, max_rows:
         .select("id", label.alias("label"))
         .withColumn("rank", uniform * F.get(F.array(*map(F.lit, sizes.values())), F.col("label")))
         .where(F.col("rank") <= max_rows)
+        .distinct()
         .orderBy("rank", "id", "label")
         .limit(max_rows)
     )

@@ -192,3 +192,12 @@ def test_languages_of_held_out_sample_documents(spark, small_source):
     documents = jobs.read_table(spark, small_source, "documents")
     predicted = jobs.predicted_languages(spark, small_source).join(documents, "doc_id")
     assert share(predicted.where("held_out"), "lang_pred = lang") > 0.97
+
+
+def test_repeated_labels_neither_crowd_a_sample_nor_shrink_it(spark):
+    texts = spark.range(300).select("id", F.hex("id"))
+    labels = spark.range(300).select("id", F.col("id") % 2)
+    repeated = spark.range(3000).select(F.col("id") % 300, F.col("id") % 2)
+    samples = [labelled_sample(texts, each, class_sizes(each), 40) for each in (labels, repeated)]
+    plain, from_repeated = (values(sample, "id") for sample in samples)
+    assert len(plain) == 40 and from_repeated == plain
