@@ -66,6 +66,23 @@ def with_boilerplate_removed(
     return with_findings(sized, document, removed, outcome).drop(n_chars)
 
 
+def drop_boilerplate(
+    documents: DataFrame,
+    limits: LineLimits = LineLimits(),
+    key: str = "doc_id",
+    text: str = "text",
+    host: str = "source",
+) -> DataFrame:
+    """The rows that `with_boilerplate_removed` doesn't call depleted, with their clean texts.
+
+    All other columns stay as they are, whatever their names.
+    """
+    rows = documents.select(key, text, host, F.struct("*")).toDF("doc_id", "text", "source", "row")
+    kept = with_boilerplate_removed(rows, limits).where(~F.col("depleted"))
+    cleaned = F.col("row").withField(text, F.col("clean_text"))
+    return kept.select(cleaned.alias("row")).select("row.*")
+
+
 def _hashed_lines(documents: DataFrame, document: Column, host: Column, text: Column) -> DataFrame:
     lines = documents.select(document.alias("document"), host.alias("host"), text.alias("text"))
     lines = lines.select("*", F.posexplode(F.split("text", "\n")).alias("position", "content"))

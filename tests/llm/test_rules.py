@@ -1,7 +1,9 @@
 from collections import Counter
 from random import Random
 
-from tallyhouse.llm.boilerplate import LineLimits, with_boilerplate_removed
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.boilerplate import LineLimits, drop_boilerplate, with_boilerplate_removed
 from tallyhouse.llm.text_rules import with_text_rules
 from tests.llm.support import by_id, corpus, prose, rows_of
 from tests.support import values
@@ -67,3 +69,15 @@ def test_the_lower_of_the_two_limits_holds(spark):
     for limits in (LineLimits(10, max_share=0.5), LineLimits(50, max_share=0.1)):
         cleaned = with_boilerplate_removed(documents, limits)
         assert by_id(cleaned, "clean_text") == [text.replace("\neleven", "") for text in texts]
+
+
+def test_dropping_cleans_the_texts_and_leaves_other_columns_alone(spark):
+    texts = ["menu\nthe first story", "the second story\nmenu", "menu", None]
+    clashing = {name: F.lit("mine") for name in ("row", "depleted", "clean_text")}
+    documents = corpus(spark, texts).withColumns(clashing)
+    kept = drop_boilerplate(documents, LineLimits(tolerated=2, min_chars=1))
+    assert kept.dtypes == documents.dtypes
+    assert values(kept, "doc_id", "text", *clashing) == [
+        (0, "the first story", "mine", "mine", "mine"),
+        (1, "the second story", "mine", "mine", "mine"),
+    ]
