@@ -22,6 +22,7 @@ from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.text_rules import with_text_rules
 from tallyhouse.llm.tokenizing import token_pieces
 from tallyhouse.llm.toxicity import fit_toxicity, with_toxicity
+from tallyhouse.llm.training_shards import sharded_sequences
 from tallyhouse.llm.unigrams import count_tokens, unigram_scores
 
 N_SHARDS = 16
@@ -108,16 +109,25 @@ def packed_sequences(
 
 
 def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids in place of the ids.
-
-    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
-    """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
+    """Where each piece of each document goes, with a checksum of its ids in place of the ids."""
+    pieces = document_pieces(documents, tokenizer_dir)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return with_sequences(digests, SEQUENCE_TOKENS)
 
 
+def training_sequences(
+    documents: DataFrame, n_shards: int = N_SHARDS, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The documents' packed sequences themselves, each with its shard and its slot there."""
+    return sharded_sequences(document_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS, n_shards)
+
+
+def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' `token_pieces`. The tokenizer's folder defaults to $TOKENIZER_DIR."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
+
+
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell the language of every text, learning from two thirds of them."""
     documents = read_table(spark, source_dir, "documents", "doc_id", "text", "lang")

@@ -1,5 +1,6 @@
 """Packing pieces of documents into as few training sequences as possible, without cutting any."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,14 +71,14 @@ def with_sequences(
     return placed.drop(rank, before, place)
 
 
-def join_sequences(packed: DataFrame) -> DataFrame:
-    """Rows of (sequence_id, ids, offsets) from packed pieces with their binary `ids`.
+def join_sequences(packed: DataFrame, by: Sequence[str] = ("sequence_id",)) -> DataFrame:
+    """The columns `by` that name a sequence, its `ids` and `offsets`, from pieces with their `ids`.
 
     `offsets` are where the pieces start, for masking attention between documents.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    sequences = packed.groupBy("sequence_id").agg(in_order)
+    sequences = packed.groupBy(*by).agg(in_order)
     return sequences.withColumns({"ids": ids, "offsets": F.col("pieces.offset")}).drop("pieces")
 
 

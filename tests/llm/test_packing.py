@@ -13,6 +13,7 @@ from tallyhouse.llm import jobs
 from tallyhouse.llm.genetic import Island
 from tallyhouse.llm.packing import Evolution, join_sequences, with_sequences
 from tallyhouse.llm.tokenizing import encoder, token_pieces
+from tallyhouse.llm.training_shards import sharded_sequences
 from tests.llm.support import ODD_TEXTS, corpus, prose, tokenizer_file
 from tests.support import table, values
 
@@ -130,3 +131,19 @@ def test_one_piece_repeated_throughout_is_spread_over_pools(spark, many_tasks):
 def test_pieces_that_cannot_be_packed_are_refused(spark, length):
     with pytest.raises(DataQualityError):
         with_sequences(pieces_of(spark, [5, length]), 10)
+
+
+def test_sharded_sequences_give_back_every_piece(spark, many_tasks):
+    documents = corpus(spark, [*ODD_TEXTS, *(prose(number, number) for number in range(60))])
+    pieces = token_pieces(documents.union(documents), tokenizer_file(), 64, end_id=1)
+    sequences = sharded_sequences(pieces, 64, n_shards=4, part_bytes=2048).collect()
+
+    found, slots, sizes = [], defaultdict(list), defaultdict(int)
+    for shard, slot, ids, offsets in sequences:
+        assert len(ids) <= 64 * 4
+        found += [piece.tobytes() for piece in np.split(np.frombuffer(ids, "<u4"), offsets[1:])]
+        slots[shard].append(slot)
+        sizes[shard] += len(ids)
+    assert sorted(found) == sorted(bytes(row.ids) for row in pieces.collect())
+    assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
+    assert len(sizes) == 4 and max(sizes.values()) - min(sizes.values()) <= 2 * 64 * 4
