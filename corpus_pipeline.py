@@ -4,16 +4,24 @@ Each stage takes (spark, docs, sf_dir): the documents that the stage before it k
 folder with `labels` and `benchmark`. The four filters return the rows that they keep, with all
 their columns and unchanged. A null text counts as an empty one, repeated rows stay until the near
 copies are removed, and no documents in means no rows out.
+
+As a program, it writes the documents that are left and their token sequences to a new folder.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import drop_contaminated
-from tallyhouse.llm.jobs import read_table, sequence_layout
+from tallyhouse.llm.jobs import N_SHARDS, read_table, sequence_layout, training_sequences
 from tallyhouse.llm.quality import drop_low_quality, fit_quality
+from tallyhouse.llm.sharding import write_shards
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import get_session
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +62,52 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
+    *_, layout = _results(spark, sf_dir, STAGES).values()
+    return layout
+
+
+def export(
+    spark: SparkSession, sf_dir: str, output_dir: str, n_shards: int = N_SHARDS
+) -> dict[str, int]:
+    """Write the kept `documents` and their packed sequences, in `shards`, to a new folder.
+
+    Gives the number of documents in the source, and the number that each filter kept.
+    """
+    output = Folder(spark, output_dir)
+    if output.has(""):
+        raise FileExistsError(output_dir)
+    with scratch_scope(spark):
+        results = _results(spark, sf_dir, STAGES[:-1])
+        *_, kept = results.values()
+        kept.write.parquet(output.path_of("documents.parquet"))
+        counts = {name: docs.count() for name, docs in results.items()}
+    with scratch_scope(spark):
+        sequences = training_sequences(read_table(spark, output_dir, "documents"), n_shards)
+        write_shards(sequences, output.path_of("shards"))
+    return counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("source", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the kept documents and the shards")
+    parser.add_argument("--shards", type=int, default=N_SHARDS, help="how many shards to write")
+    options = parser.parse_args(arguments)
+    counts = export(get_session(), options.source, options.output, options.shards)
+    for name, n_documents in counts.items():
+        print(f"{name:<28}{n_documents:>16,}")
+
+
+def _results(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]
+) -> dict[str, DataFrame]:
+    """The source's documents, and then the stored result of each stage under its name."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    results = {"source": docs}
+    for name, stage in stages:
+        results[name] = docs = materialize(stage(spark, docs, sf_dir))
+    return results
+
+
+if __name__ == "__main__":
+    main()
