@@ -1,9 +1,12 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyhouse.llm.jobs import read_table
 from tallyhouse.sources.scratch import materialize
-from tests.llm.support import prose, write_corpus
+from tests.llm.support import prose, tokenizer_file, write_corpus
 from tests.support import values
 
 
@@ -45,3 +48,19 @@ def test_stages_take_nulls_repeated_rows_and_clashing_columns(spark, odd_corpus)
 
 def test_no_documents_give_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_an_export_holds_the_kept_documents_and_their_tokens(spark, tmp_path):
+    texts = [prose(number) for number in range(5)]
+    source_dir = write_corpus(tmp_path, documents=list(enumerate([*texts, texts[0]])))
+    output_dir = str(tmp_path / "export")
+
+    counts = corpus_pipeline.export(spark, source_dir, output_dir, n_shards=2)
+    assert list(counts.values()) == [6, 6, 6, 5, 5]
+    assert values(read_table(spark, output_dir, "documents"), "text") == sorted(texts)
+    (sequence,) = spark.read.parquet(f"{output_dir}/shards").collect()
+    pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+    encoded = Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)
+    assert sorted(map(list, pieces)) == sorted([*each.ids, 1] for each in encoded)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.export(spark, source_dir, output_dir)
