@@ -42,11 +42,17 @@ class OrdinalModel(NamedTuple):
 
 
 def fit_ordinal(
-    features: SparseRows, grades: np.ndarray, importance: np.ndarray, n_grades: int, penalty: float
+    features: SparseRows,
+    grades: np.ndarray,
+    importance: np.ndarray,
+    n_grades: int,
+    penalty: float,
+    ridge: float = 0.0,
 ) -> OrdinalModel:
     """Maximise the likelihood of `grades` (from 0), each row counting with its `importance`.
 
     Weights can't be negative and cost `penalty` each per unit, which leaves most of them at zero.
+    They also cost `ridge` times half their square, so features that occur together share a weight.
     Thresholds are fitted as the first one and the gaps after it, which keeps them in order. The
     problem is convex, and is solved by projected Adam steps of shrinking length.
     """
@@ -60,7 +66,8 @@ def fit_ordinal(
 
     for step in range(1, _STEPS + 1):
         by_weight, by_threshold = loss_gradient(model_at(point), features, grades, importance)
-        gradient = np.concatenate([by_weight + penalty, np.cumsum(by_threshold[::-1])[::-1]])
+        by_weight = by_weight + penalty + ridge * point[:n_weights]
+        gradient = np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]])
         momentum += (gradient - momentum) / min(step, 10)
         energy += (gradient**2 - energy) / min(step, 20)
         length = _RATE * (1 - step / _STEPS)

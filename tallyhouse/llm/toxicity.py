@@ -38,7 +38,8 @@ def fit_toxicity(
     *,
     max_training_rows: int = 20_000,
     n_terms: int = 1024,
-    penalty: float = 0.1,
+    penalty: float = 0.03,
+    ridge: float = 0.005,
 ) -> ToxicityModel:
     """Learn from `labels`, rows of (id, grade) with any numbers as grades, higher being worse.
 
@@ -46,6 +47,9 @@ def fit_toxicity(
     back to their true shares. Spark picks the `n_terms` terms that go most clearly with high
     grades, and only the sample's entries for these are collected for the fit. Labels with a null
     are ignored. With one grade the model always answers that grade, and with none 0.
+
+    `penalty` and `ridge` make an elastic net. The first drops terms that tell nothing; the second
+    keeps an insult in the model even if the labelled texts only ever have it beside others.
     """
     sizes = class_sizes(labels)
     grades = np.array(list(sizes) or [0], float)
@@ -59,7 +63,8 @@ def fit_toxicity(
         return constant
 
     importance = np.array(list(sizes.values()))[classes] / np.bincount(classes)[classes]
-    fitted = fit_ordinal(features, classes, importance / importance.mean(), len(grades), penalty)
+    importance /= importance.mean()
+    fitted = fit_ordinal(features, classes, importance, len(grades), penalty, ridge)
     used = np.flatnonzero(fitted.weights)
     regression = OrdinalModel(fitted.weights[used], fitted.thresholds)
     return ToxicityModel(grades, [terms[column] for column in used], regression)

@@ -75,6 +75,15 @@ def test_ordinal_regression_recovers_the_model_that_drew_the_grades():
     assert model.thresholds == pytest.approx([1, 2.5, 5], abs=0.25)
 
 
+def test_the_ridge_keeps_a_feature_that_only_occurs_beside_another():
+    features = sparse(np.repeat([[0.0, 0.0], [1.0, 0.0], [1.0, 1.0]], [200, 10, 10], axis=0))
+    grades = np.repeat([0, 1], [200, 20])
+    without, with_ridge = (
+        fit_ordinal(features, grades, np.ones(220), 2, 0.03, ridge).weights for ridge in (0, 0.005)
+    )
+    assert without[1] < 0.05 and with_ridge[1] > 0.1
+
+
 def test_terms_are_words_and_the_stems_of_longer_words():
     features = term_features(["Grök, GRÖKS!".encode(), b""], ["grök", "grök*", "gröks*"])
     assert features.rows.tolist() == [0, 0] and features.columns.tolist() == [0, 1]
