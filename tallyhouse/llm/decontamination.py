@@ -48,7 +48,10 @@ def with_contamination(
     `benchmark` has rows of (id, text). `items` are the ids, as sorted strings, of the items with a
     window in the text; rows with one id are one item, and one with a null id hits but isn't named.
     `spans` are the longest runs of hit words, as (start, end) from 0 and without the end. A null
-    text has no words, in a document and in an item alike. No document's text is shuffled.
+    text has no words, in a document and in an item alike.
+
+    The search shuffles no text. Nor does adding its findings, while they are few enough to
+    broadcast; beyond that, the columns that the caller goes on to use are shuffled once.
     """
 
     def outcome(found: Column) -> dict[str, Column]:
@@ -61,7 +64,7 @@ def with_contamination(
         }
 
     n_words = F.regexp_count(text_or_empty(text), F.lit(_WORD)).cast("long")
-    hits = _hit_documents(documents, benchmark, rule, key, text)
+    hits = broadcast_if_small(_hit_documents(documents, benchmark, rule, key, text))
     counted = documents.withColumn("n_words", n_words)
     return with_findings(counted, identity(key, text), hits, outcome)
 
@@ -107,29 +110,34 @@ def _hit_documents(
     opening_words = min(shortest or 1, _OPENING_WORDS)
     texts = documents.select(identity(key, text).alias("document"), _words(text).alias("words"))
     turn = F.pmod(F.xxhash64("window"), F.lit(n_passes))
-    suspects = stack(
-        materialize(_suspects(texts, windows.where(turn == number), opening_words))
+    occurrences = stack(
+        materialize(_occurrences(texts, windows.where(turn == number), opening_words))
         for number in range(n_passes)
     )
 
-    # Joining on the words themselves verifies what the hashes let through.
-    places = F.sequence("start", F.col("start") + F.size("window") - 1)
-    verified = (
-        suspects.join(windows, "window")
-        .groupBy("document", "n_words")
-        .agg(_union(places).alias("hit"), _union(F.col("items")).alias("items"))
+    places = F.collect_set(F.struct("start", "end"))
+    gathered = occurrences.groupBy("document", "n_words").agg(
+        F.sort_array(places.start).alias("starts"),
+        F.sort_array(places.end).alias("ends"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    after = F.transform("hit", lambda place: place + 1)
-    starts, ends = F.array_except("hit", after), F.array_except(after, "hit")
-    return verified.select(
-        "document",
-        "n_words",
-        F.size("hit").cast("long").alias("n_hit"),
-        "items",
-        F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"),
+    n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + (span.end - span.start))
+    return gathered.withColumn("spans", _merged(F.col("starts"), F.col("ends"))).select(
+        "document", "n_words", n_hit.cast("long").alias("n_hit"), "items", "spans"
     )
 
 
+def _merged(starts: Column, ends: Column) -> Column:
+    """The union of intervals, from their sorted starts and their sorted ends.
+
+    There is a gap wherever as many intervals have ended as have started.
+    """
+    opening = F.filter(starts, lambda start, at: (at == 0) | (F.get(ends, at - 1) < start))
+    last = F.size(ends) - 1
+    closing = F.filter(ends, lambda end, at: (at == last) | (end < F.get(starts, at + 1)))
+    return F.arrays_zip(opening.alias("start"), closing.alias("end"))
+
+
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct `window`, as an array of words, with the `items` that hold it."""
     items = benchmark.toDF("id", "text").select("id", _words("text").alias("words"))
@@ -143,6 +151,12 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
+def _occurrences(texts: DataFrame, windows: DataFrame, opening_words: int) -> DataFrame:
+    """(document, n_words, start, end, items) for the `_suspects` whose words are a window's."""
+    verified = _suspects(texts, windows, opening_words).join(windows, "window")
+    return verified.withColumn("end", F.col("start") + F.size("window")).drop("window")
+
+
 def _suspects(texts: DataFrame, windows: DataFrame, opening_words: int) -> DataFrame:
     """(document, n_words, start, window) wherever a run of words has the hash of a window.
 
@@ -169,8 +183,3 @@ def _suspects(texts: DataFrame, windows: DataFrame, opening_words: int) -> DataF
 def _words(text: str) -> Column:
     lower = F.translate(text_or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lower, F.lit(_WORD), 0)
-
-
-def _union(arrays: Column) -> Column:
-    """Aggregates arrays to their sorted distinct elements."""
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))

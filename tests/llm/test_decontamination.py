@@ -1,13 +1,18 @@
+from random import Random
+
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import (
     Contamination,
     drop_contaminated,
     remove_spans,
     with_contamination,
 )
+from tallyhouse.sources.scratch import materialize
 from tests.llm.support import by_id, corpus, rows_of
-from tests.support import values
+from tests.support import executed_plan, values
 
 
 def words(first, end):
@@ -47,3 +52,45 @@ def test_cutting_spans_leaves_all_else_as_written(spark):
     benchmark = rows_of(spark, "benchmark", [(1, "red fox")])
     checked = with_contamination(corpus(spark, texts), benchmark)
     assert by_id(remove_spans(checked), "text") == ["  Keep;\nÉlan! ", "(stays", "", *texts[3:]]
+
+
+def spans_by_brute_force(text, items, size):
+    windows = [item[at : at + size] for item in items for at in range(max(len(item) - size, 0) + 1)]
+    hit = set()
+    for at in range(len(text)):
+        for window in windows:
+            if text[at : at + len(window)] == window:
+                hit.update(range(at, at + len(window)))
+    after = {place + 1 for place in hit}
+    return list(zip(sorted(hit - after), sorted(after - hit)))
+
+
+@pytest.mark.parametrize("hardship", ["none", "nothing is small", "all hashes collide"])
+def test_nested_and_touching_spans_match_brute_force(spark, settings, monkeypatch, hardship):
+    if hardship == "nothing is small":
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(decontamination, "broadcast_if_small", materialize)
+    elif hardship == "all hashes collide":
+        monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(*columns) % 1)
+    items = [Random(-size).choices("abcd", k=size) for size in (1, 2, 3, 9, 14)]
+    texts = [Random(size).choices("abcd", k=size) for size in range(60)]
+    benchmark = rows_of(spark, "benchmark", enumerate(map(" ".join, items)))
+    checked = with_contamination(corpus(spark, map(" ".join, texts)), benchmark, Contamination(4))
+
+    expected = [spans_by_brute_force(text, items, 4) for text in texts]
+    assert by_id(checked, "spans") == expected
+    assert by_id(checked, "n_hit") == [sum(end - start for start, end in each) for each in expected]
+
+
+def test_a_very_long_text_that_is_hit_throughout_is_one_span(spark):
+    benchmark = rows_of(spark, "benchmark", [(1, "la " * 13)])
+    checked = with_contamination(corpus(spark, ["la " * 300_000]), benchmark)
+    assert values(checked, "n_hit", "spans") == [(300_000, [(0, 300_000)])]
+    assert drop_contaminated(corpus(spark, ["la " * 300_000]), benchmark).isEmpty()
+
+
+def test_cutting_a_few_spans_shuffles_no_document(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    benchmark = rows_of(spark, "benchmark", [(1, "red fox")])
+    checked = with_contamination(corpus(spark, ["a red fox", "clean"]), benchmark)
+    assert "Exchange hashpartitioning" not in executed_plan(remove_spans(checked))

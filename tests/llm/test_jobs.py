@@ -6,6 +6,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
@@ -67,10 +68,25 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert result.collect() == []
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plans of all the steps that are stored on the way to a result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, path):
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return plans
+
+
 @pytest.mark.parametrize("job", [jobs.quality_rule_verdicts, jobs.benchmark_overlap])
-def test_built_in_jobs_run_no_python_and_shuffle_no_text(spark, small_source, settings, job):
+def test_built_in_jobs_run_no_python_and_shuffle_no_text(
+    spark, small_source, settings, stored_plans, job
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = executed_plan(job(spark, small_source))
+    plan = "\n".join([executed_plan(job(spark, small_source)), *stored_plans])
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
     shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
     assert shuffled and not any(re.search(r"(\[|, )text#\d+[,\]]", step) for step in shuffled)
