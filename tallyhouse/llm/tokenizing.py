@@ -18,6 +18,7 @@ ID_BYTES = 4
 
 _PIECE = "piece int, start long, length long, ids binary"
 _PIECE_TYPES = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
+# Just under the two thirds of 2**20 entries at which a dictionary would double its table.
 _MAX_CACHED_WORDS = 690_000
 _MAX_CACHED_BYTES = 48
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
