@@ -15,7 +15,8 @@ from tallyhouse.llm.documents import identity, spare_names, text_or_empty, with_
 from tallyhouse.operators.joins import broadcast_if_small, not_matching, stack
 from tallyhouse.sources.scratch import materialize
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, as Java matches such a class by a table, many times faster than several ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _OPENING_WORDS = 4
 
