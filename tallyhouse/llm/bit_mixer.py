@@ -1,19 +1,21 @@
 """Predicting the bits of a text by logistic context mixing (Mahoney, 2005).
 
-Five predictors count the zeros and ones that followed a hashed context: the last one, two, three
+Five predictors count the zeros and ones that followed a context: the last one, two, three
 and four bytes, and the word so far. A mixer adds up their log-odds with one of many sets of
 weights; the gate that picks the set is how often the longest contexts have been seen. An adaptive
 probability map then corrects what the mixer gets wrong at each place in a byte.
 
 All of this depends only on a byte and the few before it, which fit in one 64-bit *event*. Events
 recur, so a block of text is worked through once per distinct event. A byte is coded as two halves
-of four bits, and the fifteen counters that a context needs for a half lie side by side.
+of four bits. Counts are kept by *gram*, a whole context with the byte that followed it, so no two
+contexts share a count. In sorted order, the grams that agree up to any bit lie side by side.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyhouse.llm.unigrams import tokens
@@ -21,8 +23,9 @@ from tallyhouse.llm.unigrams import tokens
 SPAN_BYTES = 2**22
 
 _ORDERS = (1, 2, 3, 4, 7)
-_CONTEXT_MASKS = np.array([[256**order - 1] for order in _ORDERS], np.uint64)
-_CONTEXT_SEEDS = np.array([[order] for order in _ORDERS], np.uint64) << 5
+_GRAM_MASKS = np.array([256 ** (order + 1) - 1 for order in _ORDERS], np.uint64)
+# A context's key is its bytes, with the number of its predictor above them.
+_CONTEXT_BITS = 56
 _ALWAYS_KEPT = 256**5 - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,26 +45,44 @@ _MIXER_RATE = 0.05
 _MAP_RATE = 0.02
 _EVENTS_PER_STEP = 4096
 _FEWEST_STEPS = 8
+_READ_AT_ONCE = 2**19
+_SEARCHED_AT_ONCE = 2**11
 _SCORED_AT_ONCE = 2**16
 _MEMO_BITS = 22
+# Costs are multiples of this, so that their sums don't depend on the order of adding.
+_COST_UNIT = 2.0**-20
 
 WEIGHTS_SHAPE = (len(_ORDERS), 2 * _LEVELS**2)
 MAP_SHAPE = (17 * 15 * _MAP_STEPS,)
 
 
+class Counts(NamedTuple):
+    """One predictor's sorted grams, and the sum of the counts before each and after the last."""
+
+    grams: np.ndarray
+    before: np.ndarray
+
+
 class Mixer(NamedTuple):
-    """Each counter's log-odds and level of experience, the weight sets and the map's shifts."""
+    """Each predictor's counts, the weight sets, the map's shifts, and how many learners counted."""
 
-    log_odds: np.ndarray
-    levels: np.ndarray
+    counts: tuple[Counts, ...]
     weights: np.ndarray
     shifts: np.ndarray
+    n_learners: float = 1
+
+
+class _Reading(NamedTuple):
+    """One predictor's log-odds by (gram, bit) and levels by (gram, half), and each event's gram."""
+
+    log_odds: np.ndarray
+    levels: np.ndarray
+    rows: np.ndarray
 
 
 class _Halves(NamedTuple):
-    """Half bytes: the counters by (predictor, bit, half), and the rest by (bit, half)."""
+    """Half bytes, by (bit, half)."""
 
-    counters: np.ndarray
     bits: np.ndarray
     places: np.ndarray
 
@@ -75,29 +96,45 @@ class _Prediction(NamedTuple):
 
 
 class Learner:
-    """Learns online: each block is first predicted from the earlier ones, and only then counted."""
+    """Learns online: each block is first predicted from the earlier ones, and only then counted.
+
+    Its counts grow with what it reads. From `n_counters` grams on it `is_full`, which asks the
+    caller to `take_counts` and keep them elsewhere.
+    """
 
     def __init__(self, n_counters: int):
-        self.counts = np.zeros((n_counters, 2), np.uint32)
-        self.mixer = new_mixer(n_counters)
+        self.mixer = new_mixer()
+        self._n_counters = n_counters
         self._weight_energy = np.ones(WEIGHTS_SHAPE)
         self._shift_energy = np.ones(MAP_SHAPE)
 
     def learn(self, texts: list[bytes]) -> None:
         for span in _event_spans(_spelled(texts)[0], SPAN_BYTES):
             events, repeats = np.unique(span, return_counts=True)
-            repeats = np.where(_is_padding(events), 0, repeats).astype(np.uint32)
-            n_steps = max(len(events) // _EVENTS_PER_STEP + 1, _FEWEST_STEPS)
-            # Strides through the sorted events give every gradient step a cross-section of them.
-            for step in range(n_steps):
-                self._adapt(events[step::n_steps], repeats[step::n_steps].astype(np.float32))
+            is_text = ~_is_padding(events)
+            events, repeats = events[is_text], repeats[is_text]
+            for part in _strides(len(events) // _READ_AT_ONCE + 1):
+                self._adapt(events[part], repeats[part].astype(np.float32))
             self._count(events, repeats)
 
+    def is_full(self) -> bool:
+        return sum(len(counts.grams) for counts in self.mixer.counts) >= self._n_counters
+
+    def take_counts(self) -> tuple[Counts, ...]:
+        """Give up the counts so far, and go on with the same weights and map."""
+        counts, self.mixer = self.mixer.counts, self.mixer._replace(counts=new_mixer().counts)
+        return counts
+
     def _adapt(self, events: np.ndarray, repeats: np.ndarray) -> None:
+        readings = _read(self.mixer, events)
+        # Strides through the sorted events give every gradient step a cross-section of them.
+        for step in _strides(max(len(events) // _EVENTS_PER_STEP + 1, _FEWEST_STEPS)):
+            halves = _halves(events[step])
+            self._step(halves, _predict(self.mixer, halves, readings, step), repeats[step])
+
+    def _step(self, halves: _Halves, predicted: _Prediction, repeats: np.ndarray) -> None:
         """One AdaGrad step on the coding cost, for the weights and for the map."""
         weights, shifts = self.mixer.weights, self.mixer.shifts
-        halves = _halves(events, len(self.counts))
-        predicted = _predict(self.mixer, halves)
         bits, repeats = halves.bits.astype(np.float32), np.tile(repeats, 2)
 
         pulls = (predicted.inputs * ((bits - _squash(predicted.mixed)) * repeats)).sum(axis=1)
@@ -111,76 +148,173 @@ class Learner:
         shifts += _MAP_RATE * gradient / np.sqrt(self._shift_energy)
 
     def _count(self, events: np.ndarray, repeats: np.ndarray) -> None:
-        touched = np.zeros(len(self.counts), bool)
-        for step in _slices(len(events), _EVENTS_PER_STEP):
-            counters, bits, _ = _halves(events[step], len(self.counts))
-            amounts = np.tile(repeats[step], 8 * len(_ORDERS))
-            np.add.at(self.counts.ravel(), (2 * counters + bits).ravel(), amounts)
-            touched[counters.ravel()] = True
-        for part in _slices(len(touched), 2**18):
-            changed = part.start + np.flatnonzero(touched[part])
-            readings = read_counters(self.counts.take(changed, axis=0))
-            self.mixer.log_odds[changed], self.mixer.levels[changed] = readings
+        grown = []
+        for mask, counts in zip(_GRAM_MASKS, self.mixer.counts):
+            grams, rows = np.unique(events & mask, return_inverse=True)
+            grown.append(_added(counts, grams, np.bincount(rows, repeats).astype(np.int64)))
+        self.mixer = self.mixer._replace(counts=tuple(grown))
 
 
 class Scorer:
-    """Codes texts with a mixer that no longer learns, and remembers what recent events cost."""
+    """Codes texts with a mixer that no longer learns, and remembers what recent events cost.
 
-    def __init__(self, mixer: Mixer):
-        self._mixer = mixer
+    A mixer that `is_partial` has only the contexts that were seen at least some number of times.
+    Events that need another context are left open, for a scorer that has `fetched` the others.
+    """
+
+    def __init__(self, mixer: Mixer, is_partial: bool = False, fetched: Sequence[Counts] = ()):
+        self.mixer = mixer
+        self._fetched = fetched
+        self._is_partial = is_partial
         self._events = np.full(2**_MEMO_BITS, _PAD, np.uint64)
         self._bits = np.zeros(2**_MEMO_BITS, np.float32)
 
-    def code_lengths(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text takes, and its bytes: its tokens with one space between them."""
+    def code_lengths(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Each text's bits, its bytes (its tokens, one space apart), and the events left open."""
         stream, sizes = _spelled(texts)
-        spans = map(self._bits_of, _event_spans(stream, _SCORED_AT_ONCE))
-        costs = np.concatenate([np.zeros(len(_PADDING), np.float32), *spans])
-        by_text = np.split(costs, np.cumsum(sizes)[:-1])
-        return np.array([cost.sum(dtype=np.float64) for cost in by_text]), sizes - len(_PADDING)
-
-    def _bits_of(self, events: np.ndarray) -> np.ndarray:
+        costs, open_events = [np.zeros(len(_PADDING), np.float32)], []
+        for events in _event_spans(stream, _SCORED_AT_ONCE):
+            costs.append(self.bits_of(events))
+            open_events.append(events[np.isnan(costs[-1])].view(np.int64))
+        costs, starts = np.concatenate(costs), _sums_before(sizes)
+        open_places = np.flatnonzero(np.isnan(costs))
+        costs[open_places] = 0
+        return (
+            np.array([cost.sum(dtype=np.float64) for cost in np.split(costs, starts[1:-1])]),
+            np.diff(starts) - len(_PADDING),
+            pa.ListArray.from_arrays(open_places.searchsorted(starts), np.concatenate(open_events)),
+        )
+
+    def bits_of(self, events: np.ndarray) -> np.ndarray:
         slots = _memo_slots(events)
         bits, missed = self._bits.take(slots), np.flatnonzero(self._events.take(slots) != events)
         new, places = np.unique(events[missed], return_inverse=True)
-        new_bits, slots = event_bits(self._mixer, new), _memo_slots(new)
+        new_bits, slots = self._new_bits(new), _memo_slots(new)
         self._events[slots], self._bits[slots], bits[missed] = new, new_bits, new_bits[places]
         return bits
 
+    def _new_bits(self, events: np.ndarray) -> np.ndarray:
+        if not self._is_partial:
+            return event_bits(self.mixer, events, self._fetched)
+        # The longest context contains the others, so these were seen at least as often.
+        known = _has_context(self.mixer.counts[-1], events)
+        bits = np.full(len(events), np.nan, np.float32)
+        bits[known] = event_bits(self.mixer, events[known])
+        return bits
+
 
-def new_mixer(n_counters: int) -> Mixer:
+def new_mixer() -> Mixer:
     """A mixer that knows nothing, and so takes eight bits for every byte."""
     return Mixer(
-        np.zeros(n_counters, np.float32),
-        np.zeros(n_counters, np.uint8),
+        (Counts(np.zeros(0, np.uint64), np.zeros(1, np.int64)),) * len(_ORDERS),
         np.full(WEIGHTS_SHAPE, 1 / len(_ORDERS), np.float32),
         np.zeros(MAP_SHAPE, np.float32),
     )
 
 
-def read_counters(counts: np.ndarray, n_learners: float = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The log-odds and levels of counters of (zeros, ones) that `n_learners` have filled.
+def count_rows(counts: Sequence[Counts]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The predictors' counts as batches of (key of a context, next byte, count)."""
+    for predictor, (grams, before) in enumerate(counts):
+        for part in _slices(len(grams), 2**16):
+            amounts = before[1:][part] - before[part]
+            yield _context_keys(predictor, grams[part]), (grams[part] & 255).view(np.int64), amounts
 
-    Levels are per learner, so that a gate means the same as when its weights were learned.
-    """
-    zeros, ones = counts.astype(np.float32).T
-    levels = np.minimum(np.ceil(np.log1p((zeros + ones) / n_learners)), _LEVELS - 1)
-    return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), levels.astype(np.uint8)
 
+def counts_of_rows(keys: np.ndarray, nexts: np.ndarray, amounts: np.ndarray) -> tuple[Counts, ...]:
+    """The reverse of `count_rows`, in any order."""
+    all_grams, counts = keys.astype(np.uint64) << 8 | nexts.astype(np.uint64), []
+    for predictor in range(len(_ORDERS)):
+        own = keys >> _CONTEXT_BITS == predictor
+        grams, first = np.unique(all_grams[own], return_index=True)
+        counts.append(Counts(grams, _sums_before(amounts[own][first])))
+    return tuple(counts)
 
-def event_bits(mixer: Mixer, events: np.ndarray) -> np.ndarray:
-    """The bits that the last byte of each event takes."""
-    nats = np.empty(len(events), np.float32)
-    for step in _slices(len(events), _EVENTS_PER_STEP):
-        halves = _halves(events[step], len(mixer.log_odds))
-        against = _predict(mixer, halves).refined * (1 - 2 * halves.bits).astype(np.float32)
-        nats[step] = np.log((1 + np.exp(against)).prod(axis=0)).reshape(2, -1).sum(axis=0)
-    return np.where(_is_padding(events), 0, nats / np.log(np.float32(2)))
 
+def shortest_lacking(mixer: Mixer, events: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of the shortest context that a partial mixer lacks, for events left open."""
+    keys, lacking = _context_keys(len(_ORDERS) - 1, events), np.arange(len(events))
+    for predictor in reversed(range(len(_ORDERS) - 1)):
+        grams = events[lacking] & _GRAM_MASKS[predictor]
+        lacks = ~_has_context(mixer.counts[predictor], grams)
+        lacking = lacking[lacks]
+        keys[lacking] = _context_keys(predictor, grams[lacks])
+    return (keys.view(np.uint64) * _MULTIPLIER) >> 32
 
-def _predict(mixer: Mixer, halves: _Halves) -> _Prediction:
-    inputs = mixer.log_odds.take(halves.counters)
-    four_bytes, word = mixer.levels.take(halves.counters[-2:, 0])
+
+def event_bits(mixer: Mixer, events: np.ndarray, fetched: Sequence[Counts] = ()) -> np.ndarray:
+    """The bits that the last byte of each event takes. `fetched` adds to the mixer's counts."""
+    nats, readings = np.empty(len(events), np.float32), _read(mixer, events, fetched)
+    for step in _slices(len(events), _EVENTS_PER_STEP):
+        halves = _halves(events[step])
+        refined = _predict(mixer, halves, readings, step).refined
+        against = refined * (1 - 2 * halves.bits).astype(np.float32)
+        nats[step] = np.log((1 + np.exp(against)).prod(axis=0)).reshape(2, -1).sum(axis=0)
+    bits = np.rint(nats / np.log(np.float32(2)) / _COST_UNIT) * _COST_UNIT
+    return np.where(_is_padding(events), 0, bits)
+
+
+def _read(mixer: Mixer, events: np.ndarray, fetched: Sequence[Counts] = ()) -> list[_Reading]:
+    """Levels are per learner, so that a gate means the same as when its weights were learned."""
+    readings = []
+    for predictor, mask in enumerate(_GRAM_MASKS):
+        grams, rows = np.unique(events & mask, return_inverse=True)
+        log_odds = np.empty((len(grams), 8), np.float32)
+        levels = np.empty((len(grams), 2), np.uint8)
+        for part in _slices(len(grams), _SEARCHED_AT_ONCE):
+            found = _bit_counts(mixer.counts[predictor], grams[part])
+            if fetched:
+                found += _bit_counts(fetched[predictor], grams[part])
+            zeros, ones = found
+            log_odds[part] = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)).T
+            seen = (zeros[::4] + ones[::4]) / mixer.n_learners
+            levels[part] = np.minimum(np.ceil(np.log1p(seen)), _LEVELS - 1).T
+        readings.append(_Reading(log_odds, levels, rows))
+    return readings
+
+
+def _bit_counts(counts: Counts, grams: np.ndarray) -> np.ndarray:
+    """The zeros and the ones counted at each bit of the last byte of some sorted grams."""
+    least, greatest = grams >> 8 << 8, grams | 255
+    start = counts.grams.searchsorted(least[0])
+    near = counts.grams[start : counts.grams.searchsorted(greatest[-1], "right")]
+    before = counts.before[start:]
+    low, high = before[near.searchsorted(least)], before[near.searchsorted(greatest, "right")]
+    found = np.empty((2, 8, len(grams)), np.float32)
+    for bit in range(8):
+        prefixes = grams >> (7 - bit)
+        middle = before[near.searchsorted((prefixes | 1) << (7 - bit))]
+        found[0, bit], found[1, bit] = middle - low, high - middle
+        is_one = prefixes & 1 == 1
+        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+    return found
+
+
+def _added(counts: Counts, grams: np.ndarray, amounts: np.ndarray) -> Counts:
+    """The counts with `amounts` more of some sorted, distinct grams."""
+    places = counts.grams.searchsorted(grams)
+    is_new = places == counts.grams.searchsorted(grams, "right")
+    totals = np.diff(counts.before)
+    totals[places[~is_new]] += amounts[~is_new]
+    totals = np.insert(totals, places[is_new], amounts[is_new])
+    return Counts(np.insert(counts.grams, places[is_new], grams[is_new]), _sums_before(totals))
+
+
+def _has_context(counts: Counts, grams: np.ndarray) -> np.ndarray:
+    if not len(counts.grams):
+        return np.zeros(len(grams), bool)
+    nearest = counts.grams.take(counts.grams.searchsorted(grams >> 8 << 8), mode="clip")
+    return nearest >> 8 == grams >> 8
+
+
+def _context_keys(predictor: int, grams: np.ndarray) -> np.ndarray:
+    return (grams >> 8 | predictor << _CONTEXT_BITS).view(np.int64)
+
+
+def _predict(mixer: Mixer, halves: _Halves, readings: list[_Reading], step: slice) -> _Prediction:
+    """Predict `halves`, which are those of a `step` through the events that were read."""
+    inputs = np.array([read.log_odds.take(read.rows[step], axis=0).T for read in readings])
+    inputs = np.concatenate([inputs[:, :4], inputs[:, 4:]], axis=2)
+    four_bytes, word = (read.levels.take(read.rows[step], 0).T.ravel() for read in readings[-2:])
     is_low = halves.places[0] > 0
     gates = (is_low * _LEVELS + four_bytes) * _LEVELS + word
     mixed = (inputs * mixer.weights.take(gates, axis=1)[:, None]).sum(axis=0)
@@ -189,17 +323,14 @@ def _predict(mixer: Mixer, halves: _Halves) -> _Prediction:
     return _Prediction(inputs, gates, mixed, map_cells, mixed + mixer.shifts.take(map_cells))
 
 
-def _halves(events: np.ndarray, n_counters: int) -> _Halves:
+def _halves(events: np.ndarray) -> _Halves:
     """The high halves of the events' last bytes, followed by the low halves."""
     high, low = (events >> 4) & 15, events & 15
     known = np.concatenate([np.zeros_like(high), high + 1])
-    contexts = ((events >> 8) & _CONTEXT_MASKS) * _MULTIPLIER
-    hashes = (np.tile(contexts ^ (contexts >> 32) ^ _CONTEXT_SEEDS, 2) ^ known) * _MULTIPLIER
-    first = (((hashes >> 32) * (n_counters - 14)) >> 32).view(np.int64)
     values = np.concatenate([high, low]).view(np.int64)
     nodes = _NODES.take(values, axis=1)
     places = known.view(np.int64) * 15 + nodes
-    return _Halves(first[:, None] + nodes, _BITS.take(values, axis=1), places)
+    return _Halves(_BITS.take(values, axis=1), places)
 
 
 def _memo_slots(events: np.ndarray) -> np.ndarray:
@@ -242,5 +373,15 @@ def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
 
 
+def _sums_before(amounts: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(amounts) + 1, np.int64)
+    np.cumsum(amounts, out=sums[1:])
+    return sums
+
+
+def _strides(count: int) -> Iterator[slice]:
+    return (slice(start, None, count) for start in range(count))
+
+
 def _slices(total: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, total)) for start in range(0, total, size))

@@ -3,30 +3,56 @@
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bit_mixer import (
     MAP_SHAPE,
     SPAN_BYTES,
     WEIGHTS_SHAPE,
+    Counts,
     Learner,
     Mixer,
     Scorer,
+    count_rows,
+    counts_of_rows,
     new_mixer,
-    read_counters,
+    shortest_lacking,
 )
-from tallyhouse.llm.blocks import measured, next_block, per_worker, texts_in, utf8
-from tallyhouse.llm.training import sum_over_partitions
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.llm.blocks import blocks, next_block, per_worker, texts_in, utf8
+from tallyhouse.llm.documents import with_findings
+from tallyhouse.operators.joins import broadcast_if_small, lookup, stack
+from tallyhouse.sources.scratch import materialize
 
 _FIRST_BLOCK_BYTES = 2**12
 # A little less than a span, so that the text which ends a block seldom starts another span.
 _BLOCK_BYTES = SPAN_BYTES - 2**17
 _CROWD_ROWS = 1024
+_MAX_COMMON = 2**20
+# A learner gives a row for each count, and a last one with all else that it has learned.
+_LEARNED = "context long, next long, count long, state array<double>"
+# A parcel is `size` pairs of numbers, compressed, on their way to the task that has their bucket.
+_PARCEL = "bucket long, size long, packed binary"
+_BUCKETS_PER_TASK = 16
+_COUNTS_PER_TASK = 2**19
+_ANSWERED_AT_ONCE = 2**18
+
+
+class CorpusModel(NamedTuple):
+    """A `Mixer` whose counts are a stored table, with a row for every context of the corpus.
+
+    The rows are (context, total, followers), and a follower is a count times 256 plus its byte.
+    """
+
+    contexts: DataFrame
+    weights: np.ndarray
+    shifts: np.ndarray
+    n_learners: float
 
 
 def fit_context_mixer(
@@ -37,25 +63,37 @@ def fit_context_mixer(
     n_bytes: int | None = None,
     stream_bytes: int = 2**26,
     n_counters: int = 2**22,
-) -> Mixer:
-    """Learn a `Mixer` from every text. Without rows it takes eight bits for any byte.
+) -> CorpusModel:
+    """Learn a model from every text. Without rows it takes eight bits for any byte.
 
     The corpus is dealt into `text_streams` of about `stream_bytes`, and an online learner reads
-    each. Their counts are added, so the predictors know the whole corpus; their weights and maps
-    are averaged. The model is the same whichever tasks ran twice. `n_bytes`, the rough size of all
-    texts, spares the pass that measures them.
+    each. Their counts are added by context, so the predictors know the whole corpus exactly; their
+    weights and maps are averaged. A learner that holds `n_counters` counts hands them in and counts
+    anew, which bounds its memory and loses none. The model is the same whichever tasks ran twice.
+    `n_bytes`, the rough size of all texts, spares the pass that measures them.
     """
     if n_bytes is None:
         n_bytes = documents.agg(F.sum(F.length(utf8(text)))).first()[0] or 0
-    counts, weights, shifts, (n_learners,) = sum_over_partitions(
-        text_streams(documents, n_bytes // stream_bytes + 1, key, text),
-        partial(_learn_stream, n_counters),
-        [(n_counters, 2), WEIGHTS_SHAPE, MAP_SHAPE, (1,)],
+    streams = text_streams(documents, n_bytes // stream_bytes + 1, key, text)
+    learned = materialize(streams.mapInArrow(partial(_learn_stream, n_counters), _LEARNED))
+    contexts = materialize(
+        learned.where(F.col("context").isNotNull())
+        .repartition("context")
+        .groupBy("context", "next")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("context")
+        .agg(
+            F.sum("count").alias("total"),
+            F.sort_array(F.collect_list(F.col("count") * 256 + F.col("next"))).alias("followers"),
+        )
     )
-    if not n_learners:
-        return new_mixer(n_counters)
-    averages = [(total / n_learners).astype(np.float32) for total in (weights, shifts)]
-    return Mixer(*read_counters(counts, float(n_learners)), *averages)
+    sums = learned.select(F.posexplode("state")).groupBy("pos").sum("col").collect()
+    if not sums:
+        return CorpusModel(contexts, *new_mixer()[1:])
+    *totals, n_streams, n_learners = (total for _, total in sorted(sums))
+    averages = (np.array(totals) / n_streams).astype(np.float32)
+    weights, shifts = np.split(averages, [math.prod(WEIGHTS_SHAPE)])
+    return CorpusModel(contexts, weights.reshape(WEIGHTS_SHAPE), shifts, n_learners)
 
 
 def text_streams(
@@ -76,26 +114,181 @@ def text_streams(
     return rows.select("turn", "text").repartition(n_streams, "turn").sortWithinPartitions("turn")
 
 
-def with_mixer_scores(documents: DataFrame, mixer: Mixer, text: str = "text") -> DataFrame:
+def with_mixer_scores(
+    documents: DataFrame, model: CorpusModel, text: str = "text", max_common: int = _MAX_COMMON
+) -> DataFrame:
     """Add `score`, the log10 probability of the text, and `bits_per_byte`; lower is more typical.
 
     What is coded are the text's `tokens`, one space apart, so case in A-Z and spacing don't count
     and a null or empty text is the one byte that ends it. Scoring doesn't change the model: equal
     texts score alike, and held-out texts teach it nothing.
     """
-    scorer = per_worker(documents.sparkSession, tuple(mixer), lambda tables: Scorer(Mixer(*tables)))
+    return with_findings(
+        documents,
+        text_digest(text),
+        mixer_scores(documents, model, text, max_common),
+        lambda found: {"score": found.score, "bits_per_byte": found.bits_per_byte},
+    )
+
+
+def text_digest(text: str = "text") -> Column:
+    return F.unhex(F.sha2(utf8(text), 256))
+
+
+def mixer_scores(
+    documents: DataFrame, model: CorpusModel, text: str = "text", max_common: int = _MAX_COMMON
+) -> DataFrame:
+    """(document, score, bits_per_byte) for each distinct text; `document` is its `text_digest`.
+
+    The commonest contexts, with up to `max_common` counts, are broadcast and looked up in place.
+    Bytes that follow any other context are sent to the task that reads its share of the model's
+    table, and are coded there. The limit doesn't change the result.
+    """
+    spark = documents.sparkSession
+    counts, others, n_rare = _most_common(model.contexts, max_common)
+    common = Mixer(counts, model.weights, model.shifts, model.n_learners)
+    scorer = per_worker(spark, common, partial(Scorer, is_partial=n_rare > 0))
+    n_tasks = max(n_rare // _COUNTS_PER_TASK + 1, 2 * spark.sparkContext.defaultParallelism)
+    n_buckets = n_tasks * _BUCKETS_PER_TASK
+
+    texts = documents.select(F.monotonically_increasing_id(), text_digest(text), utf8(text))
+    stored = materialize(
+        texts.toDF("row", "document", "text").mapInArrow(
+            lambda batches: _code_in_place(scorer(), n_buckets, batches),
+            f"row long, document binary, bits double, n_bytes long, {_PARCEL}",
+        )
+    )
+    coded = stored.where(F.col("bucket").isNull())
+    if n_rare:
+        rare = others.mapInArrow(
+            lambda batches: _rare_parcels(scorer().mixer, n_buckets, batches), _PARCEL
+        )
+        asked = stored.where(F.col("bucket").isNotNull()).select("row", *rare.columns)
+        rest = (
+            stack([rare, asked])
+            .repartition(n_tasks, "bucket")
+            .sortWithinPartitions(F.asc_nulls_first("row"))
+            .mapInArrow(lambda parcels: _code_rest(scorer().mixer, parcels), "row long, n double")
+            .groupBy("row")
+            .agg(F.sum("n").alias("rest"))
+        )
+        coded = lookup(coded, rest, ["row"]).withColumn("bits", F.expr("bits + zeroifnull(rest)"))
+    return coded.groupBy("document").agg(
+        F.min(-F.col("bits") * math.log10(2)).alias("score"),
+        F.min(F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+    )
+
 
-    def measure(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        bits, n_bytes = scorer().code_lengths(block)
-        return -bits * math.log10(2), bits / n_bytes
+def _most_common(contexts: DataFrame, limit: int) -> tuple[tuple[Counts, ...], DataFrame, int]:
+    """Up to `limit` counts of the commonest contexts, the other contexts, and their size."""
+    magnitude = F.floor(16 * F.log2("total"))
+    sizes = dict(contexts.groupBy(magnitude).agg(F.sum(F.size("followers"))).collect())
+    least = max(sizes, default=0) + 1
+    while sizes and sizes[max(sizes)] <= limit:
+        least = max(sizes)
+        limit -= sizes.pop(least)
+    common = contexts.where(magnitude >= least).select("context", "followers").toArrow()
+    counts = _counts(*_flat(*(column.combine_chunks() for column in common.columns)))
+    return counts, contexts.where(magnitude < least), sum(sizes.values())
 
-    return documents.withColumns(measured(text, measure, "score double, bits_per_byte double"))
 
+def _code_in_place(
+    scorer: Scorer, n_buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each text, and parcels of the (event, row) that are left open."""
+    for batch in batches:
+        start = 0
+        for block in blocks(batch["text"], SPAN_BYTES):
+            own, start = batch.slice(start, len(block)), start + len(block)
+            bits, n_bytes, left_open = scorer.code_lengths(block)
+            coded = pa.table(
+                {"row": own["row"], "document": own["document"], "bits": bits, "n_bytes": n_bytes}
+            )
+            rows, events = _flat(own["row"], left_open)
+            order = np.argsort(events)
+            pairs = np.array([events[order], rows[order]])
+            parcels = _parcels(scorer.mixer, n_buckets, pairs[0], pairs)
+            parcels = parcels.append_column("row", pa.repeat(own["row"][0], len(parcels)))
+            yield from pa.concat_tables([coded, parcels], promote_options="default").to_batches()
 
-def _learn_stream(n_counters: int, batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+
+def _rare_parcels(
+    common: Mixer, n_buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Parcels of (context, follower)."""
+    for batch in batches:
+        pairs = np.array(_flat(batch["context"], batch["followers"]))
+        yield from _parcels(common, n_buckets, pairs[0] << 8, pairs).to_batches()
+
+
+def _code_rest(common: Mixer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of bits by row, from parcels of counts that are followed by parcels of events."""
+    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+    fetched = ()
+    for are_counts, alike in groupby(parcels, lambda parcel: parcel["row"] is None):
+        if are_counts:
+            fetched = _counts(*np.hstack(list(_unpacked(alike))))
+            continue
+        scorer = Scorer(common, fetched=fetched)
+        for events, rows in _unpacked(alike):
+            rows, places = np.unique(rows, return_inverse=True)
+            bits = np.bincount(places, scorer.bits_of(events.view(np.uint64)))
+            yield pa.record_batch([rows, bits], ["row", "n"])
+
+
+def _parcels(common: Mixer, n_buckets: int, events: np.ndarray, pairs: np.ndarray) -> pa.Table:
+    """Deal the columns of `pairs` by the shortest context of their `events` that isn't common.
+
+    An event's longer contexts all end in that one, so it finds all that it lacks in one bucket.
+    """
+    buckets = (shortest_lacking(common, events.view(np.uint64)) % n_buckets).view(np.int64)
+    order = np.argsort(buckets, kind="stable")
+    names, sizes = np.unique(buckets, return_counts=True)
+    # Bytes of the same significance are stored together, which compresses far better.
+    planes = np.ascontiguousarray(pairs.T[order]).view(np.uint8).T
+    parts = (planes[:, stop - size : stop] for size, stop in zip(sizes, np.cumsum(sizes)))
+    packed = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts]
+    return pa.table({"bucket": names, "size": sizes, "packed": pa.array(packed, pa.binary())})
+
+
+def _unpacked(parcels: Iterator[dict]) -> Iterator[np.ndarray]:
+    """The pairs of several parcels at a time."""
+    held, size = [], 0
+    for parcel in chain(parcels, [None]):
+        if parcel:
+            planes = pa.decompress(parcel["packed"], 16 * parcel["size"], "zstd")
+            held.append(np.frombuffer(planes, np.uint8).reshape(16, -1))
+            size += parcel["size"]
+        if held and (not parcel or size >= _ANSWERED_AT_ONCE):
+            yield np.ascontiguousarray(np.hstack(held).T).view(np.int64).T
+            held, size = [], 0
+
+
+def _flat(keys: pa.Array, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return np.repeat(keys.to_numpy(), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+
+
+def _counts(contexts: np.ndarray, followers: np.ndarray) -> tuple[Counts, ...]:
+    return counts_of_rows(contexts, followers & 255, followers >> 8)
+
+
+def _learn_stream(n_counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks start small and double, so the counts never lag far behind what has been read."""
-    learner, texts, size = Learner(n_counters), texts_in(batches), _FIRST_BLOCK_BYTES
-    while block := next_block(texts, size, rows=size // 32):
+    learner, texts, n_learners = Learner(n_counters), texts_in(batches), 0
+    size = _FIRST_BLOCK_BYTES
+    block = next_block(texts, size, rows=size // 32)
+    while block:
         learner.learn(block)
-        size = min(2 * size, _BLOCK_BYTES)
-    return [learner.counts, learner.mixer.weights, learner.mixer.shifts, np.ones(1)]
+        size = _FIRST_BLOCK_BYTES if learner.is_full() else min(2 * size, _BLOCK_BYTES)
+        block = next_block(texts, size, rows=size // 32)
+        if learner.is_full() or not block:
+            n_learners += 1
+            for rows in count_rows(learner.take_counts()):
+                yield _learned(*rows, pa.nulls(len(rows[0]), pa.list_(pa.float64())))
+    if n_learners:
+        state = [*learner.mixer.weights.flat, *learner.mixer.shifts, 1, n_learners]
+        yield _learned(*[pa.nulls(1, pa.int64())] * 3, pa.array([np.array(state, float)]))
+
+
+def _learned(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), ["context", "next", "count", "state"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import prefer_small_batches, utf8
 from tallyhouse.llm.boilerplate import with_boilerplate_removed
-from tallyhouse.llm.context_mixing import fit_context_mixer, with_mixer_scores
+from tallyhouse.llm.context_mixing import fit_context_mixer, mixer_scores, text_digest
 from tallyhouse.llm.decontamination import with_contamination
 from tallyhouse.llm.html_text import with_visible_text
 from tallyhouse.llm.language import fit_languages, with_language
@@ -24,6 +24,7 @@ from tallyhouse.llm.tokenizing import token_pieces
 from tallyhouse.llm.toxicity import fit_toxicity, with_toxicity
 from tallyhouse.llm.training_shards import sharded_sequences
 from tallyhouse.llm.unigrams import count_tokens, unigram_scores
+from tallyhouse.operators.joins import lookup
 
 N_SHARDS = 16
 SEQUENCE_TOKENS = 4096
@@ -48,8 +49,10 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = documents.withColumn("held_out", is_held_out(5))
     training = documents.where(~F.col("held_out"))
     vocabulary = count_tokens(training)
-    mixer = fit_context_mixer(training, n_bytes=vocabulary.n_bytes)
-    return unigram_scores(with_mixer_scores(documents, mixer), vocabulary).select(
+    model = fit_context_mixer(training, n_bytes=vocabulary.n_bytes)
+    # The two scores meet once the texts are dropped, so that the join doesn't move them.
+    counted = unigram_scores(documents.withColumn("document", text_digest()), vocabulary)
+    return lookup(counted, mixer_scores(documents, model), ["document"]).select(
         "doc_id",
         "held_out",
         "n_tokens",

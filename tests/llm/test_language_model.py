@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -23,7 +24,11 @@ def mixer():
 
 
 def code_lengths(mixer, texts):
-    return Scorer(mixer).code_lengths(texts)
+    return Scorer(mixer).code_lengths(texts)[:2]
+
+
+def stored_counts(model):
+    return sorted(model.contexts.collect())
 
 
 def bits_per_byte(mixer, texts):
@@ -51,7 +56,7 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(mixer, history):
 
 
 def test_each_part_of_the_model_helps_on_unseen_text(mixer):
-    blank = new_mixer(COUNTERS)
+    blank = new_mixer()
     unrefined = mixer._replace(shifts=blank.shifts)
     unweighted = unrefined._replace(weights=blank.weights)
     costs = [bits_per_byte(model, UNSEEN) for model in (mixer, unrefined, unweighted, blank)]
@@ -79,7 +84,8 @@ def test_junk_scores_below_prose_and_storage_does_not_change_the_model(spark):
         fit_context_mixer(rows, stream_bytes=100_000, n_counters=COUNTERS)
         for rows in (training, training.repartition(5))
     )
-    assert all(np.allclose(one, other, atol=1e-6) for one, other in zip(first, second))
+    assert all(np.allclose(one, other, atol=1e-6) for one, other in zip(first[1:], second[1:]))
+    assert stored_counts(first) == stored_counts(second)
 
     text = prose("new")
     scored = with_mixer_scores(corpus(spark, [text, text.upper(), text[::-1], None, " "]), first)
@@ -95,7 +101,39 @@ def test_every_stream_adds_its_counts(spark):
         fit_context_mixer(training, stream_bytes=size, n_counters=COUNTERS)
         for size in (10**9, 5000)
     )
-    assert np.array_equal(one.log_odds, many.log_odds)
+    assert stored_counts(one) == stored_counts(many)
+
+
+def test_contexts_that_were_never_seen_read_no_counts_of_others():
+    learner = Learner(999)
+    learner.learn([prose(number, 300).encode() for number in range(20)])
+    unrefined = learner.mixer._replace(shifts=np.zeros_like(learner.mixer.shifts))
+    events = np.array([int.from_bytes(bytes([byte]) * 8, "big") for byte in range(1, 8)], np.uint64)
+    assert event_bits(unrefined, events) == pytest.approx(8)
+
+
+def test_counts_are_exact_however_few_a_learner_holds(spark):
+    texts = [prose(number, 200) for number in range(40)]
+    model = fit_context_mixer(corpus(spark, texts), stream_bytes=20_000, n_counters=999)
+    spelled = [b"\t" * 4 + b" ".join([*text.encode().lower().split(), b"\n"]) for text in texts]
+    for order in (1, 2, 3, 4):
+        grams = (text[at - order : at + 1] for text in spelled for at in range(4, len(text)))
+        assert Counter(grams) == {
+            (context % 2**56).to_bytes(order, "big") + bytes([follower % 256]): follower // 256
+            for context, _, followers in stored_counts(model)
+            for follower in followers
+            if context >> 56 == order - 1
+        }
+
+
+def test_mixer_scores_are_the_same_whatever_is_broadcast(spark):
+    model = fit_context_mixer(corpus(spark, [prose(number) for number in range(50)]))
+    texts = corpus(spark, [prose(1), prose(1), prose("new"), "ÿÿÿÿÿÿ qqq", "", None])
+    joined, both, in_place = (
+        by_id(with_mixer_scores(texts, model, max_common=limit), "score")
+        for limit in (0, 2000, 10**9)
+    )
+    assert joined == both == in_place and len(joined) == 6
 
 
 @pytest.mark.parametrize("shared_id", [7, None])
