@@ -2,8 +2,9 @@
 
 Each member of a group spreads one unit of weight over the others, so a large group ties its members
 loosely, but it does tie them. The pairs are never listed. A node's tie to a community follows from
-how many members that community has in each of the node's groups, so every step takes time in
-proportion to the memberships.
+how many members that community has in each of the node's groups. The opening sweeps, which merge
+most nodes, take time in proportion to the memberships. The closing ones weigh each membership
+against every community that is left in its group.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.scratch import materialize
 
 SWEEPS_PER_LEVEL = 2
-# In one sweep, a group invites its members to this many of the communities that lead in it.
+# In an opening sweep, a group invites its members to this many of the communities that lead in it.
 _INVITATIONS = 3
 # Weights are whole millionths, so that their sums don't depend on the order of the rows.
 _UNIT = 10**6
@@ -25,10 +26,12 @@ _TO_LIGHTER = f"NOT ({_TO_HEAVIER})"
 def find_communities(memberships: DataFrame, resolution: float = 1.0) -> DataFrame:
     """(node, community) for the distinct rows (group, node) of `memberships`.
 
-    Nodes move to the community that raises modularity most. Then each community becomes one node,
-    and so on until no move helps. At the end, single nodes may leave the community that they were
-    carried into. A higher `resolution` gives smaller communities. A community is labelled by some
-    node's id, and a node that meets no other is its own. Nothing is random.
+    Nodes move to a community that raises modularity. Then each community becomes one node, and so
+    on. At first a node chooses among the communities that lead in its groups; once that helps no
+    more, among all that it meets, until no move helps. At the end, single nodes may leave the
+    community that they were carried into for the best of all. A higher `resolution` gives smaller
+    communities. A community is labelled by some node's id, and a node that meets no other is its
+    own. Nothing is random.
     """
     pairs = memberships.toDF("group", "node")
     sizes = pairs.groupBy("group").agg(F.count("*").alias("size"))
@@ -39,13 +42,16 @@ def find_communities(memberships: DataFrame, resolution: float = 1.0) -> DataFra
     strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
     nodes = materialize(members.groupBy("node").agg(strength, F.col("node").alias("community")))
     penalty = resolution / (nodes.agg(F.sum("strength")).first()[0] or 1)
-    levels = []
+    levels, invitations = [], _INVITATIONS
     while True:
-        nodes = materialize(_move_nodes(nodes, members, penalty))
+        nodes = materialize(_move_nodes(nodes, members, penalty, invitations=invitations))
         if nodes.where(F.col("community") != F.col("node")).isEmpty():
-            break
+            if invitations is None:
+                break
+            invitations = None
+            continue
         for _ in range(SWEEPS_PER_LEVEL - 1):
-            nodes = materialize(_move_nodes(nodes, members, penalty))
+            nodes = materialize(_move_nodes(nodes, members, penalty, invitations=invitations))
         levels.append(nodes)
         # A group that lies within one community can't tie it to another any more.
         merged = _relabel(members, "node", nodes).groupBy("group", "node", "size", "weight")
@@ -68,22 +74,28 @@ def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
 
 
 def _move_nodes(
-    nodes: DataFrame, members: DataFrame, penalty: float, direction: str = _TO_HEAVIER
+    nodes: DataFrame,
+    members: DataFrame,
+    penalty: float,
+    direction: str = _TO_HEAVIER,
+    invitations: int | None = None,
 ) -> DataFrame:
     """Let all nodes choose between their community and those they are invited to, at the same time.
 
     A node moves only if its best choice lies in the `direction`. That keeps neighbours from
-    swapping places for ever, and means that a level with any move ends with fewer nodes.
+    swapping places for ever, and means that a level with any move ends with fewer nodes. Without a
+    number of `invitations`, a group invites its members to every community in it.
     """
     totals = nodes.groupBy("community").agg(F.sum("strength").alias("total"))
     nodes = materialize(lookup(nodes, totals, ["community"]))
     placed = materialize(lookup(members, nodes, ["node"]))
     present = placed.groupBy("group", "community", "total").agg(F.sum("n").alias("n_present"))
     leading = [F.desc("n_present"), F.desc("total"), "community"]
-    leaders = top_rows(present, ["group"], leading, _INVITATIONS).selectExpr(
+    inviting = top_rows(present, ["group"], leading, invitations) if invitations else present
+    offers = inviting.selectExpr(
         "group", "community AS option", "total AS option_total", "n_present"
     )
-    to_others = lookup(placed, leaders, ["group"], "inner").where("option != community")
+    to_others = lookup(placed, offers, ["group"], "inner").where("option != community")
     # Staying is an option even for a node that has no group left.
     to_own = stack([lookup(placed, present.drop("total"), ["group", "community"]), nodes])
     to_own = to_own.withColumns(

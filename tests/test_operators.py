@@ -121,6 +121,18 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert values(connected_components(table(spark, one=one, other=other))) == expected
 
 
+def test_nodes_find_each_other_even_if_other_communities_lead_in_all_their_groups(spark):
+    couples = [(node, node + 1) for node in range(2, 38, 2)]
+    mixed = [(0, 1, *range(start, start + 6)) for start in range(2, 38, 6)]
+    meetings = [(group, node) for group, met in enumerate(couples * 30 + mixed) for node in met]
+    groups, nodes = zip(*meetings)
+
+    members = defaultdict(tuple)
+    for node, community in values(find_communities(table(spark, group=groups, node=nodes))):
+        members[community] += (node,)
+    assert sorted(members.values()) == [(0, 1), *couples]
+
+
 def test_communities_recover_planted_groups(spark):
     rng = random.Random(4)
     weights = Counter()
