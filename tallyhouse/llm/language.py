@@ -2,12 +2,11 @@
 
 The kernel of two texts is the number of character n-grams, of all lengths up to four, that are
 present in both, scaled so that it is 1 for a text with itself (Ionescu and Popescu, 2014). Texts
-are compared with a few landmark texts only, which is the Nyström method. N-grams are hashed into a
-fixed number of columns, so that the kernels of a block of texts are one matrix product.
+are compared with a few landmark texts only, which is the Nyström method. A text is the set of its
+n-grams' 64-bit hashes, so even a very long one shares with a landmark only what both contain.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +20,26 @@ from tallyhouse.llm.training import class_sizes, labelled_sample, sum_over_parti
 UNDETERMINED = "und"
 
 _LONGEST_GRAM = 4
-_COLUMN_BITS = 15
 _ROWS_PER_BLOCK = 128
-_MULTIPLIER = np.uint32(0x9E3779B1)
+_CELLS_PER_BLOCK = 2**25
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class LanguageModel(NamedTuple):
-    """The languages, and for each its landmarks' n-grams weighted by their dual coefficients."""
+    """The languages, the landmarks' sorted n-grams, and their weights by (n-gram, language)."""
 
     languages: list[str]
+    grams: np.ndarray
     weights: np.ndarray
 
 
+class _Landmarks(NamedTuple):
+    """The sorted n-grams of all landmarks, and where those of each one are among them."""
+
+    grams: np.ndarray
+    places: list[np.ndarray]
+
+
 def fit_languages(
     documents: DataFrame,
     language: str = "lang",
@@ -52,20 +59,25 @@ def fit_languages(
     labels = documents.select(key, F.col(language).cast("string"))
     sizes = class_sizes(labels)
     if not sizes:
-        return LanguageModel([UNDETERMINED], np.zeros((2**_COLUMN_BITS, 1), np.float32))
+        return LanguageModel([UNDETERMINED], np.zeros(0, np.uint64), np.zeros((0, 1)))
     sample = labelled_sample(documents.select(key, text), labels, sizes, max_training_rows)
     grams = measured("text", _packed_presence, "grams binary", rows=_ROWS_PER_BLOCK)["grams"]
     chosen = sample.orderBy("rank", "id", "label").limit(n_landmarks).select(grams).collect()
-    packed = np.array([np.frombuffer(row[0], np.uint8) for row in chosen])
+    present = [np.frombuffer(row[0], np.uint64) for row in chosen]
+    known = _distinct(np.concatenate(present))
+    landmarks = _Landmarks(known, [_places(known, own).astype(np.uint32) for own in present])
 
+    shared = documents.sparkSession.sparkContext.broadcast(landmarks)
     gram, moments = sum_over_partitions(
         sample.select("label", "text"),
-        partial(_normal_equations, packed, len(sizes)),
-        [(len(packed), len(packed)), (len(packed), len(sizes))],
+        lambda batches: _normal_equations(shared.value, len(sizes), batches),
+        [(len(present), len(present)), (len(present), len(sizes))],
     )
-    landmarks = _unit_rows(np.unpackbits(packed, axis=1))
-    duals = solve_nystrom(landmarks @ landmarks.T, gram, moments, penalty)
-    return LanguageModel(list(sizes), landmarks.T @ duals.astype(np.float32))
+    duals = solve_nystrom(_kernels(landmarks, present), gram, moments, penalty)
+    weights = np.zeros((len(known), len(sizes)))
+    for places, dual in zip(landmarks.places, duals * _scales(present)[:, None]):
+        weights[places] += dual
+    return LanguageModel(list(sizes), known, weights.astype(np.float32))
 
 
 def with_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -73,32 +85,24 @@ def with_language(documents: DataFrame, model: LanguageModel, text: str = "text"
 
     Ties go to the first language by name. A text that is null or has no letter is `und`, score 0.
     """
-    weights = documents.sparkSession.sparkContext.broadcast(model.weights)
+    shared = documents.sparkSession.sparkContext.broadcast((model.grams, model.weights))
     languages = np.array(model.languages, object)
 
     def measure(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        present = presence(block)
-        outputs = _unit_rows(present) @ weights.value
-        best = np.where(present.any(axis=1), languages[outputs.argmax(axis=1)], UNDETERMINED)
+        (known, weights), present = shared.value, presence(block)
+        sums = [weights.take(_places(known, own), 0).sum(axis=0, dtype=float) for own in present]
+        outputs = np.array(sums) * _scales(present)[:, None]
+        has_letters = [len(own) > 0 for own in present]
+        best = np.where(has_letters, languages[outputs.argmax(axis=1)], UNDETERMINED)
         return best, outputs.max(axis=1).clip(0, 1).astype(float)
 
     predicted = measured(text, measure, "lang_pred string, score double", rows=_ROWS_PER_BLOCK)
     return documents.withColumns(predicted)
 
 
-def presence(texts: list[bytes]) -> np.ndarray:
-    """Which hashed n-grams each text has, in lower case; none if it has no letter."""
-    present = np.zeros((len(texts), 2**_COLUMN_BITS), bool)
-    for row, text in zip(present, texts):
-        characters = f" {text.decode(errors='replace').lower()} "
-        if not any(map(str.isalpha, characters)):
-            continue
-        points = np.frombuffer(characters.encode("utf-32-le"), "<u4")
-        hashes = np.ones(len(points) + 1, np.uint32)
-        for last in range(min(_LONGEST_GRAM, len(points))):
-            hashes = ((hashes ^ (hashes >> 15))[:-1] + points[last:]) * _MULTIPLIER
-            row[(hashes >> (32 - _COLUMN_BITS)).astype(np.intp)] = True
-    return present
+def presence(texts: list[bytes]) -> list[np.ndarray]:
+    """The sorted hashes of the n-grams that each text has, in lower case; none without a letter."""
+    return [_grams(f" {text.decode(errors='replace').lower()} ") for text in texts]
 
 
 def solve_nystrom(
@@ -117,23 +121,57 @@ def solve_nystrom(
 
 
 def _normal_equations(
-    packed: np.ndarray, n_languages: int, batches: Iterator[pa.RecordBatch]
+    landmarks: _Landmarks, n_languages: int, batches: Iterator[pa.RecordBatch]
 ) -> list[np.ndarray]:
-    landmarks = _unit_rows(np.unpackbits(packed, axis=1))
     gram = moments = 0
     for batch in batches:
         in_blocks = blocks(batch["text"], rows=_ROWS_PER_BLOCK)
-        kernels = [_unit_rows(presence(block)) @ landmarks.T for block in in_blocks]
+        kernels = [_kernels(landmarks, presence(block)) for block in in_blocks]
         kernel = np.concatenate(kernels, dtype=float)
         gram += kernel.T @ kernel
         moments += kernel.T @ np.eye(n_languages)[batch["label"].to_numpy()]
     return [gram, moments]
 
 
+def _kernels(landmarks: _Landmarks, present: list[np.ndarray]) -> np.ndarray:
+    """The kernel by (text, landmark)."""
+    shared = np.empty((len(present), len(landmarks.places)))
+    n_rows = _CELLS_PER_BLOCK // (len(landmarks.grams) + 1) + 1
+    for start in range(0, len(present), n_rows):
+        block = present[start : start + n_rows]
+        has = np.zeros((len(landmarks.grams), len(block)), np.uint8)
+        for column, own in enumerate(block):
+            has[_places(landmarks.grams, own), column] = 1
+        for landmark, places in enumerate(landmarks.places):
+            shared[start : start + n_rows, landmark] = has.take(places, 0).sum(0, np.uint32)
+    return shared * _scales(present)[:, None] * _scales(landmarks.places)
+
+
+def _grams(characters: str) -> np.ndarray:
+    if not any(map(str.isalpha, characters)):
+        return np.zeros(0, np.uint64)
+    points = np.frombuffer(characters.encode("utf-32-le"), "<u4")
+    hashes, found = np.full(len(points) + 1, _MULTIPLIER), []
+    for last in range(min(_LONGEST_GRAM, len(points))):
+        hashes = ((hashes ^ (hashes >> 32))[:-1] + points[last:]) * _MULTIPLIER
+        found.append(_distinct(hashes))
+    return _distinct(np.concatenate(found))
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def _places(known: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Where in the sorted n-grams `known` those of `grams` are that it has."""
+    places = known.searchsorted(grams)
+    return places[known.take(places, mode="clip") == grams] if len(known) else places[:0]
+
+
 def _packed_presence(texts: list[bytes]) -> list[list[bytes]]:
-    return [[row.tobytes() for row in np.packbits(presence(texts), axis=1)]]
+    return [[own.tobytes() for own in presence(texts)]]
 
 
-def _unit_rows(present: np.ndarray) -> np.ndarray:
-    sizes = np.array([max(np.count_nonzero(row), 1) for row in present], np.float32)
-    return present * sizes[:, None] ** -0.5
+def _scales(present: list[np.ndarray]) -> np.ndarray:
+    return np.array([max(len(own), 1) for own in present]) ** -0.5

@@ -171,7 +171,7 @@ def test_the_kernel_counts_shared_grams_of_every_length_once():
         return {f" {text} "[at : at + n] for n in range(1, 5) for at in range(len(text) + 3 - n)}
 
     one, other = presence(["Bañana".encode(), "mañana año".encode()])
-    assert (one & other).sum() == len(grams("bañana") & grams("mañana año"))
+    assert len(np.intersect1d(one, other)) == len(grams("bañana") & grams("mañana año"))
 
 
 def test_nystrom_with_every_text_as_a_landmark_is_exact_kernel_ridge():
@@ -197,6 +197,18 @@ def test_rare_languages_are_learned_and_texts_without_letters_are_undetermined(s
     assert all(0.3 < score <= 1 for score in scores[:3]) and scores[3:] == [0, 0, 0]
 
 
+def test_texts_of_several_megabytes_keep_their_language(spark):
+    # Three made-up languages, each with 200 letters of its own.
+    starts = {"aa": 0x4E00, "bb": 0x5E00, "cc": 0x6E00}
+    letters = {name: [chr(start + n) for n in range(200)] for name, start in starts.items()}
+    rows = [(n, prose(n, 60, letters[name]), name) for n, name in enumerate([*letters] * 10)]
+    model = fit_languages(rows_of(spark, "documents", rows))
+
+    texts = [prose("long", 400_000, own) for own in letters.values()]
+    assert min(len(text.encode()) for text in texts) > 3 * 10**6
+    assert by_id(with_language(corpus(spark, texts), model), "lang_pred") == [*letters]
+
+
 def test_languages_of_held_out_sample_documents(spark, small_source):
     documents = jobs.read_table(spark, small_source, "documents")
     predicted = jobs.predicted_languages(spark, small_source).join(documents, "doc_id")
