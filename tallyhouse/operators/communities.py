@@ -7,23 +7,34 @@ most nodes, take time in proportion to the memberships. The closing ones weigh e
 against every community that is left in its group.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.ranking import top_rows
+from tallyhouse.operators.groups import Groups
+from tallyhouse.operators.joins import broadcast_if_small, lookup, stack
+from tallyhouse.operators.running import with_preceding
+from tallyhouse.operators.tasks import task_count
 from tallyhouse.sources.scratch import materialize
 
 SWEEPS_PER_LEVEL = 2
+# A group of more members than this is spread over several tasks.
+GIANT_SIZE = 10_000
+# This many nodes are four numbers each, some 100 MB, and may be broadcast.
+BROADCAST_NODES = 2_500_000
 # In an opening sweep, a group invites its members to this many of the communities that lead in it.
 _INVITATIONS = 3
-# Weights are whole millionths, so that their sums don't depend on the order of the rows.
-_UNIT = 10**6
 _TO_HEAVIER = "option_total > total OR option_total = total AND option < community"
 _TO_LIGHTER = f"NOT ({_TO_HEAVIER})"
 
 
-def find_communities(memberships: DataFrame, resolution: float = 1.0) -> DataFrame:
+def find_communities(
+    memberships: DataFrame,
+    resolution: float = 1.0,
+    giant_size: int = GIANT_SIZE,
+    broadcast_nodes: int = BROADCAST_NODES,
+) -> DataFrame:
     """(node, community) for the distinct rows (group, node) of `memberships`.
 
     Nodes move to a community that raises modularity. Then each community becomes one node, and so
@@ -31,40 +42,44 @@ def find_communities(memberships: DataFrame, resolution: float = 1.0) -> DataFra
     more, among all that it meets, until no move helps. At the end, single nodes may leave the
     community that they were carried into for the best of all. A higher `resolution` gives smaller
     communities. A community is labelled by some node's id, and a node that meets no other is its
-    own. Nothing is random.
+    own. Nothing is random. `giant_size` and `broadcast_nodes` affect speed only, never a result.
+    `memberships` is read several times, so it should be stored.
     """
-    pairs = memberships.toDF("group", "node")
-    sizes = pairs.groupBy("group").agg(F.count("*").alias("size"))
-    weight = F.zeroifnull(F.ceil(F.try_divide(F.lit(_UNIT), F.col("size") - 1)))
-    members = single_members = materialize(
-        lookup(pairs, sizes, ["group"]).withColumns({"weight": weight, "n": F.lit(1)})
+    pairs = memberships.toDF("group", "name")
+    # Nodes are numbered in the order of their ids, which settles ties between equal choices.
+    names = materialize(pairs.select("name").distinct())
+    numbers = broadcast_if_small(with_preceding(names, ["name"], sums={"node": F.lit(1)}))
+    groups = single_groups = Groups.of(pairs, numbers, giant_size, broadcast_nodes)
+    nodes = materialize(
+        stack([groups.strengths(), numbers.select("node")])
+        .groupBy("node")
+        .agg(F.zeroifnull(F.sum("strength")).alias("strength"), F.col("node").alias("community"))
     )
-    strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
-    nodes = materialize(members.groupBy("node").agg(strength, F.col("node").alias("community")))
-    penalty = resolution / (nodes.agg(F.sum("strength")).first()[0] or 1)
+    all_strength = nodes.agg(F.sum("strength")).first()[0] or 1
+    sweep = partial(_move_nodes, resolution=resolution, all_strength=all_strength)
     levels, invitations = [], _INVITATIONS
     while True:
-        nodes = materialize(_move_nodes(nodes, members, penalty, invitations=invitations))
+        nodes = sweep(nodes, groups, invitations=invitations)
         if nodes.where(F.col("community") != F.col("node")).isEmpty():
             if invitations is None:
                 break
             invitations = None
             continue
         for _ in range(SWEEPS_PER_LEVEL - 1):
-            nodes = materialize(_move_nodes(nodes, members, penalty, invitations=invitations))
+            nodes = sweep(nodes, groups, invitations=invitations)
         levels.append(nodes)
-        # A group that lies within one community can't tie it to another any more.
-        merged = _relabel(members, "node", nodes).groupBy("group", "node", "size", "weight")
-        members = materialize(merged.agg(F.sum("n").alias("n")).where("n < size"))
+        groups = groups.merged(nodes)
         nodes = nodes.groupBy("community").agg(
             F.col("community").alias("node"), F.sum("strength").alias("strength")
         )
 
     for finer in reversed(levels):
         nodes = _relabel(finer, "community", nodes)
+    nodes = materialize(nodes)
     for direction in (_TO_LIGHTER, _TO_HEAVIER):
-        nodes = _move_nodes(materialize(nodes), single_members, penalty, direction)
-    return nodes.select("node", "community")
+        nodes = sweep(nodes, single_groups, direction=direction)
+    ids = numbers.withColumnRenamed("name", "community")
+    return _relabel(_relabel(nodes, "community", ids), "node", ids).select("node", "community")
 
 
 def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
@@ -75,8 +90,9 @@ def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
 
 def _move_nodes(
     nodes: DataFrame,
-    members: DataFrame,
-    penalty: float,
+    groups: Groups,
+    resolution: float,
+    all_strength: int,
     direction: str = _TO_HEAVIER,
     invitations: int | None = None,
 ) -> DataFrame:
@@ -88,31 +104,25 @@ def _move_nodes(
     """
     totals = nodes.groupBy("community").agg(F.sum("strength").alias("total"))
     nodes = materialize(lookup(nodes, totals, ["community"]))
-    placed = materialize(lookup(members, nodes, ["node"]))
-    present = placed.groupBy("group", "community", "total").agg(F.sum("n").alias("n_present"))
-    leading = [F.desc("n_present"), F.desc("total"), "community"]
-    inviting = top_rows(present, ["group"], leading, invitations) if invitations else present
-    offers = inviting.selectExpr(
-        "group", "community AS option", "total AS option_total", "n_present"
-    )
-    to_others = lookup(placed, offers, ["group"], "inner").where("option != community")
     # Staying is an option even for a node that has no group left.
-    to_own = stack([lookup(placed, present.drop("total"), ["group", "community"]), nodes])
-    to_own = to_own.withColumns(
-        {
-            "option": F.col("community"),
-            "option_total": F.col("total"),
-            "n_present": F.col("n_present") - F.col("n"),
-        }
-    )
-    options = (
-        to_others.unionByName(to_own)
-        .groupBy("node", "strength", "community", "total", "option", "option_total")
-        .agg(F.expr("zeroifnull(sum(weight * n * n_present)) AS tie"))
+    staying = nodes.selectExpr("node", "community AS option", "total AS option_total", "0L AS tie")
+    ties = groups.ties(nodes, invitations).unionByName(staying)
+    # A node's options meet in one task, unless it is in more groups than one task should hold.
+    tasks = task_count(nodes.sparkSession, 2 * groups.n_members)
+    lanes = nodes.select("node", F.ceil(F.col("strength") / all_strength * tasks).alias("lanes"))
+    summed = (
+        ties.join(F.broadcast(lanes.where("lanes > 1")), "node", "left")
+        .select(*ties.columns, F.expr("zeroifnull(option % lanes) AS lane"))
+        .repartition(tasks, "node", "lane")
+        .groupBy("node", "lane", "option", "option_total")
+        .agg(F.sum("tie").alias("tie"))
     )
+    options = groups.with_nodes(summed, nodes)
 
+    penalty = resolution / all_strength
     others_there = F.expr("option_total - if(option = community, strength, 0)")
     loss = others_there * (F.col("strength") * penalty) - F.col("tie")
     outcome = F.expr(f"if({direction}, option, community) AS outcome")
     best = F.min(F.struct(loss, F.expr("option != community"), "option", outcome))
-    return options.groupBy("node", "strength").agg(best["outcome"].alias("community"))
+    chosen = F.max("strength").alias("strength"), best["outcome"].alias("community")
+    return materialize(options.groupBy("node").agg(*chosen))
