@@ -2,22 +2,30 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.communities import find_communities
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import broadcast_if_small, lookup, matching, not_matching, stack
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.running import with_preceding
+from tallyhouse.operators.tasks import task_count
 from tallyhouse.sources.scratch import materialize
 
+# A customer with more products than this is spread over several tasks. It affects speed only.
+MANY_PURCHASES = 500
+
 # Besides their own purchases, every customer is taken to have made this many like everyone else.
 _AVERAGE_PURCHASES = 5
 _RANKS_PER_ROW = 10_000
 
 
 def recommend_products(
-    lines: DataFrame, train_until: date, count: int = 10, resolution: float = 1.0
+    lines: DataFrame,
+    train_until: date,
+    count: int = 10,
+    resolution: float = 1.0,
+    many_purchases: int = MANY_PURCHASES,
 ) -> DataFrame:
     """For each customer, `count` products not bought before `train_until`, or all that are left.
 
@@ -30,33 +38,40 @@ def recommend_products(
         F.col("order_date") < train_until
     )
     training = materialize(training.select("customer_id", "order_id", "product_id"))
-    communities = find_communities(training.drop("customer_id").dropna().distinct(), resolution)
-    purchases = training.drop("order_id").distinct()
-    shelves = communities.toDF("product_id", "shelf")
+    items = materialize(training.drop("customer_id").dropna().distinct())
+    tasks = task_count(lines.sparkSession, training.count())
+    purchases = training.drop("order_id").repartition(tasks, "customer_id", "product_id").distinct()
+    shelves = broadcast_if_small(find_communities(items, resolution).toDF("product_id", "shelf"))
     # A shelf is a community, or the whole range where it is null.
-    shelved = materialize(stack([lookup(purchases, shelves, ["product_id"], "inner"), purchases]))
+    on_both = F.expr("explode(array_distinct(array(shelf, NULL)))")
+    shelved = materialize(lookup(purchases, shelves, ["product_id"]).withColumn("shelf", on_both))
+    ranking = materialize(_best_sellers(shelved))
 
     bought = shelved.where("shelf IS NULL").withColumn("bought", F.lit(True))
-    candidates = (
-        stack([suggestions(shelved, count), bought])
+    heavy = bought.groupBy("customer_id").count().where(F.col("count") > many_purchases)
+    heavy = broadcast_if_small(heavy.select("customer_id"))
+    for_heavy = (
+        stack([suggestions(matching(shelved, heavy), count, ranking), matching(bought, heavy)])
         .groupBy("customer_id", "product_id")
         .agg(F.sum("affinity").alias("affinity"), F.count("bought").alias("bought"))
         .where(F.col("bought") == 0)
     )
-    chosen = top_rows(candidates, ["customer_id"], [F.desc("affinity"), "product_id"], count)
+    leaders = broadcast_if_small(ranking.where(F.col("rank") < many_purchases + count))
+    for_others = _new_products(not_matching(shelved, heavy), count, leaders)
+    chosen = stack(
+        top_rows(candidates, ["customer_id"], [F.desc("affinity"), "product_id"], count)
+        for candidates in (for_others, for_heavy)
+    )
     return chosen.select("customer_id", "position", "product_id")
 
 
-def suggestions(shelved: DataFrame, count: int) -> DataFrame:
+def suggestions(shelved: DataFrame, count: int, ranking: DataFrame | None = None) -> DataFrame:
     """From each shelf, as many best sellers as the customer bought there, plus `count`.
 
-    So `count` of them are sure to be new to the customer. A long list is made in pieces.
+    So `count` of them are sure to be new to the customer. A long list is made in pieces. Without a
+    `ranking`, the best sellers are those of `shelved` itself.
     """
-    buyers = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
-    ranking = with_preceding(
-        buyers, [F.desc("buyers"), "product_id"], ["shelf"], sums={"rank": F.lit(1)}
-    )
-    ranking = lookup(ranking, shelved.groupBy("shelf").agg(F.count("*").alias("sold")), ["shelf"])
+    ranking = _best_sellers(shelved) if ranking is None else ranking
     first, last = F.col("first"), F.col("n_bought") + count - 1
     ranks = (
         shelved.groupBy("customer_id", "shelf")
@@ -65,7 +80,41 @@ def suggestions(shelved: DataFrame, count: int) -> DataFrame:
         .repartition("customer_id", "shelf", "first")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
     )
-    visits = F.when(F.isnull("shelf"), _AVERAGE_PURCHASES).otherwise(F.col("n_bought"))
-    return lookup(ranks, ranking, ["shelf", "rank"], "inner").select(
-        "customer_id", "product_id", (visits * (F.col("buyers") / F.col("sold"))).alias("affinity")
+    offered = lookup(ranks, ranking, ["shelf", "rank"], "inner")
+    return offered.select("customer_id", "product_id", _affinity().alias("affinity"))
+
+
+def _new_products(shelved: DataFrame, count: int, leaders: DataFrame) -> DataFrame:
+    """The `suggestions` that a customer hasn't bought, with their affinity summed over shelves.
+
+    For customers whose purchases fit in a row. The purchases are shuffled once; the suggestions,
+    which are several times as many, are made and ranked where their customer lies.
+    """
+    n_lists = F.approx_count_distinct(F.xxhash64("customer_id", "shelf"))
+    n_offered = shelved.agg(n_lists * count + F.count("*")).first()[0]
+    ranks = (
+        shelved.repartition(task_count(shelved.sparkSession, n_offered), "customer_id")
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("n_bought"), F.collect_list("product_id").alias("bought"))
+        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("n_bought") + count - 1)))
     )
+    return (
+        lookup(ranks, leaders, ["shelf", "rank"], "inner")
+        .where("NOT array_contains(bought, product_id)")
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum(_affinity()).alias("affinity"))
+    )
+
+
+def _best_sellers(shelved: DataFrame) -> DataFrame:
+    """Each shelf's products with their `buyers` and `rank` from 0, and what the shelf `sold`."""
+    buyers = materialize(shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers")))
+    ranking = with_preceding(
+        buyers, [F.desc("buyers"), "product_id"], ["shelf"], sums={"rank": F.lit(1)}
+    )
+    return lookup(ranking, buyers.groupBy("shelf").agg(F.sum("buyers").alias("sold")), ["shelf"])
+
+
+def _affinity() -> Column:
+    visits = F.when(F.isnull("shelf"), _AVERAGE_PURCHASES).otherwise(F.col("n_bought"))
+    return visits * (F.col("buyers") / F.col("sold"))

@@ -14,6 +14,7 @@ from tallyhouse.products.bundles import frequent_sets
 from tallyhouse.products.centrality import copurchase_rank
 from tallyhouse.products.communities import copurchase_communities
 from tallyhouse.products.jobs import product_communities
+from tests.costs import measured
 from tests.support import query_source, table, values
 
 
@@ -131,3 +132,18 @@ def test_communities_have_a_high_modularity(spark, small_source):
     inside = sum(a == b for a, b in edges) / len(edges)
     by_chance = sum((n / len(edges)) ** 2 for n in Counter(a for a, _ in edges).values())
     assert inside - by_chance > 0.4
+
+
+def test_suggestions_are_ranked_without_a_shuffle_unless_a_customer_bought_many(spark):
+    customers, count = 2000, 40
+    lines = spark.range(2 * customers).selectExpr(
+        "string(id div 2) AS order_id",
+        "string(id div 2) AS customer_id",
+        "string(id % 60) AS product_id",
+        "date'2023-01-01' AS order_date",
+    )
+    with measured(spark) as cost:
+        recommended = values(recommend_products(lines, date(2024, 1, 1), count))
+    assert cost.shuffled_rows < len(recommended) == customers * count
+    all_spread = recommend_products(lines, date(2024, 1, 1), count, many_purchases=1)
+    assert values(all_spread) == recommended
