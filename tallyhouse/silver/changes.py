@@ -10,7 +10,7 @@ from tallyhouse.schemas import CONTENT_COLUMNS, INGESTED_AT, INGESTION_TIMESTAMP
 from tallyhouse.silver.cleaning import with_types
 from tallyhouse.sources.pruning import key_ranges
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Draft, Warehouse, gathered
+from tallyhouse.sources.warehouse import Draft, Warehouse, gathered, is_scattered
 
 CURRENT_LINES_TABLE = "silver_current_lines"
 
@@ -18,11 +18,14 @@ CURRENT_LINES_TABLE = "silver_current_lines"
 _CHANGE_ORDER = ("changed_at", "change_id")
 
 
-def latest_deliveries(raw_orders: DataFrame) -> DataFrame:
+def latest_deliveries(raw_orders: DataFrame, ranges: str | None = None) -> DataFrame:
     """Per row_id, the delivery that was ingested last, typed, and the number of deliveries.
 
     Ties are settled by the raw text, column by column, so input order never matters. The winner
     is found by aggregation, which thins out a much-repeated line before the shuffle.
+
+    With `ranges` of row_id, the lines come ready to be written in those partitions. Lines that were
+    delivered once are shuffled for that only if their ids are scattered over the source's files.
     """
     deliveries = raw_orders.withColumnRenamed(INGESTED_AT, INGESTION_TIMESTAMP)
     only_ones, rivals = split_repeats(deliveries, "row_id")
@@ -32,7 +35,9 @@ def latest_deliveries(raw_orders: DataFrame) -> DataFrame:
         .agg(winner.alias("winner"), F.count("*").alias("deliveries"))
         .select("row_id", "winner.*", "deliveries")
     )
-    latest = stack([only_ones.withColumn("deliveries", F.lit(1)), winners])
+    if is_scattered(raw_orders, ranges):
+        only_ones = gathered(only_ones, ranges)
+    latest = stack([only_ones.withColumn("deliveries", F.lit(1)), gathered(winners, ranges)])
     return with_types(latest).selectExpr(*ORDER_COLUMNS, INGESTION_TIMESTAMP, "deliveries")
 
 
@@ -44,14 +49,14 @@ def start_current_lines(draft: Draft, raw_orders: DataFrame) -> None:
     is: after restoring it, the changes that were undone can be applied again.
     """
     if not draft.has(CURRENT_LINES_TABLE):
-        lines = latest_deliveries(raw_orders).selectExpr(
+        ranges = key_ranges(raw_orders, "row_id")
+        lines = latest_deliveries(raw_orders, ranges).selectExpr(
             *ORDER_COLUMNS,
             "CAST(NULL AS timestamp_ntz) AS changed_at",
             "CAST(NULL AS bigint) AS change_id",
             "false AS is_delete",
         )
-        ranges = key_ranges(raw_orders, "row_id")
-        draft.overwrite(CURRENT_LINES_TABLE, gathered(lines, ranges), partition_by=ranges)
+        draft.overwrite(CURRENT_LINES_TABLE, lines, partition_by=ranges)
 
 
 def read_current_lines(warehouse: Warehouse) -> DataFrame:

@@ -25,6 +25,7 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.partitioned import OPEN_FILES, write_partitioned
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.views import drop_view, point_view
 
@@ -363,7 +364,7 @@ class Draft:
         return {name: [subfolder] for name, subfolder in subfolders.items()}
 
     def _write_partitions(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        rows.write.partitionBy(_PARTITION).parquet(self.warehouse.folder.path_of(folder))
+        write_partitioned(rows, _PARTITION, self.warehouse.folder.path_of(folder))
         return _partition_folders(self.warehouse.folder, folder)
 
 
@@ -382,6 +383,14 @@ def gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return named.hint("rebalance", _PARTITION).drop(_PARTITION)
 
 
+def is_scattered(stored: DataFrame, partition_by: str | None) -> bool:
+    """Whether some task holds so many partitions that the rows should be `gathered`."""
+    if partition_by is None:
+        return False
+    files = stored.select(F.spark_partition_id().alias("task"), partition_name(partition_by))
+    return not files.distinct().groupBy("task").count().where(f"count >= {OPEN_FILES}").isEmpty()
+
+
 def _partition_folders(root: Folder, write: str) -> dict[str, str]:
     """The folders that a partitioned write has made, by the name of their partition."""
     prefix = f"{_PARTITION}="
