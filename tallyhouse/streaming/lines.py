@@ -9,7 +9,7 @@ from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.functions.fingerprints import fingerprint
-from tallyhouse.operators.joins import matching, not_matching
+from tallyhouse.operators.joins import broadcast_if_small, matching, not_matching
 from tallyhouse.operators.repeats import split_repeats
 from tallyhouse.schemas import ORDER_COLUMNS
 from tallyhouse.silver.changes import CURRENT_LINES_TABLE, merge_changes
@@ -17,7 +17,6 @@ from tallyhouse.silver.cleaning import returned_orders
 from tallyhouse.silver.enrichment import SILVER_TABLE, enrich_with
 from tallyhouse.sources.csv_lines import from_text, stream_files
 from tallyhouse.sources.pruning import key_ranges
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse, gathered
 from tallyhouse.streaming.sink import ledger_layout, publish_batches
 
@@ -75,9 +74,10 @@ def drop_redeliveries(warehouse: Warehouse, orders: DataFrame) -> DataStreamWrit
         lines = only_ones.union(others.distinct()).withColumn("fingerprint", content)
         if draft.has(table):
             nearby = draft.read_near(table, batch)
-            # Few ids have come before, so the wide lines are seldom shuffled to meet them.
-            seen = matching(nearby, batch.select("row_id").distinct()).select("fingerprint")
-            lines = not_matching(lines, materialize(seen))
+            # Few ids have come before, so only ids are shuffled, and seldom digests or wide lines.
+            repeated = matching(nearby.select("row_id"), batch.select("row_id").distinct())
+            seen = matching(nearby, broadcast_if_small(repeated.distinct())).select("fingerprint")
+            lines = not_matching(lines, broadcast_if_small(seen))
         draft.append(table, lines, ledger_layout(draft, table, batch, "row_id"))
 
     return publish_batches(warehouse, table, orders.select(*ORDER_COLUMNS), append_unseen)

@@ -57,3 +57,11 @@ def test_a_stream_of_changes_neither_sorts_nor_shuffles_the_stored_lines(spark,
         merged = streams.stream_merge_changes(spark, wide_source)
     assert values(merged, "row_id") == list(range(1, N_LINES))
     assert not cost.sorted_to_write and cost.shuffled_bytes < ALL_NAMES / 10
+
+
+def test_redeliveries_are_dropped_without_shuffling_the_lines(spark, wide_source, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with measured(spark) as cost:
+        passed_on = streams.stream_drop_redeliveries(spark, wide_source)
+    assert values(passed_on, "row_id") == list(range(N_LINES))
+    assert cost.shuffled_bytes < ALL_NAMES / 10
