@@ -6,6 +6,7 @@ few deliveries, which land one after the other in a folder that the streams watc
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tallyhouse.schemas import INGESTED_AT
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.csv_lines import BYTES_PER_BATCH, NAMES_FOLDER, unpack_archive
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.partitioned import write_partitioned
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import drain
 
@@ -48,9 +50,9 @@ class Replay:
 
         def prepare(number: int) -> DataFrame:
             rows = tables[number]
-            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer = writer.option("maxRecordsPerFile", self._rows_per_file(rows))
-            landed = self._feed(f"table{number}", writer.parquet)
+            dealt, per_file = rows.withColumn("delivery", delivery), self._rows_per_file(rows)
+            write = partial(write_partitioned, dealt, "delivery", maxRecordsPerFile=per_file)
+            landed = self._feed(f"table{number}", write)
             reader = self._spark.readStream.option("maxBytesPerTrigger", self._bytes_per_batch)
             return reader.schema(rows.schema).parquet(landed, recursiveFileLookup=True)
 

@@ -65,3 +65,10 @@ def test_redeliveries_are_dropped_without_shuffling_the_lines(spark, wide_source
         passed_on = streams.stream_drop_redeliveries(spark, wide_source)
     assert values(passed_on, "row_id") == list(range(N_LINES))
     assert cost.shuffled_bytes < ALL_NAMES / 10
+
+
+def test_lines_are_replayed_to_the_sliding_sales_without_a_sort(spark, wide_source):
+    with measured(spark) as cost:
+        windows = streams.stream_sliding_sales(spark, wide_source)
+    assert values(windows, "n_lines") == [N_LINES // 3] * 21
+    assert not cost.sorted_to_write
