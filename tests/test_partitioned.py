@@ -72,3 +72,11 @@ def test_lines_are_replayed_to_the_sliding_sales_without_a_sort(spark, wide_sour
         windows = streams.stream_sliding_sales(spark, wide_source)
     assert values(windows, "n_lines") == [N_LINES // 3] * 21
     assert not cost.sorted_to_write
+
+
+def test_a_load_is_backfilled_without_a_sort(spark, wide_source):
+    february = {"start": datetime(2024, 2, 1), "end": datetime(2024, 3, 1)}
+    with measured(spark) as cost:
+        months = silver_backfill_dates(spark, wide_source, **february)
+    assert values(months, "lines_after") == [N_LINES // 3] * 3
+    assert not cost.sorted_to_write
