@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import is_small, matching, not_matching
-from tallyhouse.sources.warehouse import Draft, gathered
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Draft, gathered, partition_name
 
 
 def upsert(
@@ -36,7 +37,8 @@ def revise(
     A scan of the key columns finds those partitions; all others keep their files. As long as the
     keys are few enough to broadcast, the stored rows go from file to file without a shuffle.
     `keys` is read several times, so it should be stored. If the table is partitioned `by_key`, the
-    keys alone name the partitions and nothing else is read.
+    keys alone name the partitions and nothing else is read. Too many keys are then halved by
+    partition until they can be broadcast, and each partition is still rewritten only once.
     """
     version = draft.version(table)
     touched, layout = list(version.folders), version.partition_by
@@ -45,6 +47,12 @@ def revise(
         keys = F.broadcast(keys)
     if layout is not None:
         touched = draft.partitions_of(table, keys if by_key else matching(draft.read(table), keys))
+    if by_key and not stays_in_place and len(touched) > 1:
+        in_first_half = partition_name(layout).isin(touched[: len(touched) // 2])
+        for half in (in_first_half, ~in_first_half):
+            some_keys, some_rows = materialize(keys.where(half)), materialize(added.where(half))
+            revise(draft, table, some_keys, rewrite, some_rows, by_key=True)
+        return
     kept = rewrite(draft.read(table, touched), keys)
     if stays_in_place:
         rows = kept.unionByName(gathered(added, layout))

@@ -80,3 +80,18 @@ def test_a_load_is_backfilled_without_a_sort(spark, wide_source):
         months = silver_backfill_dates(spark, wide_source, **february)
     assert values(months, "lines_after") == [N_LINES // 3] * 3
     assert not cost.sorted_to_write
+
+
+def test_too_many_keys_for_one_broadcast_leave_stored_rows_in_place(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.upsert.is_small", lambda keys: keys.count() <= 2)
+    stored = spark.range(4000).selectExpr("id AS key", "'old' AS state")
+    warehouse.overwrite("t", stored, partition_by="key div 1000")
+    keys, kept = [1, 2, 1001, 3001, 9000], [2, 3001, 9000]
+    added = table(spark, key=kept, state=["new"] * 3)
+    with measured(spark) as cost, warehouse.publishing() as draft:
+        revise(draft, "t", table(spark, key=keys), not_matching, added, by_key=True)
+
+    untouched = [(key, "old") for key in range(4000) if key not in keys]
+    assert values(warehouse.read("t")) == sorted(untouched + values(added))
+    assert warehouse.version("t", 1).changed_since(warehouse.version("t", 0)) == list("0139")
+    assert cost.shuffled_rows < 100
