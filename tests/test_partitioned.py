@@ -95,3 +95,10 @@ def test_too_many_keys_for_one_broadcast_leave_stored_rows_in_place(spark, wareh
     assert values(warehouse.read("t")) == sorted(untouched + values(added))
     assert warehouse.version("t", 1).changed_since(warehouse.version("t", 0)) == list("0139")
     assert cost.shuffled_rows < 100
+
+
+def test_loads_are_gated_without_a_sort(spark, wide_source):
+    with measured(spark) as cost:
+        audit = load_quality_gate(spark, wide_source)
+    assert values(audit, "verdict") == ["published"] * 3
+    assert not cost.sorted_to_write
