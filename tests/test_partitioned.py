@@ -102,3 +102,10 @@ def test_loads_are_gated_without_a_sort(spark, wide_source):
         audit = load_quality_gate(spark, wide_source)
     assert values(audit, "verdict") == ["published"] * 3
     assert not cost.sorted_to_write
+
+
+def test_lines_are_quarantined_without_a_sort(spark, wide_source):
+    with measured(spark) as cost:
+        quarantined = silver_quarantine(spark, wide_source)
+    assert values(quarantined.where("reasons LIKE '%bad_sales%'"), "row_id") == [0]
+    assert not cost.sorted_to_write
