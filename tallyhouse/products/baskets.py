@@ -27,15 +27,22 @@ def largest_baskets(items: DataFrame, count: int) -> DataFrame:
     return top_rows(items, ["product_id"], by_size, count).drop("position")
 
 
-def join_within_baskets(items: DataFrame, others: DataFrame, bulk_size: int) -> DataFrame:
+def join_within_baskets(
+    items: DataFrame, others: DataFrame, bulk_size: int, tasks: int | None = None
+) -> DataFrame:
     """Join two tables on order_id, cutting bulk baskets into blocks that go to different tasks.
 
     Both have a basket_size. A row of `others` meets about `bulk_size` of `items` per block.
+    Without a number of `tasks`, Spark chooses one by the size of the two tables.
     """
     blocks = F.ceil(F.col("basket_size") / bulk_size)
     in_one_block = items.withColumn("block", F.pmod(F.xxhash64("product_id"), blocks))
     in_every_block = others.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return in_one_block.join(in_every_block.drop("basket_size"), ["order_id", "block"])
+    keys, in_every_block = ["order_id", "block"], in_every_block.drop("basket_size")
+    if tasks:
+        in_one_block = in_one_block.repartition(tasks, *keys)
+        in_every_block = in_every_block.repartition(tasks, *keys)
+    return in_one_block.join(in_every_block, keys)
 
 
 def pair_counts(items: DataFrame, min_orders: int, bulk_size: int = BULK_SIZE) -> DataFrame:

@@ -4,10 +4,11 @@ The network has an edge between two products for every basket that holds both. T
 never listed: both measures work on the baskets themselves.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, not_matching
+from tallyhouse.operators.joins import lookup, not_matching, stack
+from tallyhouse.operators.tasks import task_count
 from tallyhouse.products.baskets import (
     BULK_SIZE,
     basket_items,
@@ -102,39 +103,78 @@ def _partner_counts(items: DataFrame, bulk_size: int) -> DataFrame:
 
     A basket is a few 64-bit masks, and a union is their OR. Products that are in the same largest
     bulk baskets form a `cohort`. The union of those baskets is taken once per cohort, and each
-    product only adds what its other baskets hold beyond that.
+    product only adds what its other baskets hold beyond that. A product meets a row per mask of
+    each basket, so the tasks are counted from those meetings rather than from the items.
     """
-    masks = items.groupBy(
-        "order_id", "basket_size", F.shiftright("product_id", 6).alias("word")
-    ).agg(F.bit_or(F.expr("shiftleft(1L, CAST(product_id & 63 AS int))")).alias("mask"))
-
-    shared = largest_baskets(items.where(F.col("basket_size") > bulk_size), _SHARED_BASKETS)
-    members = materialize(
-        shared.groupBy("product_id").agg(F.sort_array(F.collect_list("order_id")).alias("cohort"))
-    )
-    cohorts = (
-        members.select("cohort")
-        .distinct()
-        .withColumn("order_id", F.explode("cohort"))
-        .join(masks, "order_id")
-        .groupBy("cohort", "word")
-        .agg(F.bit_or("mask").alias("cohort_mask"))
+    spark, word = items.sparkSession, F.shiftright("product_id", 6)
+    bit = F.expr("shiftleft(1L, CAST(product_id & 63 AS int))")
+    is_bulk = F.col("basket_size") > bulk_size
+    n_items, n_words = items.agg(F.count("*"), F.count_distinct(word)).first()
+    masks = (
+        items.withColumn("word", word)
+        .repartition(task_count(spark, n_items), "order_id", "word")
+        .groupBy("order_id", "basket_size", "word")
+        .agg(F.bit_or(bit).alias("mask"))
     )
-    cohort_sizes = cohorts.groupBy("cohort").agg(F.sum(F.bit_count("cohort_mask")).alias("found"))
 
-    unshared = not_matching(
-        items, members.select("product_id", F.explode("cohort").alias("order_id"))
+    shared = materialize(largest_baskets(items.where(is_bulk), _SHARED_BASKETS))
+    members = materialize(_cohorts(shared))
+    of_cohorts = shared.join(members.where("product_id = cohort"), "product_id")
+    unshared = items.where(~is_bulk).unionByName(not_matching(items.where(is_bulk), shared))
+    # A product that is in no bulk basket is a cohort of its own, which has no masks.
+    unshared = lookup(unshared, members, ["product_id"]).withColumn(
+        "cohort", F.coalesce("cohort", "product_id")
+    )
+    meetings = F.sum(F.least("basket_size", F.lit(n_words))).alias("meetings")
+    loads = materialize(unshared.unionByName(of_cohorts).groupBy("cohort").agg(meetings))
+    n_meetings = loads.agg(F.sum("meetings")).first()[0] or 1
+    tasks = task_count(spark, n_meetings)
+    lanes = loads.select("cohort", F.ceil(F.col("meetings") / n_meetings * tasks).alias("lanes"))
+    keys = ["cohort", "lane", "word"]
+
+    def by_cohort(rows: DataFrame) -> DataFrame:
+        """A cohort's masks meet in one task, or in as many `lanes` as its share of them fills."""
+        return (
+            rows.join(F.broadcast(lanes.where("lanes > 1")), "cohort", "left")
+            .select(*rows.columns, F.expr("zeroifnull(pmod(xxhash64(word), lanes)) AS lane"))
+            .repartition(tasks, "cohort", "lane")
+        )
+
+    of_all = (
+        of_cohorts.repartition(tasks, "order_id")
+        .join(masks.where(is_bulk).repartition(tasks, "order_id"), "order_id")
+        .select("cohort", "word", "mask")
     )
+    but_itself = F.col("mask").bitwiseXOR(F.when(F.col("word") == word, bit).otherwise(0))
     own = (
-        join_within_baskets(unshared, masks, bulk_size)
-        .groupBy("product_id", "word")
+        join_within_baskets(unshared, masks, bulk_size, tasks)
+        .select("cohort", "word", "product_id", but_itself.alias("mask"))
+        .where("mask != 0")
+    )
+    # The cohort's own mask has no product, so it comes first among the masks of its word.
+    earlier = Window.partitionBy(*keys).orderBy("product_id")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    cohort_mask = F.max(F.when(F.isnull("product_id"), F.col("mask"))).over(earlier)
+    found = materialize(
+        by_cohort(stack([own, of_all]))
+        .groupBy(*keys, "product_id")
         .agg(F.bit_or("mask").alias("mask"))
+        .withColumn("beyond", F.col("mask").bitwiseAND(F.bitwise_not(F.zeroifnull(cohort_mask))))
+        .groupBy("cohort", "lane", "product_id")
+        .agg(F.sum(F.bit_count("beyond")).alias("found"))
     )
-    own = lookup(lookup(own, members, ["product_id"]), cohorts, ["cohort", "word"])
-    beyond_cohort = F.col("mask").bitwiseAND(F.bitwise_not(F.zeroifnull("cohort_mask")))
+    others = (F.sum("found") - 1).alias("found")
+    cohort_sizes = found.where("product_id IS NULL").groupBy("cohort").agg(others)
     return (
-        own.select("product_id", F.bit_count(beyond_cohort).alias("found"))
-        .unionByName(lookup(members, cohort_sizes, ["cohort"]).drop("cohort"))
+        stack([found.where("product_id IS NOT NULL"), lookup(members, cohort_sizes, ["cohort"])])
         .groupBy("product_id")
-        .agg((F.sum("found") - 1).alias("neighbours"))
+        .agg(F.sum("found").alias("neighbours"))
     )
+
+
+def _cohorts(shared: DataFrame) -> DataFrame:
+    """(product_id, cohort): a cohort is named after the first of the products with its baskets."""
+    baskets = F.sort_array(F.collect_list("order_id")).alias("baskets")
+    products = shared.groupBy("product_id").agg(baskets)
+    firsts = products.groupBy("baskets").agg(F.min("product_id").alias("cohort"))
+    return lookup(products, firsts, ["baskets"]).drop("baskets")

@@ -147,3 +147,19 @@ def test_suggestions_are_ranked_without_a_shuffle_unless_a_customer_bought_many(
     assert cost.shuffled_rows < len(recommended) == customers * count
     all_spread = recommend_products(lines, date(2024, 1, 1), count, many_purchases=1)
     assert values(all_spread) == recommended
+
+
+def test_partners_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.tasks.ROWS_PER_TASK", 10_000)
+    rng = random.Random(9)
+    baskets = [rng.sample([f"P-{number}" for number in range(2000)], 200) for _ in range(40)]
+    partners = defaultdict(set)
+    for basket in baskets:
+        for product in basket:
+            partners[product].update(basket)
+
+    with measured(spark) as cost:
+        ranked = copurchase_rank(order_lines(spark, baskets), iterations=1)
+    expected = sorted((product, len(met) - 1) for product, met in partners.items())
+    assert values(ranked, "product_id", "neighbours") == expected
+    assert cost.most_rows_to_a_task < 20_000
