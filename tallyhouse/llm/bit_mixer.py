@@ -27,6 +27,8 @@ _GRAM_MASKS = np.array([256 ** (order + 1) - 1 for order in _ORDERS], np.uint64)
 # A context's key is its bytes, with the number of its predictor above them.
 _CONTEXT_BITS = 56
 _ALWAYS_KEPT = 256**5 - 1
+# The bits that a gram of up to five bytes leaves free in a 64-bit number.
+_PLACE_BITS = 24
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # Padding precedes every text, so that none sees the one before it. No token holds this byte.
@@ -47,7 +49,7 @@ _EVENTS_PER_STEP = 4096
 _FEWEST_STEPS = 8
 _READ_AT_ONCE = 2**19
 _SEARCHED_AT_ONCE = 2**11
-_SCORED_AT_ONCE = 2**16
+_SCORED_AT_ONCE = 2**19
 _MEMO_BITS = 22
 # Costs are multiples of this, so that their sums don't depend on the order of adding.
 _COST_UNIT = 2.0**-20
@@ -148,11 +150,11 @@ class Learner:
         shifts += _MAP_RATE * gradient / np.sqrt(self._shift_energy)
 
     def _count(self, events: np.ndarray, repeats: np.ndarray) -> None:
-        grown = []
-        for mask, counts in zip(_GRAM_MASKS, self.mixer.counts):
-            grams, rows = np.unique(events & mask, return_inverse=True)
-            grown.append(_added(counts, grams, np.bincount(rows, repeats).astype(np.int64)))
-        self.mixer = self.mixer._replace(counts=tuple(grown))
+        counts = list(self.mixer.counts)
+        for predictor, grams, rows in _nested_grams(events):
+            repeats = np.bincount(rows, repeats)
+            counts[predictor] = _added(counts[predictor], grams, repeats.astype(np.int64))
+        self.mixer = self.mixer._replace(counts=tuple(counts))
 
 
 class Scorer:
@@ -255,9 +257,9 @@ def event_bits(mixer: Mixer, events: np.ndarray, fetched: Sequence[Counts] = ())
 
 def _read(mixer: Mixer, events: np.ndarray, fetched: Sequence[Counts] = ()) -> list[_Reading]:
     """Levels are per learner, so that a gate means the same as when its weights were learned."""
-    readings = []
-    for predictor, mask in enumerate(_GRAM_MASKS):
-        grams, rows = np.unique(events & mask, return_inverse=True)
+    readings, rows = [], slice(None)
+    for predictor, grams, rows_of_longer in _nested_grams(events):
+        rows = rows_of_longer[rows]
         log_odds = np.empty((len(grams), 8), np.float32)
         levels = np.empty((len(grams), 2), np.uint8)
         for part in _slices(len(grams), _SEARCHED_AT_ONCE):
@@ -269,7 +271,33 @@ def _read(mixer: Mixer, events: np.ndarray, fetched: Sequence[Counts] = ()) -> l
             seen = (zeros[::4] + ones[::4]) / mixer.n_learners
             levels[part] = np.minimum(np.ceil(np.log1p(seen)), _LEVELS - 1).T
         readings.append(_Reading(log_odds, levels, rows))
-    return readings
+    return readings[::-1]
+
+
+def _nested_grams(events: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """From the longest predictor down: its distinct grams, and the row of each longer one in them.
+
+    A gram is the end of a longer one, so each predictor sorts only what the one before has left.
+    """
+    grams = events
+    for predictor in reversed(range(len(_ORDERS))):
+        grams, rows = _distinct(grams & _GRAM_MASKS[predictor])
+        yield predictor, grams, rows
+
+
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams in order, and the row of each given one among them."""
+    if (grams[:-1] < grams[1:]).all():
+        return grams, np.arange(len(grams))
+    if len(grams) >> _PLACE_BITS or grams.max() >> (64 - _PLACE_BITS):
+        return np.unique(grams, return_inverse=True)
+    # Numbers that carry their own places sort several times faster than places do by number.
+    placed = np.sort(grams << _PLACE_BITS | np.arange(len(grams), dtype=np.uint64))
+    grams, places = placed >> _PLACE_BITS, placed.view(np.int64) & (2**_PLACE_BITS - 1)
+    is_first = np.append(True, grams[1:] != grams[:-1])
+    rows = np.empty(len(grams), np.int64)
+    rows[places] = np.cumsum(is_first) - 1
+    return grams[is_first], rows
 
 
 def _bit_counts(counts: Counts, grams: np.ndarray) -> np.ndarray:
@@ -283,16 +311,18 @@ def _bit_counts(counts: Counts, grams: np.ndarray) -> np.ndarray:
     for bit in range(8):
         prefixes = grams >> (7 - bit)
         middle = before[near.searchsorted((prefixes | 1) << (7 - bit))]
-        found[0, bit], found[1, bit] = middle - low, high - middle
-        is_one = prefixes & 1 == 1
-        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        found[0, bit], found[1, bit] = zeros, ones = middle - low, high - middle
+        is_one = prefixes.view(np.int64) & 1
+        low, high = low + is_one * zeros, middle + is_one * ones
     return found
 
 
 def _added(counts: Counts, grams: np.ndarray, amounts: np.ndarray) -> Counts:
     """The counts with `amounts` more of some sorted, distinct grams."""
+    if not len(counts.grams):
+        return Counts(grams, _sums_before(amounts))
     places = counts.grams.searchsorted(grams)
-    is_new = places == counts.grams.searchsorted(grams, "right")
+    is_new = counts.grams.take(places, mode="clip") != grams
     totals = np.diff(counts.before)
     totals[places[~is_new]] += amounts[~is_new]
     totals = np.insert(totals, places[is_new], amounts[is_new])

@@ -70,6 +70,28 @@ def test_a_text_costs_the_same_wherever_it_stands_and_however_it_is_cut(mixer, m
     assert code_lengths(mixer, UNSEEN)[0] == pytest.approx(alone)
 
 
+def test_a_block_of_texts_looks_up_each_gram_only_once(mixer, monkeypatch):
+    looked_up, bit_counts = Counter(), bit_mixer._bit_counts
+
+    def noting_bit_counts(counts, grams):
+        looked_up.update((id(counts), gram) for gram in grams.tolist())
+        return bit_counts(counts, grams)
+
+    monkeypatch.setattr(bit_mixer, "_bit_counts", noting_bit_counts)
+    _, n_bytes = code_lengths(mixer, [prose(number, 300).encode() for number in range(150)])
+    assert n_bytes.sum() > 150_000 and set(looked_up.values()) == {1}
+
+
+@pytest.mark.parametrize("n_events", [0, 1, 5000])
+@pytest.mark.parametrize("arranged", [np.asarray, np.sort, np.unique])
+def test_grams_taken_from_longer_grams_are_those_of_the_events(n_events, arranged):
+    letters = np.random.default_rng(3).choice(np.array([0, 97, 255], np.uint8), 8 * n_events)
+    events, rows = arranged(letters.view(np.uint64)), slice(None)
+    for predictor, grams, rows_of_longer in bit_mixer._nested_grams(events):
+        expected, rows = events & bit_mixer._GRAM_MASKS[predictor], rows_of_longer[rows]
+        assert np.array_equal(grams, np.unique(expected)) and np.array_equal(grams[rows], expected)
+
+
 def test_the_order_of_words_counts():
     learner = Learner(COUNTERS)
     for _ in range(30):
