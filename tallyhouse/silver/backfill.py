@@ -12,17 +12,15 @@ from tallyhouse.schemas import INGESTION_TIMESTAMP, ORDER_TYPES
 from tallyhouse.silver.cleaning import clean_orders, with_load_time
 from tallyhouse.silver.layout import BY_LOAD_MONTH
 from tallyhouse.sources.pruning import select_loads
-from tallyhouse.sources.warehouse import Draft
+from tallyhouse.sources.warehouse import Draft, gathered, is_scattered
 
 TYPED_LINES_TABLE = "silver_orders_typed"
 
 
 def write_typed_lines(draft: Draft, orders: DataFrame) -> None:
-    """Overwrite the table of typed lines, laid out so that a load can be replaced cheaply.
-
-    Bronze is written load by load, so its rows reach their partitions without a shuffle.
-    """
-    draft.overwrite(TYPED_LINES_TABLE, clean_orders(orders), partition_by=BY_LOAD_MONTH)
+    """Overwrite the table of typed lines, laid out so that a load can be replaced cheaply."""
+    lines = _few_months_per_task(clean_orders(orders))
+    draft.overwrite(TYPED_LINES_TABLE, lines, partition_by=BY_LOAD_MONTH)
 
 
 def backfill(
@@ -37,7 +35,15 @@ def backfill(
     months = draft.partitions_of(table, draft.read(table).where(in_range))
     other_loads = draft.read(table, months).where(~in_range)
     retyped = clean_orders(select_loads(with_load_time(orders), in_range), date_formats)
-    draft.replace_partitions(table, months, other_loads.unionByName(retyped))
+    draft.replace_partitions(table, months, other_loads.unionByName(_few_months_per_task(retyped)))
+
+
+def _few_months_per_task(lines: DataFrame) -> DataFrame:
+    """Lines that can be written without a sort, which a task with many load months would need.
+
+    Bronze that is stored load by load stays in place. Loads that are mixed are shuffled once.
+    """
+    return gathered(lines, BY_LOAD_MONTH) if is_scattered(lines, BY_LOAD_MONTH) else lines
 
 
 def with_decimal_points(orders: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Wide order lines reach their partitions without being sorted or shuffled."""
 
 import random
+from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -9,9 +11,10 @@ from tallyhouse.operators.joins import not_matching
 from tallyhouse.operators.upsert import revise
 from tallyhouse.quality.jobs import load_quality_gate, silver_quarantine
 from tallyhouse.session import in_parallel
+from tallyhouse.silver.backfill import TYPED_LINES_TABLE
 from tallyhouse.silver.jobs import silver_backfill_dates
 from tallyhouse.sources.partitioned import OPEN_FILES, write_partitioned
-from tallyhouse.sources.warehouse import is_scattered
+from tallyhouse.sources.warehouse import Warehouse, is_scattered
 from tallyhouse.streaming import jobs as streams
 from tests.costs import measured
 from tests.support import change, line, table, values, write_source
@@ -82,6 +85,25 @@ def test_a_load_is_backfilled_without_a_sort(spark, wide_source):
     assert not cost.sorted_to_write
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_mixed_loads_are_stored_and_backfilled_by_tasks_with_few_months(spark, tmp_path):
+    loads = [datetime(2020 + month // 12, month % 12 + 1, 2) for month in range(OPEN_FILES + 8)]
+    lines = [line(order_date="2019-12-24", ingested_at=loaded) for loaded in loads * 2]
+    source, root = write_source(tmp_path, raw_orders=lines), str(tmp_path / "warehouse")
+    months = silver_backfill_dates(spark, source, root, start=loads[0], end=loads[-1])
+    assert values(months, "lines_before", "lines_after") == [(0, len(lines) - 2), (len(lines), 2)]
+    for version in (0, 1):
+        files = Warehouse(spark, root).read(TYPED_LINES_TABLE, version).inputFiles()
+        by_task = Counter(Path(file).name.split(".")[0] for file in files)
+        assert len(files) == len(loads) and max(by_task.values()) < OPEN_FILES
+
+
+def test_loads_of_few_months_are_backfilled_without_shuffling_the_lines(spark, wide_source):
+    with measured(spark) as cost:
+        silver_backfill_dates(spark, wide_source, start=datetime(2024, 2, 1))
+    assert cost.shuffled_bytes < ALL_NAMES / 10
+
+
 def test_too_many_keys_for_one_broadcast_leave_stored_rows_in_place(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tallyhouse.operators.upsert.is_small", lambda keys: keys.count() <= 2)
     stored = spark.range(4000).selectExpr("id AS key", "'old' AS state")
